@@ -62,7 +62,7 @@ def _removals(history: History) -> DataFrame:
     """Removed executors, each with the time until its application next added one."""
     moment = F.stack(F.lit(2), "added_ms", F.lit(True), "removed_ms", F.lit(False)).alias("at_ms", "is_addition")
     moments = checkpoint(history["executors"]).select("app_id", "executor_id", "removed_reason", moment)
-    backwards = Ordering(["app_id"], ["at_ms", "is_addition"], F.shiftright("at_ms", 18), descending=True)
+    backwards = Ordering(["app_id"], ["at_ms", "is_addition"], block_bits=[18], descending=True)
     next_addition = {"next_added_ms": (F.min, F.when(F.col("is_addition"), F.col("at_ms")))}
     removals = with_running(moments.dropna(subset="at_ms"), backwards, next_addition).where(~F.col("is_addition"))
     wait = F.col("next_added_ms") - F.col("at_ms")

@@ -107,7 +107,7 @@ def _peak_executors(history: History) -> DataFrame:
     added = checkpoint(history["executors"].where(F.col("added_ms").isNotNull()).drop("host", "removed_reason"))
     moment = F.stack(F.lit(2), "added_ms", F.lit(1), "removed_ms", F.lit(-1)).alias("at_ms", "change")
     changes = added.select("app_id", moment).dropna().groupBy("app_id", "at_ms").agg(F.sum("change").alias("change"))
-    by_time = Ordering.by_counter(["app_id"], "at_ms", block_bits=18)
+    by_time = Ordering(["app_id"], ["at_ms"], block_bits=[18])
     alive = with_running(changes, by_time, {"alive": (F.sum, F.col("change"))})
     return alive.groupBy("app_id").agg(F.max("alive").alias("peak_executors"))
 

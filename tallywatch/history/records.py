@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallywatch.functions.parsing import is_blank, parse_json
 
 EVENT_PREFIX = "SparkListener"
+_USUAL_OPENING = '{"Event":"'
 
 # The kinds given to lines that are no record of a kind in REQUIRED_FIELDS.
 OTHER, BROKEN, BLANK = "other", "broken", "blank"
@@ -76,9 +77,10 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 
 def decode_kinds(lines: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Only the intact records of ``kinds``. Lines that cannot hold one are dropped before parsing."""
-    # A \u escape is the only other way to spell a kind's name in JSON.
-    clues = [*(EVENT_PREFIX + kind for kind in kinds), "\\u"]
-    candidates = lines.where(reduce(or_, (F.col("line").contains(clue) for clue in clues)))
+    # Spark writes the event's name first. Any line laid out or escaped differently gets the full parse.
+    opening = F.substring_index("line", '"', 4)
+    is_wanted = opening.isin([f"{_USUAL_OPENING}{EVENT_PREFIX}{kind}" for kind in kinds])
+    candidates = lines.where(is_wanted | ~opening.startswith(_USUAL_OPENING) | opening.contains("\\"))
     return _parse(candidates).withColumn("kind", _listed_kind(kinds)).where(is_kind(*kinds))
 
 

@@ -141,7 +141,7 @@ def app_core_usage(history: History) -> DataFrame:
     moments = F.stack(F.lit(2), "launch_ms", F.lit(1), "finish_ms", F.lit(-1)).alias("at_ms", "change")
     steps = history["tasks"].where(F.col("duration_ms") > 0).select("app_id", moments)
     changes = steps.groupBy("app_id", "at_ms").agg(F.sum("change").alias("change"))
-    by_time = Ordering.by_counter(["app_id"], "at_ms", block_bits=17)
+    by_time = Ordering(["app_id"], ["at_ms"], block_bits=[17])
     levels = with_running(changes, by_time, {"running": (F.sum, F.col("change"))})
 
     # A total of lengths is the sum of their end times less the sum of their start times.
@@ -165,7 +165,7 @@ def app_run_regressions(history: History, runs: int = 5, slowdown: float = 1.5)
 
     duration = (F.col("end_ms") - F.col("start_ms")).alias("duration_ms")
     finished = history["applications"].select("app_id", "app_name", "start_ms", duration).dropna()
-    by_start = Ordering(["app_name"], ["start_ms", "app_id"], F.shiftright("start_ms", 18))
+    by_start = Ordering(["app_name"], ["start_ms", "app_id"], block_bits=[18])
     count = F.size("earlier")
     middle = [F.get("earlier", F.shiftright(index, 1)) for index in (count - 1, count)]
     baseline = sum(middle) / 2

@@ -70,7 +70,7 @@ def shuffle_reuse_groups(history: History) -> DataFrame:
     is_job = F.col("node") < _STAGE_NODES // 2
     sized = with_running(
         checkpoint(components(links, ["app_id"])),
-        Ordering.by_counter(["app_id", "component"], "node", block_bits=16),
+        Ordering(["app_id", "component"], ["node"], block_bits=[16]),
         {"jobs": (F.sum, is_job.cast("long")), "stages": (F.sum, (~is_job).cast("long"))},
         totals={"group_jobs": "jobs", "group_stages": "stages"},
     )

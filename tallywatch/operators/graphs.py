@@ -134,7 +134,7 @@ def _components_by_stars(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return source.select(*keys, F.inline(F.array(*pairs))).where(node != other)
 
     def with_lowest(source: DataFrame) -> DataFrame:
-        by_neighbour = Ordering.by_counter([*keys, "node"], "other", block_bits=16)
+        by_neighbour = Ordering([*keys, "node"], ["other"], block_bits=[16])
         return with_running(source, by_neighbour, {"lowest": (F.min, F.least(node, other))})
 
     def all_stars(source: DataFrame) -> bool:

@@ -46,7 +46,7 @@ def _by_histogram(rows: DataFrame, keys: Sequence[str], columns: Sequence[str],
     histogram = rows.unpivot(list(keys), list(columns), "_column", "_value").groupBy(*keys, "_column", "_value").count()
     cumulative = with_running(
         histogram,
-        Ordering.by_counter([*keys, "_column"], "_value", block_bits=16),
+        Ordering([*keys, "_column"], ["_value"], block_bits=[16]),
         {"_reached": (F.sum, F.col("count"))},
         totals={"_count": "_reached"},
     )

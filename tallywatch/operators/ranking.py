@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tallywatch.operators.windows import Fold, Ordering, with_running
 from tallywatch.storage import checkpoint
 
+# A generated row id has the row's place in its partition in these low bits, and the partition above them.
+_ROW_ID_BITS = 33
+
 
 def top(rows: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows, numbered from 1 in ``position``. Each task passes on only its best ``n``."""
@@ -40,8 +43,7 @@ def rank_all(
     The partitions of a distributed sort serve as blocks. They are checkpointed, because their
     bounds are sampled and a recomputation could draw others.
     """
-    placed = checkpoint(
-        rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
-    )
+    placed = checkpoint(rows.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()))
+    by_partition = Ordering([], ["_row"], block_bits=[_ROW_ID_BITS])
     counted = {"position": (F.sum, F.lit(1)), **(measures or {})}
-    return with_running(placed, Ordering([], ["_row"], F.col("_range")), counted, totals).drop("_range", "_row")
+    return with_running(placed, by_partition, counted, totals).drop("_row")

@@ -1,8 +1,8 @@
 """Exact ordered windows that never give one key's rows to one task.
 
 ``Window.partitionBy(key).orderBy(...)`` sorts all rows of a key in a single task. Here the order is
-cut into blocks. Each block is windowed on its own, and only a few rows per block go through a second
-window that carries values across the cuts.
+cut into blocks. Each block is windowed on its own, and only a few rows per block go up a level, where
+the same method carries values across the cuts. The top level is a plain window over what is left.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,62 +13,77 @@ from pyspark.sql import functions as F
 
 Fold = Callable[[str], Column]
 
-_BLOCK = "_block"
 _IS_SEED = "_is_seed"
 
 
 @dataclass(frozen=True)
 class Ordering:
-    """Rows grouped by ``keys`` and sorted by ``order``. ``block`` must never fall along that order."""
+    """Rows grouped by ``keys`` and sorted by ``order``, whose first column is a non-null integer.
+
+    Each entry of ``block_bits`` adds a level, finest first, whose blocks span ``2 ** bits`` values of
+    that column. One level suits a column of known range; two also cope with sparse counters.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
-    block: Column
+    block_bits: Sequence[int]
     descending: bool = False
 
-    @classmethod
-    def by_counter(cls, keys: Sequence[str], counter: str, block_bits: int = 12) -> "Ordering":
-        """Order by an integer. If it is unique per key, a block has at most ``2 ** block_bits`` rows."""
-        return cls(keys, [counter], F.shiftright(counter, block_bits))
+    @property
+    def position(self) -> str:
+        return self.order[0]
+
+    @property
+    def block(self) -> Column:
+        """The number of a row's block on the finest level."""
+        return F.shiftright(self.position, self.block_bits[0])
 
     def reversed(self) -> "Ordering":
         return replace(self, descending=not self.descending)
 
-    def directed(self, columns: Sequence[str]) -> list[Column]:
-        return [F.desc(name) if self.descending else F.asc(name) for name in columns]
+    def coarser(self) -> "Ordering":
+        return replace(self, block_bits=self.block_bits[1:])
 
-    def within_block(self, *leading: Column) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _BLOCK).orderBy(*leading, *self.directed(self.order))
+    def of_blocks(self) -> "Ordering":
+        """The ordering of block summaries, each of which has the position of one of its rows."""
+        return replace(self.coarser(), order=[self.position])
 
-    def across_blocks(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(*self.directed([_BLOCK]))
+    def window(self, seeded: bool = False) -> WindowSpec:
+        """The window over one ``_block``, or on the top level over a whole key."""
+        direction = F.desc if self.descending else F.asc
+        if not self.block_bits:
+            return Window.partitionBy(*self.keys).orderBy(*map(direction, self.order))
+        seed_first = [F.desc(_IS_SEED)] if seeded else []
+        return Window.partitionBy(*self.keys, "_block").orderBy(*seed_first, *map(direction, self.order))
 
 
 def with_neighbours(
     rows: DataFrame,
     ordering: Ordering,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    columns: Callable[[WindowSpec], dict[str, Column]],
     behind: int = 0,
     ahead: int = 0,
 ) -> DataFrame:
     """Add window columns that look at most ``behind`` rows back and ``ahead`` rows forward.
 
     ``columns`` builds them for a given window, with ``lag``, ``lead`` or a bounded frame. Rows whose
-    neighbours all lie in their own block are finished there. The others are computed again over just
-    the ends of the blocks. Both parts read the same shuffle.
+    neighbours all lie in their own block are finished there. The others are computed over just the
+    ends of the blocks. Both parts read the same shuffle.
     """
-    local = ordering.within_block()
-    whole_block = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = rows.withColumn(_BLOCK, ordering.block).withColumns(
-        {"_rank": F.row_number().over(local), "_size": F.count("*").over(whole_block)}
+    window = ordering.window()
+    if not ordering.block_bits:
+        return rows.withColumns(columns(window))
+
+    rank = F.row_number().over(window)
+    rows_before, rows_after = rank - 1, F.count("*").over(_up_to(window, Window.unboundedFollowing)) - rank
+    settled = f"_settled_{len(ordering.block_bits)}"
+    placed = rows.withColumn("_block", ordering.block).withColumns(
+        {settled: (rows_before >= behind) & (rows_after >= ahead), "_margin": F.least(rows_before, rows_after)}
     )
-    rows_before, rows_after = F.col("_rank") - 1, F.col("_size") - F.col("_rank")
-    settled = (rows_before >= behind) & (rows_after >= ahead)
-    seam = Window.partitionBy(*ordering.keys).orderBy(*ordering.directed(ordering.order))
-
-    inner = placed.withColumns(dict(columns(local))).where(settled)
-    ends = placed.where(F.least(rows_before, rows_after) < behind + ahead)
-    return inner.unionByName(ends.withColumns(dict(columns(seam))).where(~settled)).drop(_BLOCK, "_rank", "_size")
+    inner = placed.withColumns(columns(window)).where(settled).drop("_block", "_margin")
+    ends = placed.where(F.col("_margin") < behind + ahead).drop("_block", "_margin")
+    across = with_neighbours(ends, ordering.coarser(), columns, behind, ahead).where(~F.col(settled))
+    return inner.unionByName(across).drop(settled)
 
 
 def with_lag(rows: DataFrame, ordering: Ordering, name: str, value: Column | str) -> DataFrame:
@@ -93,80 +108,78 @@ def with_running(
     folds. ``totals`` maps further columns to the measure whose final value they repeat on every row.
     Each block starts from a seed row that holds the fold of all blocks before it.
     """
+    folds = {name: fold(name) for name, (fold, _) in measures.items()}
     totals = totals or {}
-    folds = {name: fold for name, (fold, _) in measures.items()}
-    valued = rows.withColumns({_BLOCK: ordering.block, **{name: value for name, (_, value) in measures.items()}})
 
-    earlier = ordering.across_blocks().rowsBetween(Window.unboundedPreceding, -1)
-    every = ordering.across_blocks().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    blocks = valued.groupBy(*ordering.keys, _BLOCK).agg(*(fold(name).alias(name) for name, fold in folds.items()))
-    seeds = blocks.select(
-        *ordering.keys,
-        _BLOCK,
-        *(folds[measure](measure).over(every).alias(name) for name, measure in totals.items()),
-        *(fold(name).over(earlier).alias(name) for name, fold in folds.items()),
-    )
+    def accumulate(items: DataFrame, level: Ordering, last_row: int) -> DataFrame:
+        window = level.window(seeded=True)
+        running = {name: fold.over(_up_to(window, last_row)) for name, fold in folds.items()}
+        if not level.block_bits:
+            everything = _up_to(window, Window.unboundedFollowing)
+            return items.withColumns(running | {name: folds[of].over(everything) for name, of in totals.items()})
 
-    so_far = _so_far(ordering.within_block(F.desc(_IS_SEED)))
-    return _unseeded(
-        _seeded(valued, seeds).withColumns(
-            {name: fold(name).over(so_far) for name, fold in folds.items()}
-            | {name: F.first(name).over(so_far) for name in totals}
-        )
-    )
+        summary = [F.min(level.position).alias(level.position), *(fold.alias(name) for name, fold in folds.items())]
+        blocks = items.groupBy(*level.keys, level.block.alias("_block")).agg(*summary)
+        seeds = accumulate(blocks, level.of_blocks(), last_row=-1).withColumn(_IS_SEED, F.lit(True))
+        both = items.withColumn(_IS_SEED, F.lit(False)).unionByName(seeds, allowMissingColumns=True)
+        from_seed = {name: F.first(name).over(_up_to(window, Window.currentRow)) for name in totals}
+        accumulated = both.withColumn("_block", level.block).withColumns(running | from_seed)
+        return accumulated.where(~F.col(_IS_SEED)).drop(_IS_SEED, "_block")
+
+    valued = rows.withColumns({name: value for name, (_, value) in measures.items()})
+    return accumulate(valued, ordering, Window.currentRow)
 
 
-def with_run_start(
-    rows: DataFrame, ordering: Ordering, name: str, value: Column, expects: Column | None = None
+def collapse_runs(
+    rows: DataFrame,
+    ordering: Ordering,
+    value: Column,
+    measures: Mapping[str, tuple[Fold, Column]],
+    expects: Column | None = None,
 ) -> DataFrame:
-    """Label each run of consecutive rows with the order value of its first row.
+    """One row per run of consecutive rows: keys, first position, first ``value`` and the ``measures``.
 
-    A row continues the run when its ``value`` equals what the row before ``expects``, which by
-    default is that row's own value. Nulls are equal. The ordering must have a single column.
+    A row continues the run when its ``value`` equals what the row before ``expects``, by default that
+    row's own value. Nulls are equal. ``next_run`` holds the value of the run that follows, if any.
+    Runs are collapsed within blocks and then joined up across the cuts, so a measure's fold must also
+    be valid for its own partial results. The ordering must ascend.
     """
-    (position,) = ordering.order
-    linked = rows.withColumns(
-        {_BLOCK: ordering.block, "_value": value, "_expects": value if expects is None else expects}
-    )
-
-    def breaks(window: WindowSpec) -> Column:
-        return ~F.col("_value").eqNullSafe(F.lag("_expects").over(window))
-
-    def opens(window: WindowSpec) -> Column:
-        return (F.row_number().over(window) == 1) | breaks(window)
-
-    local = ordering.within_block()
-    ranked = linked.withColumns({"_rank": F.row_number().over(local), "_breaks": breaks(local)})
-    blocks = ranked.groupBy(*ordering.keys, _BLOCK).agg(
-        F.min_by(position, "_rank").alias("_first"),
-        F.min_by("_value", "_rank").alias("_value"),
-        F.max_by("_expects", "_rank").alias("_expects"),
-        F.max_by(position, F.when(F.col("_breaks") & (F.col("_rank") > 1), F.col("_rank"))).alias("_last_break"),
-    )
-
-    across = ordering.across_blocks()
-    last_start = F.coalesce("_last_break", F.when(opens(across), F.col("_first")))
-    carried = F.last("_last_start", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1))
-    seeds = (
-        blocks.withColumn("_last_start", last_start)
-        .select(*ordering.keys, _BLOCK, carried.alias(position), F.lag("_expects").over(across).alias("_expects"))
-        .where(F.col(position).isNotNull())
+    position = ordering.position
+    parts = rows.select(
+        *ordering.keys,
+        position,
+        value.alias("value"),
+        *(measured.alias(name) for name, (_, measured) in measures.items()),
+        (value if expects is None else expects).alias("_expects"),
+        F.lit(False).alias("_opens"),
+        F.lit(None).alias("next_run"),
     )
-
-    seeded = ordering.within_block(F.desc(_IS_SEED))
-    starts = _seeded(linked, seeds).withColumn(name, F.when(opens(seeded), F.col(position)))
-    labelled = starts.withColumn(name, F.last(name, ignorenulls=True).over(_so_far(seeded)))
-    return _unseeded(labelled).drop("_value", "_expects")
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _seeded(rows: DataFrame, seeds: DataFrame) -> DataFrame:
-    marked = seeds.withColumn(_IS_SEED, F.lit(True))
-    return rows.withColumn(_IS_SEED, F.lit(False)).unionByName(marked, allowMissingColumns=True)
+    for block in [*(F.shiftright(position, bits) for bits in ordering.block_bits), F.lit(0)]:
+        # A run whose two ends are known is finished. It goes on alone, so that such runs stay spread out.
+        alone = F.when(F.col("_opens") & F.col("next_run").isNotNull(), F.col(position))
+        window = Window.partitionBy(*ordering.keys, "_block", "_alone").orderBy(position)
+        breaks = F.lag(position).over(window).isNotNull() & ~F.col("value").eqNullSafe(F.lag("_expects").over(window))
+        following = F.lead(F.struct("value")).over(window)
+        ends = {
+            "_opens": F.col("_opens") | breaks,
+            "next_run": F.coalesce("next_run", F.when(~F.col("_expects").eqNullSafe(following["value"]), following)),
+        }
+        parts = (
+            parts.withColumns({"_block": block, "_alone": alone})
+            .withColumns(ends)
+            .withColumn("_run", F.count_if("_opens").over(_up_to(window, Window.currentRow)))
+            .groupBy(*ordering.keys, "_block", "_alone", "_run")
+            .agg(
+                F.min(position).alias(position),
+                F.min_by("value", position).alias("value"),
+                *(fold(name).alias(name) for name, (fold, _) in measures.items()),
+                F.max_by("_expects", position).alias("_expects"),
+                F.max("_opens").alias("_opens"),
+                F.max_by("next_run", position).alias("next_run"),
+            )
+        )
+    return parts.select(*ordering.keys, position, "value", *measures, "next_run")
 
 
-def _unseeded(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(_IS_SEED)).drop(_IS_SEED, _BLOCK)
+def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, last_row)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.arrays import length_or_zero, sum_of
 from tallywatch.sources.tables import JSON_OPTIONS
-from tallywatch.storage import scratch_table
+from tallywatch.storage import checkpoint, scratch_table
 from tallywatch.telemetry import events
 from tallywatch.telemetry.driver_status import DRIVER_LISTS, driver_status, last_known
 from tallywatch.telemetry.pod_table import POD_TABLE, final_pods, headline_figures
-from tallywatch.telemetry.polls import decode_polls
+from tallywatch.telemetry.polls import decode_polls, narrowed
 
 
 def state_documents(docs: DataFrame) -> DataFrame:
@@ -18,11 +18,16 @@ def state_documents(docs: DataFrame) -> DataFrame:
     A document is as large as a few polls and 50 events, however long the cluster has been watched.
     """
     polls = scratch_table(decode_polls(docs, POD_TABLE, *DRIVER_LISTS), "polls")
-    feed = events.as_feed(events.pod_events(polls), events.stage_events(polls), events.connection_events(polls))
+    steps = checkpoint(events.pod_steps(polls))
+    feed = events.as_feed(
+        pods=events.announced_changes(steps),
+        stages=events.stage_events(narrowed(polls, events.STAGE_PROGRESS)),
+        connections=events.connection_events(polls),
+    )
 
     status = driver_status(last_known(polls))
     spark_status = status.select("cluster_id", F.struct(*status.columns[1:]).alias("spark"))
-    present = final_pods(events.pod_steps(polls)).where(~F.col("expired")).groupBy("cluster_id")
+    present = final_pods(steps).where(~F.col("expired")).groupBy("cluster_id")
     pods = present.agg(_sorted_list("name", *POD_TABLE.fields).alias("pods"), *headline_figures())
     event = ("position", "poll_ts", "clock", "type", "entity", "action", "message")
     newest = events.recent_events(feed).groupBy("cluster_id").agg(_sorted_list(*event).alias("events"))

@@ -12,28 +12,32 @@ MEASURES = ("order_count", "total_spent", "categories_bought")
 
 # The side of a grid cell, in standard deviations. Customers in one cell train as one weighted point.
 _CELL = 0.02
+# A grid with fewer occupied cells than this is too coarse, and the distinct points train instead.
+_MIN_CELLS = 50
 
 
-def customer_segments(stats: DataFrame, segments: int = 5, restarts: int = 3) -> DataFrame:
+def customer_segments(stats: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Add a ``segment`` to the rows of ``customer_stats`` that name a customer who spent a cent or more.
 
-    The measures are log-scaled and standardised. Segments are numbered by their typical spend,
-    lowest first. The best of ``restarts`` seeded fits is used, as one can end in a poor optimum.
+    The measures are log-scaled and standardised. K-means iterates over a fine grid rather than over
+    all customers, who then each join the nearest centre. Segments are numbered by rising spend.
     """
     customers = checkpoint(stats.where(F.col("customer_id").isNotNull() & (to_the_cent("total_spent") >= 0.01)))
     features = _standardised(customers)
-    cells = checkpoint(
-        customers.groupBy(*(F.floor(feature / _CELL) for feature in features))
-        .agg(array_to_vector(F.array(*map(F.avg, features))).alias("features"), F.count("*").alias("weight"))
-        .select("features", "weight")
-    )
-    if cells.limit(2).count() < 2:
-        return customers.withColumn("segment", F.lit(0))
-
-    trainer = KMeans(k=segments, weightCol="weight", maxIter=30, tol=_CELL)
-    fits = (trainer.setSeed(seed).fit(cells) for seed in range(restarts))
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    return customers.withColumn("segment", _nearest_centre(best, features))
+    points = _weighted_points(customers, features, cell=[F.floor(feature / _CELL) for feature in features])
+    if points.count() < _MIN_CELLS:
+        points = _weighted_points(customers, features, cell=features)
+        if points.count() < 2:
+            return customers.withColumn("segment", F.lit(0))
+    model = KMeans(k=segments, weightCol="weight", maxIter=30, tol=_CELL / 2, seed=seed).fit(points)
+    return customers.withColumn("segment", _nearest_centre(model, features))
+
+
+def _weighted_points(customers: DataFrame, features: list[Column], cell: list[Column]) -> DataFrame:
+    """Each cell's mean and size, sorted so that the seed alone decides the outcome."""
+    cells = customers.groupBy(F.array(*cell).alias("cell"))
+    points = cells.agg(F.array(*map(F.avg, features)).alias("mean"), F.count("*").alias("weight")).orderBy("cell")
+    return checkpoint(points.select(array_to_vector(F.col("mean")).alias("features"), "weight"))
 
 
 def _standardised(customers: DataFrame) -> list[Column]:

@@ -8,6 +8,9 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Let the batches and restarts of a stream share compiled code, which each would otherwise generate anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -19,9 +22,25 @@ _SQL_DEFAULTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     "spark.sql.files.openCostInBytes": "128k",
+    # A folder of rolled logs has a subfolder per application. List many of them in each task.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
+    # Streams that accept any lateness keep their state for good, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
+def object_store_settings(endpoint: str) -> dict[str, str]:
+    """Settings for ``s3a://`` paths on a self-hosted store. Credentials come from Hadoop's usual sources."""
+    return {
+        "spark.hadoop.fs.s3a.endpoint": endpoint,
+        "spark.hadoop.fs.s3a.path.style.access": "true",
+        "spark.hadoop.fs.s3a.connection.ssl.enabled": "false" if endpoint.startswith("http://") else "true",
+    }
+
+
 def build_session(
     app_name: str = "tallywatch", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

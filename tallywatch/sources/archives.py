@@ -1,7 +1,7 @@
 """Restore text files from tables that archive them line by line, so file-based jobs can run again.
 
 Spark chooses the names of the files it writes, so a restored file is a folder,
-``file=<name>/piece=<n>/``. Long files are cut into pieces, which are written in parallel.
+``piece=<n>-<name>/``. Long files are cut into pieces, which are written in parallel.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,51 +11,49 @@ from tallywatch.sources.order_files import ORDER_COLUMNS
 
 LINES_PER_PIECE = 100_000
 
-_RESTORED = r"^file=([^/]*)/piece=(-?[0-9]+)/"
+_PIECE_FOLDER = "piece="
 
 
 def restore_order_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Write archived CSV lines into a new ``folder``. Every piece starts with a header."""
     pieces = _in_pieces(lines, lines_per_piece)
-    headers = pieces.select("file", "piece").distinct().withColumn("line", F.lit(",".join(ORDER_COLUMNS)))
+    headers = pieces.select("piece").distinct().withColumn("line", F.lit(",".join(ORDER_COLUMNS)))
     content = pieces.where(F.col("line_no") != 1).unionByName(headers, allowMissingColumns=True)
-    _write(_by_piece(content), folder)
+    _write(content, folder)
 
 
 def restore_event_logs(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Write archived event log lines into a new ``folder``. A line archived twice is written once."""
-    _write(_by_piece(_in_pieces(lines, lines_per_piece).distinct()), folder)
+    _write(_in_pieces(lines, lines_per_piece).distinct(), folder)
 
 
-def source_name() -> Column:
-    """In a file scan: the trailing part of the row's file path, or the name it was archived under."""
-    archived = F.regexp_extract(_path_tail(), _RESTORED, 1)
-    return F.when(archived == "", _unescape(_path_tail())).otherwise(_unescape(_unescape(archived)))
+def with_origin(scan: DataFrame) -> DataFrame:
+    """Add to a file scan the ``file_name`` of each row, at most one folder deep, and its ``piece``.
 
-
-def source_piece() -> Column:
-    """In a file scan: the piece of a restored file that holds the row; null for an ordinary file."""
-    return F.regexp_extract(_path_tail(), _RESTORED, 2).try_cast("long")
+    For a restored file these are the archived name and the piece's number. Other files have no piece.
+    """
+    tail = F.substring_index("_metadata.file_path", "/", -2)
+    folder = F.substring_index("tail", "/", 1)
+    label = F.substring_index(folder, "-", 1)
+    is_restored = F.col("tail").startswith(_PIECE_FOLDER)
+    archived_name = _unescape(F.substr(folder, F.length(label) + 2))
+    origin = {
+        "file_name": _unescape(F.when(is_restored, archived_name).otherwise(F.col("tail"))),
+        "piece": F.when(is_restored, F.substring_index(label, "=", -1).try_cast("long")),
+    }
+    return scan.withColumn("tail", tail).withColumns(origin).drop("tail")
 
 
 def _in_pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
-    piece = F.floor(F.col("line_no") / lines_per_piece)
-    return lines.select(F.col("file_name").alias("file"), piece.alias("piece"), "line_no", "line")
+    number = F.greatest(F.floor(F.col("line_no") / lines_per_piece), F.lit(0))
+    return lines.select(F.concat_ws("-", number, "file_name").alias("piece"), "line_no", "line")
 
 
-def _by_piece(pieces: DataFrame) -> DataFrame:
+def _write(pieces: DataFrame, folder: str) -> None:
     # The work goes by files as much as by bytes, so the tasks must not be merged by size.
     tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return pieces.repartition(tasks, "file", "piece")
-
-
-def _write(pieces: DataFrame, folder: str) -> None:
-    ordered = pieces.sortWithinPartitions("file", "piece", F.asc_nulls_first("line_no"))
-    ordered.select("file", "piece", "line").write.partitionBy("file", "piece").text(folder)
-
-
-def _path_tail() -> Column:
-    return F.substring_index("_metadata.file_path", "/", -3)
+    ordered = pieces.repartition(tasks, "piece").sortWithinPartitions("piece", F.asc_nulls_first("line_no"))
+    ordered.select("piece", "line").write.partitionBy("piece").text(folder)
 
 
 def _unescape(text: Column) -> Column:

@@ -6,25 +6,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.sources.archives import source_name, source_piece
+from tallywatch.sources.archives import with_origin
 
 # The names Spark gives its logs: <app>, <app>.inprogress and eventlog_v2_<app>/events_<n>_<app>.
-_ROLLED_FILE = r"(?:^|/)eventlog_v2_([^/]+)/events_([0-9]+)_[^/]+$"
-_SUFFIXES = r"(?:\.zstd|\.gz)?(?:\.inprogress)?$"
+_ROLLED_FILE = r"^eventlog_v2_([^/]+)/events_([0-9]+)_"
+_SUFFIXES = r"\.(?:(?:zstd|gz)(?:\.inprogress)?|inprogress)$"
 
 
 def read_event_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all plain, in-progress and rolled logs under ``folder``."""
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        source_name().alias("name"),
-        source_piece().alias("piece"),
+    text = with_origin(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)).select(
+        "file_name",
+        "piece",
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row"),
         F.col("value").alias("line"),
     )
-    rolled_app = F.nullif(F.regexp_extract("name", _ROLLED_FILE, 1), F.lit(""))
-    plain_app = F.regexp_replace(F.substring_index("name", "/", -1), _SUFFIXES, "")
-    file_no = F.coalesce(F.regexp_extract("name", _ROLLED_FILE, 2).try_cast("long"), F.lit(1))
+    rolled_app = F.nullif(F.regexp_extract("file_name", _ROLLED_FILE, 1), F.lit(""))
+    plain_app = F.regexp_replace(F.substring_index("file_name", "/", -1), _SUFFIXES, "")
+    file_no = F.coalesce(F.regexp_extract("file_name", _ROLLED_FILE, 2).try_cast("long"), F.lit(1))
     return text.select(
         F.coalesce(rolled_app, plain_app).alias("app_id"),
         F.struct(file_no.alias("file_no"), "piece", "split", "row").alias("position"),

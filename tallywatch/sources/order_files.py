@@ -28,6 +28,7 @@ CSV_OPTIONS = {"header": "true", "recursiveFileLookup": "true"}
 
 # The types that inference tries, narrowest first. A column that fits none is a string.
 _INFERABLE = {"integer": LongType(), "double": DoubleType(), "date": DateType()}
+_TYPE_BITS = {name: 1 << i for i, name in enumerate(_INFERABLE)}
 
 
 def read_order_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,13 +57,23 @@ def read_orders_inferred(spark: SparkSession, folder: str) -> DataFrame:
 
 def fitting_types(text: Column) -> Column:
     """A bit for each inferable type that ``text`` fits, null for null. ``bit_and`` combines values."""
-    bits = (parse_as(text, kind).isNotNull().cast("int") * (1 << i) for i, kind in enumerate(_INFERABLE.values()))
-    return F.when(text.isNotNull(), sum(bits))
+
+    def fits(kind: str) -> Column:
+        return parse_as(text, _INFERABLE[kind]).isNotNull()
+
+    # Numbers and dates start with a digit, sign or point. Most other text is settled without a pattern match.
+    return (
+        F.when(text >= ":", 0)
+        .when(fits("integer"), _TYPE_BITS["integer"] | _TYPE_BITS["double"])
+        .when(fits("double"), _TYPE_BITS["double"])
+        .when(fits("date"), _TYPE_BITS["date"])
+        .when(text.isNotNull(), 0)
+    )
 
 
 def type_name(bits: Column) -> Column:
     """The narrowest type among ``fitting_types`` bits; ``string`` if there is none, or no value."""
-    candidates = (F.when(bits.bitwiseAND(1 << i) != 0, name) for i, name in enumerate(_INFERABLE))
+    candidates = (F.when(bits.bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items())
     return F.coalesce(*candidates, F.lit("string"))
 
 

@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,14 +72,3 @@ def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     path = f"{scratch_folder(spark, purpose)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold ``rows`` on the executors for the length of a block. Lineage is kept, so lost parts are recomputed."""
-    rows.persist()
-    try:
-        rows.write.format("noop").mode("overwrite").save()
-        yield rows
-    finally:
-        rows.unpersist()

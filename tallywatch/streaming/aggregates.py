@@ -5,7 +5,7 @@ dropped. Each batch upserts the groups that it changed. Use the RocksDB state st
 """
 
 from abc import abstractmethod
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,18 +15,18 @@ from tallywatch.history.reviews import job_durations
 from tallywatch.history.tables import History, application_list
 from tallywatch.sources.event_logs import archived_log_lines
 from tallywatch.sources.tables import RAW_SCHEMAS, empty_table
-from tallywatch.streaming.job import StreamJob
+from tallywatch.streaming.job import StreamJob, Write
 from tallywatch.streaming.sinks import KeyedTable
 from tallywatch.telemetry.listings import PODS
 from tallywatch.telemetry.polls import decode_deliveries, entries
 
 
 class RunningAggregate(StreamJob):
-    """Keeps ``aggregate`` of all rows of ``reads`` so far in the table ``<target>/<writes>``."""
+    """Keeps ``aggregate`` of all rows of ``input_table`` so far in ``<target>/<output_table>``."""
 
     output_mode = "update"
-    reads: str
-    writes: str
+    input_table: str
+    output_table: str
     keys: tuple[str, ...]
 
     @abstractmethod
@@ -35,14 +35,14 @@ class RunningAggregate(StreamJob):
 
     @cached_property
     def table(self) -> KeyedTable:
-        schema = self.aggregate(empty_table(self.spark, RAW_SCHEMAS[self.reads])).schema
-        return KeyedTable(self.spark, f"{self.target}/{self.writes}", self.keys, schema)
+        schema = self.aggregate(empty_table(self.spark, RAW_SCHEMAS[self.input_table])).schema
+        return KeyedTable(self.spark, f"{self.target}/{self.output_table}", self.keys, schema)
 
     def stream(self) -> DataFrame:
-        return self.aggregate(self.arriving(self.reads))
+        return self.aggregate(self.arriving(self.input_table))
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, batch_id)
+    def writes(self, batch: DataFrame, batch_id: int) -> list[Write]:
+        return [partial(self.table.upsert, batch)]
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -54,7 +54,7 @@ class PodFailureAlerts(RunningAggregate):
     A group's state is the set of names that one cluster has failed in one period.
     """
 
-    reads, writes, keys = "poll_docs", "alerts", ("cluster_id", "period_start")
+    input_table, output_table, keys = "poll_docs", "alerts", ("cluster_id", "period_start")
     period, slide, min_pods = "5 minutes", "1 minute", 2
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ class PodFailureAlerts(RunningAggregate):
 class JobDurations(RunningAggregate):
     """Pair job starts with job ends, whichever comes first."""
 
-    reads, writes, keys = "event_log_lines", "job_durations", ("app_id", "job_id")
+    input_table, output_table, keys = "event_log_lines", "job_durations", ("app_id", "job_id")
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
         return job_durations(History.from_lines(archived_log_lines(rows)))
@@ -81,7 +81,7 @@ class JobDurations(RunningAggregate):
 class HistoryRefresh(RunningAggregate):
     """Keep the application list current while logs appear and grow."""
 
-    reads, writes, keys = "event_log_lines", "application_list", ("app_id",)
+    input_table, output_table, keys = "event_log_lines", "application_list", ("app_id",)
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
         return application_list(decode_lines(archived_log_lines(rows)))

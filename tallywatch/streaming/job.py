@@ -1,11 +1,17 @@
 """What all streaming jobs share: a watched input folder, an output folder, and a checkpoint inside it."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tallywatch.sources.tables import RAW_SCHEMAS
+from tallywatch.concurrency import run_together
+from tallywatch.sources.tables import RAW_SCHEMAS, publish
+
+# A pending write, which takes the id of its batch.
+Write = Callable[[int], None]
 
 
 class StreamJob(ABC):
@@ -26,8 +32,8 @@ class StreamJob(ABC):
         """The streaming DataFrame whose batches are handled."""
 
     @abstractmethod
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the stored tables up to date with one batch."""
+    def writes(self, batch: DataFrame, batch_id: int) -> list[Write]:
+        """The writes that bring the stored tables up to date with one batch. They run side by side."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -49,6 +55,13 @@ class StreamJob(ABC):
         """Process everything that has arrived, then stop."""
         self.start().awaitTermination()
 
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        run_together(self.spark, [partial(write, batch_id) for write in self.writes(batch, batch_id)])
+
+    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store rows that a batch uses more than once. The next batch overwrites them, so nothing piles up."""
+        return publish(rows, f"{self.target}/_staged/{name}")
+
     def reader(self) -> DataStreamReader:
         reader = self.spark.readStream.option("recursiveFileLookup", "true")
         return reader.option("maxFilesPerTrigger", self.max_files_per_batch) if self.max_files_per_batch else reader

@@ -6,29 +6,36 @@ of the batch, and the same blocked window as in the batch reports does the rest.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.operators.ranking import latest
 from tallywatch.operators.skew import tiled_lookup
+from tallywatch.streaming.job import Write
 from tallywatch.streaming.sinks import KeyedTable
-from tallywatch.telemetry.polls import poll_order, with_previous
+from tallywatch.telemetry.polls import Follow, poll_order, with_previous
 
 
-@dataclass(frozen=True)
 class PollMemory:
-    """A ``Follow`` for batch ``batch_id`` that keeps its state under ``path``. Keys never expire."""
+    """What the batches before ``batch_id`` left under ``path``. Keys never expire.
 
-    path: str
-    batch_id: int
+    Following a batch's rows adds to ``writes``, which store what the next batch must remember.
+    """
 
-    def __call__(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Store each key's last row; return the rows not handled before, each with its ``previous``."""
-        table = KeyedTable(rows.sparkSession, self.path, keys, rows.schema)
+    def __init__(self, path: str, batch_id: int):
+        self.path, self.batch_id = path, batch_id
+        self.writes: list[Write] = []
+
+    def of(self, subject: str) -> Follow:
+        """A ``Follow`` that returns the rows not handled before, each with its ``previous`` from any batch."""
+        return partial(self._follow, f"{self.path}/{subject}")
+
+    def _follow(self, path: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        table = KeyedTable(rows.sparkSession, path, keys, rows.schema)
         remembered = table.read(before=self.batch_id, among=rows)
-        table.upsert(latest(rows.unionByName(remembered), keys, "poll_id"), self.batch_id)
+        self.writes.append(partial(table.upsert, latest(rows.unionByName(remembered), keys, "poll_id")))
 
         marked = remembered.withColumn("handled", F.col("poll_id"))
         is_new = F.col("handled").isNull() | (F.col("poll_id") > F.col("handled"))

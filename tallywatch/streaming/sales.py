@@ -5,13 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.concurrency import run_together
 from tallywatch.sales.cleaning import clean_sales
 from tallywatch.sales.summaries import MARKET
 from tallywatch.sources.order_files import CSV_OPTIONS, TEXT_SCHEMA, with_types
 from tallywatch.sources.tables import RAW_SCHEMAS
-from tallywatch.storage import cached
-from tallywatch.streaming.job import StreamJob
+from tallywatch.streaming.job import StreamJob, Write
 from tallywatch.streaming.sinks import AppendLog, KeyedTable
 
 
@@ -37,10 +35,14 @@ class SalesStream(StreamJob):
     def stream(self) -> DataFrame:
         return clean_sales(with_types(self.reader().options(**CSV_OPTIONS).schema(TEXT_SCHEMA).csv(self.source)))
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        steps = (self.clean.append, self._merge_groups, self._merge_customers)
-        with cached(batch) as clean:
-            run_together(self.spark, [partial(step, clean, batch_id) for step in steps])
+    def writes(self, batch: DataFrame, batch_id: int) -> list[Write]:
+        clean = self.clean.append(batch, batch_id)
+        purchases = self.stage("purchases", _purchases(clean, self._seen.read(before=batch_id, among=clean)))
+        return [
+            partial(self._groups.accumulate, _group_increments(clean)),
+            partial(self._seen.upsert, purchases.where(F.col("categories_bought") == 1)),
+            partial(self._customers.accumulate, purchases.drop("category")),
+        ]
 
     @property
     def _groups(self) -> KeyedTable:
@@ -55,26 +57,26 @@ class SalesStream(StreamJob):
         schema = "customer_id string, order_count bigint, total_spent double, categories_bought bigint"
         return KeyedTable(self.spark, f"{self.target}/customer_stats", ["customer_id"], schema)
 
-    def _merge_groups(self, clean: DataFrame, batch_id: int) -> None:
-        increments = clean.groupBy(*MARKET).agg(
-            F.count("order_id").alias("order_count"),
-            F.sum("total_amount").alias("total_revenue"),
-            F.count("total_amount").alias("priced_lines"),
-            F.sum("quantity").alias("total_quantity"),
-        )
-        self._groups.accumulate(increments, batch_id)
-
-    def _merge_customers(self, clean: DataFrame, batch_id: int) -> None:
-        pair = ["customer_id", "category"]
-        seen = KeyedTable(self.spark, f"{self.target}/_memory/purchases", pair, "customer_id string, category string")
-        purchases = clean.unionByName(
-            seen.read(before=batch_id, among=clean).withColumn("seen_before", F.lit(True)), allowMissingColumns=True
-        ).groupBy(*pair)
-        figures = purchases.agg(
-            F.count("order_id").alias("order_count"),
-            F.sum("total_amount").alias("total_spent"),
-            (1 - F.count("seen_before")).alias("categories_bought"),
-        )
-        with cached(figures):
-            seen.upsert(figures.where(F.col("categories_bought") == 1), batch_id)
-            self._customers.accumulate(figures.drop("category"), batch_id)
+    @property
+    def _seen(self) -> KeyedTable:
+        schema = "customer_id string, category string"
+        return KeyedTable(self.spark, f"{self.target}/_memory/purchases", ["customer_id", "category"], schema)
+
+
+def _group_increments(clean: DataFrame) -> DataFrame:
+    return clean.groupBy(*MARKET).agg(
+        F.count("order_id").alias("order_count"),
+        F.sum("total_amount").alias("total_revenue"),
+        F.count("total_amount").alias("priced_lines"),
+        F.sum("quantity").alias("total_quantity"),
+    )
+
+
+def _purchases(clean: DataFrame, seen: DataFrame) -> DataFrame:
+    """What each pair of customer and category adds to the customer's figures."""
+    both = clean.unionByName(seen.withColumn("seen_before", F.lit(True)), allowMissingColumns=True)
+    return both.groupBy("customer_id", "category").agg(
+        F.count("order_id").alias("order_count"),
+        F.sum("total_amount").alias("total_spent"),
+        (1 - F.count("seen_before")).alias("categories_bought"),
+    )

@@ -24,19 +24,21 @@ class AppendLog:
     schema: StructType | str
     file_format: str = "parquet"
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch, unless it is there already: consumers never see a delivered batch change."""
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch and return it as stored. A delivered batch is never written again."""
         folder = f"{self.path}/batch={batch_id}"
         marker = f"{folder}/{_COMMITTED}{batch_id}"
         if not storage.exists(self.spark, marker):
             shaped = rows.select(empty_table(self.spark, self.schema).columns)
             shaped.write.save(folder, self.file_format, "overwrite", **self._options())
             storage.touch(self.spark, marker)
+        return self._load(folder)
 
     def read(self) -> DataFrame:
-        if not storage.exists(self.spark, self.path):
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.load(self.path, self.file_format, self.schema, **self._options()).drop("batch")
+        return self._load(self.path) if storage.exists(self.spark, self.path) else empty_table(self.spark, self.schema)
+
+    def _load(self, folder: str) -> DataFrame:
+        return self.spark.read.load(folder, self.file_format, self.schema, **self._options()).drop("batch")
 
     def _options(self) -> dict[str, str]:
         return JSON_OPTIONS if self.file_format == "json" else {}
@@ -89,10 +91,9 @@ class KeyedTable:
 
     def accumulate(self, increments: DataFrame, batch_id: int) -> None:
         """Add ``increments`` to the stored figures. A figure stays null until it meets a value."""
-        with storage.cached(increments):
-            both = increments.unionByName(self.read(before=batch_id, among=increments))
-            sums = (F.sum(name).alias(name) for name in both.columns if name not in self.keys)
-            self.upsert(both.groupBy(*self.keys).agg(*sums), batch_id)
+        both = increments.unionByName(self.read(before=batch_id, among=increments))
+        sums = (F.sum(name).alias(name) for name in both.columns if name not in self.keys)
+        self.upsert(both.groupBy(*self.keys).agg(*sums), batch_id)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/slot-{batch_id % (2 * self.compact_every)}"

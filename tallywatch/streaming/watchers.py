@@ -6,15 +6,12 @@ that arrived too late for that.
 """
 
 from abc import abstractmethod
-from collections.abc import Callable
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
-from tallywatch.concurrency import run_together
 from tallywatch.sources.tables import RAW_SCHEMAS, empty_table
-from tallywatch.storage import cached
-from tallywatch.streaming.job import StreamJob
+from tallywatch.streaming.job import StreamJob, Write
 from tallywatch.streaming.memory import PollMemory
 from tallywatch.streaming.sinks import AppendLog, KeyedTable
 from tallywatch.telemetry import events
@@ -22,7 +19,7 @@ from tallywatch.telemetry.driver_status import DRIVER_LISTS, driver_status, last
 from tallywatch.telemetry.executors import BYTE_COUNTERS, flow_throughput, flows
 from tallywatch.telemetry.listings import Listing
 from tallywatch.telemetry.pod_table import POD_TABLE, final_pods
-from tallywatch.telemetry.polls import CLUSTER, decode_deliveries
+from tallywatch.telemetry.polls import CLUSTER, decode_deliveries, narrowed
 
 
 class PollJob(StreamJob):
@@ -33,21 +30,14 @@ class PollJob(StreamJob):
     def stream(self) -> DataFrame:
         return decode_deliveries(self.arriving("poll_docs"), *self.listings)
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as polls:
-            self.advance(polls, batch_id)
+    def writes(self, batch: DataFrame, batch_id: int) -> list[Write]:
+        memory = PollMemory(f"{self.target}/_memory", batch_id)
+        outputs = self.outputs(self.stage("polls", batch.distinct()), memory)
+        return outputs + memory.writes
 
     @abstractmethod
-    def advance(self, polls: DataFrame, batch_id: int) -> None:
-        """Take in one batch of decoded polls, each of them once."""
-
-    def memory(self, name: str, batch_id: int) -> PollMemory:
-        return PollMemory(f"{self.target}/_memory/{name}", batch_id)
-
-    def detect(self, polls: DataFrame, batch_id: int, **detectors: Callable[..., DataFrame]) -> DataFrame:
-        """Run the named detectors of ``events.as_feed``, each with its own memory, and merge their events."""
-        runs = [partial(detector, polls, self.memory(name, batch_id)) for name, detector in detectors.items()]
-        return events.as_feed(**dict(zip(detectors, run_together(self.spark, runs), strict=True)))
+    def outputs(self, polls: DataFrame, memory: PollMemory) -> list[Write]:
+        """What to write for one batch of decoded polls, which holds each of them once."""
 
 
 class PollLog(PollJob):
@@ -57,15 +47,15 @@ class PollLog(PollJob):
     file_format = "parquet"
 
     @abstractmethod
-    def derive(self, polls: DataFrame, batch_id: int) -> DataFrame:
+    def derive(self, polls: DataFrame, memory: PollMemory) -> DataFrame:
         """The rows to append for one batch."""
 
     @property
     def log(self) -> AppendLog:
         return AppendLog(self.spark, f"{self.target}/events", self.schema, self.file_format)
 
-    def advance(self, polls: DataFrame, batch_id: int) -> None:
-        self.log.append(self.derive(polls, batch_id), batch_id)
+    def outputs(self, polls: DataFrame, memory: PollMemory) -> list[Write]:
+        return [partial(self.log.append, self.derive(polls, memory))]
 
     def result(self) -> DataFrame:
         return self.log.read()
@@ -80,8 +70,8 @@ class PodEvents(PollLog):
         "role string, action string, cause string, message string"
     )
 
-    def derive(self, polls: DataFrame, batch_id: int) -> DataFrame:
-        return events.pod_events(polls, self.memory("pods", batch_id))
+    def derive(self, polls: DataFrame, memory: PollMemory) -> DataFrame:
+        return events.pod_events(polls, memory.of("pods"))
 
 
 class StageEvents(PollLog):
@@ -93,8 +83,8 @@ class StageEvents(PollLog):
         "poll_ts timestamp, app_id string, message string"
     )
 
-    def derive(self, polls: DataFrame, batch_id: int) -> DataFrame:
-        return events.stage_events(polls, self.memory("stages", batch_id))
+    def derive(self, polls: DataFrame, memory: PollMemory) -> DataFrame:
+        return events.stage_events(polls, memory.of("stages"))
 
 
 class ConnectionEvents(PollLog):
@@ -102,8 +92,8 @@ class ConnectionEvents(PollLog):
 
     schema = "cluster_id string, poll_id bigint, poll_ts timestamp, app_id string, action string, message string"
 
-    def derive(self, polls: DataFrame, batch_id: int) -> DataFrame:
-        return events.connection_events(polls, self.memory("connections", batch_id))
+    def derive(self, polls: DataFrame, memory: PollMemory) -> DataFrame:
+        return events.connection_events(polls, memory.of("connections"))
 
 
 class ExecutorFlows(PollLog):
@@ -115,8 +105,8 @@ class ExecutorFlows(PollLog):
         "poll_ts timestamp, app_id string, delta_bytes bigint"
     )
 
-    def derive(self, polls: DataFrame, batch_id: int) -> DataFrame:
-        return flows(polls, self.memory("counters", batch_id))
+    def derive(self, polls: DataFrame, memory: PollMemory) -> DataFrame:
+        return flows(polls, memory.of("counters"))
 
 
 class EventFeed(PollLog):
@@ -126,9 +116,11 @@ class EventFeed(PollLog):
     schema = events.FEED_SCHEMA
     file_format = "json"
 
-    def derive(self, polls: DataFrame, batch_id: int) -> DataFrame:
-        return self.detect(
-            polls, batch_id, pods=events.pod_events, stages=events.stage_events, connections=events.connection_events
+    def derive(self, polls: DataFrame, memory: PollMemory) -> DataFrame:
+        return events.as_feed(
+            pods=events.pod_events(polls, memory.of("pods")),
+            stages=events.stage_events(polls, memory.of("stages")),
+            connections=events.connection_events(polls, memory.of("connections")),
         )
 
 
@@ -145,8 +137,9 @@ class FlowThroughput(PollJob):
         )
         return KeyedTable(self.spark, f"{self.target}/throughput", ["cluster_id", "minute_start"], schema)
 
-    def advance(self, polls: DataFrame, batch_id: int) -> None:
-        self.series.accumulate(flow_throughput(flows(polls, self.memory("counters", batch_id))), batch_id)
+    def outputs(self, polls: DataFrame, memory: PollMemory) -> list[Write]:
+        minutes = self.stage("minutes", flow_throughput(flows(polls, memory.of("counters"))))
+        return [partial(self.series.accumulate, minutes)]
 
     def result(self) -> DataFrame:
         return self.series.read()
@@ -169,13 +162,13 @@ class PodWatcher(PollJob):
     def log(self) -> AppendLog:
         return AppendLog(self.spark, f"{self.target}/events", PodEvents.schema)
 
-    def advance(self, polls: DataFrame, batch_id: int) -> None:
-        def update_table() -> None:
-            stored = self.pods.read(before=batch_id, among=polls)
-            self.pods.upsert(final_pods(steps, stored), batch_id, delete_where="expired")
-
-        with cached(events.pod_steps(polls, self.memory("pods", batch_id))) as steps:
-            run_together(self.spark, [update_table, lambda: self.log.append(events.announced_changes(steps), batch_id)])
+    def outputs(self, polls: DataFrame, memory: PollMemory) -> list[Write]:
+        steps = self.stage("steps", events.pod_steps(polls, memory.of("pods")))
+        stored = self.pods.read(before=memory.batch_id, among=polls)
+        return [
+            partial(self.pods.upsert, final_pods(steps, stored), delete_where="expired"),
+            partial(self.log.append, events.announced_changes(steps)),
+        ]
 
     def result(self) -> DataFrame:
         return self.pods.read().drop("missed_ts")
@@ -195,15 +188,13 @@ class DriverStatusWatcher(PollJob):
     def log(self) -> AppendLog:
         return AppendLog(self.spark, f"{self.target}/events", events.FEED_SCHEMA)
 
-    def advance(self, polls: DataFrame, batch_id: int) -> None:
-        def update_status() -> None:
-            self.known.upsert(last_known(polls, self.known.read(before=batch_id, among=polls)), batch_id)
-
-        def log_events() -> None:
-            feed = self.detect(polls, batch_id, stages=events.stage_events, connections=events.connection_events)
-            self.log.append(feed, batch_id)
-
-        run_together(self.spark, [update_status, log_events])
+    def outputs(self, polls: DataFrame, memory: PollMemory) -> list[Write]:
+        known = last_known(polls, self.known.read(before=memory.batch_id, among=polls))
+        feed = events.as_feed(
+            stages=events.stage_events(narrowed(polls, events.STAGE_PROGRESS), memory.of("stages")),
+            connections=events.connection_events(polls, memory.of("connections")),
+        )
+        return [partial(self.known.upsert, known), partial(self.log.append, feed)]
 
     def status(self) -> DataFrame:
         """Each cluster's connection and application with its job, stage and executor lists."""

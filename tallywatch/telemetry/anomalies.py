@@ -20,10 +20,10 @@ TRAITS = (*RATES, *SHARES)
 _PERIOD_SECONDS = 600
 # Fewer tasks than this say nothing about an executor.
 _MIN_TASKS = 5
-# Four in five values of a normal distribution lie within this many standard deviations of its centre.
-_NORMAL_COVERAGE, _NORMAL_WIDTH = 0.8, 1.2816
-# In a very uniform fleet, a difference must still be sizeable to count.
-_MIN_SPREAD = 0.05
+# Nine in ten values of a normal distribution lie within this many standard deviations of its centre.
+_NORMAL_COVERAGE, _NORMAL_WIDTH = 0.9, 1.645
+# However many tasks they run, healthy executors still differ by about this much.
+_LASTING_SPREAD = 0.05
 
 
 def executor_profiles(docs: DataFrame) -> DataFrame:
@@ -51,9 +51,10 @@ def executor_profiles(docs: DataFrame) -> DataFrame:
     failed = F.greatest(F.max("ended") - F.coalesce(F.max("completed"), F.lit(0)), F.lit(0))
     return periods.groupBy(*EXECUTOR).agg(
         F.sum("sightings").alias("sightings"),
+        F.max("ended").alias("tasks"),
         _per_task(F.sum("task_seconds"), F.sum("finished")).alias("seconds_per_task"),
         _per_task(F.max("moved"), F.max("completed")).alias("bytes_per_task"),
-        F.max("memory_share").alias("memory_share"),
+        F.when(F.max("ended") >= _MIN_TASKS, F.max("memory_share")).alias("memory_share"),
         _per_task(failed, F.max("ended")).alias("failed_share"),
     )
 
@@ -62,9 +63,10 @@ def executor_anomalies(docs: DataFrame, threshold: float = 3.5, min_peers: int =
     """Every executor's profile, with how far and in what it strays most from its application's median.
 
     How far executors normally stray in each trait is learned from the whole fleet, with a quantile
-    that the outliers cannot move. ``score`` is the largest deviation in those units, ``finding``
-    names it, and ``anomalous`` is set from ``threshold`` on. A trait is judged only where at least
-    ``min_peers`` executors of the application show it; without any, score and finding are null.
+    that the outliers cannot move, and allows for the noise of having run few tasks. ``score`` is the
+    largest deviation in those units, ``finding`` names it, and ``anomalous`` is set from ``threshold``
+    on. A trait is judged only where at least ``min_peers`` executors of the application show it;
+    without any, score and finding are null.
     """
     profiles = checkpoint(executor_profiles(docs))
     scaled = {name: F.log(F.nullif(name, F.lit(0.0))) if name in RATES else F.col(name) for name in TRAITS}
@@ -77,20 +79,23 @@ def executor_anomalies(docs: DataFrame, threshold: float = 3.5, min_peers: int =
     )
     compared = checkpoint(tiled_lookup(profiles, norms, APPLICATION, F.hash("executor_id") % 512))
     offsets = {name: value - F.col(f"usual_{name}") for name, value in scaled.items()}
-    widths = compared.agg(*(F.percentile_approx(F.abs(offset), _NORMAL_COVERAGE) for offset in offsets.values()))
+    # An executor that is itself the median has an offset of 0 by construction, which says nothing about noise.
+    per_task = (F.nullif(F.abs(offset), F.lit(0.0)) * F.sqrt("tasks") for offset in offsets.values())
+    widths = compared.agg(*(F.percentile_approx(noise, _NORMAL_COVERAGE) for noise in per_task)).first()
     deviations = [
-        _deviation(name, offset / max((width or 0) / _NORMAL_WIDTH, _MIN_SPREAD))
-        for (name, offset), width in zip(offsets.items(), widths.first(), strict=True)
+        _deviation(name, offset, noise_per_task=(width or 0) / _NORMAL_WIDTH)
+        for (name, offset), width in zip(offsets.items(), widths, strict=True)
     ]
     judged = compared.withColumn("worst", F.greatest(*deviations))
     anomalous = F.coalesce(F.col("worst.score") >= threshold, F.lit(False))
-    return judged.select(*EXECUTOR, "sightings", "peers", *TRAITS, "worst.*", anomalous.alias("anomalous"))
+    return judged.select(*EXECUTOR, "sightings", "tasks", "peers", *TRAITS, "worst.*", anomalous.alias("anomalous"))
 
 
 def _per_task(total: Column, tasks: Column) -> Column:
     return F.when(tasks >= _MIN_TASKS, total / tasks)
 
 
-def _deviation(trait: str, z_score: Column) -> Column:
+def _deviation(trait: str, offset: Column, noise_per_task: float) -> Column:
+    z_score = offset / F.hypot(F.try_divide(F.lit(noise_per_task), F.sqrt("tasks")), _LASTING_SPREAD)
     finding = F.when(z_score > 0, f"high {trait}").when(z_score < 0, f"low {trait}")
     return F.when(z_score.isNotNull(), F.struct(F.abs(z_score).alias("score"), finding.alias("finding")))

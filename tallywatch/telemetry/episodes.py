@@ -1,11 +1,12 @@
 """Stretches of consecutive polls, condensed to one row each. Gaps in ids or time do not end a stretch."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tallywatch.functions.arrays import count_where
 from tallywatch.functions.times import seconds_between
-from tallywatch.operators.windows import with_lag, with_lead, with_run_start
+from tallywatch.operators.windows import Fold, collapse_runs, with_lag, with_lead, with_neighbours, with_running
+from tallywatch.storage import checkpoint
 from tallywatch.telemetry.executors import without_driver
 from tallywatch.telemetry.listings import EXECUTORS, STARTING
 from tallywatch.telemetry.polls import CLUSTER, EXECUTOR, POLL, decode_polls, pod_lists, poll_order, sightings, unnest
@@ -14,31 +15,35 @@ from tallywatch.telemetry.polls import CLUSTER, EXECUTOR, POLL, decode_polls, po
 def pod_lifecycles(docs: DataFrame) -> DataFrame:
     """Each unbroken run of a pod name's sightings, with its start-up delay, lifetime and last status."""
     lists = with_lead(pod_lists(docs, "status", "role"), poll_order(CLUSTER), "next", F.struct("poll_id", "poll_ts"))
-    pod = ["cluster_id", "name"]
-    seen = with_run_start(
-        unnest(lists, "pods"), poll_order(pod), "first_poll_id", F.col("poll_id"), expects=F.col("next.poll_id")
-    )
-    first_running = F.min_by("poll_ts", F.when(F.col("status") == "Running", F.col("poll_id")))
-    return seen.groupBy(*pod, "first_poll_id").agg(
-        _first("poll_ts").alias("first_seen_ts"),
-        F.count("*").alias("sightings"),
-        _last("role").alias("role"),
-        _last("status").alias("last_status"),
-        seconds_between(_first("poll_ts"), first_running).alias("startup_seconds"),
-        _last("next.poll_ts").alias("gone_ts"),
-        seconds_between(_first("poll_ts"), _last("next.poll_ts")).alias("lifetime_seconds"),
+    measures = {
+        "first_seen_ts": (_first, F.col("poll_ts")),
+        "sightings": (F.sum, F.lit(1)),
+        "running_ts": (_first_known, F.when(F.col("status") == "Running", F.col("poll_ts"))),
+        "final": (_last, F.struct("role", "status", F.col("next.poll_ts").alias("gone_ts"))),
+    }
+    by_pod = poll_order(["cluster_id", "name"])
+    lives = collapse_runs(unnest(lists, "pods"), by_pod, F.col("poll_id"), measures, expects=F.col("next.poll_id"))
+    return lives.select(
+        "cluster_id",
+        "name",
+        F.col("poll_id").alias("first_poll_id"),
+        "first_seen_ts",
+        "sightings",
+        "final.role",
+        F.col("final.status").alias("last_status"),
+        seconds_between("first_seen_ts", "running_ts").alias("startup_seconds"),
+        "final.gone_ts",
+        seconds_between("first_seen_ts", "final.gone_ts").alias("lifetime_seconds"),
     )
 
 
 def connection_sessions(docs: DataFrame) -> DataFrame:
     """Each run of polls connected to one application, and whether a disconnect or a switch ended it."""
-    polls = with_run_start(decode_polls(docs), poll_order(CLUSTER), "first_poll_id", F.col("app_id"))
-    runs = polls.groupBy("cluster_id", "first_poll_id", "app_id").agg(
-        _first("poll_ts").alias("start_ts"), _last("poll_ts").alias("end_ts"), F.count("*").alias("polls")
-    )
-    interruption = F.when(F.col("app_id").isNull(), "disconnect").otherwise("switch")
-    ended = with_lead(runs, poll_order(CLUSTER, "first_poll_id"), "ended_by", interruption)
-    return ended.where(F.col("app_id").isNotNull()).fillna({"ended_by": "open"})
+    runs = collapse_runs(decode_polls(docs), poll_order(CLUSTER), F.col("app_id"), _span() | {"polls": (F.sum, F.lit(1))})
+    successor = F.col("next_run")
+    ended_by = F.when(successor.isNull(), "open").when(successor["value"].isNull(), "disconnect").otherwise("switch")
+    sessions = runs.where(F.col("value").isNotNull()).withColumn("ended_by", ended_by).drop("next_run")
+    return sessions.withColumnsRenamed({"poll_id": "first_poll_id", "value": "app_id"})
 
 
 def executor_scaling(docs: DataFrame) -> DataFrame:
@@ -67,52 +72,64 @@ def executor_idle_spells(docs: DataFrame, min_seconds: float = 120) -> DataFrame
     """Runs of at least ``min_seconds`` in which an active executor neither ran nor was given a task."""
     counters = EXECUTORS.only("is_active", "active_tasks", "total_tasks", "total_shuffle_write")
     idle = F.col("is_active") & (F.col("active_tasks") == 0)
-    seen = without_driver(sightings(docs, counters)).withColumn("idle_after_tasks", F.when(idle, F.col("total_tasks")))
-    runs = with_run_start(seen, poll_order(EXECUTOR), "first_poll_id", F.col("idle_after_tasks"))
-    spells = (
-        runs.where(F.col("idle_after_tasks").isNotNull())
-        .groupBy(*EXECUTOR, "first_poll_id")
-        .agg(
-            _first("poll_ts").alias("start_ts"),
-            _last("poll_ts").alias("end_ts"),
-            seconds_between(_first("poll_ts"), _last("poll_ts")).alias("idle_seconds"),
-            (_last("total_shuffle_write") > 0).alias("holds_shuffle"),
-        )
+    measures = _span() | {"holds_shuffle": (_last, F.col("total_shuffle_write") > 0)}
+    seen = without_driver(sightings(docs, counters))
+    runs = collapse_runs(seen, poll_order(EXECUTOR), F.when(idle, F.col("total_tasks")), measures)
+    spells = runs.where(F.col("value").isNotNull()).select(
+        *EXECUTOR,
+        F.col("poll_id").alias("first_poll_id"),
+        "start_ts",
+        "end_ts",
+        seconds_between("start_ts", "end_ts").alias("idle_seconds"),
+        "holds_shuffle",
     )
     return spells.where(F.col("idle_seconds") >= min_seconds)
 
 
 def storage_outages(docs: DataFrame) -> DataFrame:
-    """Runs of good pods fetches without a running object store, and the pods that went through them."""
+    """Runs of good pods fetches without a running object store, and the pods that went through them.
+
+    Distinct counts cannot be collapsed piecewise, so each down fetch is labelled with its outage.
+    """
+
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        return {"was_down": F.lag("down", default=False).over(window), "next_ts": F.lead("poll_ts").over(window)}
+
+    order = poll_order(CLUSTER)
     up = F.exists("pods", lambda pod: (pod["role"] == "minio") & (pod["status"] == "Running"))
-    lists = pod_lists(docs, "status", "role").withColumn("down", ~up)
-    lists = lists.withColumn("pods", F.when(F.col("down"), F.col("pods")))
-    polls = with_run_start(lists, poll_order(CLUSTER), "first_poll_id", F.col("down"))
-    seen = polls.select(*POLL, "first_poll_id", "down", F.posexplode_outer("pods").alias("place", "pod"))
-
-    exposed = (F.col("pod.role") == "executor") & (F.col("pod.status") == "Running")
-    run = ["cluster_id", "first_poll_id", "down"]
-    pods = seen.groupBy(*run, "pod.name").agg(
-        F.max(F.when(F.col("poll_id") == F.col("first_poll_id"), F.col("poll_ts"))).alias("start_ts"),
-        F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("polls_led"),
-        F.bool_or(exposed).alias("exposed"),
+    fetches = pod_lists(docs, "status", "role").withColumns({"down": ~up, "pods": F.when(~up, F.col("pods"))})
+    down = checkpoint(with_neighbours(fetches, order, neighbours, behind=1, ahead=1).where("down"))
+    labelled = with_running(down, order, {"first_poll_id": (F.max, F.when(~F.col("was_down"), F.col("poll_id")))})
+
+    outage = ["cluster_id", "first_poll_id"]
+    pods = labelled.select("*", F.posexplode_outer("pods").alias("place", "pod")).groupBy(*outage, "pod.name")
+    fates = pods.agg(
+        F.min(F.struct("poll_id", "poll_ts")).alias("first"),
+        F.max(F.struct("poll_id", "next_ts")).alias("last"),
+        F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("polls_headed"),
+        F.bool_or((F.col("pod.role") == "executor") & (F.col("pod.status") == "Running")).alias("exposed"),
         F.bool_or(F.col("pod.status") == "Failed").alias("failed"),
     )
-    runs = pods.groupBy(*run).agg(
-        F.max("start_ts").alias("start_ts"),
-        F.sum("polls_led").alias("polls"),
+    return fates.groupBy(*outage).agg(
+        F.min("first")["poll_ts"].alias("start_ts"),
+        F.max("last")["next_ts"].alias("recovered_ts"),
+        F.sum("polls_headed").alias("polls"),
         F.count_if("exposed").alias("exposed_executors"),
         F.count_if("failed").alias("failed_pods"),
     )
-    ended = with_lead(runs, poll_order(CLUSTER, "first_poll_id"), "recovered_ts", "start_ts")
-    return ended.where("down").select(
-        "cluster_id", "first_poll_id", "start_ts", "recovered_ts", "polls", "exposed_executors", "failed_pods"
-    )
 
 
 def _first(column: str) -> Column:
     return F.min_by(column, "poll_id")
 
 
+def _first_known(column: str) -> Column:
+    return F.min_by(column, F.when(F.col(column).isNotNull(), F.col("poll_id")))
+
+
 def _last(column: str) -> Column:
     return F.max_by(column, "poll_id")
+
+
+def _span() -> dict[str, tuple[Fold, Column]]:
+    return {"start_ts": (_first, F.col("poll_ts")), "end_ts": (_last, F.col("poll_ts"))}

@@ -1,6 +1,6 @@
 """The lists that a poll fetches: their JSON shapes, and the fields read from each entry."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
@@ -40,16 +40,13 @@ class Listing:
         An entry without a key is dropped, and of entries with the same key the last one counts.
         """
 
-        def typed(raw: Column, pos: Column) -> Column:
-            names = dict.fromkeys([*self.key, "pos", *self.fields])
+        def typed(names: Sequence[str], raw: Column, pos: Column) -> Column:
             return F.struct(*((pos if name == "pos" else self.readers[name](raw)).alias(name) for name in names))
 
         listed = document if self.array_field is None else F.coalesce(document[self.array_field], F.array())
-        keyed = F.filter(F.transform(listed, typed), lambda entry: entry[self.key[0]].isNotNull())
-        chosen = F.transform(
-            last_per_key(keyed, self.key),
-            lambda entry: F.struct(*(entry[name].alias(name) for name in (*self.key, *self.fields))),
-        )
+        places = F.transform(listed, lambda raw, pos: typed([*self.key, "pos"], raw, pos))
+        kept = last_per_key(F.filter(places, lambda place: place[self.key[0]].isNotNull()), self.key)
+        chosen = F.transform(kept["pos"], lambda pos: typed([*self.key, *self.fields], listed[pos], pos))
         return F.when(document.isNotNull(), chosen)
 
 

@@ -62,6 +62,13 @@ def good_fetches(polls: DataFrame, listing: Listing) -> DataFrame:
     return polls.where(F.col(listing.column).isNotNull()).select(*POLL, *application, listing.column)
 
 
+def narrowed(polls: DataFrame, listing: Listing) -> DataFrame:
+    """Decoded polls with the entries of one list cut down to the fields of ``listing``."""
+    fields = (*listing.key, *listing.fields)
+    kept = F.transform(listing.column, lambda entry: F.struct(*(entry[name].alias(name) for name in fields)))
+    return polls.withColumn(listing.column, kept)
+
+
 def pod_lists(docs: DataFrame, *fields: str) -> DataFrame:
     """One row per good pods fetch, each pod having its name and ``fields``."""
     return good_fetches(decode_polls(docs, PODS.only(*fields)), PODS)
@@ -84,8 +91,9 @@ def sightings(docs: DataFrame, listing: Listing) -> DataFrame:
     return entries(decode_polls(docs, listing), listing)
 
 
-def poll_order(keys: Sequence[str], counter: str = "poll_id") -> Ordering:
-    return Ordering.by_counter(keys, counter)
+def poll_order(keys: Sequence[str]) -> Ordering:
+    """Polls in order, in blocks of at most 4,096. Ids may jump between stretches, hence the second level."""
+    return Ordering(keys, ["poll_id"], block_bits=[12, 26])
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
