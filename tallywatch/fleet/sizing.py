@@ -32,7 +32,7 @@ def run_profiles(docs: DataFrame, history: History) -> DataFrame:
     """Per named run: what it asked for and got, how many tasks it kept going, and how its memory held up."""
     columns = ["app_id", "launch_ms", "finish_ms", "duration_ms", "error_class", "disk_spill_bytes"]
     tasks = checkpoint(history["tasks"].select(*columns))
-    concurrency = app_core_usage(History({"tasks": tasks}.get)).select("app_id", "mean_tasks", "peak_tasks")
+    concurrency = app_core_usage(history.with_table("tasks", tasks)).select("app_id", "mean_tasks", "peak_tasks")
     strain = tasks.groupBy("app_id").agg(
         F.bool_or(F.col("error_class").endswith("OutOfMemoryError")).alias("starved"),
         F.bool_or(F.col("disk_spill_bytes") > 0).alias("spilled"),

@@ -191,6 +191,10 @@ class History:
 
         return cls(table)
 
+    def with_table(self, name: str, rows: DataFrame) -> "History":
+        """This history with one table swapped, say for a filtered or checkpointed copy."""
+        return History(lambda wanted: rows if wanted == name else self[wanted])
+
     def successful_tasks(self) -> DataFrame:
         return self["tasks"].where(F.col("reason") == "Success")
 

@@ -27,9 +27,10 @@ def customer_segments(stats: DataFrame, segments: int = 5, seed: int = 0) -> Dat
     points = _weighted_points(customers, features, cell=[F.floor(feature / _CELL) for feature in features])
     if points.count() < _MIN_CELLS:
         points = _weighted_points(customers, features, cell=features)
-        if points.count() < 2:
-            return customers.withColumn("segment", F.lit(0))
-    model = KMeans(k=segments, weightCol="weight", maxIter=30, tol=_CELL / 2, seed=seed).fit(points)
+    centres = min(segments, points.count())
+    if centres < 2:
+        return customers.withColumn("segment", F.lit(0))
+    model = KMeans(k=centres, weightCol="weight", maxIter=30, tol=_CELL / 2, seed=seed).fit(points)
     return customers.withColumn("segment", _nearest_centre(model, features))
 
 

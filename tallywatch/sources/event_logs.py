@@ -14,7 +14,11 @@ _SUFFIXES = r"\.(?:(?:zstd|gz)(?:\.inprogress)?|inprogress)$"
 
 
 def read_event_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all plain, in-progress and rolled logs under ``folder``."""
+    """The lines of all plain, in-progress and rolled logs under ``folder``.
+
+    Files that end in ``.zstd`` or ``.gz`` are unpacked. An unrolled log that is compressed and still in
+    progress ends differently, so its application shows only broken lines until it finishes.
+    """
     text = with_origin(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)).select(
         "file_name",
         "piece",

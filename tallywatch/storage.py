@@ -39,7 +39,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         folder = _until_exit(spark, "file:" + tempfile.mkdtemp(prefix="tallywatch-"))
-    if context.getCheckpointDir() is None:
+    file_system, location = hadoop_path(spark, folder)
+    if not f"{context.getCheckpointDir()}/".startswith(f"{file_system.makeQualified(location).toString()}/"):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

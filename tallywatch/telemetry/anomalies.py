@@ -79,8 +79,7 @@ def executor_anomalies(docs: DataFrame, threshold: float = 3.5, min_peers: int =
     )
     compared = checkpoint(tiled_lookup(profiles, norms, APPLICATION, F.hash("executor_id") % 512))
     offsets = {name: value - F.col(f"usual_{name}") for name, value in scaled.items()}
-    # An executor that is itself the median has an offset of 0 by construction, which says nothing about noise.
-    per_task = (F.nullif(F.abs(offset), F.lit(0.0)) * F.sqrt("tasks") for offset in offsets.values())
+    per_task = (F.abs(offset) * F.sqrt("tasks") for offset in offsets.values())
     widths = compared.agg(*(F.percentile_approx(noise, _NORMAL_COVERAGE) for noise in per_task)).first()
     deviations = [
         _deviation(name, offset, noise_per_task=(width or 0) / _NORMAL_WIDTH)
