@@ -118,20 +118,18 @@ def _is_live_executor() -> Column:
 def _pod_rows(lists: DataFrame, grace: timedelta) -> DataFrame:
     """A row per fetch and pod in the table, plus a row of nulls for a fetch that lists no pod."""
     timeline = checkpoint(_timeline(lists))
-    lingering = unnest(reduce(DataFrame.unionByName, _grace_periods(timeline, grace)), "vanished")
-    listed = timeline.select(
-        F.col("cluster_id").alias("listing_cluster"),
-        F.col("poll_id").alias("listing_poll"),
-        F.col("pods.name").alias("listed_names"),
+    periods = reduce(DataFrame.unionByName, _grace_periods(timeline, grace))
+    listed = timeline.select("cluster_id", "poll_id", F.col("pods.name").alias("listed"))
+    checked = periods.join(listed, ["cluster_id", "poll_id"]).withColumn(
+        "listed", F.array_intersect("vanished.name", "listed")
     )
-    has_returned = [
-        F.col("cluster_id") == F.col("listing_cluster"),
-        F.col("poll_id") == F.col("listing_poll"),
-        F.array_contains("listed_names", F.col("name")),
-    ]
-    absent = lingering.join(listed, has_returned, "left_anti")
-    removing = latest(absent, ["cluster_id", "poll_id", "name"], "missed_poll_id").drop("missed_poll_id")
-    return timeline.select(*POLL, F.inline_outer("pods")).unionByName(removing.withColumn("status", F.lit(REMOVING)))
+    absence = Window.partitionBy("cluster_id", "missed_poll_id", "name").orderBy("poll_id")
+    lingering = unnest(checked, "vanished").withColumn(
+        "has_returned", F.bool_or(F.array_contains("listed", F.col("name"))).over(absence)
+    )
+    present = timeline.select(*POLL, F.inline_outer("pods"))
+    removing = lingering.where(~F.col("has_returned")).withColumn("status", F.lit(REMOVING))
+    return present.unionByName(removing.select(present.columns))
 
 
 def _timeline(lists: DataFrame) -> DataFrame:
@@ -156,13 +154,13 @@ def _grace_periods(timeline: DataFrame, grace: timedelta) -> Iterator[DataFrame]
         {"missed_poll_id": F.col("poll_id"), "deadline": F.col("poll_ts") + grace}
     )
     first_late = F.array_position(F.transform("onwards", lambda poll: poll["poll_ts"] > F.col("deadline")), True)
-    in_time = F.when(first_late > 0, F.slice("onwards", 1, (first_late - 1).cast("int"))).otherwise(F.col("onwards"))
+    in_time = F.slice("onwards", 1, F.when(first_late > 0, first_late - 1).otherwise(_LOOK_AHEAD).cast("int"))
     yield waits.select(*wait, F.inline(in_time)).select(*pairing)
 
     # Waits that outlast the look-ahead search ever wider ranges of poll ids until they end.
     polls = timeline.select(*POLL, F.get("onwards", 1)["poll_id"].alias("next_poll_id"))
-    last_examined = F.get("onwards", _LOOK_AHEAD)["poll_id"]
-    waiting = waits.where((first_late == 0) & last_examined.isNotNull()).select(*wait, last_examined.alias("resume"))
+    next_in_line = F.get("onwards", _LOOK_AHEAD)["poll_id"]
+    waiting = waits.where((first_late == 0) & next_in_line.isNotNull()).select(*wait, next_in_line.alias("resume"))
     bits = 6
     while not waiting.isEmpty():
         candidates = waiting.withColumn("range", F.shiftright("resume", bits)).join(

@@ -89,6 +89,12 @@ def test_a_vanished_pod_lingers_until_a_poll_is_over_five_seconds_late(spark, se
     assert rows(state, "poll_id", "status") == expected
 
 
+def test_a_return_ends_the_earlier_wait_even_if_the_clock_is_set_back(spark):
+    fetches = [(100, [pod("e")]), (101, []), (1, [pod("e", "Failed")]), (2, []), (9, [])]
+    state = pod_table.pod_state(polls(spark, *(poll(i, second, pods=each) for i, (second, each) in enumerate(fetches))))
+    assert rows(state, "poll_id", "status") == [(0, "Running"), (1, "removing"), (2, "Failed"), (3, "removing")]
+
+
 def test_executor_pods_get_the_metrics_that_their_labels_name(spark):
     def executor_pod(number: str, app: str = "x", phase: str = "Running") -> dict:
         return pod(f"{app}-{number}", phase, spark_app_selector=app, spark_exec_id=number)
