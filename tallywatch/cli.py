@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.catalog import BATCH_JOBS, REPORTS, STREAM_JOBS
 from tallywatch.session import build_session, object_store_settings
-from tallywatch.sources.tables import publish
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -22,7 +21,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run_report(spark: SparkSession, options: argparse.Namespace) -> None:
     result = REPORTS[options.name](spark, options.tables)
-    _show(publish(result, options.output) if options.output else result)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        _show(result)
 
 
 def _run_batch(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -51,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     report = commands.add_parser("report", help="run a report on a folder of raw tables")
     report.add_argument("name", choices=REPORTS, metavar="name", help="one of the listed reports")
     report.add_argument("tables", help="folder that holds the raw Parquet tables")
-    report.add_argument("--output", help="replace this Parquet table with the full result")
+    report.add_argument("--output", help="write the full result to this new folder as Parquet, instead of showing its head")
     report.set_defaults(run=_run_report)
 
     batch = commands.add_parser("batch", help="run a batch job")

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.quantities import ratio
 from tallywatch.history.tables import ATTEMPT, BYTE_COUNTS, History
-from tallywatch.operators.skew import salted_lookup
+from tallywatch.operators.skew import salted_lookup, tiled_lookup
 from tallywatch.operators.windows import Ordering, with_neighbours, with_running
+from tallywatch.storage import checkpoint
 
 
 def stage_history(history: History) -> DataFrame:
@@ -121,7 +122,7 @@ def stage_shuffle_exchange(history: History) -> DataFrame:
     is_parent = F.col("is_parent")
     remote, local = total("remote", ~is_parent), total("local", ~is_parent)
     return (
-        links.join(moved, ["app_id", "source_id"], "left")
+        tiled_lookup(checkpoint(links), moved, ["app_id", "source_id"], F.shiftright("stage_id", 16))
         .groupBy("app_id", "stage_id")
         .agg(
             F.count_if(is_parent).alias("parents"),

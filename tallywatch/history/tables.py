@@ -9,10 +9,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywatch.functions.bitmaps import bitmap_bit, bitmap_word
 from tallywatch.history.records import BROKEN, decode_kinds, field, is_kind, is_task
 from tallywatch.operators.ranking import latest
 
 ATTEMPT = ("app_id", "stage_id", "attempt_id")
+TALLY = ("app_id", "kind", "id_range")
 BYTE_COUNTS = ("input_bytes", "output_bytes", "shuffle_read_bytes", "shuffle_write_bytes")
 
 # The Spark properties kept for each application.
@@ -106,32 +108,36 @@ def executors(records: DataFrame) -> DataFrame:
     )
 
 
-def application_list(records: DataFrame) -> DataFrame:
-    """Every log's application, with its numbers of jobs, stage attempts, tasks and broken lines.
+def log_tallies(records: DataFrame) -> DataFrame:
+    """Condense all decoded lines, as a table or a stream, to one row per ``TALLY`` key.
 
-    Takes all decoded lines, as a table or as a stream. Each line is cut down to the fact it adds, so
-    that counting distinct facts is exact however often a line or an id is repeated.
+    Job, stage and task ids become bits in masks, so counts are exact however often a line or id repeats.
     """
-    bookends = is_kind("ApplicationStart", "ApplicationEnd")
-    subject = (
-        F.when(is_task(), F.array(field("Task Info.Task ID")))
-        .when(is_kind("StageCompleted"), F.array(field("Stage Info.Stage ID"), field("Stage Info.Stage Attempt ID")))
-        .when(is_kind("JobStart"), F.array(field("Job ID")))
+    counted_id = (
+        F.when(is_task(), field("Task Info.Task ID"))
+        .when(is_kind("StageCompleted"), field("Stage Info.Stage ID"))
+        .when(is_kind("JobStart"), field("Job ID"))
+        .when(is_kind(BROKEN), 0)
+    )
+    id_range = F.struct(
+        bitmap_word(counted_id).alias("word"),
+        F.when(is_kind("StageCompleted"), field("Stage Info.Stage Attempt ID")).alias("attempt_id"),
+        F.when(is_kind(BROKEN), F.col("position")).alias("line"),
     )
     details = F.struct(*(field(name).alias(name) for name in ("App Name", "User", "Timestamp")))
-    facts = records.select(
-        "app_id",
-        "kind",
-        subject.alias("subject"),
-        F.when(bookends | is_kind(BROKEN), F.col("position")).alias("position"),
-        F.when(bookends, details).alias("record"),
-    ).distinct()
-    logs = facts.groupBy("app_id").agg(
-        *_identity(),
-        F.count_if(is_kind("JobStart")).alias("jobs"),
-        F.count_if(is_kind("StageCompleted")).alias("stage_attempts"),
-        F.count_if(is_kind("TaskEnd") & F.col("subject").isNotNull()).alias("tasks"),
-        F.count_if(is_kind(BROKEN)).alias("broken_lines"),
+    return records.groupBy("app_id", "kind", id_range.alias("id_range")).agg(
+        F.bit_or(bitmap_bit(counted_id)).alias("ids"),
+        F.max("position").alias("position"),
+        F.max_by(details, "position").alias("record"),
+    )
+
+
+def application_list(tallies: DataFrame) -> DataFrame:
+    """Every log's application, with its numbers of jobs, stage attempts, tasks and broken lines."""
+    counted = {"jobs": "JobStart", "stage_attempts": "StageCompleted", "tasks": "TaskEnd", "broken_lines": BROKEN}
+    size = F.coalesce(F.bit_count("ids"), F.lit(0))
+    logs = tallies.groupBy("app_id").agg(
+        *_identity(), *(F.sum(F.when(is_kind(kind), size).otherwise(0)).alias(name) for name, kind in counted.items())
     )
     return logs.select(
         "app_id",
@@ -141,10 +147,7 @@ def application_list(records: DataFrame) -> DataFrame:
         F.timestamp_millis("end_ms").alias("end_ts"),
         (F.col("end_ms") - F.col("start_ms")).alias("duration_ms"),
         F.col("end_ms").isNotNull().alias("completed"),
-        "jobs",
-        "stage_attempts",
-        "tasks",
-        "broken_lines",
+        *counted,
     )
 
 

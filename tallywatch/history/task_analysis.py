@@ -60,14 +60,16 @@ def straggler_tasks(history: History, factor: float = 1.5) -> DataFrame:
 def task_failure_summary(history: History) -> DataFrame:
     """Unsuccessful tasks by application name, reason and error: their cost, and how many a retry made good."""
     succeeded = F.col("reason") == "Success"
-    # The tries of one partition. Tasks without an index have no known retries, so each stands alone.
-    tries = Window.partitionBy(*ATTEMPT, "task_index", F.when(F.col("task_index").isNull(), F.col("task_id")))
-    best_try = F.max(F.when(succeeded, F.col("task_attempt"))).over(tries)
-    failed = history["tasks"].withColumn("recovered", best_try > F.col("task_attempt")).where(~succeeded)
+    # Tries are numbered from 0, so most successes are first tries and can have recovered nothing.
+    involved = history["tasks"].where(~succeeded | (F.col("task_attempt") > 0))
+    tries = involved.groupBy(*ATTEMPT, "task_index", "task_attempt", "reason", "error_class").agg(
+        F.count("*").alias("tasks"), F.sum("duration_ms").alias("lost_ms")
+    )
+    successful_try = F.when(succeeded & F.col("task_index").isNotNull(), F.col("task_attempt"))
+    made_good = F.max(successful_try).over(Window.partitionBy(*ATTEMPT, "task_index")) > F.col("task_attempt")
+    failed = tries.withColumn("recovered", F.when(made_good, F.col("tasks")).otherwise(0)).where(~succeeded)
     per_application = failed.groupBy("app_id", "reason", "error_class").agg(
-        F.count("*").alias("failures"),
-        F.sum("duration_ms").alias("lost_ms"),
-        F.count_if("recovered").alias("recovered"),
+        F.sum("tasks").alias("failures"), F.sum("lost_ms").alias("lost_ms"), F.sum("recovered").alias("recovered")
     )
     return (
         per_application.join(history.app_names(), "app_id", "left")

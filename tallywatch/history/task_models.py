@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.history.tables import ATTEMPT, BYTE_COUNTS, SETTINGS, History
-from tallywatch.operators.skew import salted_lookup
+from tallywatch.operators.skew import salted_lookup, tiled_lookup
 from tallywatch.storage import checkpoint, scratch_folder
 
 _HOLD_OUT_EVERY = 5
@@ -48,13 +48,11 @@ def task_failure_model(history: History, hashed_features: int = 1 << 15) -> Data
         "stage_size": F.floor(F.log2("planned_tasks")).cast("string"),
         "stage_parents": F.array_size("parent_ids").cast("string"),
     }
-    launches = salted_lookup(history["tasks"], history["applications"], ["app_id"], "task_id")
-    described = launches.join(history["stage_submissions"], list(ATTEMPT), "left").select(
-        "app_id",
-        "task_id",
-        "stage_id",
-        (~F.col("reason").isin("Success", "TaskKilled")).alias("failed"),
-        *(value.alias(name) for name, value in features.items()),
+    failed = (~F.col("reason").isin("Success", "TaskKilled")).alias("failed")
+    tasks = checkpoint(history["tasks"].select(*ATTEMPT, "task_id", "task_type", "task_attempt", "host", failed))
+    in_stage = tiled_lookup(tasks, history["stage_submissions"], ATTEMPT, F.shiftright("task_id", 16))
+    described = salted_lookup(in_stage, history["applications"], ["app_id"], "task_id").select(
+        "app_id", "task_id", "stage_id", "failed", *(value.alias(name) for name, value in features.items())
     )
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=hashed_features)
     training, held_out = _split(hasher.transform(checkpoint(described)))
@@ -63,7 +61,7 @@ def task_failure_model(history: History, hashed_features: int = 1 << 15) -> Data
         return held_out.select(*shown, F.lit(0.0).alias("risk")).limit(0)
 
     learner = LogisticRegression(family="binomial", regParam=0.001, standardization=False, maxIter=25)
-    # A freshly fitted model holds its training session, which cannot always be sent to executors. A stored one does not.
+    # A fresh model holds on to its session, which cannot always be sent to executors. A stored one does not.
     path = f"{scratch_folder(training.sparkSession, 'task-failure')}/model"
     learner.fit(training.withColumn("label", F.col("failed").cast("double"))).save(path)
     model = LogisticRegressionModel.load(path)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from tallywatch.operators.skew import split_by_size
+from tallywatch.functions.bitmaps import bitmap_bit, bitmap_word
+from tallywatch.operators.skew import split_by_size, tiled_lookup
 from tallywatch.operators.windows import Ordering, with_running
 from tallywatch.storage import checkpoint, scratch_table
 
@@ -97,11 +98,11 @@ def _ancestry_by_doubling(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     edges = rows.where(F.col("parent") != F.col("node"))
     inner = edges.select(*keys, F.col("node").alias("parent"), F.lit(True).alias("has_parents")).distinct()
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("parent").bitwiseAND(63).cast("int"))
-    reach = edges.join(inner, [*keys, "parent"], "left").select(
+    bit = bitmap_bit(F.col("parent"))
+    reach = tiled_lookup(edges, inner, [*keys, "parent"], F.shiftright("node", 16)).select(
         *keys,
         "node",
-        F.shiftright("parent", 6).alias("word"),
+        bitmap_word(F.col("parent")).alias("word"),
         bit.alias("ancestors"),
         F.when(F.col("has_parents"), 0).otherwise(bit).alias("sources"),
         F.lit(1).alias("depth"),

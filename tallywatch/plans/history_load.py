@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.concurrency import run_together
 from tallywatch.history.records import decode_lines
-from tallywatch.history.tables import TABLES, History, application_list
+from tallywatch.history.tables import TABLES, History, application_list, log_tallies
 from tallywatch.sources.event_logs import read_event_logs
 from tallywatch.sources.tables import publish
 from tallywatch.storage import scratch_table
@@ -20,4 +20,4 @@ def load_history(spark: SparkSession, source: str, target: str) -> DataFrame:
     records = scratch_table(decode_lines(read_event_logs(spark, source)).drop("line"), "records")
     history = History.from_records(records)
     run_together(spark, [partial(publish, history[name], f"{target}/{name}") for name in TABLES])
-    return publish(application_list(records), f"{target}/application_list")
+    return publish(application_list(log_tallies(records)), f"{target}/application_list")

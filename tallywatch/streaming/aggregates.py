@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.history.records import decode_lines
 from tallywatch.history.reviews import job_durations
-from tallywatch.history.tables import History, application_list
+from tallywatch.history.tables import TALLY, History, application_list, log_tallies
 from tallywatch.sources.event_logs import archived_log_lines
 from tallywatch.sources.tables import RAW_SCHEMAS, empty_table
 from tallywatch.streaming.job import StreamJob, Write
@@ -48,25 +48,52 @@ class RunningAggregate(StreamJob):
         return self.table.read()
 
 
-class PodFailureAlerts(RunningAggregate):
-    """Alert for each five minutes, starting at any whole minute, in which several pods of a cluster are failed.
+class RolledUpAggregate(RunningAggregate):
+    """A running aggregate over small groups, plus a summary of it in ``<target>/<summary_table>``.
 
-    A group's state is the set of names that one cluster has failed in one period.
+    Spark allows one aggregation per stream in update mode. Exact distinct counts need two, so the
+    second is redone in each batch, for the ``summary_keys`` that the batch touched.
     """
 
-    input_table, output_table, keys = "poll_docs", "alerts", ("cluster_id", "period_start")
+    summary_table: str
+    summary_keys: tuple[str, ...]
+
+    @abstractmethod
+    def summarise(self, groups: DataFrame) -> DataFrame:
+        """The summary of some rows of the running aggregate."""
+
+    @cached_property
+    def summary(self) -> KeyedTable:
+        schema = self.summarise(empty_table(self.spark, self.table.schema)).schema
+        return KeyedTable(self.spark, f"{self.target}/{self.summary_table}", self.summary_keys, schema)
+
+    def writes(self, batch: DataFrame, batch_id: int) -> list[Write]:
+        touched = self.table.upsert(batch, batch_id).select(*self.summary_keys)
+        return [partial(self.summary.upsert, self.summarise(self.table.read(among=touched)))]
+
+    def result(self) -> DataFrame:
+        return self.summary.read()
+
+
+class PodFailureAlerts(RolledUpAggregate):
+    """Alert for each five minutes, starting at any whole minute, in which several pods of a cluster are failed."""
+
+    input_table, output_table, keys = "poll_docs", "failed_pods", ("cluster_id", "period_start", "name")
+    summary_table, summary_keys = "alerts", ("cluster_id", "period_start")
     period, slide, min_pods = "5 minutes", "1 minute", 2
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
         failed = entries(decode_deliveries(rows, PODS.only("status")), PODS).where(F.col("status") == "Failed")
-        periods = failed.groupBy("cluster_id", F.window("poll_ts", self.period, self.slide)).agg(
-            F.size(F.collect_set("name")).cast("long").alias("failed_pods"),
-            F.min("poll_ts").alias("first_ts"),
-            F.max("poll_ts").alias("last_ts"),
+        pods = failed.groupBy("cluster_id", F.window("poll_ts", self.period, self.slide), "name").agg(
+            F.min("poll_ts").alias("first_ts"), F.max("poll_ts").alias("last_ts")
         )
-        start = F.col("window.start").alias("period_start")
-        alerts = periods.where(F.col("failed_pods") >= self.min_pods)
-        return alerts.select("cluster_id", start, "failed_pods", "first_ts", "last_ts")
+        return pods.withColumn("period_start", F.col("window.start")).drop("window")
+
+    def summarise(self, groups: DataFrame) -> DataFrame:
+        periods = groups.groupBy(*self.summary_keys).agg(
+            F.count("*").alias("failed_pods"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+        )
+        return periods.where(F.col("failed_pods") >= self.min_pods)
 
 
 class JobDurations(RunningAggregate):
@@ -78,10 +105,14 @@ class JobDurations(RunningAggregate):
         return job_durations(History.from_lines(archived_log_lines(rows)))
 
 
-class HistoryRefresh(RunningAggregate):
+class HistoryRefresh(RolledUpAggregate):
     """Keep the application list current while logs appear and grow."""
 
-    input_table, output_table, keys = "event_log_lines", "application_list", ("app_id",)
+    input_table, output_table, keys = "event_log_lines", "_memory/tallies", TALLY
+    summary_table, summary_keys = "application_list", ("app_id",)
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
-        return application_list(decode_lines(archived_log_lines(rows)))
+        return log_tallies(decode_lines(archived_log_lines(rows)))
+
+    def summarise(self, groups: DataFrame) -> DataFrame:
+        return application_list(groups)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tallywatch import storage
 from tallywatch.operators.ranking import latest
 from tallywatch.operators.skew import broadcast_if_small
-from tallywatch.sources.tables import JSON_OPTIONS, empty_table
+from tallywatch.sources.tables import JSON_OPTIONS, empty_table, publish
 
 _COMMITTED = "_committed_"
 
@@ -80,14 +80,15 @@ class KeyedTable:
         current = versions if len(folders) == 1 else latest(versions, self.keys, "_batch")
         return current.where(~F.col("_deleted")).select(empty.columns)
 
-    def upsert(self, rows: DataFrame, batch_id: int, delete_where: str | None = None) -> None:
-        """Insert or replace ``rows``. Those for which the column ``delete_where`` is true leave the table."""
+    def upsert(self, rows: DataFrame, batch_id: int, delete_where: str | None = None) -> DataFrame:
+        """Insert or replace ``rows`` and return them as stored. The column ``delete_where`` marks deletions."""
         changes = self._stamped(rows, batch_id, delete_where)
         if batch_id > 0 and batch_id % self.compact_every == 0:
             everything = changes.unionByName(self._stamped(self.read(before=batch_id), batch_id - 1))
             changes = latest(everything, self.keys, "_batch").where(~F.col("_deleted"))
-        changes.write.parquet(self._folder(batch_id), mode="overwrite")
+        written = publish(changes, self._folder(batch_id))
         storage.touch(self.spark, f"{self._folder(batch_id)}/{_COMMITTED}{batch_id}")
+        return written.where(F.col("_batch") == batch_id)
 
     def accumulate(self, increments: DataFrame, batch_id: int) -> None:
         """Add ``increments`` to the stored figures. A figure stays null until it meets a value."""
