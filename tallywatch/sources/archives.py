@@ -32,16 +32,16 @@ def with_origin(scan: DataFrame) -> DataFrame:
 
     For a restored file these are the archived name and the piece's number. Other files have no piece.
     """
-    tail = F.substring_index("_metadata.file_path", "/", -2)
-    folder = F.substring_index("tail", "/", 1)
-    label = F.substring_index(folder, "-", 1)
-    is_restored = F.col("tail").startswith(_PIECE_FOLDER)
-    archived_name = _unescape(F.substr(folder, F.length(label) + 2))
+    # The path is a URI, and within it the writer has escaped the folder's name once more.
+    located = scan.withColumn("file_name", F.substring_index("_metadata.file_path", "/", -2))
+    located = located.withColumn("file_name", _unescape(F.col("file_name")))
+    name, label = F.col("file_name"), F.substring_index("file_name", "-", 1)
+    archived_name = _unescape(F.substr(F.substring_index(name, "/", 1), F.length(label) + 2))
     origin = {
-        "file_name": _unescape(F.when(is_restored, archived_name).otherwise(F.col("tail"))),
-        "piece": F.when(is_restored, F.substring_index(label, "=", -1).try_cast("long")),
+        "file_name": F.when(name.startswith(_PIECE_FOLDER), archived_name).otherwise(name),
+        "piece": F.when(name.startswith(_PIECE_FOLDER), F.substring_index(label, "=", -1).try_cast("long")),
     }
-    return scan.withColumn("tail", tail).withColumns(origin).drop("tail")
+    return located.withColumns(origin)
 
 
 def _in_pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
@@ -57,4 +57,4 @@ def _write(pieces: DataFrame, folder: str) -> None:
 
 
 def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)

@@ -3,39 +3,81 @@
 ``position`` sorts an application's lines into the order in which they were written.
 """
 
+import io
+from collections.abc import Iterator
+from contextlib import suppress
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.sources.archives import with_origin
 
 # The names Spark gives its logs: <app>, <app>.inprogress and eventlog_v2_<app>/events_<n>_<app>.
-_ROLLED_FILE = r"^eventlog_v2_([^/]+)/events_([0-9]+)_"
-_SUFFIXES = r"\.(?:(?:zstd|gz)(?:\.inprogress)?|inprogress)$"
+# A compressed file has the codec's name after the application's.
+_ROLLED_FOLDER, _ROLLED_FILE = "eventlog_v2_", "/events_"
+_PACKED_ENDINGS = (".zstd", ".zstd.inprogress")
+_SUFFIXES = r"\.(?:zstd\.inprogress|zstd|inprogress|gz)$"
+
+_LINES_PER_BATCH = 2_000
+_BUFFER_BYTES = 1 << 16
+# Stands for what follows the damage in a compressed file, so that it counts as a broken line.
+_UNREADABLE_REST = "(unreadable)"
 
 
 def read_event_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all plain, in-progress and rolled logs under ``folder``.
-
-    Files that end in ``.zstd`` or ``.gz`` are unpacked. An unrolled log that is compressed and still in
-    progress ends differently, so its application shows only broken lines until it finishes.
-    """
-    text = with_origin(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)).select(
-        "file_name",
-        "piece",
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row"),
-        F.col("value").alias("line"),
-    )
-    rolled_app = F.nullif(F.regexp_extract("file_name", _ROLLED_FILE, 1), F.lit(""))
-    plain_app = F.regexp_replace(F.substring_index("file_name", "/", -1), _SUFFIXES, "")
-    file_no = F.coalesce(F.regexp_extract("file_name", _ROLLED_FILE, 2).try_cast("long"), F.lit(1))
-    return text.select(
-        F.coalesce(rolled_app, plain_app).alias("app_id"),
-        F.struct(file_no.alias("file_no"), "piece", "split", "row").alias("position"),
-        "line",
+    """The lines of all plain, in-progress and rolled logs under ``folder``, be they text, zstd or gzip."""
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    has_packed_files = any(path.endswith(_PACKED_ENDINGS) for path in text.inputFiles())
+    for ending in _PACKED_ENDINGS:
+        text = text.where(~F.col("_metadata.file_name").endswith(ending))
+    split = F.col("_metadata.file_block_start").alias("split")
+    lines = with_origin(text).select("file_name", "piece", split, F.col("value").alias("line"))
+    if has_packed_files:
+        lines = lines.unionByName(_read_packed(spark, folder), allowMissingColumns=True)
+
+    name, base_name = F.col("file_name"), F.substring_index("file_name", "/", -1)
+    is_rolled = name.startswith(_ROLLED_FOLDER) & name.contains(_ROLLED_FILE)
+    app_id = (
+        F.when(is_rolled, F.substr(F.substring_index(name, "/", 1), F.lit(len(_ROLLED_FOLDER) + 1)))
+        .when(base_name.contains("."), F.regexp_replace(base_name, _SUFFIXES, ""))
+        .otherwise(base_name)
     )
+    file_no = F.when(is_rolled, F.split_part(base_name, F.lit("_"), F.lit(2)).try_cast("long")).otherwise(1)
+    position = F.struct(file_no.alias("file_no"), "piece", "split", F.monotonically_increasing_id().alias("row"))
+    return lines.select(app_id.alias("app_id"), position.alias("position"), "line")
 
 
 def archived_log_lines(archive: DataFrame) -> DataFrame:
     """The same shape from a table or stream of ``app_id``, ``file_no``, ``line_no`` and ``line``."""
     return archive.select("app_id", F.struct("file_no", "line_no").alias("position"), "line")
+
+
+def _read_packed(spark: SparkSession, folder: str) -> DataFrame:
+    """Unpack zstd logs as streams. Spark's text source would try to split them, and fail."""
+
+    def lines_of(content: pa.Buffer) -> Iterator[str]:
+        delivered = 0
+        # A read that meets damage loses its whole buffer, so that stretch is read again byte by byte.
+        for buffer_bytes in (_BUFFER_BYTES, 1):
+            with suppress(OSError):
+                stream = pa.input_stream(content, compression="zstd")
+                for skipped in range(0, delivered, _BUFFER_BYTES):
+                    stream.read(min(_BUFFER_BYTES, delivered - skipped))
+                for line in io.BufferedReader(stream, buffer_bytes):
+                    delivered += len(line)
+                    yield line.decode(errors="replace").removesuffix("\n")
+                return
+        yield _UNREADABLE_REST
+
+    def unpack(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in files:
+            for name, content in zip(batch["file_name"], batch["content"], strict=True):
+                lines = lines_of(content.as_buffer())
+                while chunk := list(islice(lines, _LINES_PER_BATCH)):
+                    yield pa.record_batch({"file_name": pa.repeat(name, len(chunk)), "line": chunk})
+
+    pattern = "*{" + ",".join(_PACKED_ENDINGS) + "}"
+    packed = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    return with_origin(packed).select("file_name", "content").mapInArrow(unpack, "file_name string, line string")

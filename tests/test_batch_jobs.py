@@ -65,7 +65,8 @@ def test_ingest_replaces_all_snapshot_tables(spark, tmp_path, odd_tables):
 
 
 def test_a_state_document_keeps_the_last_application_after_a_disconnect(spark, tmp_path):
-    docs = polls(spark, poll(1, app="x", pods=[pod("e")], jobs=[{"jobId": 7}]), poll(2, pods=[]), poll(1, cluster="dark"))
+    connected = poll(1, app="x", pods=[pod("e")], jobs=[{"jobId": 7}])
+    docs = polls(spark, connected, poll(2, pods=[]), poll(1, cluster="dark"))
     publish_dashboard(docs, str(tmp_path))
     lines = [line for part in (tmp_path / "cluster_state").glob("*.json") for line in part.read_text().splitlines()]
     watched, dark = sorted(map(json.loads, lines), key=lambda document: document["cluster_id"])
@@ -94,12 +95,22 @@ def test_history_load_reads_plain_running_rolled_and_compressed_logs(spark, tmp_
         ("app_2", "running", None, 1, 0, 0),
         ("app_3", "packed", None, 0, 1, 0),
         ("app_4", "packed", None, 0, 0, 0),
-        ("app_5", None, None, 0, 0, 1),
+        ("app_5", "packed", None, 0, 0, 0),
     ]
     stored = History.stored(spark, str(tmp_path / "out"))
     assert rows(job_history(stored), "app_id", "status") == [("app_2", "RUNNING")]
 
 
+def test_a_large_compressed_log_is_read_up_to_where_it_is_cut_off(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "1500"})
+    frames = [pa.compress(f"{as_line(task_end(i, 0, i))}\n".encode(), "zstd", asbytes=True) for i in range(2_500)]
+    (tmp_path / "logs").mkdir()
+    # The truncation is made up for the test.
+    (tmp_path / "logs" / "app.zstd").write_bytes(b"".join(frames)[:-20])
+    listed = load_history(spark, str(tmp_path / "logs"), str(tmp_path / "out"))
+    assert rows(listed, "tasks", "broken_lines") == [(2_499, 1)]
+
+
 def test_the_last_record_wins_when_a_log_is_read_in_many_splits(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "1500"})
     write_lines(tmp_path / "logs" / "app", *(as_line(app_start(f"name {i}", 100 - i)) for i in range(100)))
