@@ -53,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     report = commands.add_parser("report", help="run a report on a folder of raw tables")
     report.add_argument("name", choices=REPORTS, metavar="name", help="one of the listed reports")
     report.add_argument("tables", help="folder that holds the raw Parquet tables")
-    report.add_argument("--output", help="write the full result to this new folder as Parquet, instead of showing its head")
+    report.add_argument("--output", help="write the full result to this new folder as Parquet")
     report.set_defaults(run=_run_report)
 
     batch = commands.add_parser("batch", help="run a batch job")

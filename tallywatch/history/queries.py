@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.history import reviews, stage_graphs, task_analysis, task_models
+from tallywatch.history import capacity, reviews, stage_graphs, task_analysis, task_models
 from tallywatch.history.tables import History
 from tallywatch.sources.event_logs import archived_log_lines
 from tallywatch.sources.tables import read_raw
@@ -90,3 +90,18 @@ def task_duration_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 def task_failure_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Held-out tasks' risk of failing, from what is known at launch."""
     return task_models.task_failure_model(_history(spark, sf_dir))
+
+
+def allocation_efficiency(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Core hours held and used, by user, application name and allocation mode."""
+    return capacity.allocation_efficiency(_history(spark, sf_dir))
+
+
+def job_start_delays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long each job waited for its first task."""
+    return capacity.job_start_delays(_history(spark, sf_dir))
+
+
+def host_reliability(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hosts on which more tasks fail than their workload explains."""
+    return capacity.host_reliability(_history(spark, sf_dir))

@@ -39,12 +39,13 @@ def with_own_attempts(job_stages: DataFrame, attempts: DataFrame) -> DataFrame:
 
 def job_history(history: History) -> DataFrame:
     """Every started job: result, duration, the stages it ran itself, and their tasks and shuffle output."""
+    status = F.when(F.col("succeeded"), "SUCCEEDED").when(~F.col("succeeded"), "FAILED").otherwise("RUNNING")
     listed = history["jobs"].select(
         "app_id",
         "job_id",
         "submitted_ms",
         "completed_ms",
-        F.when(F.col("succeeded"), "SUCCEEDED").when(~F.col("succeeded"), "FAILED").otherwise("RUNNING").alias("status"),
+        status.alias("status"),
         F.size("stage_ids").cast("long").alias("stages_listed"),
         F.explode_outer("stage_ids").alias("stage_id"),
     )

@@ -1,6 +1,7 @@
 SELECT app_id, ids[1]::BIGINT AS task_id, (body ->> '/Stage ID')::INT AS stage_id,
        (body ->> '/Stage Attempt ID')::INT AS attempt_id, (body ->> '/Task Info/Index')::BIGINT AS task_index,
        (body ->> '/Task Info/Attempt')::BIGINT AS task_attempt, body ->> '/Task Info/Executor ID' AS executor_id,
+       body ->> '/Task Info/Host' AS host,
        (body ->> '/Task Info/Launch Time')::BIGINT AS launch_ms, at_ms AS finish_ms, at_ms - launch_ms AS duration_ms,
        body ->> '/Task End Reason/Reason' AS reason, body ->> '/Task End Reason/Class Name' AS error_class,
        coalesce((metrics ->> '/JVM GC Time')::BIGINT, 0) AS gc_ms,

@@ -97,6 +97,11 @@ def tasks(records: DataFrame) -> DataFrame:
     return latest(ends, ["app_id", "task_id"], "position").drop("position")
 
 
+def task_failed() -> Column:
+    """Whether a row of ``tasks`` went wrong. Being killed, as a spare copy is, does not count."""
+    return ~F.col("reason").isin("Success", "TaskKilled")
+
+
 def executors(records: DataFrame) -> DataFrame:
     """The executors that were added or removed; either record may be missing."""
     return records.groupBy("app_id", field("Executor ID").alias("executor_id")).agg(

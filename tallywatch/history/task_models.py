@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.history.tables import ATTEMPT, BYTE_COUNTS, SETTINGS, History
+from tallywatch.history.tables import ATTEMPT, BYTE_COUNTS, SETTINGS, History, task_failed
 from tallywatch.operators.skew import salted_lookup, tiled_lookup
 from tallywatch.storage import checkpoint, scratch_folder
 
@@ -38,7 +38,7 @@ def task_duration_model(history: History) -> DataFrame:
 def task_failure_model(history: History, hashed_features: int = 1 << 15) -> DataFrame:
     """Score each task's risk of failing, by logistic regression on what is known when it is launched.
 
-    Being killed is no failure. Features are hashed, so the model's size does not grow with the fleet.
+    Features are hashed, so the model's size does not grow with the fleet.
     """
     features = {
         **{name: F.col(name) for name in ("app_name", *SETTINGS, "task_type", "host", "stage_name")},
@@ -48,7 +48,7 @@ def task_failure_model(history: History, hashed_features: int = 1 << 15) -> Data
         "stage_size": F.floor(F.log2("planned_tasks")).cast("string"),
         "stage_parents": F.array_size("parent_ids").cast("string"),
     }
-    failed = (~F.col("reason").isin("Success", "TaskKilled")).alias("failed")
+    failed = task_failed().alias("failed")
     tasks = checkpoint(history["tasks"].select(*ATTEMPT, "task_id", "task_type", "task_attempt", "host", failed))
     in_stage = tiled_lookup(tasks, history["stage_submissions"], ATTEMPT, F.shiftright("task_id", 16))
     described = salted_lookup(in_stage, history["applications"], ["app_id"], "task_id").select(

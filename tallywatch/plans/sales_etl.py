@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, NumericType
 from tallywatch.concurrency import run_together
 from tallywatch.functions.parsing import parse_as
 from tallywatch.sales.cleaning import audit_counts, clean_sales
-from tallywatch.sales.rankings import by_revenue, by_spend, top_customers, top_region_categories
+from tallywatch.sales.rankings import TOP_CUSTOMERS, TOP_GROUPS, by_revenue, by_spend
 from tallywatch.sales.summaries import MARKET, customer_stats, region_category_stats, region_stats
 from tallywatch.sources.order_files import read_orders, read_orders_inferred
 from tallywatch.sources.tables import publish
@@ -56,7 +56,8 @@ def run_sales_etl(spark: SparkSession, source: str, target: str) -> SalesReport:
         return _publish_groups(region_category_stats(clean), f"{target}/region_category_stats")
 
     def publish_customers() -> list[Row]:
-        return top_customers(publish(customer_stats(clean).orderBy(by_spend()), f"{target}/customer_stats")).collect()
+        customers = publish(customer_stats(clean).orderBy(by_spend()), f"{target}/customer_stats")
+        return customers.orderBy(by_spend()).take(TOP_CUSTOMERS)
 
     groups, best_customers = run_together(spark, [publish_groups, publish_customers])
     return _logged(SalesReport(orders.schema.simpleString(), *audit, *groups, best_customers))
@@ -88,7 +89,7 @@ def _publish_clean(orders: DataFrame, target: str) -> tuple[DataFrame, list[int]
 
 def _publish_groups(stats: DataFrame, path: str) -> tuple[DataFrame, int, list[Row]]:
     groups = publish(stats.orderBy(by_revenue()), path)
-    return groups, groups.count(), top_region_categories(groups).collect()
+    return groups, groups.count(), groups.orderBy(by_revenue()).take(TOP_GROUPS)
 
 
 def _logged(report: SalesReport) -> SalesReport:

@@ -5,7 +5,8 @@ WITH last_summary AS (
 )
 SELECT cluster_id, coalesce(p.n, 0) AS pod_count, coalesce(executor_pods, 0) AS executor_pods,
        coalesce(driver_present, false) AS driver_present, coalesce(storage_running, false) AS storage_running,
-       connected, app_id, job_count, stage_count, shuffle_write_bytes, coalesce(newest.n, 0) AS event_count, last_message
+       connected, app_id, job_count, stage_count, shuffle_write_bytes,
+       coalesce(newest.n, 0) AS event_count, last_message
 FROM driver_status_watcher
 LEFT JOIN (SELECT cluster_id, count(*) AS n FROM pod_watcher GROUP BY ALL) p USING (cluster_id)
 LEFT JOIN last_summary USING (cluster_id)

@@ -1,7 +1,9 @@
 WITH numbers AS (
     SELECT * REPLACE (
-        CASE WHEN quantity SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d\d?)?' THEN quantity::DOUBLE END AS quantity,
-        CASE WHEN unit_price SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d\d?)?' THEN unit_price::DOUBLE END AS unit_price
+        CASE WHEN quantity SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d\d?)?'
+             THEN quantity::DOUBLE END AS quantity,
+        CASE WHEN unit_price SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d\d?)?'
+             THEN unit_price::DOUBLE END AS unit_price
     )
     FROM csv_fields
 )

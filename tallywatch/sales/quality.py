@@ -1,6 +1,6 @@
 """Where bad order data comes from, and what it does to the totals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.sales.cleaning import REQUIRED
@@ -56,3 +56,19 @@ def repeated_order_audit(clean: DataFrame) -> DataFrame:
         F.sum(F.when(surplus > 0, surplus * amount).otherwise(0.0)).alias("surplus_revenue"),
         F.sum(amount).alias("distinct_revenue"),
     )
+
+
+def spelling_variants(clean: DataFrame) -> DataFrame:
+    """Region and category names that differ from a more common one only in case or surrounding spaces.
+
+    The summaries report each such spelling as a group of its own, so this is the revenue that they
+    split off from ``usual_spelling``.
+    """
+    figures = [F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue")]
+    markets = clean.groupBy(*MARKET).agg(F.count("*").alias("lines"), F.sum("total_amount").alias("revenue"))
+    names = markets.unpivot(["lines", "revenue"], list(MARKET), "column_name", "spelling")
+    spellings = names.groupBy("column_name", "spelling").agg(*figures)
+    alike = Window.partitionBy("column_name", F.lower(F.trim("spelling"))).orderBy(F.desc("lines"), "spelling")
+    usual = F.first("spelling").over(alike).alias("usual_spelling")
+    compared = spellings.select("column_name", "spelling", usual, "lines", "revenue")
+    return compared.where(F.col("spelling") != F.col("usual_spelling"))

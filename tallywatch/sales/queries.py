@@ -123,3 +123,8 @@ def customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
 def category_repair_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A category for every product, learned from product names."""
     return category_repair.category_repair_model(_orders(spark, sf_dir))
+
+
+def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Regions and categories that a stray spelling splits off, with their revenue."""
+    return quality.spelling_variants(clean_sales(spark, sf_dir))

@@ -7,6 +7,9 @@ from tallywatch.functions.quantities import money_share, to_the_cent
 from tallywatch.operators.ranking import rank_all, top, top_per_group
 from tallywatch.sales.summaries import MARKET
 
+TOP_GROUPS = 20
+TOP_CUSTOMERS = 10
+
 
 def by_revenue() -> list[Column]:
     """The sort order of region and category summaries."""
@@ -18,12 +21,12 @@ def by_spend() -> list[Column]:
     return _highest_first("total_spent", "customer_id")
 
 
-def top_region_categories(stats: DataFrame, n: int = 20) -> DataFrame:
+def top_region_categories(stats: DataFrame, n: int = TOP_GROUPS) -> DataFrame:
     """The ``n`` rows of ``region_category_stats`` with the highest revenue."""
     return top(stats, by_revenue(), n)
 
 
-def top_customers(stats: DataFrame, n: int = 10) -> DataFrame:
+def top_customers(stats: DataFrame, n: int = TOP_CUSTOMERS) -> DataFrame:
     """The ``n`` rows of ``customer_stats`` with the highest spend."""
     return top(stats, by_spend(), n)
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tallywatch.functions.arrays import count_where
-from tallywatch.functions.times import seconds_between
+from tallywatch.functions.times import seconds_between, utc_date
+from tallywatch.operators.quantiles import exact_percentiles
 from tallywatch.operators.windows import Fold, collapse_runs, with_lag, with_lead, with_neighbours, with_running
 from tallywatch.storage import checkpoint
 from tallywatch.telemetry.executors import without_driver
@@ -14,32 +15,24 @@ from tallywatch.telemetry.polls import CLUSTER, EXECUTOR, POLL, decode_polls, po
 
 def pod_lifecycles(docs: DataFrame) -> DataFrame:
     """Each unbroken run of a pod name's sightings, with its start-up delay, lifetime and last status."""
-    lists = with_lead(pod_lists(docs, "status", "role"), poll_order(CLUSTER), "next", F.struct("poll_id", "poll_ts"))
-    measures = {
-        "first_seen_ts": (_first, F.col("poll_ts")),
-        "sightings": (F.sum, F.lit(1)),
-        "running_ts": (_first_known, F.when(F.col("status") == "Running", F.col("poll_ts"))),
-        "final": (_last, F.struct("role", "status", F.col("next.poll_ts").alias("gone_ts"))),
-    }
-    by_pod = poll_order(["cluster_id", "name"])
-    lives = collapse_runs(unnest(lists, "pods"), by_pod, F.col("poll_id"), measures, expects=F.col("next.poll_id"))
-    return lives.select(
-        "cluster_id",
-        "name",
-        F.col("poll_id").alias("first_poll_id"),
-        "first_seen_ts",
-        "sightings",
-        "final.role",
-        F.col("final.status").alias("last_status"),
-        seconds_between("first_seen_ts", "running_ts").alias("startup_seconds"),
-        "final.gone_ts",
-        seconds_between("first_seen_ts", "final.gone_ts").alias("lifetime_seconds"),
-    )
+    return _lives(docs).drop("first_status")
+
+
+def pod_startup_latency(docs: DataFrame) -> DataFrame:
+    """Per UTC day and role, the pods first seen starting, how many came to run, and exact percentiles of the wait."""
+    wait = F.round(F.col("startup_seconds") * 1000).cast("long")
+    starting = _lives(docs).where(F.col("first_status").isin(*STARTING))
+    starts = checkpoint(starting.select(utc_date("first_seen_ts").alias("start_date"), "role", wait.alias("wait_ms")))
+    group = ["start_date", "role"]
+    wanted = {"p50_ms": ("wait_ms", 50), "p95_ms": ("wait_ms", 95), "max_ms": ("wait_ms", 100)}
+    counts = starts.groupBy(*group).agg(F.count("*").alias("pods"), F.count("wait_ms").alias("started"))
+    return counts.join(exact_percentiles(starts.dropna(), group, wanted), group, "left")
 
 
 def connection_sessions(docs: DataFrame) -> DataFrame:
     """Each run of polls connected to one application, and whether a disconnect or a switch ended it."""
-    runs = collapse_runs(decode_polls(docs), poll_order(CLUSTER), F.col("app_id"), _span() | {"polls": (F.sum, F.lit(1))})
+    measures = _span() | {"polls": (F.sum, F.lit(1))}
+    runs = collapse_runs(decode_polls(docs), poll_order(CLUSTER), F.col("app_id"), measures)
     successor = F.col("next_run")
     ended_by = F.when(successor.isNull(), "open").when(successor["value"].isNull(), "disconnect").otherwise("switch")
     sessions = runs.where(F.col("value").isNotNull()).withColumn("ended_by", ended_by).drop("next_run")
@@ -119,6 +112,32 @@ def storage_outages(docs: DataFrame) -> DataFrame:
     )
 
 
+def _lives(docs: DataFrame) -> DataFrame:
+    lists = with_lead(pod_lists(docs, "status", "role"), poll_order(CLUSTER), "next", F.struct("poll_id", "poll_ts"))
+    measures = {
+        "first_seen_ts": (_first, F.col("poll_ts")),
+        "first_status": (_first, F.col("status")),
+        "sightings": (F.sum, F.lit(1)),
+        "running_ts": (_first_known, F.when(F.col("status") == "Running", F.col("poll_ts"))),
+        "final": (_last, F.struct("role", "status", F.col("next.poll_ts").alias("gone_ts"))),
+    }
+    by_pod = poll_order(["cluster_id", "name"])
+    lives = collapse_runs(unnest(lists, "pods"), by_pod, F.col("poll_id"), measures, expects=F.col("next.poll_id"))
+    return lives.select(
+        "cluster_id",
+        "name",
+        F.col("poll_id").alias("first_poll_id"),
+        "first_seen_ts",
+        "first_status",
+        "sightings",
+        "final.role",
+        F.col("final.status").alias("last_status"),
+        seconds_between("first_seen_ts", "running_ts").alias("startup_seconds"),
+        "final.gone_ts",
+        seconds_between("first_seen_ts", "final.gone_ts").alias("lifetime_seconds"),
+    )
+
+
 def _first(column: str) -> Column:
     return F.min_by(column, "poll_id")
 

@@ -34,6 +34,10 @@ class Listing:
         """The same list with just the key and ``fields``, so that nothing else is shuffled."""
         return replace(self, fields=fields)
 
+    def reading(self, **readers: FieldReader) -> "Listing":
+        """The same list with fields added, or read in another way."""
+        return replace(self, readers={**self.readers, **readers}, fields=tuple(dict.fromkeys([*self.fields, *readers])))
+
     def entries(self, document: Column) -> Column:
         """The entries of a parsed document in key order, ``pos`` being their place in the response.
 
@@ -68,10 +72,15 @@ def _labels_text(pod: Column) -> Column:
     return F.concat_ws(",", F.transform(F.sort_array(labels), lambda kv: F.concat_ws("=", kv["key"], kv["value"])))
 
 
-def _role(pod: Column) -> Column:
-    by_app = (F.when(_label(pod, "app") == app, role) for app, role in ROLE_BY_APP.items())
-    by_name = (F.when(pod["metadata"]["name"].startswith(prefix), role) for prefix, role in ROLE_BY_PREFIX.items())
-    return F.coalesce(_label(pod, "spark-role"), *by_app, *by_name, F.lit("unknown"))
+def role_reader(by_app: Mapping[str, str] = ROLE_BY_APP, by_prefix: Mapping[str, str] = ROLE_BY_PREFIX) -> FieldReader:
+    """A pod's ``spark-role`` label verbatim, else the role of its app label or name, else ``unknown``."""
+
+    def read(pod: Column) -> Column:
+        apps = (F.when(_label(pod, "app") == app, role) for app, role in by_app.items())
+        names = (F.when(pod["metadata"]["name"].startswith(prefix), role) for prefix, role in by_prefix.items())
+        return F.coalesce(_label(pod, "spark-role"), *apps, *names, F.lit("unknown"))
+
+    return read
 
 
 def _driver_mode(pod: Column) -> Column:
@@ -98,7 +107,7 @@ PODS = _listing(
         "status": lambda pod: F.coalesce(pod["status"]["phase"], F.lit("Unknown")),
         "created": lambda pod: F.coalesce(pod["metadata"]["creationTimestamp"], F.lit("")),
         "labels": _labels_text,
-        "role": _role,
+        "role": role_reader(),
         "containers": _containers,
         "ready_containers": _ready_containers,
         "ready": lambda pod: (_containers(pod) > 0) & (_ready_containers(pod) == _containers(pod)),

@@ -168,3 +168,8 @@ def storage_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def poll_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily failures, repeats and lag of each cluster's collector."""
     return collectors.poll_health(_docs(spark, sf_dir))
+
+
+def pod_startup_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long pods take to start running, by day and role."""
+    return episodes.pod_startup_latency(_docs(spark, sf_dir))

@@ -7,6 +7,7 @@ WITH levels AS (
 )
 SELECT cluster_id, poll_id, poll_ts, previous_running, running, pending,
        if(running > previous_running, 'up', 'down') AS direction,
-       (lead(epoch_us(poll_ts)) OVER (PARTITION BY cluster_id ORDER BY poll_id) - epoch_us(poll_ts)) / 1e6 AS held_seconds
+       (lead(epoch_us(poll_ts)) OVER (PARTITION BY cluster_id ORDER BY poll_id) - epoch_us(poll_ts)) / 1e6
+           AS held_seconds
 FROM (SELECT *, lag(running, 1, 0) OVER (PARTITION BY cluster_id ORDER BY poll_id) AS previous_running FROM levels)
 WHERE running <> previous_running

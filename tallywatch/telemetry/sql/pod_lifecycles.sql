@@ -6,7 +6,8 @@ WITH lives AS (
           FROM pod_sightings)
     GROUP BY cluster_id, name, life
 )
-SELECT lives.* EXCLUDE (running_ts, fetch_no), (epoch_us(running_ts) - epoch_us(first_seen_ts)) / 1e6 AS startup_seconds,
+SELECT lives.* EXCLUDE (running_ts, fetch_no),
+       (epoch_us(running_ts) - epoch_us(first_seen_ts)) / 1e6 AS startup_seconds,
        f.poll_ts AS gone_ts, (epoch_us(f.poll_ts) - epoch_us(first_seen_ts)) / 1e6 AS lifetime_seconds
 FROM lives
 LEFT JOIN pod_fetches f USING (cluster_id, fetch_no)

@@ -1,6 +1,7 @@
 -- Per good fetch, each pod's last sighting so far, unless a fetch since then came over 5 s after the first miss.
 WITH reaches AS (
-    SELECT *, lead(fetch_no, 1, 9223372036854775807) OVER (PARTITION BY cluster_id, name ORDER BY fetch_no) AS seen_again
+    SELECT *, lead(fetch_no, 1, 9223372036854775807)
+        OVER (PARTITION BY cluster_id, name ORDER BY fetch_no) AS seen_again
     FROM pod_sightings
 )
 SELECT cluster_id, poll_id, name, poll_ts, status, role, ready, created, labels, poll_id AS last_seen_poll_id

@@ -1,5 +1,6 @@
 WITH written AS (
-    SELECT cluster_id, poll_id, sum(total_shuffle_write)::BIGINT AS total, bool_or(total_shuffle_write > 0) AS some_wrote
+    SELECT cluster_id, poll_id, sum(total_shuffle_write)::BIGINT AS total,
+           bool_or(total_shuffle_write > 0) AS some_wrote
     FROM executor_snapshots GROUP BY ALL
 ), writing AS (
     SELECT DISTINCT cluster_id, poll_id FROM stage_snapshots WHERE status = 'ACTIVE' AND shuffle_write_bytes > 0

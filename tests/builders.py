@@ -66,7 +66,7 @@ def poll(poll_id: int, second: float | None = None, cluster: str = "c", app: str
         fetches["pods"] = {"items": fetches["pods"]}
     if app is not None:
         fetches["apps"] = [{"id": app}]
-    texts = {name: body if body is None or isinstance(body, str) else json.dumps(body) for name, body in fetches.items()}
+    texts = {name: json.dumps(body) if isinstance(body, list | dict) else body for name, body in fetches.items()}
     moment = at(poll_id if second is None else second)
     return {"cluster_id": cluster, "poll_id": poll_id, "poll_ts": moment, "received_ts": moment, **texts}
 
@@ -144,7 +144,7 @@ def task_end(
         "Stage ID": stage[0],
         "Stage Attempt ID": stage[1],
         "Task End Reason": {"Reason": reason, "Class Name": error},
-        "Task Info": info | {"Launch Time": start, "Finish Time": end},
+        "Task Info": info | {"Host": f"node-{executor}.invalid", "Launch Time": start, "Finish Time": end},
         "Task Metrics": metrics,
     }
     return record("TaskEnd", fields)

@@ -92,8 +92,8 @@ def _polls(rng: Random) -> list[dict]:
             document = build.poll(poll_id, second, cluster, **fetches)
             for name in fetches:
                 if rng.random() < 0.08:
-                    wrong_kind = "[]" if name == "pods" else '{"id":"app 0"}'
-                    document[name] = rng.choice([None, "", "null", wrong_kind, document[name][:-1], document[name] + "x"])
+                    text, wrong_kind = document[name], "[]" if name == "pods" else '{"id":"app 0"}'
+                    document[name] = rng.choice([None, "", "null", wrong_kind, text[:-1], text + "x"])
             documents.append(document | {"received_ts": build.at(second + rng.choice([-0.0005, 0, 0.0015, 90]))})
     return documents
 
@@ -132,7 +132,13 @@ def _fetches(rng: Random) -> dict[str, list]:
         return identity | tasks | {name: rng.choice(_BYTES) for name in counters}
 
     apps = some(lambda: {"id": f"app {rng.randrange(2)}"}, 6)
-    return {"pods": some(pod, 9), "apps": apps, "jobs": some(job, 25), "stages": some(stage, 9), "executors": some(executor, 5)}
+    return {
+        "pods": some(pod, 9),
+        "apps": apps,
+        "jobs": some(job, 25),
+        "stages": some(stage, 9),
+        "executors": some(executor, 5),
+    }
 
 
 def _log_lines(rng: Random) -> list[dict]:

@@ -24,7 +24,7 @@ def test_the_sales_job_prints_its_report(spark, tmp_path, capsys):
     main(["batch", "sales", str(tmp_path / "raw"), str(tmp_path / "out")])
     printed = capsys.readouterr().out
     assert "Read 2 records, kept 1, removed 1." in printed
-    assert "(1, 'ann', 1, 10.0, 1)" in printed
+    assert "('ann', 1, 10.0, 1)" in printed
 
 
 def test_batch_and_streaming_jobs_take_a_folder_of_polls(spark, tmp_path, capsys):

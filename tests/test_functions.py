@@ -19,7 +19,7 @@ def evaluate(spark, function, data_type: str, inputs) -> list:
     ("data_type", "accepted", "rejected"),
     [
         (IntegerType(), {"7": 7, "-07": -7, "+2": 2}, ["", " 7", "7\n", "1.5", "1.0", "2147483648", "x"]),
-        (DoubleType(), {"12.00": 12.0, "-.5": -0.5, "3": 3.0, "1.0E7": 1e7}, ["$3", "1,200", "NaN", "5d", ".", "1e999"]),
+        (DoubleType(), {"12.00": 12, "-.5": -0.5, "3": 3, "1.0E7": 1e7}, ["$3", "1,200", "NaN", "5d", ".", "1e999"]),
         (DateType(), {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-1-5", "2024-01-05 10:00", "05/01/2024"]),
     ],
 )

@@ -3,7 +3,7 @@ from collections import defaultdict
 import pytest
 
 from tallywatch.fleet.cross_checks import failed_pod_impact, live_history_reconcile
-from tallywatch.history import queries, reviews, stage_graphs, task_analysis
+from tallywatch.history import capacity, queries, reviews, stage_graphs, task_analysis
 from tests.builders import (
     app_end,
     app_start,
@@ -87,9 +87,21 @@ def test_only_a_later_try_of_the_same_partition_recovers_a_failure(spark):
     assert rows(summary) == [(None, "FetchFailed", None, 3, 1, 15, 1)]
 
 
+def test_a_host_is_not_blamed_for_running_a_faulty_application(spark):
+    def tasks(failures_by_host: dict[str, int]) -> list[dict]:
+        outcomes = [(host, i < failures) for host, failures in failures_by_host.items() for i in range(30)]
+        reasons = {True: "ExceptionFailure", False: "Success"}
+        return [task_end(i, 0, 5, executor=host, reason=reasons[failed]) for i, (host, failed) in enumerate(outcomes)]
+
+    logs = history(spark, log("faulty", *tasks({"a": 25, "b": 24})), log("sound", *tasks({"b": 0, "c": 12, "d": 0})))
+    suspects = capacity.host_reliability(logs).where("suspect")
+    assert rows(suspects, "host", "failures", "expected_failures") == [("node-c.invalid", 12, pytest.approx(4))]
+
+
 def test_lineage_joins_jobs_and_ignores_edges_that_point_upwards(spark):
     logs = history(spark, log("x", job_start(0, 0, {2: [0, 1, 3]}), job_start(1, 0, {3: [2, 0, 9]})))
-    assert rows(stage_graphs.stage_lineage(logs).drop("app_id")) == [(0, 0, 0, 0), (1, 0, 0, 0), (2, 1, 2, 2), (3, 2, 3, 2)]
+    lineage = stage_graphs.stage_lineage(logs).drop("app_id")
+    assert rows(lineage) == [(0, 0, 0, 0), (1, 0, 0, 0), (2, 1, 2, 2), (3, 2, 3, 2)]
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "odd_tables"])

@@ -52,9 +52,8 @@ def test_running_aggregates_equal_a_plain_window(frame, block_bits, descending):
     measures = {"total": (F.sum, F.col("reading")), "lowest": (F.min, F.col("reading"))}
     blocked = with_running(frame, Ordering(["key"], ["place"], block_bits, descending), measures, {"final": "total"})
     window = Window.partitionBy("key").orderBy(F.desc("place") if descending else "place")
-    plain = frame.select(
-        "*", F.sum("reading").over(window), F.min("reading").over(window), F.sum("reading").over(Window.partitionBy("key"))
-    )
+    final = F.sum("reading").over(Window.partitionBy("key"))
+    plain = frame.select("*", F.sum("reading").over(window), F.min("reading").over(window), final)
     assert rows(blocked) == rows(plain)
 
 

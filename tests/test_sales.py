@@ -4,7 +4,7 @@ import pytest
 
 from tallywatch.sales import rankings, summaries
 from tallywatch.sales.cleaning import clean_sales, cleaning_audit
-from tallywatch.sales.quality import csv_column_types, csv_file_quality, repeated_order_audit
+from tallywatch.sales.quality import csv_column_types, csv_file_quality, repeated_order_audit, spelling_variants
 from tests.builders import CSV_HEADER, order, table
 from tests.checks import rows
 
@@ -74,6 +74,12 @@ def test_copies_include_lines_that_agree_on_nulls(spark):
     assert rows(repeated_order_audit(clean)) == [("North", "Home", 6, 3, 20.0, 20.0)]
 
 
+def test_stray_spellings_are_traced_to_the_most_common_one(spark):
+    clean = cleaned(spark, order(), order(), order(region="NORTH "), order(region="South", category="home"))
+    expected = [("category", "home", "Home", 1, 10.0), ("region", "NORTH ", "North", 1, 10.0)]
+    assert rows(spelling_variants(clean)) == expected
+
+
 def test_one_bad_value_changes_the_type_of_its_file_and_of_the_folder(spark):
     lines = archive(spark, a=["1,c,p,k,2,5"], b=["2,c,p,k,2,5", "3,c,p,k,2,5.50", "4,c,p,k,2"], c=[])
     prices = csv_column_types(lines).where("column_name = 'unit_price'").drop("column_name")

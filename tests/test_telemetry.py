@@ -2,6 +2,7 @@ import pytest
 
 from tallywatch.telemetry import episodes, events, executors, pod_table, snapshots
 from tallywatch.telemetry.collectors import poll_health
+from tallywatch.telemetry.listings import role_reader
 from tests.builders import at, pod, poll, polls
 from tests.checks import rows
 
@@ -37,6 +38,12 @@ def test_the_first_matching_rule_gives_the_role(spark):
     assert [role for _, role in rows(found, "name", "role")] == list(expected)
 
 
+def test_role_rules_can_be_replaced(spark):
+    docs = polls(spark, poll(1, pods=[pod("a", role=None, app="minio"), pod("b", role=None, app="queue")]))
+    found = snapshots.pod_roles(docs, role_reader(by_app={"queue": "broker"}, by_prefix={"a": "agent"}))
+    assert rows(found, "name", "role") == [("a", "agent"), ("b", "broker")]
+
+
 def test_a_pod_is_ready_only_with_containers_that_all_say_so(spark):
     containers = {"all": [{"ready": True}] * 2, "none": [], "silent": [{"ready": True}, {}]}
     listed = [{"metadata": {"name": name}, "status": {"containerStatuses": each}} for name, each in containers.items()]
@@ -168,6 +175,12 @@ def test_a_name_that_returns_starts_a_new_life(spark):
     assert found == [(0, 2, "Running", 2.0, 3.0), (4, 1, "Failed", None, None)]
 
 
+def test_startup_latency_leaves_out_pods_that_were_already_running(spark):
+    first = [pod("quick", "Pending"), pod("stuck", "ContainerCreating"), pod("old")]
+    docs = polls(spark, poll(1, pods=first), poll(2, 3.5, pods=[pod("quick"), pod("old")]))
+    assert rows(episodes.pod_startup_latency(docs), "pods", "started", "p50_ms") == [(2, 1, 2_500)]
+
+
 def test_an_outage_counts_each_exposed_pod_once(spark):
     store = pod("store", role=None, app="minio")
     fetches = [[store], [pod("a")], [], [pod("a"), pod("b", "Failed")], [store], []]
