@@ -11,7 +11,7 @@ from tallywatch.concurrency import run_together
 from tallywatch.sources.tables import RAW_SCHEMAS, publish
 
 # A pending write, which takes the id of its batch.
-Write = Callable[[int], None]
+Write = Callable[[int], object]
 
 
 class StreamJob(ABC):
@@ -63,7 +63,8 @@ class StreamJob(ABC):
         return publish(rows, f"{self.target}/_staged/{name}")
 
     def reader(self) -> DataStreamReader:
-        reader = self.spark.readStream.option("recursiveFileLookup", "true")
+        # By default Spark would skip a file dated over a week before the newest one, as a copied file may be.
+        reader = self.spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
         return reader.option("maxFilesPerTrigger", self.max_files_per_batch) if self.max_files_per_batch else reader
 
     def arriving(self, table: str) -> DataFrame:

@@ -15,6 +15,15 @@ from tallywatch.sources.tables import JSON_OPTIONS, empty_table, publish
 _COMMITTED = "_committed_"
 
 
+def _committed_batches(spark: SparkSession, table_path: str) -> list[int]:
+    markers = storage.matching_names(spark, f"{table_path}/*/{_COMMITTED}*")
+    return sorted(int(marker.removeprefix(_COMMITTED)) for marker in markers)
+
+
+def _column_names(schema: StructType | str) -> list[str]:
+    return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
+
+
 @dataclass(frozen=True)
 class AppendLog:
     """A table that only grows, with a ``batch=<id>`` folder per batch."""
@@ -29,16 +38,20 @@ class AppendLog:
         folder = f"{self.path}/batch={batch_id}"
         marker = f"{folder}/{_COMMITTED}{batch_id}"
         if not storage.exists(self.spark, marker):
-            shaped = rows.select(empty_table(self.spark, self.schema).columns)
+            shaped = rows.select(_column_names(self.schema))
             shaped.write.save(folder, self.file_format, "overwrite", **self._options())
             storage.touch(self.spark, marker)
         return self._load(folder)
 
     def read(self) -> DataFrame:
-        return self._load(self.path) if storage.exists(self.spark, self.path) else empty_table(self.spark, self.schema)
+        """All rows of the batches that were written to the end."""
+        committed = _committed_batches(self.spark, self.path)
+        if not committed:
+            return empty_table(self.spark, self.schema)
+        return self._load(self.path).where(F.col("batch") <= committed[-1]).drop("batch")
 
     def _load(self, folder: str) -> DataFrame:
-        return self.spark.read.load(folder, self.file_format, self.schema, **self._options()).drop("batch")
+        return self.spark.read.load(folder, self.file_format, self.schema, **self._options())
 
     def _options(self) -> dict[str, str]:
         return JSON_OPTIONS if self.file_format == "json" else {}
@@ -65,8 +78,7 @@ class KeyedTable:
 
         ``among`` may have just some of the key columns.
         """
-        markers = storage.matching_names(self.spark, f"{self.path}/*/{_COMMITTED}*")
-        committed = sorted(int(marker.removeprefix(_COMMITTED)) for marker in markers)
+        committed = _committed_batches(self.spark, self.path)
         visible = [batch_id for batch_id in committed if before is None or batch_id < before]
         empty = empty_table(self.spark, self.schema)
         if not visible:
@@ -101,7 +113,7 @@ class KeyedTable:
 
     def _stamped(self, rows: DataFrame, batch_id: int, delete_where: str | None = None) -> DataFrame:
         deleted = F.col(delete_where) if delete_where else F.lit(False)
-        columns = empty_table(self.spark, self.schema).columns
+        columns = _column_names(self.schema)
         return rows.select(*columns, F.lit(batch_id).cast("long").alias("_batch"), deleted.alias("_deleted"))
 
     def _narrowed(self, versions: DataFrame, among: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """Streams under redelivery, crashes and restarts, and the sinks that make those harmless."""
 
+import os
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +16,7 @@ from tallywatch.streaming.job import StreamJob
 from tallywatch.streaming.replay import replay
 from tallywatch.streaming.sales import SalesStream
 from tallywatch.streaming.sinks import AppendLog, KeyedTable
-from tests.builders import arrow_table, at, pod, poll
+from tests.builders import CSV_HEADER, arrow_table, at, pod, poll, write_lines
 from tests.checks import assert_same_rows, defined, rows
 
 
@@ -103,6 +106,15 @@ def test_sales_stream_ends_with_the_tables_of_the_batch_job(spark, odd_tables):
     assert_same_rows(job.result(), defined("sales_etl_stream", odd_tables))
 
 
+def test_a_file_with_an_old_date_still_counts(spark, folders):
+    job = SalesStream(spark, *folders)
+    for name, modified in (("new.csv", 2e9), ("copied from the archive.csv", 1e9)):
+        write_lines(Path(job.source, name), CSV_HEADER, "1,ann,mug,Home,2,5,2001-09-09,North")
+        os.utime(Path(job.source, name), (modified, modified))
+        job.catch_up()
+    assert rows(job.result()) == [("ann", 2, 20.0, 1)]
+
+
 def test_a_pod_fades_out_over_several_batches(spark, folders):
     job = watchers.PodWatcher(spark, *folders)
     deliver(job, poll(1, pods=[pod("e")]), poll(10, pods=[]))
@@ -137,9 +149,10 @@ def test_keyed_table_compacts_reuses_its_folders_and_can_repeat_a_batch(spark, t
     assert rows(table.read(among=spark.createDataFrame([(None,), (5,), (99,)], "key int"))) == [(None, 6), (5, 5)]
 
 
-def test_append_log_never_rewrites_a_delivered_batch(spark, tmp_path):
+def test_append_log_never_rewrites_a_delivered_batch_and_hides_an_unfinished_one(spark, tmp_path):
     log = AppendLog(spark, str(tmp_path / "log"), "id long")
     log.append(spark.range(2), 0)
     log.append(spark.range(50), 0)
     log.append(spark.range(2, 3), 1)
+    spark.range(9).write.parquet(f"{log.path}/batch=2")
     assert rows(log.read()) == [(0,), (1,), (2,)]
