@@ -7,7 +7,8 @@ from tallywatch.functions.arrays import length_or_zero, sum_of
 from tallywatch.sources.tables import JSON_OPTIONS
 from tallywatch.storage import checkpoint, scratch_table
 from tallywatch.telemetry import events
-from tallywatch.telemetry.driver_status import DRIVER_LISTS, driver_status, last_known
+from tallywatch.telemetry.driver_status import driver_status, last_known
+from tallywatch.telemetry.listings import DRIVER_LISTS
 from tallywatch.telemetry.pod_table import POD_TABLE, final_pods, headline_figures
 from tallywatch.telemetry.polls import decode_polls, narrowed
 

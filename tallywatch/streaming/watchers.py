@@ -15,9 +15,9 @@ from tallywatch.streaming.job import StreamJob, Write
 from tallywatch.streaming.memory import PollMemory
 from tallywatch.streaming.sinks import AppendLog, KeyedTable
 from tallywatch.telemetry import events
-from tallywatch.telemetry.driver_status import DRIVER_LISTS, driver_status, last_known, status_figures
+from tallywatch.telemetry.driver_status import driver_status, last_known, status_figures
 from tallywatch.telemetry.executors import BYTE_COUNTERS, flow_throughput, flows
-from tallywatch.telemetry.listings import Listing
+from tallywatch.telemetry.listings import DRIVER_LISTS, Listing
 from tallywatch.telemetry.pod_table import POD_TABLE, final_pods
 from tallywatch.telemetry.polls import CLUSTER, decode_deliveries, narrowed
 

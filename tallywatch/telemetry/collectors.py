@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tallywatch.functions.times import micros_between, utc_date
 from tallywatch.operators.windows import with_running
 from tallywatch.storage import checkpoint
-from tallywatch.telemetry.driver_status import DRIVER_LISTS
-from tallywatch.telemetry.listings import PODS
+from tallywatch.telemetry.listings import DRIVER_LISTS, PODS
 from tallywatch.telemetry.polls import CLUSTER, POLL, parse_fetches, poll_order
 
 
@@ -18,7 +17,7 @@ def poll_health(docs: DataFrame) -> DataFrame:
     """
     connected = F.col("app_id").isNotNull()
     failed_lists = sum((connected & F.col(listing.column).isNull()).cast("int") for listing in DRIVER_LISTS)
-    deliveries = parse_fetches(docs, PODS, *DRIVER_LISTS).select(
+    deliveries = parse_fetches(docs, *(listing.only() for listing in (PODS, *DRIVER_LISTS))).select(
         *POLL,
         "received_ts",
         F.col("pods").isNull().alias("pods_failed"),

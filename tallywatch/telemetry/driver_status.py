@@ -4,9 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.arrays import count_where, length_or_zero, sum_of
-from tallywatch.telemetry.listings import EXECUTORS, JOBS, STAGES
-
-DRIVER_LISTS = (JOBS, STAGES, EXECUTORS)
+from tallywatch.telemetry.listings import DRIVER_LISTS
 
 
 def last_known(polls: DataFrame, earlier: DataFrame | None = None) -> DataFrame:

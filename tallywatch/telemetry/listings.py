@@ -1,4 +1,4 @@
-"""The lists that a poll fetches: their JSON shapes, and the fields read from each entry."""
+"""The lists that a poll fetches, and the fields that can be read from their entries."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -7,8 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallywatch.functions.arrays import count_where, last_per_key, length_or_zero
-
-FieldReader = Callable[[Column], Column]
+from tallywatch.functions.parsing import JsonPath, struct_of
 
 # The role of a pod without a spark-role label: by its app label, or else by how its name starts.
 ROLE_BY_APP = {"minio": "minio", "spark-history": "history", "jupyter-spark": "jupyter"}
@@ -18,34 +17,55 @@ ROLE_BY_PREFIX = {"spark-operator": "operator"}
 STARTING = ("Pending", "ContainerCreating")
 
 
+@dataclass(frozen=True)
+class Field:
+    """How to ``read`` a value from a raw entry, and the JSON paths and types that this ``needs`` parsed."""
+
+    read: Callable[[Column], Column]
+    needs: Mapping[JsonPath, str]
+
+
 @dataclass(frozen=True)
 class Listing:
     """How to turn one JSON column of the poll documents into an array of typed entries."""
 
     column: str
-    schema: str
     key: tuple[str, ...]
-    readers: Mapping[str, FieldReader]
-    fields: tuple[str, ...]
+    available: Mapping[str, Field]
+    selected: tuple[str, ...] | None = None
     array_field: str | None = None
     describes_application: bool = True
 
+    @property
+    def fields(self) -> tuple[str, ...]:
+        """What an entry holds besides its key. ``pos`` is its place in the response."""
+        if self.selected is None:
+            return ("pos", *(name for name in self.available if name not in self.key))
+        return self.selected
+
+    @property
+    def schema(self) -> str:
+        """The narrowest JSON schema that covers the key and the fields."""
+        used = (self.available[name] for name in (*self.key, *self.fields) if name != "pos")
+        entry = struct_of({path: kind for field in used for path, kind in field.needs.items()})
+        return f"array<{entry}>" if self.array_field is None else f"struct<{self.array_field}: array<{entry}>>"
+
     def only(self, *fields: str) -> "Listing":
-        """The same list with just the key and ``fields``, so that nothing else is shuffled."""
-        return replace(self, fields=fields)
+        """The same list with just the key and ``fields``, so that nothing else is parsed or shuffled."""
+        return replace(self, selected=fields)
 
-    def reading(self, **readers: FieldReader) -> "Listing":
-        """The same list with fields added, or read in another way."""
-        return replace(self, readers={**self.readers, **readers}, fields=tuple(dict.fromkeys([*self.fields, *readers])))
+    def offering(self, **fields: Field) -> "Listing":
+        """The same list with more fields available, or with some read in another way."""
+        return replace(self, available={**self.available, **fields})
 
     def entries(self, document: Column) -> Column:
-        """The entries of a parsed document in key order, ``pos`` being their place in the response.
+        """The entries of a parsed document, in key order.
 
         An entry without a key is dropped, and of entries with the same key the last one counts.
         """
 
         def typed(names: Sequence[str], raw: Column, pos: Column) -> Column:
-            return F.struct(*((pos if name == "pos" else self.readers[name](raw)).alias(name) for name in names))
+            return F.struct(*((pos if name == "pos" else self.available[name].read(raw)).alias(name) for name in names))
 
         listed = document if self.array_field is None else F.coalesce(document[self.array_field], F.array())
         places = F.transform(listed, lambda raw, pos: typed([*self.key, "pos"], raw, pos))
@@ -54,121 +74,117 @@ class Listing:
         return F.when(document.isNotNull(), chosen)
 
 
-def _field(name: str, default: object = None) -> FieldReader:
-    return lambda raw: raw[name] if default is None else F.coalesce(raw[name], F.lit(default))
+def copied(path: str, kind: str, default: object = None) -> Field:
+    """The value at a dotted JSON ``path``, or ``default`` if it is missing or null."""
+    steps = tuple(path.split("."))
 
+    def read(raw: Column) -> Column:
+        for step in steps:
+            raw = raw[step]
+        return raw if default is None else F.coalesce(raw, F.lit(default))
 
-def _listing(column: str, schema: str, key: tuple[str, ...], readers: Mapping[str, FieldReader], **layout) -> Listing:
-    fields = ("pos", *(name for name in readers if name not in key))
-    return Listing(column, schema, key, readers, fields, **layout)
+    return Field(read, {steps: kind})
 
 
-def _label(pod: Column, key: str) -> Column:
-    return pod["metadata"]["labels"][key]
+def derived(function: Callable[..., Column], *inputs: Field) -> Field:
+    """A ``function`` of other fields."""
+    needs = {path: kind for field in inputs for path, kind in field.needs.items()}
+    return Field(lambda raw: function(*(field.read(raw) for field in inputs)), needs)
 
 
-def _labels_text(pod: Column) -> Column:
-    labels = F.filter(F.map_entries(pod["metadata"]["labels"]), lambda label: label["value"].isNotNull())
-    return F.concat_ws(",", F.transform(F.sort_array(labels), lambda kv: F.concat_ws("=", kv["key"], kv["value"])))
+def label(key: str) -> Field:
+    return Field(lambda pod: pod["metadata"]["labels"][key], {("metadata", "labels", key): "string"})
 
 
-def role_reader(by_app: Mapping[str, str] = ROLE_BY_APP, by_prefix: Mapping[str, str] = ROLE_BY_PREFIX) -> FieldReader:
+def role_rules(by_app: Mapping[str, str] = ROLE_BY_APP, by_prefix: Mapping[str, str] = ROLE_BY_PREFIX) -> Field:
     """A pod's ``spark-role`` label verbatim, else the role of its app label or name, else ``unknown``."""
 
-    def read(pod: Column) -> Column:
-        apps = (F.when(_label(pod, "app") == app, role) for app, role in by_app.items())
-        names = (F.when(pod["metadata"]["name"].startswith(prefix), role) for prefix, role in by_prefix.items())
-        return F.coalesce(_label(pod, "spark-role"), *apps, *names, F.lit("unknown"))
+    def decide(spark_role: Column, app: Column, name: Column) -> Column:
+        apps = (F.when(app == value, role) for value, role in by_app.items())
+        names = (F.when(name.startswith(prefix), role) for prefix, role in by_prefix.items())
+        return F.coalesce(spark_role, *apps, *names, F.lit("unknown"))
 
-    return read
+    return derived(decide, label("spark-role"), label("app"), copied("metadata.name", "string"))
 
 
-def _driver_mode(pod: Column) -> Column:
-    in_notebook = _label(pod, "app") == "jupyter-spark"
-    return F.when(in_notebook, "client").when(_label(pod, "spark-role") == "driver", "cluster")
+def _labels_text(labels: Column) -> Column:
+    present = F.filter(F.map_entries(labels), lambda entry: entry["value"].isNotNull())
+    return F.concat_ws(",", F.transform(F.sort_array(present), lambda kv: F.concat_ws("=", kv["key"], kv["value"])))
 
 
-def _containers(pod: Column) -> Column:
-    return length_or_zero(pod["status"]["containerStatuses"]).cast("int")
+def _driver_mode(spark_role: Column, app: Column) -> Column:
+    return F.when(app == "jupyter-spark", "client").when(spark_role == "driver", "cluster")
 
 
-def _ready_containers(pod: Column) -> Column:
-    return count_where(pod["status"]["containerStatuses"], lambda container: container["ready"]).cast("int")
+_STATUSES = copied("status.containerStatuses", "array<struct<ready: boolean>>")
+_CONTAINERS = derived(lambda statuses: length_or_zero(statuses).cast("int"), _STATUSES)
+_READY_CONTAINERS = derived(lambda statuses: count_where(statuses, lambda each: each["ready"]).cast("int"), _STATUSES)
 
-
-PODS = _listing(
+PODS = Listing(
     "pods",
-    """struct<items: array<struct<
-        metadata: struct<name: string, creationTimestamp: string, labels: map<string, string>>,
-        status: struct<phase: string, containerStatuses: array<struct<ready: boolean>>>>>>""",
     ("name",),
     {
-        "name": lambda pod: F.coalesce(pod["metadata"]["name"], F.lit("unknown")),
-        "status": lambda pod: F.coalesce(pod["status"]["phase"], F.lit("Unknown")),
-        "created": lambda pod: F.coalesce(pod["metadata"]["creationTimestamp"], F.lit("")),
-        "labels": _labels_text,
-        "role": role_reader(),
-        "containers": _containers,
-        "ready_containers": _ready_containers,
-        "ready": lambda pod: (_containers(pod) > 0) & (_ready_containers(pod) == _containers(pod)),
-        "mode": _driver_mode,
-        "app_id": lambda pod: _label(pod, "spark-app-selector"),
-        "executor_id": lambda pod: _label(pod, "spark-exec-id"),
+        "name": copied("metadata.name", "string", "unknown"),
+        "status": copied("status.phase", "string", "Unknown"),
+        "created": copied("metadata.creationTimestamp", "string", ""),
+        "labels": derived(_labels_text, copied("metadata.labels", "map<string, string>")),
+        "role": role_rules(),
+        "containers": _CONTAINERS,
+        "ready_containers": _READY_CONTAINERS,
+        "ready": derived(lambda total, ready: (total > 0) & (ready == total), _CONTAINERS, _READY_CONTAINERS),
+        "mode": derived(_driver_mode, label("spark-role"), label("app")),
+        "app_id": label("spark-app-selector"),
+        "executor_id": label("spark-exec-id"),
     },
     array_field="items",
     describes_application=False,
 )
 
-JOBS = _listing(
+JOBS = Listing(
     "jobs",
-    "array<struct<jobId: int, status: string, numTasks: long, numCompletedTasks: long, stageIds: array<int>>>",
     ("job_id",),
     {
-        "job_id": _field("jobId"),
-        "status": _field("status"),
-        "num_tasks": _field("numTasks", 0),
-        "num_completed_tasks": _field("numCompletedTasks", 0),
-        "stage_ids": _field("stageIds", []),
+        "job_id": copied("jobId", "int"),
+        "status": copied("status", "string"),
+        "num_tasks": copied("numTasks", "long", 0),
+        "num_completed_tasks": copied("numCompletedTasks", "long", 0),
+        "stage_ids": copied("stageIds", "array<int>", []),
     },
 )
 
-STAGES = _listing(
+STAGES = Listing(
     "stages",
-    """array<struct<stageId: int, attemptId: int, name: string, status: string, numTasks: long,
-        numCompleteTasks: long, inputBytes: long, outputBytes: long, shuffleReadBytes: long,
-        shuffleWriteBytes: long>>""",
     ("stage_id", "attempt_id"),
     {
-        "stage_id": _field("stageId"),
-        "attempt_id": _field("attemptId", 0),
-        "name": _field("name", ""),
-        "status": _field("status"),
-        "num_tasks": _field("numTasks", 0),
-        "num_complete_tasks": _field("numCompleteTasks", 0),
-        "input_bytes": _field("inputBytes", 0),
-        "output_bytes": _field("outputBytes", 0),
-        "shuffle_read_bytes": _field("shuffleReadBytes", 0),
-        "shuffle_write_bytes": _field("shuffleWriteBytes", 0),
+        "stage_id": copied("stageId", "int"),
+        "attempt_id": copied("attemptId", "int", 0),
+        "name": copied("name", "string", ""),
+        "status": copied("status", "string"),
+        "num_tasks": copied("numTasks", "long", 0),
+        "num_complete_tasks": copied("numCompleteTasks", "long", 0),
+        "input_bytes": copied("inputBytes", "long", 0),
+        "output_bytes": copied("outputBytes", "long", 0),
+        "shuffle_read_bytes": copied("shuffleReadBytes", "long", 0),
+        "shuffle_write_bytes": copied("shuffleWriteBytes", "long", 0),
     },
 )
 
-EXECUTORS = _listing(
+EXECUTORS = Listing(
     "executors",
-    """array<struct<id: string, isActive: boolean, totalTasks: long, activeTasks: long, completedTasks: long,
-        totalInputBytes: long, totalOutputBytes: long, totalShuffleRead: long, totalShuffleWrite: long,
-        memoryUsed: long, maxMemory: long>>""",
     ("executor_id",),
     {
-        "executor_id": _field("id"),
-        "is_active": _field("isActive", False),
-        "total_tasks": _field("totalTasks", 0),
-        "active_tasks": _field("activeTasks", 0),
-        "completed_tasks": _field("completedTasks", 0),
-        "total_input_bytes": _field("totalInputBytes", 0),
-        "total_output_bytes": _field("totalOutputBytes", 0),
-        "total_shuffle_read": _field("totalShuffleRead", 0),
-        "total_shuffle_write": _field("totalShuffleWrite", 0),
-        "memory_used": _field("memoryUsed", 0),
-        "max_memory": _field("maxMemory", 0),
+        "executor_id": copied("id", "string"),
+        "is_active": copied("isActive", "boolean", False),
+        "total_tasks": copied("totalTasks", "long", 0),
+        "active_tasks": copied("activeTasks", "long", 0),
+        "completed_tasks": copied("completedTasks", "long", 0),
+        "total_input_bytes": copied("totalInputBytes", "long", 0),
+        "total_output_bytes": copied("totalOutputBytes", "long", 0),
+        "total_shuffle_read": copied("totalShuffleRead", "long", 0),
+        "total_shuffle_write": copied("totalShuffleWrite", "long", 0),
+        "memory_used": copied("memoryUsed", "long", 0),
+        "max_memory": copied("maxMemory", "long", 0),
     },
 )
+
+DRIVER_LISTS = (JOBS, STAGES, EXECUTORS)

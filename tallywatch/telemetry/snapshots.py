@@ -7,7 +7,7 @@ from tallywatch.functions.arrays import count_where, last_per_key, length_or_zer
 from tallywatch.functions.quantities import format_bytes, ratio
 from tallywatch.functions.sketches import estimated_distinct
 from tallywatch.functions.times import utc_date
-from tallywatch.telemetry.listings import EXECUTORS, JOBS, PODS, STAGES, FieldReader, Listing, role_reader
+from tallywatch.telemetry.listings import EXECUTORS, JOBS, PODS, STAGES, Field, Listing, role_rules
 from tallywatch.telemetry.polls import POLL, decode_polls, entries, pod_lists, sightings, unnest
 
 SNAPSHOTS = {
@@ -30,9 +30,9 @@ def snapshots(docs: DataFrame, name: str) -> DataFrame:
     return snapshot_table(decode_polls(docs, SNAPSHOTS[name]), SNAPSHOTS[name])
 
 
-def pod_roles(docs: DataFrame, rules: FieldReader | None = None) -> DataFrame:
-    """Every sighted pod's role, by the usual rules or by those of another ``role_reader``."""
-    return sightings(docs, PODS.only().reading(role=rules or role_reader())).drop("poll_ts")
+def pod_roles(docs: DataFrame, rules: Field | None = None) -> DataFrame:
+    """Every sighted pod's role, by the usual rules or by other ``role_rules``."""
+    return sightings(docs, PODS.offering(role=rules or role_rules()).only("role")).drop("poll_ts")
 
 
 def pod_readiness(docs: DataFrame) -> DataFrame:

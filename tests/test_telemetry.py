@@ -2,7 +2,7 @@ import pytest
 
 from tallywatch.telemetry import episodes, events, executors, pod_table, snapshots
 from tallywatch.telemetry.collectors import poll_health
-from tallywatch.telemetry.listings import role_reader
+from tallywatch.telemetry.listings import role_rules
 from tests.builders import at, pod, poll, polls
 from tests.checks import rows
 
@@ -40,7 +40,7 @@ def test_the_first_matching_rule_gives_the_role(spark):
 
 def test_role_rules_can_be_replaced(spark):
     docs = polls(spark, poll(1, pods=[pod("a", role=None, app="minio"), pod("b", role=None, app="queue")]))
-    found = snapshots.pod_roles(docs, role_reader(by_app={"queue": "broker"}, by_prefix={"a": "agent"}))
+    found = snapshots.pod_roles(docs, role_rules(by_app={"queue": "broker"}, by_prefix={"a": "agent"}))
     assert rows(found, "name", "role") == [("a", "agent"), ("b", "broker")]
 
 
