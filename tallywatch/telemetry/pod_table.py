@@ -24,6 +24,8 @@ GRACE = timedelta(seconds=5)
 REMOVING = "removing"
 POD_TABLE = PODS.only("status", "role", "ready", "created")
 
+# The pods that one fetch is the first to miss, and until when they are shown.
+_WAIT = ("cluster_id", "missed_poll_id", "vanished", "deadline")
 # How many polls after a disappearance are examined in the first pass. Longer waits are followed up.
 _LOOK_AHEAD = 8
 
@@ -118,22 +120,20 @@ def _is_live_executor() -> Column:
 def _pod_rows(lists: DataFrame, grace: timedelta) -> DataFrame:
     """A row per fetch and pod in the table, plus a row of nulls for a fetch that lists no pod."""
     timeline = checkpoint(_timeline(lists))
-    periods = reduce(DataFrame.unionByName, _grace_periods(timeline, grace))
+    periods = _grace_periods(timeline, grace)
     listed = timeline.select("cluster_id", "poll_id", F.col("pods.name").alias("listed"))
-    checked = periods.join(listed, ["cluster_id", "poll_id"]).withColumn(
-        "listed", F.array_intersect("vanished.name", "listed")
-    )
+    back_again = F.array_intersect("vanished.name", "listed")
+    checked = periods.join(listed, ["cluster_id", "poll_id"]).withColumn("back_again", back_again)
     absence = Window.partitionBy("cluster_id", "missed_poll_id", "name").orderBy("poll_id")
-    lingering = unnest(checked, "vanished").withColumn(
-        "has_returned", F.bool_or(F.array_contains("listed", F.col("name"))).over(absence)
-    )
+    has_returned = F.bool_or(F.array_contains("back_again", F.col("name"))).over(absence)
+    lingering = unnest(checked, "vanished").withColumn("has_returned", has_returned)
     present = timeline.select(*POLL, F.inline_outer("pods"))
     removing = lingering.where(~F.col("has_returned")).withColumn("status", F.lit(REMOVING))
     return present.unionByName(removing.select(present.columns))
 
 
 def _timeline(lists: DataFrame) -> DataFrame:
-    """Each fetch with the pods that it is the first to miss, and the ids and times from it onwards."""
+    """Each fetch with the pods that it is the first to miss and, if any, the ids and times from it onwards."""
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
         onwards = F.collect_list(F.struct("poll_id", "poll_ts")).over(window.rowsBetween(0, _LOOK_AHEAD))
@@ -143,33 +143,39 @@ def _timeline(lists: DataFrame) -> DataFrame:
     vanished = F.filter(pairs, lambda pair: pair["after"].isNull())["before"]
     names_differ = F.col("earlier_pods.name") != F.col("pods.name")
     stepped = with_neighbours(lists, poll_order(CLUSTER), neighbours, behind=1, ahead=_LOOK_AHEAD)
-    return stepped.select(*POLL, "pods", "onwards", F.when(names_differ, vanished).alias("vanished"))
+    return stepped.select(
+        *POLL,
+        "pods",
+        F.get("onwards", 1)["poll_id"].alias("next_poll_id"),
+        F.when(names_differ, vanished).alias("vanished"),
+        F.when(names_differ, F.col("onwards")).alias("onwards"),
+    )
 
 
-def _grace_periods(timeline: DataFrame, grace: timedelta) -> Iterator[DataFrame]:
-    """Pair each fetch at which pods vanished with the fetches before the first one past its deadline."""
-    wait = ["cluster_id", "missed_poll_id", "deadline", "vanished"]
-    pairing = ["cluster_id", "missed_poll_id", "vanished", "poll_id", "poll_ts"]
+def _grace_periods(timeline: DataFrame, grace: timedelta) -> DataFrame:
+    """Pair each ``_WAIT`` with the fetches from its own up to the first one that is past its deadline."""
     waits = timeline.where(F.array_size("vanished") > 0).withColumns(
         {"missed_poll_id": F.col("poll_id"), "deadline": F.col("poll_ts") + grace}
     )
     first_late = F.array_position(F.transform("onwards", lambda poll: poll["poll_ts"] > F.col("deadline")), True)
     in_time = F.slice("onwards", 1, F.when(first_late > 0, first_late - 1).otherwise(_LOOK_AHEAD).cast("int"))
-    yield waits.select(*wait, F.inline(in_time)).select(*pairing)
+    resume = F.get("onwards", _LOOK_AHEAD)["poll_id"]
+    unfinished = waits.where((first_late == 0) & resume.isNotNull()).select(*_WAIT, resume.alias("resume"))
+    later = _follow_up(unfinished, timeline.select(*POLL, "next_poll_id"))
+    return reduce(DataFrame.unionByName, later, waits.select(*_WAIT, F.inline(in_time)))
+
 
-    # Waits that outlast the look-ahead search ever wider ranges of poll ids until they end.
-    polls = timeline.select(*POLL, F.get("onwards", 1)["poll_id"].alias("next_poll_id"))
-    next_in_line = F.get("onwards", _LOOK_AHEAD)["poll_id"]
-    waiting = waits.where((first_late == 0) & next_in_line.isNotNull()).select(*wait, next_in_line.alias("resume"))
+def _follow_up(waits: DataFrame, polls: DataFrame) -> Iterator[DataFrame]:
+    """Continue waits from their ``resume`` poll, through ranges of ids that grow eightfold, until all have ended."""
     bits = 6
-    while not waiting.isEmpty():
-        candidates = waiting.withColumn("range", F.shiftright("resume", bits)).join(
+    while not waits.isEmpty():
+        candidates = waits.withColumn("range", F.shiftright("resume", bits)).join(
             polls.withColumn("range", F.shiftright("poll_id", bits)), ["cluster_id", "range"]
         )
         clock = F.max("poll_ts").over(Window.partitionBy("cluster_id", "missed_poll_id").orderBy("poll_id"))
         clocked = candidates.where(F.col("poll_id") >= F.col("resume")).withColumn("clock", clock)
         reached = scratch_table(clocked.where(F.col("clock") <= F.col("deadline")), "grace-periods")
-        yield reached.select(*pairing)
+        yield reached.select(*_WAIT, "poll_id", "poll_ts")
         leaves_range = F.shiftright("next_poll_id", bits) != F.col("range")
-        waiting = reached.where(leaves_range).select(*wait, F.col("next_poll_id").alias("resume"))
+        waits = reached.where(leaves_range).select(*_WAIT, F.col("next_poll_id").alias("resume"))
         bits = min(bits + 3, 63)
