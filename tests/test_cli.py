@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 
 from tallywatch.catalog import REPORTS
@@ -14,6 +17,11 @@ def test_every_report_is_listed_with_a_description(capsys):
     assert all(description.endswith(".") for description in listed.values())
 
 
+def test_the_guide_covers_every_report():
+    guide = (Path(__file__).parents[1] / "docs" / "reports.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)` ", guide, re.MULTILINE) == list(REPORTS)
+
+
 def test_a_report_is_written_in_full(spark, tmp_path, odd_tables):
     main(["report", "pod_roles", odd_tables, "--output", str(tmp_path / "roles")])
     assert rows(pq.read_table(tmp_path / "roles")) == rows(defined("pod_roles", odd_tables))
