@@ -64,9 +64,9 @@ def pod_changes(steps: DataFrame) -> DataFrame:
     """Every pod that appears, changes phase or vanishes. Silent changes have no action or message."""
     changes = changed_entries(steps, PODS).where(~F.col("before.status").eqNullSafe(F.col("after.status")))
     pod, status = F.coalesce("after", "before"), F.col("after.status")
-    announced = F.when(status == "Failed", _announce(POD_FAILED, pod["name"]))
+    wording = F.when(status == "Failed", F.lit(list(POD_FAILED)))
     for (role, phase), event in POD_EVENTS.items():
-        announced = announced.when((pod["role"] == role) & status.eqNullSafe(phase), _announce(event, pod["name"]))
+        wording = wording.when((pod["role"] == role) & status.eqNullSafe(phase), F.lit(list(event)))
     return changes.select(
         *POLL,
         "previous_poll_id",
@@ -74,9 +74,9 @@ def pod_changes(steps: DataFrame) -> DataFrame:
         pod["role"].alias("role"),
         F.col("before.status").alias("previous_status"),
         status.alias("status"),
-        announced["action"].alias("action"),
+        wording[0].alias("action"),
         F.when(status.isNull(), "absence").otherwise("change").alias("cause"),
-        announced["message"].alias("message"),
+        F.printf(wording[1], pod["name"]).alias("message"),
     )
 
 

@@ -71,7 +71,8 @@ class Listing:
         places = F.transform(listed, lambda raw, pos: typed([*self.key, "pos"], raw, pos))
         kept = last_per_key(F.filter(places, lambda place: place[self.key[0]].isNotNull()), self.key)
         chosen = F.transform(kept["pos"], lambda pos: typed([*self.key, *self.fields], listed[pos], pos))
-        return F.when(document.isNotNull(), chosen)
+        # With a branch that is provably not null, a filter on good fetches need not build the entries again.
+        return F.when(document.isNotNull(), F.coalesce(chosen, F.array()))
 
 
 def copied(path: str, kind: str, default: object = None) -> Field:

@@ -59,6 +59,7 @@ def test_only_the_needed_texts_are_read_and_each_is_parsed_once(spark, sample_ta
     (read,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert re.findall(r"(\w+):string", read) == ["cluster_id", *texts]
     assert plan.count("from_json(") == len(texts)
+    assert not re.search(r"Filter .*sort_array", plan)
 
 
 @pytest.mark.parametrize(
