@@ -50,7 +50,7 @@ def failed_pod_impact(docs: DataFrame, history: History) -> DataFrame:
         .select("cluster_id", "name", "first.*")
     )
     executor = ["app_id", "executor_id"]
-    lost = history["tasks"].where(F.col("reason") == "ExecutorLostFailure").groupBy(*executor).count()
+    lost = history.tasks("executor_id").where(F.col("reason") == "ExecutorLostFailure").groupBy(*executor).count()
     return (
         failed.join(_removals(history), executor, "left")
         .join(lost, executor, "left")
@@ -61,7 +61,8 @@ def failed_pod_impact(docs: DataFrame, history: History) -> DataFrame:
 def _removals(history: History) -> DataFrame:
     """Removed executors, each with the time until its application next added one."""
     moment = F.stack(F.lit(2), "added_ms", F.lit(True), "removed_ms", F.lit(False)).alias("at_ms", "is_addition")
-    moments = checkpoint(history["executors"]).select("app_id", "executor_id", "removed_reason", moment)
+    executors = checkpoint(history.executors("removed_reason"))
+    moments = executors.select("app_id", "executor_id", "removed_reason", moment)
     backwards = Ordering(["app_id"], ["at_ms", "is_addition"], block_bits=[18], descending=True)
     next_addition = {"next_added_ms": (F.min, F.when(F.col("is_addition"), F.col("at_ms")))}
     removals = with_running(moments.dropna(subset="at_ms"), backwards, next_addition).where(~F.col("is_addition"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.quantities import memory_setting_mib, ratio
-from tallywatch.history.reviews import app_core_usage
+from tallywatch.history.reviews import task_concurrency
 from tallywatch.history.tables import History
 from tallywatch.operators.windows import Ordering, with_running
 from tallywatch.storage import checkpoint
@@ -30,16 +30,16 @@ class SizingPolicy:
 
 def run_profiles(docs: DataFrame, history: History) -> DataFrame:
     """Per named run: what it asked for and got, how many tasks it kept going, and how its memory held up."""
-    columns = ["app_id", "launch_ms", "finish_ms", "duration_ms", "error_class", "disk_spill_bytes"]
-    tasks = checkpoint(history["tasks"].select(*columns))
-    concurrency = app_core_usage(history.with_table("tasks", tasks)).select("app_id", "mean_tasks", "peak_tasks")
+    signs = ["error_class", "disk_spill_bytes"]
+    tasks = checkpoint(history.tasks(*signs).select("app_id", "launch_ms", "finish_ms", *signs))
+    concurrency = task_concurrency(tasks).select("app_id", "mean_tasks", "peak_tasks")
     strain = tasks.groupBy("app_id").agg(
         F.bool_or(F.col("error_class").endswith("OutOfMemoryError")).alias("starved"),
         F.bool_or(F.col("disk_spill_bytes") > 0).alias("spilled"),
     )
     gauges = without_driver(entries(decode_deliveries(docs, EXECUTORS.only("memory_used", "max_memory")), EXECUTORS))
     memory = gauges.groupBy("app_id").agg(F.max(ratio(F.col("memory_used"), F.col("max_memory"))).alias("memory_share"))
-    asked = history["applications"].select(
+    asked = history.applications("app_name", "executor_cores", "executor_memory").select(
         "app_id",
         "app_name",
         "start_ms",
@@ -104,7 +104,7 @@ def executor_sizing_advice(docs: DataFrame, history: History, policy: SizingPoli
 
 
 def _peak_executors(history: History) -> DataFrame:
-    added = checkpoint(history["executors"].where(F.col("added_ms").isNotNull()).drop("host", "removed_reason"))
+    added = checkpoint(history.added_executors())
     moment = F.stack(F.lit(2), "added_ms", F.lit(1), "removed_ms", F.lit(-1)).alias("at_ms", "change")
     changes = added.select("app_id", moment).dropna().groupBy("app_id", "at_ms").agg(F.sum("change").alias("change"))
     by_time = Ordering(["app_id"], ["at_ms"], block_bits=[18])

@@ -1,13 +1,9 @@
 """Strict parsers for untrusted text: what does not fit its type becomes null."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType
 
-JsonPath = tuple[str, ...]
-
 # How a value of each type is spelled. Spark's casts alone would also take " 7", "1.5d", "NaN" or "2024-1".
 _SPELLINGS = {
     IntegralType: r"\A[+-]?[0-9]+\z",
@@ -35,15 +31,6 @@ def is_blank(line: Column | str) -> Column:
     return F.trim(line) == ""
 
 
-def struct_of(types: Mapping[JsonPath, str]) -> str:
-    """The nested struct type with the given type at each path. A path's own type overrides those below it."""
-    fields = []
-    for name in dict.fromkeys(path[0] for path in types):
-        below = {path[1:]: kind for path, kind in types.items() if path[0] == name}
-        fields.append(f"`{name}`: {below.get(()) or struct_of(below)}")
-    return f"struct<{', '.join(fields)}>"
-
-
 def parse_json(text: Column | str, schema: str) -> Column:
     """``text`` as the struct or array ``schema``, or null unless it is well-formed JSON of that kind.
 

@@ -18,15 +18,17 @@ def allocation_efficiency(history: History) -> DataFrame:
     An executor holds its cores from being added until it is removed or its application ends.
     """
     executor = ["app_id", "executor_id"]
-    work = history["tasks"].groupBy(*executor).agg(F.sum(F.greatest("duration_ms", F.lit(0))).alias("used_ms"))
-    added = history["executors"].where(F.col("added_ms").isNotNull()).join(work, executor, "left")
-    dynamic = F.lower("dynamic_allocation").eqNullSafe("true").alias("dynamic_allocation")
-    runs = history["applications"].select("app_id", "app_user", "app_name", dynamic, "end_ms")
+    tasks = history.tasks("executor_id", "duration_ms")
+    work = tasks.groupBy(*executor).agg(F.sum(F.greatest("duration_ms", F.lit(0))).alias("used_ms"))
+    added = history.added_executors("cores").join(work, executor, "left")
+    group = ["app_user", "app_name", "dynamic_allocation"]
+    dynamic = F.lower("dynamic_allocation").eqNullSafe("true")
+    runs = history.applications(*group).withColumn("dynamic_allocation", dynamic)
     finished = salted_lookup(added, runs, ["app_id"], "executor_id").where(F.col("end_ms").isNotNull())
 
     held = F.sum(F.greatest(F.col("cores") * (F.coalesce("removed_ms", "end_ms") - F.col("added_ms")), F.lit(0)))
     used = F.coalesce(F.sum("used_ms"), F.lit(0))
-    return finished.groupBy("app_user", "app_name", "dynamic_allocation").agg(
+    return finished.groupBy(*group).agg(
         F.count_distinct("app_id").alias("runs"),
         F.count("*").alias("executors"),
         (held / _HOUR_MS).alias("held_core_hours"),
@@ -37,9 +39,9 @@ def allocation_efficiency(history: History) -> DataFrame:
 
 def job_start_delays(history: History) -> DataFrame:
     """How long each job that ran any task waited for its first one, say for executors to come up."""
-    launches = history["tasks"].groupBy(*ATTEMPT).agg(F.min("launch_ms").alias("first_launch_ms"))
-    attempts = history["stage_submissions"].select(*ATTEMPT, "submitted_ms").join(launches, list(ATTEMPT))
-    listed = history["jobs"].withColumn("stage_id", F.explode("stage_ids"))
+    launches = history.tasks().groupBy(*ATTEMPT).agg(F.min("launch_ms").alias("first_launch_ms"))
+    attempts = history.submitted_stages().join(launches, list(ATTEMPT))
+    listed = history.jobs("stage_ids").withColumn("stage_id", F.explode("stage_ids"))
     delays = (
         with_own_attempts(listed, attempts)
         .groupBy("app_id", "job_id", F.timestamp_millis("submitted_ms").alias("submitted_ts"))
@@ -56,7 +58,7 @@ def host_reliability(history: History, threshold: float = 3.0) -> DataFrame:
     null for a host that never shared an attempt with mixed outcomes. ``suspect`` is set above ``threshold``.
     """
     shares = checkpoint(
-        history["tasks"]
+        history.tasks("host")
         .where(F.col("host").isNotNull())
         .groupBy(*ATTEMPT, "host")
         .agg(F.count("*").alias("tasks"), F.count_if(task_failed()).alias("failures"))

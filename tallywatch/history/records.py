@@ -1,63 +1,24 @@
-"""Parse event log lines into records, and tell the broken lines from the rest."""
+"""Parse event log lines into flat records, and tell the broken lines from the rest."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.functions.json_fields import copied, schema_for
 from tallywatch.functions.parsing import is_blank, parse_json
+from tallywatch.history.log_format import EVENT_PREFIX, KINDS
 
-EVENT_PREFIX = "SparkListener"
-_USUAL_OPENING = '{"Event":"'
-
-# The kinds given to lines that are no record of a kind in REQUIRED_FIELDS.
+# The kinds given to lines that are no intact record of a kind in KINDS.
 OTHER, BROKEN, BLANK = "other", "broken", "blank"
 
-# The parts of Spark's event log format that are read.
-_STAGE_INFO = """struct<`Stage ID`: int, `Stage Attempt ID`: int, `Stage Name`: string, `Number of Tasks`: long,
-    `Parent IDs`: array<int>, `Submission Time`: long, `Completion Time`: long, `Failure Reason`: string>"""
-RECORD_SCHEMA = f"""struct<
-    Event: string, Timestamp: long, `App Name`: string, User: string, `Spark Properties`: map<string, string>,
-    `Executor ID`: string, `Executor Info`: struct<Host: string, `Total Cores`: int>, `Removed Reason`: string,
-    `Job ID`: int, `Submission Time`: long, `Completion Time`: long, `Job Result`: struct<Result: string>,
-    `Stage IDs`: array<int>, `Stage Infos`: array<{_STAGE_INFO}>, `Stage Info`: {_STAGE_INFO},
-    `Stage ID`: int, `Stage Attempt ID`: int, `Task Type`: string,
-    `Task End Reason`: struct<Reason: string, `Class Name`: string>,
-    `Task Info`: struct<`Task ID`: long, Index: long, Attempt: long, `Executor ID`: string, Host: string,
-        `Launch Time`: long, `Finish Time`: long>,
-    `Task Metrics`: struct<`JVM GC Time`: long, `Disk Bytes Spilled`: long,
-        `Input Metrics`: struct<`Bytes Read`: long>, `Output Metrics`: struct<`Bytes Written`: long>,
-        `Shuffle Read Metrics`: struct<`Remote Bytes Read`: long, `Local Bytes Read`: long>,
-        `Shuffle Write Metrics`: struct<`Shuffle Bytes Written`: long>>>"""
-
-# The ids and times without which a record of each kind is broken.
-_SUBMITTED_STAGE = ("Stage Info.Stage ID", "Stage Info.Stage Attempt ID", "Stage Info.Submission Time")
-REQUIRED_FIELDS = {
-    "TaskEnd": (
-        "Task Info.Task ID",
-        "Task Info.Launch Time",
-        "Task Info.Finish Time",
-        "Stage ID",
-        "Stage Attempt ID",
-        "Task End Reason.Reason",
-    ),
-    "StageSubmitted": _SUBMITTED_STAGE,
-    "StageCompleted": (*_SUBMITTED_STAGE, "Stage Info.Completion Time"),
-    "JobStart": ("Job ID", "Submission Time"),
-    "JobEnd": ("Job ID", "Completion Time"),
-    "ExecutorAdded": ("Executor ID", "Timestamp"),
-    "ExecutorRemoved": ("Executor ID", "Timestamp"),
-    "ApplicationStart": ("Timestamp",),
-    "ApplicationEnd": ("Timestamp",),
-    "EnvironmentUpdate": (),
-}
-
-
-def field(path: str) -> Column:
-    """A field of the parsed record, nested names joined by dots."""
-    return F.col(f"record.{path}")
+ALL_DETAILS = frozenset(name for kind in KINDS.values() for name in kind.details)
+
+_EVENT = copied("Event", "string")
+_USUAL_OPENING = '{"Event":"'
 
 
 def is_kind(*kinds: str) -> Column:
@@ -66,62 +27,60 @@ def is_kind(*kinds: str) -> Column:
 
 def is_task() -> Column:
     """Whether the record ends a task. A resubmission only names an ended task again."""
-    return is_kind("TaskEnd") & (field("Task End Reason.Reason") != "Resubmitted")
+    return is_kind("TaskEnd") & (F.col("reason") != "Resubmitted")
+
 
+def decode_lines(lines: DataFrame, details: Collection[str] = ALL_DETAILS) -> DataFrame:
+    """Give every line its ``kind``, and that kind's ids, times and ``details``. No line can make this fail.
 
-def decode_lines(lines: DataFrame) -> DataFrame:
-    """Add the parsed ``record`` and its ``kind`` to every line. No line can make this fail."""
-    unlisted = F.when(field("Event").isNotNull(), OTHER).when(is_blank("line"), BLANK).otherwise(BROKEN)
-    return _parse(lines).withColumn("kind", F.coalesce(_listed_kind(list(REQUIRED_FIELDS)), unlisted))
+    The columns of other kinds are null.
+    """
+    return _decode(lines, list(KINDS), details)
 
 
-def decode_kinds(lines: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """Only the intact records of ``kinds``. Lines that cannot hold one are dropped before parsing."""
+def decode_kinds(lines: DataFrame, kinds: Sequence[str], details: Collection[str]) -> DataFrame:
+    """Only the intact records of ``kinds``. Lines that name another event are dropped before parsing."""
     # Spark writes the event's name first. Any line laid out or escaped differently gets the full parse.
     opening = F.substring_index("line", '"', 4)
     is_wanted = opening.isin([f"{_USUAL_OPENING}{EVENT_PREFIX}{kind}" for kind in kinds])
     candidates = lines.where(is_wanted | ~opening.startswith(_USUAL_OPENING) | opening.contains("\\"))
-    return _parse(candidates).withColumn("kind", _listed_kind(kinds)).where(is_kind(*kinds))
+    return _decode(candidates, kinds, details).where(is_kind(*kinds))
 
 
 def event_log_scan(lines: DataFrame) -> DataFrame:
     """Job starts and ends, stage completions and task ends as typed rows, equal lines of a log once."""
-
-    def by_kind(**paths: str) -> Column:
-        return F.coalesce(*(F.when(is_kind(kind), field(path)) for kind, path in paths.items()))
-
-    moment = by_kind(
-        JobStart="Submission Time",
-        JobEnd="Completion Time",
-        StageCompleted="Stage Info.Completion Time",
-        TaskEnd="Task Info.Finish Time",
-    )
-    outcome = by_kind(
-        JobEnd="Job Result.Result", StageCompleted="Stage Info.Failure Reason", TaskEnd="Task End Reason.Reason"
-    )
-    rows = decode_kinds(lines, ["TaskEnd", "StageCompleted", "JobStart", "JobEnd"]).select(
+    kinds = ["TaskEnd", "StageCompleted", "JobStart", "JobEnd"]
+    rows = decode_kinds(lines, kinds, ["executor_id", "result", "failure_reason"]).select(
         "app_id",
-        field("Event").alias("event"),
-        by_kind(JobStart="Job ID", JobEnd="Job ID").alias("job_id"),
-        by_kind(StageCompleted="Stage Info.Stage ID", TaskEnd="Stage ID").alias("stage_id"),
-        by_kind(StageCompleted="Stage Info.Stage Attempt ID", TaskEnd="Stage Attempt ID").alias("attempt_id"),
-        by_kind(TaskEnd="Task Info.Task ID").alias("task_id"),
-        by_kind(TaskEnd="Task Info.Executor ID").alias("executor_id"),
-        F.timestamp_millis(moment).alias("event_ts"),
-        outcome.alias("outcome"),
+        F.concat(F.lit(EVENT_PREFIX), "kind").alias("event"),
+        "job_id",
+        "stage_id",
+        "attempt_id",
+        "task_id",
+        "executor_id",
+        F.timestamp_millis(F.coalesce("finish_ms", "completed_ms", "submitted_ms")).alias("event_ts"),
+        F.coalesce("reason", "failure_reason", "result").alias("outcome"),
         # Lines with stack traces are long, so their digests are shuffled and compared instead.
         F.unhex(F.sha2("line", 256)).alias("digest"),
     )
     return rows.distinct().drop("digest")
 
 
-def _parse(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("record", parse_json("line", RECORD_SCHEMA))
-
-
-def _listed_kind(kinds: Sequence[str]) -> Column:
-    def verdict(kind: str) -> Column:
-        intact = reduce(and_, (field(path).isNotNull() for path in REQUIRED_FIELDS[kind]), F.lit(True))
-        return F.when(field("Event") == EVENT_PREFIX + kind, F.when(intact, kind).otherwise(BROKEN))
-
-    return F.coalesce(*map(verdict, kinds))
+def _decode(lines: DataFrame, kinds: Sequence[str], details: Collection[str]) -> DataFrame:
+    fields = [(kind, name, field) for kind in kinds for name, field in KINDS[kind].fields(details).items()]
+    schema = schema_for([_EVENT, *(field for _, _, field in fields)])
+    readings = defaultdict(list)
+    for kind, name, field in fields:
+        readings[name].append(F.when(is_kind(kind), field.read(F.col("record"))))
+    parsed = lines.withColumn("record", parse_json("line", schema)).withColumn("kind", _kind_of(F.col("record"), kinds))
+    return parsed.withColumns({name: F.coalesce(*options) for name, options in readings.items()}).drop("record")
+
+
+def _kind_of(record: Column, kinds: Sequence[str]) -> Column:
+    event = _EVENT.read(record)
+    verdict = F.when(event.isNull(), F.when(is_blank("line"), BLANK).otherwise(BROKEN))
+    for kind in kinds:
+        present = (field.read(record).isNotNull() for field in KINDS[kind].required.values())
+        intact = reduce(and_, present, F.lit(True))
+        verdict = verdict.when(event == EVENT_PREFIX + kind, F.when(intact, kind).otherwise(BROKEN))
+    return verdict.otherwise(OTHER)

@@ -1,5 +1,7 @@
 """Reviews of jobs, stages, executors and whole runs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tallywatch.storage import checkpoint
 
 def stage_history(history: History) -> DataFrame:
     """Every ended stage attempt: outcome, duration, and the count and bytes of all its tasks."""
-    return _attempts_with_totals(history).select(
+    return _with_task_totals(history.ended_stages("stage_name", "planned_tasks", "failure_reason"), history).select(
         *ATTEMPT,
         "stage_name",
         F.when(F.col("failure_reason").isNull(), "COMPLETE").otherwise("FAILED").alias("status"),
@@ -40,7 +42,7 @@ def with_own_attempts(job_stages: DataFrame, attempts: DataFrame) -> DataFrame:
 def job_history(history: History) -> DataFrame:
     """Every started job: result, duration, the stages it ran itself, and their tasks and shuffle output."""
     status = F.when(F.col("succeeded"), "SUCCEEDED").when(~F.col("succeeded"), "FAILED").otherwise("RUNNING")
-    listed = history["jobs"].select(
+    listed = history.jobs("succeeded", "stage_ids").select(
         "app_id",
         "job_id",
         "submitted_ms",
@@ -51,7 +53,7 @@ def job_history(history: History) -> DataFrame:
     )
     stages_run = F.count_distinct("attempt.stage_id")
     return (
-        with_own_attempts(listed, _attempts_with_totals(history))
+        with_own_attempts(listed, _with_task_totals(history.ended_stages(), history, ["shuffle_write_bytes"]))
         .groupBy(
             "app_id",
             "job_id",
@@ -70,7 +72,7 @@ def job_history(history: History) -> DataFrame:
 
 def job_durations(history: History) -> DataFrame:
     """Every finished job's times and result. Works on a history made from a stream of lines too."""
-    return history.finished_jobs().select(
+    return history.finished_jobs("succeeded").select(
         "app_id",
         "job_id",
         F.timestamp_millis("submitted_ms").alias("submitted_ts"),
@@ -89,11 +91,11 @@ def executor_history(history: History) -> DataFrame:
         "gc_ms": F.sum("gc_ms"),
     }
     executor = ["app_id", "executor_id"]
-    totals = history["tasks"].groupBy(*executor).agg(*(total.alias(name) for name, total in work.items()))
-    added = history["executors"].where(F.col("added_ms").isNotNull())
-    worked = added.join(totals, executor, "left").fillna(0, list(work))
+    tasks = history.tasks("executor_id", "duration_ms", "gc_ms")
+    totals = tasks.groupBy(*executor).agg(*(total.alias(name) for name, total in work.items()))
+    worked = history.added_executors("cores", "removed_reason").join(totals, executor, "left").fillna(0, list(work))
     ended_ms = F.coalesce("removed_ms", "end_ms")
-    return salted_lookup(worked, history["applications"].select("app_id", "end_ms"), ["app_id"], "executor_id").select(
+    return salted_lookup(worked, history.applications(), ["app_id"], "executor_id").select(
         *executor,
         "cores",
         F.timestamp_millis("added_ms").alias("added_ts"),
@@ -106,15 +108,12 @@ def executor_history(history: History) -> DataFrame:
 
 def stage_shuffle_exchange(history: History) -> DataFrame:
     """For each stage with parents: what they wrote, what it read, and how much crossed the network."""
-    totals = history.successful_tasks().groupBy("app_id", F.col("stage_id").alias("source_id"))
-    moved = totals.agg(
-        F.sum("shuffle_write_bytes").alias("written"),
-        F.sum("remote_read_bytes").alias("remote"),
-        F.sum(F.col("shuffle_read_bytes") - F.col("remote_read_bytes")).alias("local"),
-    )
+    counters = {"written": "shuffle_write_bytes", "remote": "remote_read_bytes", "local": "local_read_bytes"}
+    by_stage = history.successful_tasks(*counters.values()).groupBy("app_id", F.col("stage_id").alias("source_id"))
+    moved = by_stage.agg(*(F.sum(counter).alias(name) for name, counter in counters.items()))
     # A stage is listed ahead of its parents, so that one join fetches the totals of all of them.
     family = F.posexplode(F.array_prepend("parent_ids", F.col("stage_id"))).alias("place", "source_id")
-    sources = history["stages"].where(F.size("parent_ids") > 0).select("app_id", "stage_id", family)
+    sources = history.ended_stages("parent_ids").where(F.size("parent_ids") > 0).select("app_id", "stage_id", family)
     links = sources.select("app_id", "stage_id", "source_id", (F.col("place") > 0).alias("is_parent")).distinct()
 
     def total(name: str, side: Column) -> Column:
@@ -136,12 +135,17 @@ def stage_shuffle_exchange(history: History) -> DataFrame:
 
 
 def app_core_usage(history: History) -> DataFrame:
-    """Each application's peak and mean number of tasks running at once, by a sweep over starts and ends.
+    """Each application's peak and mean number of tasks running at once."""
+    return task_concurrency(history.tasks())
+
+
+def task_concurrency(tasks: DataFrame) -> DataFrame:
+    """Sweep over each application's task starts and ends.
 
-    Starts and ends at the same instant are netted first, so back-to-back tasks do not overlap.
+    Those at the same instant are netted first, so back-to-back tasks do not overlap.
     """
     moments = F.stack(F.lit(2), "launch_ms", F.lit(1), "finish_ms", F.lit(-1)).alias("at_ms", "change")
-    steps = history["tasks"].where(F.col("duration_ms") > 0).select("app_id", moments)
+    steps = tasks.where(F.col("finish_ms") > F.col("launch_ms")).select("app_id", moments)
     changes = steps.groupBy("app_id", "at_ms").agg(F.sum("change").alias("change"))
     by_time = Ordering(["app_id"], ["at_ms"], block_bits=[17])
     levels = with_running(changes, by_time, {"running": (F.sum, F.col("change"))})
@@ -166,7 +170,7 @@ def app_run_regressions(history: History, runs: int = 5, slowdown: float = 1.5)
         return {"earlier": F.sort_array(F.collect_list("duration_ms").over(window.rowsBetween(-runs, -1)))}
 
     duration = (F.col("end_ms") - F.col("start_ms")).alias("duration_ms")
-    finished = history["applications"].select("app_id", "app_name", "start_ms", duration).dropna()
+    finished = history.applications("app_name").select("app_id", "app_name", "start_ms", duration).dropna()
     by_start = Ordering(["app_name"], ["start_ms", "app_id"], block_bits=[18])
     count = F.size("earlier")
     middle = [F.get("earlier", F.shiftright(index, 1)) for index in (count - 1, count)]
@@ -182,7 +186,7 @@ def app_run_regressions(history: History, runs: int = 5, slowdown: float = 1.5)
     )
 
 
-def _attempts_with_totals(history: History) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in BYTE_COUNTS)
-    totals = history["tasks"].groupBy(*ATTEMPT).agg(F.count("*").alias("tasks"), *sums)
-    return history["stages"].join(totals, list(ATTEMPT), "left").fillna(0, ["tasks", *BYTE_COUNTS])
+def _with_task_totals(attempts: DataFrame, history: History, counters: Sequence[str] = BYTE_COUNTS) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in counters)
+    totals = history.tasks(*counters).groupBy(*ATTEMPT).agg(F.count("*").alias("tasks"), *sums)
+    return attempts.join(totals, list(ATTEMPT), "left").fillna(0, ["tasks", *counters])

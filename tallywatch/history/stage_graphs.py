@@ -16,7 +16,7 @@ _STAGE_NODES = 1 << 33
 
 def job_dag_edges(history: History) -> DataFrame:
     """The parent-to-child edges of every finished job's stage graph, skipped stages included."""
-    stages = history.finished_jobs().select("app_id", "job_id", F.inline("stage_graph"))
+    stages = history.finished_jobs("stage_graph").select("app_id", "job_id", F.inline("stage_graph"))
     return stages.select("app_id", "job_id", F.explode("parent_ids").alias("parent_stage_id"), "stage_id")
 
 
@@ -26,11 +26,11 @@ def job_critical_path(history: History) -> DataFrame:
     A job's graph comes from a single log line, so gathering it into one row again is safe.
     """
     job = ["app_id", "job_id", "job_ms"]
-    finished = history.finished_jobs().withColumn("job_ms", F.col("completed_ms") - F.col("submitted_ms"))
+    finished = history.finished_jobs("stage_graph").withColumn("job_ms", F.col("completed_ms") - F.col("submitted_ms"))
     listed = finished.select(*job, "submitted_ms", "completed_ms", F.inline_outer("stage_graph"))
     elapsed = F.greatest(F.col("attempt.completed_ms") - F.col("attempt.submitted_ms"), F.lit(0))
     weighted = (
-        with_own_attempts(listed, history["stages"])
+        with_own_attempts(listed, history.ended_stages())
         .groupBy(*job, "stage_id", "parent_ids")
         .agg(F.sum(elapsed).alias("weight"))
     )
@@ -45,7 +45,7 @@ def stage_lineage(history: History) -> DataFrame:
 
     An edge counts only if the parent has the lower id, which rules out cycles.
     """
-    stages = history["jobs"].select("app_id", F.inline("stage_graph"))
+    stages = history.jobs("stage_graph").select("app_id", F.inline("stage_graph"))
     lower = F.filter("parent_ids", lambda parent: parent < F.col("stage_id"))
     parent = F.explode(F.array_append(lower, F.col("stage_id")))
     edges = stages.select("app_id", F.col("stage_id").alias("node"), parent.alias("parent"))
@@ -64,7 +64,7 @@ def shuffle_reuse_groups(history: History) -> DataFrame:
     Jobs are linked to their stages rather than to each other, so a stage that thousands of jobs
     reuse costs thousands of links and not millions.
     """
-    listed = history["jobs"].select("app_id", "job_id", F.explode_outer("stage_ids").alias("stage_id"))
+    listed = history.jobs("stage_ids").select("app_id", "job_id", F.explode_outer("stage_ids").alias("stage_id"))
     job, stage = F.col("job_id").cast("long"), F.col("stage_id") + _STAGE_NODES
     links = listed.select("app_id", job.alias("node"), F.coalesce(stage, job).alias("other"))
     is_job = F.col("node") < _STAGE_NODES // 2

@@ -1,238 +1,115 @@
 """Typed history tables, one row per application, job, stage attempt, task or executor.
 
 Logs repeat themselves. Of an application's records with the same kind and ids, the last one counts.
-Times are epoch milliseconds, and a missing task metric is 0.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.functions.bitmaps import bitmap_bit, bitmap_word
-from tallywatch.history.records import BROKEN, decode_kinds, field, is_kind, is_task
+from tallywatch.history.log_format import KINDS
+from tallywatch.history.records import ALL_DETAILS, decode_kinds, is_kind, is_task
 from tallywatch.operators.ranking import latest
 
 ATTEMPT = ("app_id", "stage_id", "attempt_id")
-TALLY = ("app_id", "kind", "id_range")
 BYTE_COUNTS = ("input_bytes", "output_bytes", "shuffle_read_bytes", "shuffle_write_bytes")
 
-# The Spark properties kept for each application.
-SETTINGS = {
-    "executor_memory": "spark.executor.memory",
-    "executor_cores": "spark.executor.cores",
-    "deploy_mode": "spark.submit.deployMode",
-    "dynamic_allocation": "spark.dynamicAllocation.enabled",
-}
-
 
-def applications(records: DataFrame) -> DataFrame:
-    """Name, user, start, end and settings; each is null without its record."""
-    properties = field("Spark Properties")
-    return records.groupBy("app_id").agg(
-        *_identity(), *(_last("EnvironmentUpdate", properties[key]).alias(name) for name, key in SETTINGS.items())
-    )
-
-
-def jobs(records: DataFrame) -> DataFrame:
-    """The started jobs. ``stage_graph`` has each of a job's stages once, in id order, with its parents."""
-    paired = records.groupBy("app_id", field("Job ID").alias("job_id")).agg(
-        _last("JobStart", field("Submission Time")).alias("submitted_ms"),
-        _last("JobEnd", field("Completion Time")).alias("completed_ms"),
-        _last("JobEnd", field("Job Result.Result").eqNullSafe("JobSucceeded")).alias("succeeded"),
-        _last("JobStart", _id_set(field("Stage IDs"))).alias("stage_ids"),
-        _last("JobStart", _stage_graph(field("Stage Infos"))).alias("stage_graph"),
-    )
-    return paired.where(F.col("submitted_ms").isNotNull())
-
-
-def stages(records: DataFrame) -> DataFrame:
-    """Stage attempts as their records describe them: either all submissions or all completions."""
-    attempts = records.select(
-        "app_id",
-        field("Stage Info.Stage ID").alias("stage_id"),
-        field("Stage Info.Stage Attempt ID").alias("attempt_id"),
-        field("Stage Info.Stage Name").alias("stage_name"),
-        field("Stage Info.Number of Tasks").alias("planned_tasks"),
-        _id_set(field("Stage Info.Parent IDs")).alias("parent_ids"),
-        field("Stage Info.Submission Time").alias("submitted_ms"),
-        field("Stage Info.Completion Time").alias("completed_ms"),
-        field("Stage Info.Failure Reason").alias("failure_reason"),
-        "position",
-    )
-    return latest(attempts, ATTEMPT, "position").drop("position")
-
-
-def tasks(records: DataFrame) -> DataFrame:
-    """The ended tasks, whatever their outcome."""
-
-    def metric(path: str) -> Column:
-        return F.coalesce(field(f"Task Metrics.{path}"), F.lit(0))
-
-    remote, local = metric("Shuffle Read Metrics.Remote Bytes Read"), metric("Shuffle Read Metrics.Local Bytes Read")
-    ends = records.where(is_task()).select(
-        "app_id",
-        field("Task Info.Task ID").alias("task_id"),
-        field("Stage ID").alias("stage_id"),
-        field("Stage Attempt ID").alias("attempt_id"),
-        field("Task Type").alias("task_type"),
-        field("Task Info.Index").alias("task_index"),
-        field("Task Info.Attempt").alias("task_attempt"),
-        field("Task Info.Executor ID").alias("executor_id"),
-        field("Task Info.Host").alias("host"),
-        field("Task Info.Launch Time").alias("launch_ms"),
-        field("Task Info.Finish Time").alias("finish_ms"),
-        (field("Task Info.Finish Time") - field("Task Info.Launch Time")).alias("duration_ms"),
-        field("Task End Reason.Reason").alias("reason"),
-        field("Task End Reason.Class Name").alias("error_class"),
-        metric("JVM GC Time").alias("gc_ms"),
-        metric("Disk Bytes Spilled").alias("disk_spill_bytes"),
-        metric("Input Metrics.Bytes Read").alias("input_bytes"),
-        metric("Output Metrics.Bytes Written").alias("output_bytes"),
-        (remote + local).alias("shuffle_read_bytes"),
-        remote.alias("remote_read_bytes"),
-        metric("Shuffle Write Metrics.Shuffle Bytes Written").alias("shuffle_write_bytes"),
-        "position",
-    )
-    return latest(ends, ["app_id", "task_id"], "position").drop("position")
+@dataclass(frozen=True)
+class Table:
+    """A row per ``key``, filled from the last record of each of ``kinds``. A missing record leaves nulls."""
 
+    key: tuple[str, ...]
+    kinds: tuple[str, ...]
+    counts: Callable[[], Column] | None = None
 
-def task_failed() -> Column:
-    """Whether a row of ``tasks`` went wrong. Being killed, as a spare copy is, does not count."""
-    return ~F.col("reason").isin("Success", "TaskKilled")
+    def columns(self, details: Collection[str]) -> dict[str, str]:
+        """The columns besides the key, each with the kind of record that gives it."""
+        return {name: kind for kind in self.kinds for name in KINDS[kind].fields(details) if name not in self.key}
 
+    def build(self, records: DataFrame, details: Collection[str] = ALL_DETAILS) -> DataFrame:
+        columns = self.columns(details)
+        own = records.where(self.counts() if self.counts else is_kind(*self.kinds))
+        if len(self.kinds) == 1:
+            return latest(own, self.key, "position").select(*self.key, *columns)
+        return own.groupBy(*self.key).agg(*(last_of(kind, name) for name, kind in columns.items()))
 
-def executors(records: DataFrame) -> DataFrame:
-    """The executors that were added or removed; either record may be missing."""
-    return records.groupBy("app_id", field("Executor ID").alias("executor_id")).agg(
-        _last("ExecutorAdded", field("Executor Info.Host")).alias("host"),
-        _last("ExecutorAdded", field("Executor Info.Total Cores")).alias("cores"),
-        _last("ExecutorAdded", field("Timestamp")).alias("added_ms"),
-        _last("ExecutorRemoved", field("Timestamp")).alias("removed_ms"),
-        _last("ExecutorRemoved", field("Removed Reason")).alias("removed_reason"),
-    )
 
-
-def log_tallies(records: DataFrame) -> DataFrame:
-    """Condense all decoded lines, as a table or a stream, to one row per ``TALLY`` key.
-
-    Job, stage and task ids become bits in masks, so counts are exact however often a line or id repeats.
-    """
-    counted_id = (
-        F.when(is_task(), field("Task Info.Task ID"))
-        .when(is_kind("StageCompleted"), field("Stage Info.Stage ID"))
-        .when(is_kind("JobStart"), field("Job ID"))
-        .when(is_kind(BROKEN), 0)
-    )
-    id_range = F.struct(
-        bitmap_word(counted_id).alias("word"),
-        F.when(is_kind("StageCompleted"), field("Stage Info.Stage Attempt ID")).alias("attempt_id"),
-        F.when(is_kind(BROKEN), F.col("position")).alias("line"),
-    )
-    details = F.struct(*(field(name).alias(name) for name in ("App Name", "User", "Timestamp")))
-    return records.groupBy("app_id", "kind", id_range.alias("id_range")).agg(
-        F.bit_or(bitmap_bit(counted_id)).alias("ids"),
-        F.max("position").alias("position"),
-        F.max_by(details, "position").alias("record"),
-    )
-
-
-def application_list(tallies: DataFrame) -> DataFrame:
-    """Every log's application, with its numbers of jobs, stage attempts, tasks and broken lines."""
-    counted = {"jobs": "JobStart", "stage_attempts": "StageCompleted", "tasks": "TaskEnd", "broken_lines": BROKEN}
-    size = F.coalesce(F.bit_count("ids"), F.lit(0))
-    logs = tallies.groupBy("app_id").agg(
-        *_identity(), *(F.sum(F.when(is_kind(kind), size).otherwise(0)).alias(name) for name, kind in counted.items())
-    )
-    return logs.select(
-        "app_id",
-        "app_name",
-        "app_user",
-        F.timestamp_millis("start_ms").alias("start_ts"),
-        F.timestamp_millis("end_ms").alias("end_ts"),
-        (F.col("end_ms") - F.col("start_ms")).alias("duration_ms"),
-        F.col("end_ms").isNotNull().alias("completed"),
-        *counted,
-    )
-
-
-# Each table's builder, and the kinds of record that it is given.
 TABLES = {
-    "applications": (applications, ("ApplicationStart", "ApplicationEnd", "EnvironmentUpdate")),
-    "jobs": (jobs, ("JobStart", "JobEnd")),
-    "stage_submissions": (stages, ("StageSubmitted",)),
-    "stages": (stages, ("StageCompleted",)),
-    "tasks": (tasks, ("TaskEnd",)),
-    "executors": (executors, ("ExecutorAdded", "ExecutorRemoved")),
+    "applications": Table(("app_id",), ("ApplicationStart", "ApplicationEnd", "EnvironmentUpdate")),
+    "jobs": Table(("app_id", "job_id"), ("JobStart", "JobEnd")),
+    "stage_submissions": Table(ATTEMPT, ("StageSubmitted",)),
+    "stages": Table(ATTEMPT, ("StageCompleted",)),
+    "tasks": Table(("app_id", "task_id"), ("TaskEnd",), counts=is_task),
+    "executors": Table(("app_id", "executor_id"), ("ExecutorAdded", "ExecutorRemoved")),
 }
 
 
+@dataclass(frozen=True)
 class History:
-    """The ``TABLES`` of a set of logs, by name. Reports take one and need not know where it comes from."""
+    """The ``TABLES`` of a set of logs. Reports take one and need not know where it comes from.
 
-    def __init__(self, table: Callable[[str], DataFrame]):
-        self._table = table
+    A table always has its ids and times. Any other ``details`` of ``log_format`` are asked for by name.
+    """
 
-    def __getitem__(self, name: str) -> DataFrame:
-        return self._table(name)
+    load: Callable[[str, Collection[str]], DataFrame]
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "History":
-        """Straight from raw lines. Each table parses only the lines of its own kinds."""
-        return cls._built_from(lambda kinds: decode_kinds(lines, kinds))
+        """Straight from raw lines. Each table parses only its own kinds of line, and only what is asked for."""
 
-    @classmethod
-    def from_records(cls, records: DataFrame) -> "History":
-        """From lines that are decoded already."""
-        return cls._built_from(lambda kinds: records.where(is_kind(*kinds)))
+        def load(name: str, details: Collection[str]) -> DataFrame:
+            return TABLES[name].build(decode_kinds(lines, TABLES[name].kinds, details), details)
+
+        return cls(load)
 
     @classmethod
     def stored(cls, spark: SparkSession, folder: str) -> "History":
         """From the tables that the history load wrote, so that many reports share one parse."""
-        return cls(lambda name: spark.read.parquet(f"{folder}/{name}"))
 
-    @classmethod
-    def _built_from(cls, records_of: Callable[[tuple[str, ...]], DataFrame]) -> "History":
-        def table(name: str) -> DataFrame:
-            build, kinds = TABLES[name]
-            return build(records_of(kinds))
+        def load(name: str, details: Collection[str]) -> DataFrame:
+            return spark.read.parquet(f"{folder}/{name}").select(*TABLES[name].key, *TABLES[name].columns(details))
 
-        return cls(table)
+        return cls(load)
 
-    def with_table(self, name: str, rows: DataFrame) -> "History":
-        """This history with one table swapped, say for a filtered or checkpointed copy."""
-        return History(lambda wanted: rows if wanted == name else self[wanted])
+    def applications(self, *details: str) -> DataFrame:
+        return self.load("applications", details)
 
-    def successful_tasks(self) -> DataFrame:
-        return self["tasks"].where(F.col("reason") == "Success")
+    def jobs(self, *details: str) -> DataFrame:
+        """The jobs whose start is logged."""
+        return self.load("jobs", details).where(F.col("submitted_ms").isNotNull())
 
-    def finished_jobs(self) -> DataFrame:
-        return self["jobs"].where(F.col("completed_ms").isNotNull())
+    def finished_jobs(self, *details: str) -> DataFrame:
+        return self.jobs(*details).where(F.col("completed_ms").isNotNull())
 
-    def app_names(self) -> DataFrame:
-        return self["applications"].select("app_id", "app_name")
+    def submitted_stages(self, *details: str) -> DataFrame:
+        return self.load("stage_submissions", details)
 
+    def ended_stages(self, *details: str) -> DataFrame:
+        return self.load("stages", details)
 
-def _last(kind: str, value: Column) -> Column:
-    return F.max_by(value, F.when(is_kind(kind), F.col("position")))
+    def tasks(self, *details: str) -> DataFrame:
+        """The ended tasks, whatever their ``reason``."""
+        return self.load("tasks", details)
 
+    def successful_tasks(self, *details: str) -> DataFrame:
+        return self.tasks(*details).where(F.col("reason") == "Success")
 
-def _identity() -> list[Column]:
-    return [
-        _last("ApplicationStart", field("App Name")).alias("app_name"),
-        _last("ApplicationStart", field("User")).alias("app_user"),
-        _last("ApplicationStart", field("Timestamp")).alias("start_ms"),
-        _last("ApplicationEnd", field("Timestamp")).alias("end_ms"),
-    ]
+    def executors(self, *details: str) -> DataFrame:
+        """The executors whose arrival or removal is logged."""
+        return self.load("executors", details)
 
+    def added_executors(self, *details: str) -> DataFrame:
+        return self.executors(*details).where(F.col("added_ms").isNotNull())
 
-def _id_set(ids: Column) -> Column:
-    return F.sort_array(F.array_distinct(F.array_compact(F.coalesce(ids, F.array()))))
 
+def last_of(kind: str, column: str) -> Column:
+    """An aggregate: ``column`` of the group's last record of a ``kind``."""
+    return F.max_by(column, F.when(is_kind(kind), F.col("position"))).alias(column)
 
-def _stage_graph(infos: Column) -> Column:
-    def node(stage_id: Column) -> Column:
-        mentions = F.filter(infos, lambda info: (info["Stage ID"] == stage_id) & info["Parent IDs"].isNotNull())
-        return F.struct(stage_id.alias("stage_id"), _id_set(F.flatten(mentions["Parent IDs"])).alias("parent_ids"))
 
-    return F.transform(_id_set(infos["Stage ID"]), node)
+def task_failed() -> Column:
+    """Whether a task went wrong. Being killed, as a spare copy is, does not count."""
+    return ~F.col("reason").isin("Success", "TaskKilled")

@@ -24,7 +24,7 @@ _SPREAD = {
 def stage_task_summary(history: History) -> DataFrame:
     """Exact quartiles of duration, the skew of shuffle reads and the spill of each attempt's successful tasks."""
     measures = ["duration_ms", "shuffle_read_bytes", "disk_spill_bytes"]
-    tasks = checkpoint(history.successful_tasks().select(*ATTEMPT, *measures))
+    tasks = checkpoint(history.successful_tasks(*measures).select(*ATTEMPT, *measures))
     totals = tasks.groupBy(*ATTEMPT).agg(F.count("*").alias("tasks"), F.sum("disk_spill_bytes").alias("spilled"))
     return totals.join(exact_percentiles(tasks, ATTEMPT, _SPREAD), list(ATTEMPT)).select(
         *ATTEMPT,
@@ -41,7 +41,8 @@ def straggler_tasks(history: History, factor: float = 1.5) -> DataFrame:
     The cause is ``data`` if the task also read over ``factor`` times the median bytes, else ``other``.
     """
     bytes_read = (F.col("input_bytes") + F.col("shuffle_read_bytes")).alias("bytes_read")
-    tasks = checkpoint(history.successful_tasks().select(*ATTEMPT, "task_id", "executor_id", "duration_ms", bytes_read))
+    successes = history.successful_tasks("executor_id", "duration_ms", "input_bytes", "shuffle_read_bytes")
+    tasks = checkpoint(successes.select(*ATTEMPT, "task_id", "executor_id", "duration_ms", bytes_read))
     medians = exact_percentiles(tasks, ATTEMPT, {"median_ms": ("duration_ms", 50), "median_bytes": ("bytes_read", 50)})
     compared = tiled_lookup(tasks, medians, ATTEMPT, F.shiftright("task_id", 16))
     return compared.where(F.col("duration_ms") > factor * F.col("median_ms")).select(
@@ -60,8 +61,9 @@ def straggler_tasks(history: History, factor: float = 1.5) -> DataFrame:
 def task_failure_summary(history: History) -> DataFrame:
     """Unsuccessful tasks by application name, reason and error: their cost, and how many a retry made good."""
     succeeded = F.col("reason") == "Success"
+    tasks = history.tasks("task_index", "task_attempt", "error_class", "duration_ms")
     # Tries are numbered from 0, so most successes are first tries and can have recovered nothing.
-    involved = history["tasks"].where(~succeeded | (F.col("task_attempt") > 0))
+    involved = tasks.where(~succeeded | (F.col("task_attempt") > 0))
     tries = involved.groupBy(*ATTEMPT, "task_index", "task_attempt", "reason", "error_class").agg(
         F.count("*").alias("tasks"), F.sum("duration_ms").alias("lost_ms")
     )
@@ -72,7 +74,7 @@ def task_failure_summary(history: History) -> DataFrame:
         F.sum("tasks").alias("failures"), F.sum("lost_ms").alias("lost_ms"), F.sum("recovered").alias("recovered")
     )
     return (
-        per_application.join(history.app_names(), "app_id", "left")
+        per_application.join(history.applications("app_name"), "app_id", "left")
         .groupBy("app_name", "reason", "error_class")
         .agg(
             F.sum("failures").alias("failures"),
@@ -86,6 +88,7 @@ def task_failure_summary(history: History) -> DataFrame:
 def task_duration_quantiles_approx(history: History) -> DataFrame:
     """Estimated percentiles of successful tasks' durations, by application name and UTC day."""
     quantiles = estimated_quantiles("duration_ms", {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99})
-    named = salted_lookup(history.successful_tasks(), history.app_names(), ["app_id"], "task_id")
+    tasks = history.successful_tasks("duration_ms")
+    named = salted_lookup(tasks, history.applications("app_name"), ["app_id"], "task_id")
     days = named.groupBy("app_name", utc_date(F.timestamp_millis("finish_ms")).alias("finish_date"))
     return days.agg(F.count("*").alias("tasks"), *quantiles)

@@ -11,7 +11,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.history.tables import ATTEMPT, BYTE_COUNTS, SETTINGS, History, task_failed
+from tallywatch.history.log_format import SETTINGS
+from tallywatch.history.tables import ATTEMPT, BYTE_COUNTS, History, task_failed
 from tallywatch.operators.skew import salted_lookup, tiled_lookup
 from tallywatch.storage import checkpoint, scratch_folder
 
@@ -24,7 +25,8 @@ def task_duration_model(history: History) -> DataFrame:
     Errors grow with a task's length, so tasks are weighted by its inverse. That also keeps stragglers
     from bending the line.
     """
-    tasks = checkpoint(history.successful_tasks().select("app_id", "task_id", "stage_id", "duration_ms", *BYTE_COUNTS))
+    measures = ["duration_ms", *BYTE_COUNTS]
+    tasks = checkpoint(history.successful_tasks(*measures).select("app_id", "task_id", "stage_id", *measures))
     training, held_out = _split(VectorAssembler(inputCols=list(BYTE_COUNTS), outputCol="features").transform(tasks))
     shown = ["app_id", "task_id", "duration_ms"]
     if training.isEmpty():
@@ -48,10 +50,11 @@ def task_failure_model(history: History, hashed_features: int = 1 << 15) -> Data
         "stage_size": F.floor(F.log2("planned_tasks")).cast("string"),
         "stage_parents": F.array_size("parent_ids").cast("string"),
     }
-    failed = task_failed().alias("failed")
-    tasks = checkpoint(history["tasks"].select(*ATTEMPT, "task_id", "task_type", "task_attempt", "host", failed))
-    in_stage = tiled_lookup(tasks, history["stage_submissions"], ATTEMPT, F.shiftright("task_id", 16))
-    described = salted_lookup(in_stage, history["applications"], ["app_id"], "task_id").select(
+    at_launch = ["task_type", "task_attempt", "host"]
+    tasks = checkpoint(history.tasks(*at_launch).select(*ATTEMPT, "task_id", *at_launch, task_failed().alias("failed")))
+    stages = history.submitted_stages("stage_name", "planned_tasks", "parent_ids")
+    in_stage = tiled_lookup(tasks, stages, ATTEMPT, F.shiftright("task_id", 16))
+    described = salted_lookup(in_stage, history.applications("app_name", *SETTINGS), ["app_id"], "task_id").select(
         "app_id", "task_id", "stage_id", "failed", *(value.alias(name) for name, value in features.items())
     )
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=hashed_features)

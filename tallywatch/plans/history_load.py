@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.concurrency import run_together
+from tallywatch.history.application_list import application_list, log_tallies
 from tallywatch.history.records import decode_lines
-from tallywatch.history.tables import TABLES, History, application_list, log_tallies
+from tallywatch.history.tables import TABLES
 from tallywatch.sources.event_logs import read_event_logs
 from tallywatch.sources.tables import publish
 from tallywatch.storage import scratch_table
@@ -18,6 +19,6 @@ def load_history(spark: SparkSession, source: str, target: str) -> DataFrame:
     The logs are parsed once. ``History.stored(spark, target)`` opens the result for the reports.
     """
     records = scratch_table(decode_lines(read_event_logs(spark, source)).drop("line"), "records")
-    history = History.from_records(records)
-    run_together(spark, [partial(publish, history[name], f"{target}/{name}") for name in TABLES])
+    tables = {name: table.build(records) for name, table in TABLES.items()}
+    run_together(spark, [partial(publish, rows, f"{target}/{name}") for name, rows in tables.items()])
     return publish(application_list(log_tallies(records)), f"{target}/application_list")

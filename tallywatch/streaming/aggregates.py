@@ -10,9 +10,10 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.history.application_list import LISTED_DETAILS, TALLY, application_list, log_tallies
 from tallywatch.history.records import decode_lines
 from tallywatch.history.reviews import job_durations
-from tallywatch.history.tables import TALLY, History, application_list, log_tallies
+from tallywatch.history.tables import History
 from tallywatch.sources.event_logs import archived_log_lines
 from tallywatch.sources.tables import RAW_SCHEMAS, empty_table
 from tallywatch.streaming.job import StreamJob, Write
@@ -112,7 +113,7 @@ class HistoryRefresh(RolledUpAggregate):
     summary_table, summary_keys = "application_list", ("app_id",)
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
-        return log_tallies(decode_lines(archived_log_lines(rows)))
+        return log_tallies(decode_lines(archived_log_lines(rows), LISTED_DETAILS))
 
     def summarise(self, groups: DataFrame) -> DataFrame:
         return application_list(groups)

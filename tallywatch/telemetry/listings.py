@@ -1,13 +1,13 @@
 """The lists that a poll fetches, and the fields that can be read from their entries."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallywatch.functions.arrays import count_where, last_per_key, length_or_zero
-from tallywatch.functions.parsing import JsonPath, struct_of
+from tallywatch.functions.json_fields import Field, copied, derived, schema_for
 
 # The role of a pod without a spark-role label: by its app label, or else by how its name starts.
 ROLE_BY_APP = {"minio": "minio", "spark-history": "history", "jupyter-spark": "jupyter"}
@@ -17,14 +17,6 @@ ROLE_BY_PREFIX = {"spark-operator": "operator"}
 STARTING = ("Pending", "ContainerCreating")
 
 
-@dataclass(frozen=True)
-class Field:
-    """How to ``read`` a value from a raw entry, and the JSON paths and types that this ``needs`` parsed."""
-
-    read: Callable[[Column], Column]
-    needs: Mapping[JsonPath, str]
-
-
 @dataclass(frozen=True)
 class Listing:
     """How to turn one JSON column of the poll documents into an array of typed entries."""
@@ -46,8 +38,7 @@ class Listing:
     @property
     def schema(self) -> str:
         """The narrowest JSON schema that covers the key and the fields."""
-        used = (self.available[name] for name in (*self.key, *self.fields) if name != "pos")
-        entry = struct_of({path: kind for field in used for path, kind in field.needs.items()})
+        entry = schema_for(self.available[name] for name in (*self.key, *self.fields) if name != "pos")
         return f"array<{entry}>" if self.array_field is None else f"struct<{self.array_field}: array<{entry}>>"
 
     def only(self, *fields: str) -> "Listing":
@@ -75,26 +66,9 @@ class Listing:
         return F.when(document.isNotNull(), F.coalesce(chosen, F.array()))
 
 
-def copied(path: str, kind: str, default: object = None) -> Field:
-    """The value at a dotted JSON ``path``, or ``default`` if it is missing or null."""
-    steps = tuple(path.split("."))
-
-    def read(raw: Column) -> Column:
-        for step in steps:
-            raw = raw[step]
-        return raw if default is None else F.coalesce(raw, F.lit(default))
-
-    return Field(read, {steps: kind})
-
-
-def derived(function: Callable[..., Column], *inputs: Field) -> Field:
-    """A ``function`` of other fields."""
-    needs = {path: kind for field in inputs for path, kind in field.needs.items()}
-    return Field(lambda raw: function(*(field.read(raw) for field in inputs)), needs)
-
-
 def label(key: str) -> Field:
-    return Field(lambda pod: pod["metadata"]["labels"][key], {("metadata", "labels", key): "string"})
+    """The value of a pod's label."""
+    return copied(("metadata", "labels", key), "string")
 
 
 def role_rules(by_app: Mapping[str, str] = ROLE_BY_APP, by_prefix: Mapping[str, str] = ROLE_BY_PREFIX) -> Field:
@@ -105,7 +79,7 @@ def role_rules(by_app: Mapping[str, str] = ROLE_BY_APP, by_prefix: Mapping[str,
         names = (F.when(name.startswith(prefix), role) for prefix, role in by_prefix.items())
         return F.coalesce(spark_role, *apps, *names, F.lit("unknown"))
 
-    return derived(decide, label("spark-role"), label("app"), copied("metadata.name", "string"))
+    return derived(decide, label("spark-role"), label("app"), copied("metadata/name", "string"))
 
 
 def _labels_text(labels: Column) -> Column:
@@ -117,7 +91,7 @@ def _driver_mode(spark_role: Column, app: Column) -> Column:
     return F.when(app == "jupyter-spark", "client").when(spark_role == "driver", "cluster")
 
 
-_STATUSES = copied("status.containerStatuses", "array<struct<ready: boolean>>")
+_STATUSES = copied("status/containerStatuses", "array<struct<ready: boolean>>")
 _CONTAINERS = derived(lambda statuses: length_or_zero(statuses).cast("int"), _STATUSES)
 _READY_CONTAINERS = derived(lambda statuses: count_where(statuses, lambda each: each["ready"]).cast("int"), _STATUSES)
 
@@ -125,10 +99,10 @@ PODS = Listing(
     "pods",
     ("name",),
     {
-        "name": copied("metadata.name", "string", "unknown"),
-        "status": copied("status.phase", "string", "Unknown"),
-        "created": copied("metadata.creationTimestamp", "string", ""),
-        "labels": derived(_labels_text, copied("metadata.labels", "map<string, string>")),
+        "name": copied("metadata/name", "string", "unknown"),
+        "status": copied("status/phase", "string", "Unknown"),
+        "created": copied("metadata/creationTimestamp", "string", ""),
+        "labels": derived(_labels_text, copied("metadata/labels", "map<string, string>")),
         "role": role_rules(),
         "containers": _CONTAINERS,
         "ready_containers": _READY_CONTAINERS,

@@ -94,7 +94,12 @@ def test_failed_tasks_are_ranked_as_riskier(spark, large_sample_tables):
 def test_held_out_outcomes_do_not_move_predictions(spark, sample_tables, model, outcome, forged, prediction):
     logs = History.from_lines(archived_log_lines(read_raw(spark, sample_tables, "event_log_lines")))
     altered = F.when(F.col("stage_id") % 5 == 0, forged).otherwise(F.col(outcome))
-    tampered = logs.with_table("tasks", logs["tasks"].withColumn(outcome, altered))
+
+    def load_forged(name, details):
+        loaded = logs.load(name, details)
+        return loaded.withColumn(outcome, altered) if name == "tasks" else loaded
+
+    tampered = History(load_forged)
     honest, other = ([row[-1] for row in rows(model(h), "app_id", "task_id", prediction)] for h in (logs, tampered))
     assert other == pytest.approx(honest, rel=1e-6)
 
