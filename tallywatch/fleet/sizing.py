@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.quantities import memory_setting_mib, ratio
-from tallywatch.history.reviews import task_concurrency
 from tallywatch.history.tables import History
-from tallywatch.operators.windows import Ordering, with_running
+from tallywatch.operators.intervals import overlap_profile
 from tallywatch.storage import checkpoint
 from tallywatch.telemetry.executors import without_driver
 from tallywatch.telemetry.listings import EXECUTORS
 from tallywatch.telemetry.polls import decode_deliveries, entries
 
+_NEVER_MS = 1 << 62
+
 
 @dataclass(frozen=True)
 class SizingPolicy:
@@ -32,7 +33,9 @@ def run_profiles(docs: DataFrame, history: History) -> DataFrame:
     """Per named run: what it asked for and got, how many tasks it kept going, and how its memory held up."""
     signs = ["error_class", "disk_spill_bytes"]
     tasks = checkpoint(history.tasks(*signs).select("app_id", "launch_ms", "finish_ms", *signs))
-    concurrency = task_concurrency(tasks).select("app_id", "mean_tasks", "peak_tasks")
+    concurrency = overlap_profile(tasks, ["app_id"], "launch_ms", "finish_ms").select(
+        "app_id", (F.col("total") / F.col("covered")).alias("mean_tasks"), F.col("peak").alias("peak_tasks")
+    )
     strain = tasks.groupBy("app_id").agg(
         F.bool_or(F.col("error_class").endswith("OutOfMemoryError")).alias("starved"),
         F.bool_or(F.col("disk_spill_bytes") > 0).alias("spilled"),
@@ -104,12 +107,9 @@ def executor_sizing_advice(docs: DataFrame, history: History, policy: SizingPoli
 
 
 def _peak_executors(history: History) -> DataFrame:
-    added = checkpoint(history.added_executors())
-    moment = F.stack(F.lit(2), "added_ms", F.lit(1), "removed_ms", F.lit(-1)).alias("at_ms", "change")
-    changes = added.select("app_id", moment).dropna().groupBy("app_id", "at_ms").agg(F.sum("change").alias("change"))
-    by_time = Ordering(["app_id"], ["at_ms"], block_bits=[18])
-    alive = with_running(changes, by_time, {"alive": (F.sum, F.col("change"))})
-    return alive.groupBy("app_id").agg(F.max("alive").alias("peak_executors"))
+    lives = history.added_executors().withColumn("removed_ms", F.coalesce("removed_ms", F.lit(_NEVER_MS)))
+    profile = overlap_profile(lives, ["app_id"], "added_ms", "removed_ms")
+    return profile.select("app_id", F.col("peak").alias("peak_executors"))
 
 
 def _advised_memory(policy: SizingPolicy) -> Column:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.quantities import ratio
 from tallywatch.history.tables import ATTEMPT, BYTE_COUNTS, History
+from tallywatch.operators.intervals import overlap_profile
 from tallywatch.operators.skew import salted_lookup, tiled_lookup
-from tallywatch.operators.windows import Ordering, with_neighbours, with_running
+from tallywatch.operators.windows import Ordering, with_neighbours
 from tallywatch.storage import checkpoint
 
 
@@ -136,30 +137,13 @@ def stage_shuffle_exchange(history: History) -> DataFrame:
 
 def app_core_usage(history: History) -> DataFrame:
     """Each application's peak and mean number of tasks running at once."""
-    return task_concurrency(history.tasks())
-
-
-def task_concurrency(tasks: DataFrame) -> DataFrame:
-    """Sweep over each application's task starts and ends.
-
-    Those at the same instant are netted first, so back-to-back tasks do not overlap.
-    """
-    moments = F.stack(F.lit(2), "launch_ms", F.lit(1), "finish_ms", F.lit(-1)).alias("at_ms", "change")
-    steps = tasks.where(F.col("finish_ms") > F.col("launch_ms")).select("app_id", moments)
-    changes = steps.groupBy("app_id", "at_ms").agg(F.sum("change").alias("change"))
-    by_time = Ordering(["app_id"], ["at_ms"], block_bits=[17])
-    levels = with_running(changes, by_time, {"running": (F.sum, F.col("change"))})
-
-    # A total of lengths is the sum of their end times less the sum of their start times.
-    at = F.col("at_ms").cast("decimal(20,0)")
-    turns_busy = (F.col("running") > 0).cast("int") - (F.col("running") > F.col("change")).cast("int")
-    task_ms, busy_ms = F.sum(-F.col("change") * at).cast("long"), F.sum(-turns_busy * at).cast("long")
-    return levels.groupBy("app_id").agg(
-        task_ms.alias("task_ms"),
-        busy_ms.alias("busy_ms"),
-        F.max("running").alias("peak_tasks"),
-        F.timestamp_millis(F.max_by("at_ms", F.struct("running", -F.col("at_ms")))).alias("peak_ts"),
-        (task_ms / busy_ms).alias("mean_tasks"),
+    return overlap_profile(history.tasks(), ["app_id"], "launch_ms", "finish_ms").select(
+        "app_id",
+        F.col("total").alias("task_ms"),
+        F.col("covered").alias("busy_ms"),
+        F.col("peak").alias("peak_tasks"),
+        F.timestamp_millis("peak_at").alias("peak_ts"),
+        (F.col("total") / F.col("covered")).alias("mean_tasks"),
     )
 
 

@@ -22,17 +22,20 @@ _HOLD_OUT_EVERY = 5
 def task_duration_model(history: History) -> DataFrame:
     """Predict successful tasks' durations as a fixed cost plus a cost per byte of each kind.
 
-    Errors grow with a task's length, so tasks are weighted by its inverse. That also keeps stragglers
-    from bending the line.
+    Errors grow with a task's scale, so a task k times as long or as large as most weighs 1 / k squared.
+    That also keeps any one straggler or absurd byte count from bending the line.
     """
     measures = ["duration_ms", *BYTE_COUNTS]
     tasks = checkpoint(history.successful_tasks(*measures).select("app_id", "task_id", "stage_id", *measures))
     training, held_out = _split(VectorAssembler(inputCols=list(BYTE_COUNTS), outputCol="features").transform(tasks))
     shown = ["app_id", "task_id", "duration_ms"]
-    if training.isEmpty():
+    extents = [F.abs("duration_ms"), sum(F.abs(name).cast("double") for name in BYTE_COUNTS)]
+    usual = training.agg(*(F.percentile_approx(extent, 0.9) for extent in extents)).first()
+    if None in tuple(usual):
         return held_out.select(*shown, F.lit(0.0).alias("predicted_ms")).limit(0)
 
-    weighted = training.withColumn("weight", 1 / F.greatest("duration_ms", F.lit(100)))
+    scale = F.greatest(F.lit(1), *(extent / max(most, 1) for extent, most in zip(extents, usual, strict=True)))
+    weighted = training.withColumn("weight", scale**-2)
     model = LinearRegression(labelCol="duration_ms", weightCol="weight", solver="normal").fit(weighted)
     return model.transform(held_out).select(*shown, F.greatest("prediction", F.lit(0.0)).alias("predicted_ms"))
 
@@ -58,7 +61,7 @@ def task_failure_model(history: History, hashed_features: int = 1 << 15) -> Data
         "app_id", "task_id", "stage_id", "failed", *(value.alias(name) for name, value in features.items())
     )
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=hashed_features)
-    training, held_out = _split(hasher.transform(checkpoint(described)))
+    training, held_out = _split(checkpoint(hasher.transform(described).drop(*features)))
     shown = ["app_id", "task_id", "failed"]
     if training.isEmpty():
         return held_out.select(*shown, F.lit(0.0).alias("risk")).limit(0)

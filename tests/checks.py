@@ -35,11 +35,11 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*values, strict=True), key=sort_key)
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(result: DataFrame, expected: pa.Table, label: str = "result") -> None:
     assert result.columns == expected.column_names
     found, wanted = rows(result), rows(expected)
     for one, other in zip(found, wanted, strict=False):
         if one != other:
             close = tuple(pytest.approx(v, rel=1e-9, abs=1e-6) if isinstance(v, float) else v for v in other)
-            assert one == close, f"{one} should be {other}"
-    assert len(found) == len(wanted), f"{len(found)} rows should be {len(wanted)}"
+            assert one == close, f"{label}: {one} should be {other}"
+    assert len(found) == len(wanted), f"{label}: {len(found)} rows should be {len(wanted)}"

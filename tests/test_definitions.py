@@ -1,19 +1,23 @@
 """Every report that has a SQL definition returns exactly what that definition does."""
 
+from functools import partial
+
 import pytest
 
 from tallywatch.catalog import REPORTS
+from tallywatch.concurrency import run_together
 from tallywatch.definitions import has_definition
 from tests.checks import assert_same_rows, defined
 
 DEFINED = [name for name in REPORTS if has_definition(name)]
 
 
-@pytest.mark.parametrize("tables", ["sample_tables", "odd_tables", "empty_tables"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_report_matches_its_definition(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_same_rows(REPORTS[name](spark, folder), defined(name, folder))
+def test_report_matches_its_definition(spark, sample_tables, odd_tables, empty_tables, name):
+    def compare(tables: str) -> None:
+        assert_same_rows(REPORTS[name](spark, tables), defined(name, tables), label=tables)
+
+    run_together(spark, [partial(compare, tables) for tables in (sample_tables, odd_tables, empty_tables)])
 
 
 @pytest.mark.parametrize("name", [name for name in REPORTS if name not in DEFINED])

@@ -77,6 +77,14 @@ def test_durations_are_predicted_far_better_than_by_the_median(spark, large_samp
     assert (found.duration_ms - found.predicted_ms).abs().mean() <= 0.5 * baseline
 
 
+def test_absurd_tasks_do_not_bend_the_duration_model(spark):
+    regular = [task_end(i, 0, 100 + 10 * i, stage=(1, 0), moved=10_000 * i) for i in range(400)]
+    absurd = [task_end(400, 0, 1, stage=(1, 0), moved=1 << 50), task_end(401, 0, 10**12, stage=(1, 0))]
+    held_out = task_end(402, 0, 2_100, stage=(5, 0), moved=2_000_000)
+    found = task_duration_model(history(spark, log("x", *regular, *absurd, held_out)))
+    assert rows(found, "predicted_ms") == [(pytest.approx(2_100, rel=0.05),)]
+
+
 def test_failed_tasks_are_ranked_as_riskier(spark, large_sample_tables):
     found = REPORTS["task_failure_model"](spark, large_sample_tables).toPandas()
     tasks = defined("log_tasks", large_sample_tables).to_pandas().query("stage_id % 5 == 0")
