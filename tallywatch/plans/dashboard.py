@@ -10,7 +10,7 @@ from tallywatch.telemetry import events
 from tallywatch.telemetry.driver_status import driver_status, last_known
 from tallywatch.telemetry.listings import DRIVER_LISTS
 from tallywatch.telemetry.pod_table import POD_TABLE, final_pods, headline_figures
-from tallywatch.telemetry.polls import decode_polls, narrowed
+from tallywatch.telemetry.polls import decode_polls
 
 
 def state_documents(docs: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def state_documents(docs: DataFrame) -> DataFrame:
     steps = checkpoint(events.pod_steps(polls))
     feed = events.as_feed(
         pods=events.announced_changes(steps),
-        stages=events.stage_events(narrowed(polls, events.STAGE_PROGRESS)),
+        stages=events.stage_events(decode_polls(polls, events.STAGE_PROGRESS)),
         connections=events.connection_events(polls),
     )
 

@@ -8,20 +8,21 @@ from pyspark.sql import functions as F
 from tallywatch.concurrency import run_together
 from tallywatch.functions.arrays import length_or_zero
 from tallywatch.sources.tables import publish
-from tallywatch.storage import scratch_table
+from tallywatch.telemetry.listings import DRIVER_LISTS, PODS
 from tallywatch.telemetry.polls import POLL, decode_polls
-from tallywatch.telemetry.snapshots import SNAPSHOTS, snapshot_table
+from tallywatch.telemetry.snapshots import SNAPSHOTS, snapshots
 
 
 def ingest_telemetry(docs: DataFrame, target: str) -> DataFrame:
-    """Write the four snapshot tables and then ``polls``, which is returned as read back.
+    """Write ``decoded_polls``, the four snapshot tables and then ``polls``, which is returned as read back.
 
-    ``polls`` is what tells a failed fetch from an empty one, as neither leaves any snapshot rows.
+    ``decoded_polls`` holds each poll once with its typed lists, and can stand in for the raw documents
+    in the reports. ``polls`` tells a failed fetch from an empty one, as neither leaves snapshot rows.
     """
-    polls = scratch_table(decode_polls(docs, *SNAPSHOTS.values()), "polls")
-    tables = {name: snapshot_table(polls, listing) for name, listing in SNAPSHOTS.items()}
+    polls = publish(decode_polls(docs, PODS, *DRIVER_LISTS), f"{target}/decoded_polls")
+    tables = {name: snapshots(polls, name) for name in SNAPSHOTS}
     run_together(docs.sparkSession, [partial(publish, rows, f"{target}/{name}") for name, rows in tables.items()])
-    outcomes = polls.select(
+    outcomes = decode_polls(polls, *(listing.only() for listing in SNAPSHOTS.values())).select(
         *POLL,
         F.col("pods").isNotNull().alias("pods_ok"),
         F.col("app_id").isNotNull().alias("connected"),

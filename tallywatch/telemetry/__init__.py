@@ -1,7 +1,9 @@
 """What collectors saw while polling clusters: snapshots, events, state and episodes.
 
 A *poll* fetches five JSON texts from one cluster: its pods, and the applications, jobs, stages and
-executors that its Spark driver lists. Functions here take those raw documents as ``docs``. Polls
-are ordered by ``poll_id``, a poll delivered twice counts once, and a failed fetch says nothing,
-whereas an empty list says that everything is gone.
+executors that its Spark driver lists. Polls are ordered by ``poll_id``, a poll delivered twice counts
+once, and a failed fetch says nothing, whereas an empty list says that everything is gone.
+
+Reports take the raw documents as ``docs``. All but ``poll_health``, which is about deliveries, equally
+take the ``decoded_polls`` table of the ingest job, and then parse nothing.
 """

@@ -5,6 +5,7 @@ A decoded poll stays one row that holds its lists as arrays. That keeps "listed
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ EXECUTOR = ("cluster_id", "app_id", "executor_id")
 Follow = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
+def is_ingested(docs: DataFrame) -> bool:
+    """Whether ``docs`` are decoded polls already, rather than raw documents."""
+    return "app_id" in docs.columns and "apps" not in docs.columns
+
+
 def parse_fetches(docs: DataFrame, *listings: Listing) -> DataFrame:
     """Replace the listings' texts by parsed documents, null for a failed fetch.
 
@@ -43,6 +49,8 @@ def parse_fetches(docs: DataFrame, *listings: Listing) -> DataFrame:
 def decode_deliveries(docs: DataFrame, *listings: Listing) -> DataFrame:
     """Each row of ``docs`` with an array of entries per listing, null for a failed fetch. No shuffle."""
     application = ["app_id"] if _needs_application(listings) else []
+    if is_ingested(docs):
+        return reduce(narrowed, listings, docs).select(*POLL, *application, *(listing.column for listing in listings))
     lists = (listing.entries(F.col(listing.column)).alias(listing.column) for listing in listings)
     return parse_fetches(docs, *listings).select(*POLL, *application, *lists)
 
@@ -53,7 +61,8 @@ def decode_polls(docs: DataFrame, *listings: Listing) -> DataFrame:
     Copies are merged before the shuffle, which carries no raw text. Plans that use the result
     several times read that one shuffle rather than parse again.
     """
-    return decode_deliveries(docs, *listings).distinct()
+    deliveries = decode_deliveries(docs, *listings)
+    return deliveries if is_ingested(docs) else deliveries.distinct()
 
 
 def good_fetches(polls: DataFrame, listing: Listing) -> DataFrame:
@@ -64,9 +73,8 @@ def good_fetches(polls: DataFrame, listing: Listing) -> DataFrame:
 
 def narrowed(polls: DataFrame, listing: Listing) -> DataFrame:
     """Decoded polls with the entries of one list cut down to the fields of ``listing``."""
-    fields = (*listing.key, *listing.fields)
-    kept = F.transform(listing.column, lambda entry: F.struct(*(entry[name].alias(name) for name in fields)))
-    return polls.withColumn(listing.column, kept)
+    fields = (F.col(listing.column)[name].alias(name) for name in (*listing.key, *listing.fields))
+    return polls.withColumn(listing.column, F.arrays_zip(*fields))
 
 
 def pod_lists(docs: DataFrame, *fields: str) -> DataFrame:

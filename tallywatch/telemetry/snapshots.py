@@ -8,7 +8,7 @@ from tallywatch.functions.quantities import format_bytes, ratio
 from tallywatch.functions.sketches import estimated_distinct
 from tallywatch.functions.times import utc_date
 from tallywatch.telemetry.listings import EXECUTORS, JOBS, PODS, STAGES, Field, Listing, role_rules
-from tallywatch.telemetry.polls import POLL, decode_polls, entries, pod_lists, sightings, unnest
+from tallywatch.telemetry.polls import POLL, decode_polls, is_ingested, pod_lists, sightings, unnest
 
 SNAPSHOTS = {
     "pod_snapshots": PODS.only("pos", "status", "created", "labels"),
@@ -18,20 +18,17 @@ SNAPSHOTS = {
 }
 
 
-def snapshot_table(polls: DataFrame, listing: Listing) -> DataFrame:
-    """The entries of decoded polls, key columns first."""
-    rows = entries(polls, listing)
-    key = ["cluster_id", "poll_id", *listing.key]
-    return rows.select(*key, *(name for name in rows.columns if name not in key))
-
-
 def snapshots(docs: DataFrame, name: str) -> DataFrame:
     """The table ``name`` of ``SNAPSHOTS``: a row per poll and pod, job, stage attempt or executor."""
-    return snapshot_table(decode_polls(docs, SNAPSHOTS[name]), SNAPSHOTS[name])
+    rows = sightings(docs, SNAPSHOTS[name])
+    key = ["cluster_id", "poll_id", *SNAPSHOTS[name].key]
+    return rows.select(*key, *(column for column in rows.columns if column not in key))
 
 
 def pod_roles(docs: DataFrame, rules: Field | None = None) -> DataFrame:
     """Every sighted pod's role, by the usual rules or by other ``role_rules``."""
+    if rules and is_ingested(docs):
+        raise ValueError("Ingested polls have their roles already; other rules need the raw documents.")
     return sightings(docs, PODS.offering(role=rules or role_rules()).only("role")).drop("poll_ts")
 
 

@@ -12,7 +12,10 @@ from tallywatch.plans.history_load import load_history
 from tallywatch.plans.sales_etl import run_sales_etl, run_sales_etl_inferred
 from tallywatch.plans.telemetry_ingest import ingest_telemetry
 from tallywatch.sources.tables import read_raw
-from tallywatch.telemetry.snapshots import SNAPSHOTS
+from tallywatch.telemetry.episodes import pod_lifecycles
+from tallywatch.telemetry.events import event_feed
+from tallywatch.telemetry.pod_table import executor_report
+from tallywatch.telemetry.snapshots import SNAPSHOTS, job_progress
 from tests.builders import CSV_HEADER, app_end, app_start, as_line, job_start, pod, poll, polls, task_end, write_lines
 from tests.checks import assert_same_rows, defined, rows
 
@@ -64,6 +67,16 @@ def test_ingest_replaces_all_snapshot_tables(spark, tmp_path, odd_tables):
         assert_same_rows(spark.read.parquet(str(tmp_path / name)), defined(name, odd_tables))
 
 
+def test_reports_read_just_their_fields_from_ingested_polls(spark, tmp_path, odd_tables, settings):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    ingest_telemetry(read_raw(spark, odd_tables, "poll_docs"), str(tmp_path))
+    ingested = spark.read.parquet(str(tmp_path / "decoded_polls"))
+    for report in (event_feed, executor_report, job_progress, pod_lifecycles):
+        assert_same_rows(report(ingested), defined(report.__name__, odd_tables))
+    plan = event_feed(ingested)._jdf.queryExecution().executedPlan().toString()
+    assert not any(unwanted in plan for unwanted in ("from_json", "labels", "input_bytes"))
+
+
 def test_a_state_document_keeps_the_last_application_after_a_disconnect(spark, tmp_path):
     connected = poll(1, app="x", pods=[pod("e")], jobs=[{"jobId": 7}])
     docs = polls(spark, connected, poll(2, pods=[]), poll(1, cluster="dark"))
