@@ -136,11 +136,14 @@ def collapse_runs(
     value: Column,
     measures: Mapping[str, tuple[Fold, Column]],
     expects: Column | None = None,
+    preview: Column | None = None,
 ) -> DataFrame:
     """One row per run of consecutive rows: keys, first position, first ``value`` and the ``measures``.
 
     A row continues the run when its ``value`` equals what the row before ``expects``, by default that
-    row's own value. Nulls are equal. ``next_run`` holds the value of the run that follows, if any.
+    row's own value. Nulls are equal. ``previous_run.expected`` is what the run before expected, and
+    ``next_run`` is the struct ``preview`` of the following run's first row; both are null at the ends.
+
     Runs are collapsed within blocks and then joined up across the cuts, so a measure's fold must also
     be valid for its own partial results. The ordering must ascend.
     """
@@ -150,35 +153,37 @@ def collapse_runs(
         position,
         value.alias("value"),
         *(measured.alias(name) for name, (_, measured) in measures.items()),
-        (value if expects is None else expects).alias("_expects"),
-        F.lit(False).alias("_opens"),
+        *([] if expects is None else [expects.alias("_expects")]),
+        (F.struct(position) if preview is None else preview).alias("_preview"),
+        F.lit(None).alias("previous_run"),
         F.lit(None).alias("next_run"),
     )
+    expected = F.col("value" if expects is None else "_expects")
+    from_first = [position, "value", "_preview", "previous_run"]
+    from_last = ["next_run"] if expects is None else ["next_run", "_expects"]
+
+    window = Window.partitionBy(*ordering.keys, "_block", "_alone").orderBy(position)
+    before = F.lag(F.struct(expected.alias("expected"))).over(window)
+    opens, closes = ~F.col("value").eqNullSafe(before["expected"]), ~expected.eqNullSafe(F.lead("value").over(window))
+    neighbours = {
+        "previous_run": F.coalesce("previous_run", F.when(opens, before)),
+        "next_run": F.coalesce("next_run", F.when(closes, F.lead("_preview").over(window))),
+    }
+    # A run whose two neighbours are known is finished. It goes on alone, so that such runs stay spread out.
+    alone = F.when(F.col("previous_run").isNotNull() & F.col("next_run").isNotNull(), F.col(position))
     for block in [*(F.shiftright(position, bits) for bits in ordering.block_bits), F.lit(0)]:
-        # A run whose two ends are known is finished. It goes on alone, so that such runs stay spread out.
-        alone = F.when(F.col("_opens") & F.col("next_run").isNotNull(), F.col(position))
-        window = Window.partitionBy(*ordering.keys, "_block", "_alone").orderBy(position)
-        breaks = F.lag(position).over(window).isNotNull() & ~F.col("value").eqNullSafe(F.lag("_expects").over(window))
-        following = F.lead(F.struct("value")).over(window)
-        ends = {
-            "_opens": F.col("_opens") | breaks,
-            "next_run": F.coalesce("next_run", F.when(~F.col("_expects").eqNullSafe(following["value"]), following)),
-        }
         parts = (
             parts.withColumns({"_block": block, "_alone": alone})
-            .withColumns(ends)
-            .withColumn("_run", F.count_if("_opens").over(_up_to(window, Window.currentRow)))
+            .withColumns(neighbours)
+            .withColumn("_run", F.count("previous_run").over(_up_to(window, Window.currentRow)))
             .groupBy(*ordering.keys, "_block", "_alone", "_run")
             .agg(
-                F.min(position).alias(position),
-                F.min_by("value", position).alias("value"),
+                *(F.min_by(name, position).alias(name) for name in from_first),
                 *(fold(name).alias(name) for name, (fold, _) in measures.items()),
-                F.max_by("_expects", position).alias("_expects"),
-                F.max("_opens").alias("_opens"),
-                F.max_by("next_run", position).alias("next_run"),
+                *(F.max_by(name, position).alias(name) for name in from_last),
             )
         )
-    return parts.select(*ordering.keys, position, "value", *measures, "next_run")
+    return parts.select(*ordering.keys, position, "value", *measures, "previous_run", "next_run")
 
 
 def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:

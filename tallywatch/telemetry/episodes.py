@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallywatch.functions.arrays import count_where
 from tallywatch.functions.times import seconds_between, utc_date
 from tallywatch.operators.quantiles import exact_percentiles
-from tallywatch.operators.windows import Fold, collapse_runs, with_lag, with_lead, with_neighbours, with_running
+from tallywatch.operators.windows import Fold, collapse_runs, with_lead, with_neighbours, with_running
 from tallywatch.storage import checkpoint
 from tallywatch.telemetry.executors import without_driver
 from tallywatch.telemetry.listings import EXECUTORS, STARTING
@@ -32,11 +32,11 @@ def pod_startup_latency(docs: DataFrame) -> DataFrame:
 def connection_sessions(docs: DataFrame) -> DataFrame:
     """Each run of polls connected to one application, and whether a disconnect or a switch ended it."""
     measures = _span() | {"polls": (F.sum, F.lit(1))}
-    runs = collapse_runs(decode_polls(docs), poll_order(CLUSTER), F.col("app_id"), measures)
+    runs = collapse_runs(decode_polls(docs), poll_order(CLUSTER), F.col("app_id"), measures, preview=F.struct("app_id"))
     successor = F.col("next_run")
-    ended_by = F.when(successor.isNull(), "open").when(successor["value"].isNull(), "disconnect").otherwise("switch")
-    sessions = runs.where(F.col("value").isNotNull()).withColumn("ended_by", ended_by).drop("next_run")
-    return sessions.withColumnsRenamed({"poll_id": "first_poll_id", "value": "app_id"})
+    ended_by = F.when(successor.isNull(), "open").when(successor["app_id"].isNull(), "disconnect").otherwise("switch")
+    sessions = runs.where(F.col("value").isNotNull()).select("cluster_id", "poll_id", "value", *measures, ended_by)
+    return sessions.toDF("cluster_id", "first_poll_id", "app_id", *measures, "ended_by")
 
 
 def executor_scaling(docs: DataFrame) -> DataFrame:
@@ -45,19 +45,17 @@ def executor_scaling(docs: DataFrame) -> DataFrame:
     def executors_in(*phases: str) -> Column:
         return count_where("pods", lambda pod: (pod["role"] == "executor") & pod["status"].isin(*phases))
 
-    order = poll_order(CLUSTER)
-    levels = pod_lists(docs, "status", "role").select(
-        *POLL, executors_in("Running").alias("running"), executors_in(*STARTING).alias("pending")
-    )
-    stepped = with_lag(levels, order, "previous_running", "running").fillna({"previous_running": 0})
-    changes = with_lead(stepped.where(F.col("running") != F.col("previous_running")), order, "until", "poll_ts")
-    return changes.select(
+    measures = {"poll_ts": (_first, F.col("poll_ts")), "pending": (_first, executors_in(*STARTING))}
+    lists = pod_lists(docs, "status", "role")
+    levels = collapse_runs(lists, poll_order(CLUSTER), executors_in("Running"), measures, preview=F.struct("poll_ts"))
+    running, previous = F.col("value"), F.coalesce("previous_run.expected", F.lit(0))
+    return levels.where(running != previous).select(
         *POLL,
-        "previous_running",
-        "running",
+        previous.alias("previous_running"),
+        running.alias("running"),
         "pending",
-        F.when(F.col("running") > F.col("previous_running"), "up").otherwise("down").alias("direction"),
-        seconds_between("poll_ts", "until").alias("held_seconds"),
+        F.when(running > previous, "up").otherwise("down").alias("direction"),
+        seconds_between("poll_ts", "next_run.poll_ts").alias("held_seconds"),
     )
 
 
@@ -113,6 +111,7 @@ def storage_outages(docs: DataFrame) -> DataFrame:
 
 
 def _lives(docs: DataFrame) -> DataFrame:
+    """A sighting continues a life if its poll is the one that came next after the sighting before."""
     lists = with_lead(pod_lists(docs, "status", "role"), poll_order(CLUSTER), "next", F.struct("poll_id", "poll_ts"))
     measures = {
         "first_seen_ts": (_first, F.col("poll_ts")),

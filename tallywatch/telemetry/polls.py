@@ -22,6 +22,7 @@ CLUSTER = ("cluster_id",)
 APPLICATION = ("cluster_id", "app_id")
 EXECUTOR = ("cluster_id", "app_id", "executor_id")
 
+# A way to line rows up by keys and poll id, giving each its ``previous`` row. See ``with_previous``.
 Follow = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 

@@ -1,6 +1,6 @@
 """The hot-key operators against the plain, single-task way of computing the same thing."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import groupby
 from random import Random
 
@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallywatch.operators.graphs import ancestry, components
+from tallywatch.operators.intervals import overlap_profile
 from tallywatch.operators.quantiles import exact_percentiles
 from tallywatch.operators.ranking import rank_all
 from tallywatch.operators.skew import broadcast_if_small, salted_lookup, split_by_size, tiled_lookup
@@ -60,16 +61,27 @@ def test_running_aggregates_equal_a_plain_window(frame, block_bits, descending):
 @pytest.mark.parametrize("block_bits", LEVELS)
 def test_runs_are_joined_up_across_blocks(frame, series, block_bits):
     runs = [(key, value, [row[1] for row in run]) for (key, value), run in groupby(series, lambda row: row[::2])]
-    expected = {
-        (key, places[0], value, len(places), (after[1],) if after and after[0] == key else None)
-        for (key, value, places), after in zip(runs, [*runs[1:], None], strict=True)
-    }
+    expected = set()
+    for before, (key, value, places), after in zip([None, *runs], runs, [*runs[1:], None], strict=False):
+        previous_run = (before[1],) if before and before[0] == key else None
+        next_run = (after[2][0],) if after and after[0] == key else None
+        expected.add((key, places[0], value, len(places), previous_run, next_run))
     ordering = Ordering(["key"], ["place"], block_bits)
     found = collapse_runs(frame, ordering, F.col("reading"), {"length": (F.sum, F.lit(1))}).collect()
     assert len(found) == len(expected)
     assert set(map(tuple, found)) == expected
 
 
+def test_overlap_profile_equals_counting_at_every_instant(spark):
+    rng, unit = Random(9), 50_000
+    spans = [(start, start + rng.randrange(-1, 6)) for start in rng.choices(range(-20, 100), k=60)]
+    depth = Counter(instant for start, end in spans for instant in range(start, end))
+    peak_at = min(depth, key=lambda instant: (-depth[instant], instant))
+    intervals = spark.createDataFrame([("k", a * unit, b * unit) for a, b in spans], "key string, start long, end long")
+    expected = ("k", depth.total() * unit, len(depth) * unit, depth[peak_at], peak_at * unit)
+    assert rows(overlap_profile(intervals, ["key"], "start", "end")) == [expected]
+
+
 def test_full_ranking_spans_partitions_despite_ties(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     scores = spark.range(500).withColumn("score", F.least(F.col("id") % 7, F.lit(2)))

@@ -159,6 +159,13 @@ def test_job_progress_takes_each_stage_at_its_highest_attempt(spark):
     assert rows(progress) == [("c", 1, 1, "x", 0.25, 3, 1, 1, 1, 5)]
 
 
+def test_scaling_starts_from_no_executors_and_times_each_level(spark):
+    fetches = [[], [pod("a"), pod("b", "Pending")], None, [pod("b")], [pod("a"), pod("b")], []]
+    steps = episodes.executor_scaling(polls(spark, *(poll(3_000 * i, i, pods=each) for i, each in enumerate(fetches))))
+    expected = [(0, 1, 1, "up", 3.0), (1, 2, 0, "up", 1.0), (2, 0, 0, "down", None)]
+    assert [step[3:] for step in rows(steps)] == expected
+
+
 def test_idle_spells_span_missed_polls_and_end_with_a_new_task(spark):
     def idle(tasks: int, written: int = 0) -> list[dict]:
         return [{"id": "1", "isActive": True, "totalTasks": tasks, "totalShuffleWrite": written}]
