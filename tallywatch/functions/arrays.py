@@ -1,6 +1,6 @@
 """Expressions over arrays of keyed structs, such as the pods that one poll lists.
 
-They sort and compare neighbours, so a list of n entries costs O(n log n) and no shuffle.
+They need no shuffle. Merging and deduplicating sort and compare neighbours, so n entries cost O(n log n).
 """
 
 from collections.abc import Callable, Sequence
@@ -16,6 +16,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def evaluated_once(value: Column) -> Column:
+    """``value`` as a one-row generator, which the optimizer cannot copy into the filters that use it.
+
+    It must stand directly in a ``select`` or ``withColumn``.
+    """
+    return F.explode(F.array(value))
+
+
 def length_or_zero(entries: Column | str) -> Column:
     """The number of entries as a long; a null array has none."""
     return F.coalesce(F.array_size(entries), F.lit(0)).cast("long")
@@ -39,6 +47,11 @@ def last_per_key(entries: Column, key: Sequence[str]) -> Column:
     )
 
 
+def index_of(values: Column, wanted: Column) -> Column:
+    """The place of ``wanted`` counted from 0, or -1, at which ``get`` finds null."""
+    return F.array_position(values, wanted).cast("int") - 1
+
+
 def pair_by_key(before: Column, after: Column, key: Sequence[str]) -> Column:
     """Full outer join of two arrays with unique keys: an array of ``struct<before, after>``.
 

@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType
 
+from tallywatch.functions.arrays import evaluated_once, let
+
 # How a value of each type is spelled. Spark's casts alone would also take " 7", "1.5d", "NaN" or "2024-1".
 _SPELLINGS = {
     IntegralType: r"\A[+-]?[0-9]+\z",
@@ -38,8 +40,7 @@ def parse_json(text: Column | str, schema: str) -> Column:
     an object for a list of one. Parsing the text inside an envelope whose last field must be reached
     catches all three in the same pass. A field of the wrong type is null and spoils nothing else.
 
-    The result is a one-row generator, to be used directly in ``select`` or ``withColumn``. That
-    keeps the optimizer from copying the parse into every filter on its fields.
+    The result is ``evaluated_once``, so it must stand directly in a ``select`` or ``withColumn``.
     """
     envelope = F.from_json(
         F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}')),
@@ -51,4 +52,4 @@ def parse_json(text: Column | str, schema: str) -> Column:
         valid_syntax = parsed["flawed"].isNull() | F.try_parse_json(text).isNotNull()
         return F.when(parsed["closed"] & valid_syntax, parsed["body"])
 
-    return F.explode(F.transform(F.array(envelope), body))
+    return evaluated_once(let(envelope, body))

@@ -39,11 +39,16 @@ def _id_set(ids: Column) -> Column:
 def _stage_graph(infos: Column) -> Column:
     """Each of a job's stages once, in id order, with its parents."""
 
-    def node(stage_id: Column) -> Column:
+    def node(stage_id: Column, parent_ids: Column) -> Column:
+        return F.struct(stage_id.alias("stage_id"), _id_set(parent_ids).alias("parent_ids"))
+
+    def merged(stage_id: Column) -> Column:
         mentions = F.filter(infos, lambda info: (info["Stage ID"] == stage_id) & info["Parent IDs"].isNotNull())
-        return F.struct(stage_id.alias("stage_id"), _id_set(F.flatten(mentions["Parent IDs"])).alias("parent_ids"))
+        return node(stage_id, F.flatten(mentions["Parent IDs"]))
 
-    return F.transform(_id_set(infos["Stage ID"]), node)
+    stage_ids = _id_set(infos["Stage ID"])
+    as_listed = F.sort_array(F.transform(infos, lambda info: node(info["Stage ID"], info["Parent IDs"])))
+    return F.when(F.size(stage_ids) == F.array_size(infos), as_listed).otherwise(F.transform(stage_ids, merged))
 
 
 def _metric(path: str) -> Field:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.arrays import let, sum_of
+from tallywatch.functions.arrays import index_of, let, sum_of
 from tallywatch.history.reviews import with_own_attempts
 from tallywatch.history.tables import History
 from tallywatch.operators.graphs import ancestry, components
@@ -88,7 +88,7 @@ def _heaviest_path(stages: Column) -> Column:
 
     def walk(ids: Column) -> Column:
         def visit(heaviest: Column, stage: Column) -> Column:
-            into = F.transform(stage["parent_ids"], lambda p: F.get(heaviest, F.array_position(ids, p).cast("int") - 1))
+            into = F.transform(stage["parent_ids"], lambda parent: F.get(heaviest, index_of(ids, parent)))
             return F.array_append(heaviest, stage["weight"] + F.coalesce(F.array_max(into), F.lit(0)))
 
         return F.aggregate(stages, F.array().cast("array<bigint>"), visit, F.array_max)

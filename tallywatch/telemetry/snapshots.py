@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.arrays import count_where, last_per_key, length_or_zero, let, sum_of
+from tallywatch.functions.arrays import count_where, evaluated_once, last_per_key, length_or_zero, sum_of
 from tallywatch.functions.quantities import format_bytes, ratio
 from tallywatch.functions.sketches import estimated_distinct
 from tallywatch.functions.times import utc_date
 from tallywatch.telemetry.listings import EXECUTORS, JOBS, PODS, STAGES, Field, Listing, role_rules
-from tallywatch.telemetry.polls import POLL, decode_polls, is_ingested, pod_lists, sightings, unnest
+from tallywatch.telemetry.polls import POLL, decode_deliveries, decode_polls, is_ingested, pod_lists, sightings, unnest
 
 SNAPSHOTS = {
     "pod_snapshots": PODS.only("pos", "status", "created", "labels"),
@@ -95,30 +95,29 @@ def shuffle_summary(docs: DataFrame) -> DataFrame:
 
 def job_progress(docs: DataFrame) -> DataFrame:
     """Per poll and running job, its task progress and the state of its stages' latest attempts."""
-
-    def describe(job: Column, attempts: Column) -> Column:
-        listed = length_or_zero(F.array_distinct(F.array_compact(job["stage_ids"])))
-        return let(
-            F.filter(attempts, lambda stage: F.array_contains(job["stage_ids"], stage["stage_id"])),
-            lambda found: F.struct(
-                job["job_id"].alias("job_id"),
-                F.col("app_id"),
-                ratio(job["num_completed_tasks"], job["num_tasks"]).alias("progress"),
-                listed.alias("stages_listed"),
-                count_where(found, lambda stage: stage["status"] == "ACTIVE").alias("stages_active"),
-                count_where(found, lambda stage: stage["status"].isin("COMPLETE", "SKIPPED")).alias("stages_done"),
-                (listed - length_or_zero(found)).alias("stages_unknown"),
-                sum_of(found, "shuffle_write_bytes").alias("shuffle_write_bytes"),
-            ),
+    deliveries = decode_deliveries(docs, JOBS, STAGES.only("status", "shuffle_write_bytes"))
+    running = evaluated_once(F.filter("jobs", lambda job: job["status"] == "RUNNING"))
+    # Stating the join's not-null conditions up front lets both of its sides read the same shuffle.
+    keyed = F.col("cluster_id").isNotNull() & F.col("poll_id").isNotNull()
+    polls = deliveries.withColumn("jobs", running).where(keyed & (F.array_size("jobs") > 0)).distinct()
+    job = ["cluster_id", "poll_id", "job_id", "app_id", "progress"]
+    listed = (
+        unnest(polls, "jobs")
+        .withColumn("progress", ratio(F.col("num_completed_tasks"), F.col("num_tasks")))
+        .select(*job, F.explode_outer(F.array_distinct("stage_ids")).alias("stage_id"))
+    )
+    attempts = unnest(polls.withColumn("stages", last_per_key(F.col("stages"), ["stage_id"])), "stages")
+    return (
+        listed.join(attempts.drop("app_id"), ["cluster_id", "poll_id", "stage_id"], "left")
+        .groupBy(*job)
+        .agg(
+            F.count("stage_id").alias("stages_listed"),
+            F.count_if(F.col("status") == "ACTIVE").alias("stages_active"),
+            F.count_if(F.col("status").isin("COMPLETE", "SKIPPED")).alias("stages_done"),
+            (F.count("stage_id") - F.count("attempt_id")).alias("stages_unknown"),
+            F.coalesce(F.sum("shuffle_write_bytes"), F.lit(0)).alias("shuffle_write_bytes"),
         )
-
-    running = F.filter("jobs", lambda job: job["status"] == "RUNNING")
-    described = let(
-        last_per_key(F.col("stages"), ["stage_id"]),
-        lambda attempts: F.transform(running, lambda job: describe(job, attempts)),
     )
-    polls = decode_polls(docs, JOBS, STAGES.only("status", "shuffle_write_bytes"))
-    return polls.select("cluster_id", "poll_id", F.inline(described))
 
 
 def daily_pods_approx(docs: DataFrame) -> DataFrame:
