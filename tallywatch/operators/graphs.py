@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from tallywatch.functions.bitmaps import bitmap_bit, bitmap_word
 from tallywatch.operators.skew import split_by_size, tiled_lookup
 from tallywatch.operators.windows import Ordering, with_running
-from tallywatch.storage import checkpoint, scratch_table
+from tallywatch.storage import Workspace, checkpoint, scratch_table
 
 SMALL_GRAPH_ROWS = 25_000
 
@@ -42,7 +42,41 @@ def components(links: DataFrame, keys: Sequence[str], small_graph_rows: int = SM
     """
     small, large = split_by_size(checkpoint(links.select(*keys, "node", "other")), keys, small_graph_rows)
     solved = _solve_each(small, keys, _union_find, "node", "other")
-    return solved if large is None else solved.unionByName(_components_by_stars(large, keys))
+    return solved if large is None else solved.unionByName(components_by_contraction(large, keys))
+
+
+def components_by_contraction(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``components`` for graphs of any size, by joins and partial aggregation only.
+
+    In each pass every node merges into whichever of itself and its neighbours comes first in a
+    pseudo-random order, and the order is drawn anew every second pass. Cliques and stars are gone after
+    two passes, any graph after a logarithmic number. See Łącki et al., "Connected Components at Scale
+    via Local Contractions", 2018.
+    """
+    node, other = F.col("node"), F.col("other")
+    reverse = F.struct(other.alias("node"), node.alias("other"))
+
+    def moved(rows: DataFrame, end: str, moves: DataFrame) -> DataFrame:
+        targets = moves.select(*keys, node.alias(end), F.col("component").alias("target"))
+        return rows.join(targets, [*keys, end], "left").withColumn(end, F.coalesce("target", end)).drop("target")
+
+    with Workspace(links.sparkSession, "components") as work:
+        edges = work.table("edges", links.select(*keys, F.inline(F.array(F.struct(node, other), reverse))))
+        passes: list[DataFrame] = []
+        while not passes or not edges.isEmpty():
+            draw = F.lit(len(passes) // 2)
+            earlier = F.when(F.xxhash64(draw, other) < F.xxhash64(draw, node), other).otherwise(node)
+            choices = edges.groupBy(*keys, "node").agg(F.min_by(earlier, F.xxhash64(draw, earlier)).alias("component"))
+            passes.append(work.table(f"moves {len(passes)}", choices))
+            contracted = moved(moved(edges, "node", passes[-1]), "other", passes[-1])
+            edges = work.table("edges", contracted.where(node != other).distinct())
+
+        labels = passes.pop()
+        while passes:
+            labels = moved(passes.pop(), "component", labels)
+        labels = scratch_table(labels, "labels")
+    lowest = scratch_table(labels.groupBy(*keys, "component").agg(F.min(node).alias("lowest")), "lowest")
+    return labels.join(lowest, [*keys, "component"]).select(*keys, node, F.col("lowest").alias("component"))
 
 
 def _rows_of(*names: str) -> ArrayType:
@@ -121,32 +155,3 @@ def _ancestry_by_doubling(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     counted = reach.groupBy(*keys, "node").agg(F.max("depth").cast("long").alias("depth"), *sizes)
     nodes = rows.select(*keys, "node").distinct()
     return nodes.join(counted, [*keys, "node"], "left").fillna(0, ["depth", "ancestors", "sources"])
-
-
-def _components_by_stars(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Alternate large-star and small-star steps until every component is a star around its lowest node.
-
-    See Kiveris et al., "Connected Components in MapReduce and Beyond", 2014. Links point downwards.
-    """
-    node, other, lowest = F.col("node"), F.col("other"), F.col("lowest")
-
-    def linking(source: DataFrame, *ends) -> DataFrame:
-        pairs = (F.struct(one.alias("node"), another.alias("other")) for one, another in ends)
-        return source.select(*keys, F.inline(F.array(*pairs))).where(node != other)
-
-    def with_lowest(source: DataFrame) -> DataFrame:
-        by_neighbour = Ordering([*keys, "node"], ["other"], block_bits=[16])
-        return with_running(source, by_neighbour, {"lowest": (F.min, F.least(node, other))})
-
-    def all_stars(source: DataFrame) -> bool:
-        degrees = linking(source, (node, other), (other, node)).groupBy(*keys, "node")
-        return degrees.agg(((F.min(other) < node) & (F.count("*") > 1)).alias("relays")).where("relays").isEmpty()
-
-    links = scratch_table(linking(rows, (F.greatest(node, other), F.least(node, other))).distinct(), "links")
-    while not all_stars(links):
-        upward = with_lowest(linking(links, (node, other), (other, node))).where(other > node)
-        links = scratch_table(linking(upward, (other, lowest)).distinct(), "links")
-        links = scratch_table(linking(with_lowest(links), (node, lowest), (other, lowest)).distinct(), "links")
-
-    nodes = rows.select(*keys, F.explode(F.array(node, other)).alias("node")).distinct()
-    return nodes.join(links, [*keys, "node"], "left").select(*keys, node, F.coalesce(other, node).alias("component"))

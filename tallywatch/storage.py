@@ -69,7 +69,37 @@ def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a checkpoint, the table can be read by column and has its true size. Loops need that:
     a checkpoint inherits its plan's size estimate, which every self-join squares.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
+    return _stored(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+
+
+class Workspace:
+    """Scratch tables that are removed when the ``with`` block ends, so results must be stored outside it."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = scratch_folder(spark, purpose)
+        self._paths: dict[str, str] = {}
+
+    def table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` like ``scratch_table``. They may derive from the earlier table of that name, which goes."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        stored = _stored(rows, path)
+        if name in self._paths:
+            self._remove(self._paths[name])
+        self._paths[name] = path
+        return stored
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._remove(self._folder)
+
+    def _remove(self, own_path: str) -> None:
+        file_system, location = hadoop_path(self._spark, own_path)
+        file_system.delete(location, True)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
