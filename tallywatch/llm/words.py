@@ -57,6 +57,12 @@ def runs(texts: Ragged, inside: np.ndarray) -> tuple[Ragged, np.ndarray]:
     return Ragged(starts, np.searchsorted(starts, texts.offsets)), np.flatnonzero(inside > continues[1:]) + 1
 
 
+def blank_separated(texts: Ragged) -> tuple[Ragged, np.ndarray]:
+    """The ``runs`` of anything but ASCII white space."""
+    data = texts.values
+    return runs(texts, (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r"))))
+
+
 def folded_words(texts: pa.Array) -> Words:
     """The runs of letters and digits, in lower case."""
     data, starts, ends = _folded_runs(texts)
