@@ -1,6 +1,6 @@
 """Column functions that work on whole batches of texts or lists as flat NumPy arrays."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -98,16 +98,20 @@ def batch_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Cal
     """A column function that gives ``compute`` strings or lists, none null, in pieces of bounded size."""
 
     def in_pieces(rows: pa.Array) -> pa.Array:
-        offsets, results, start = _offsets(rows), [], 0
-        while start < len(rows):
-            end = max(int(np.searchsorted(offsets, offsets[start] + PIECE_SIZE, "right")) - 1, start + 1)
-            results.append(compute(rows.slice(start, end - start)))
-            start = end
-        return pa.concat_arrays(results)
+        return pa.concat_arrays([compute(rows[piece]) for piece in pieces(rows)])
 
     return F.arrow_udf(in_pieces, returns)
 
 
+def pieces(rows: pa.Array) -> Iterator[slice]:
+    """Cut strings or lists into runs of whole rows of at most ``PIECE_SIZE``, or of a single longer row."""
+    offsets, start = _offsets(rows), 0
+    while start < len(rows):
+        end = max(int(np.searchsorted(offsets, offsets[start] + PIECE_SIZE, "right")) - 1, start + 1)
+        yield slice(start, end)
+        start = end
+
+
 def _offsets(rows: pa.Array) -> np.ndarray:
     is_large = pa.types.is_large_list(rows.type) or rows.type in (pa.large_string(), pa.large_binary())
     stored = np.frombuffer(rows.buffers()[1], np.int64 if is_large else np.int32, rows.offset + len(rows) + 1)
