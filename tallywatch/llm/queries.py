@@ -1,13 +1,39 @@
 """Each corpus operator applied to a folder of corpus tables, with long outputs reduced to digests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywatch.functions.arrays import count_where
 from tallywatch.llm.bpe import BytePairCodec, with_decoded_text, with_token_ids
-from tallywatch.llm.tables import read_corpus
+from tallywatch.llm.decontamination import with_contamination
+from tallywatch.llm.language import page_languages, train_text_model
+from tallywatch.llm.line_quality import train_line_quality, with_quality
+from tallywatch.llm.near_duplicates import near_duplicate_groups
+from tallywatch.llm.quality_rules import quality_verdicts
+from tallywatch.llm.secret_scan import clearance_cutoffs, with_secret_spans
+from tallywatch.llm.sharding import numbered_shards, with_shard
+from tallywatch.llm.shingles import Similarity
+from tallywatch.llm.tables import read_corpus, training_labels
 from tallywatch.llm.token_counts import PieceCounter, with_token_counts
+from tallywatch.llm.toxicity import train_toxicity, with_toxicity
+from tallywatch.llm.training import is_held_out
 from tallywatch.llm.vocabulary import read_vocabulary
 
+SHARDS = 256
+
+
+def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every web page's language, with a text model learned from the documents."""
+    model = train_text_model(read_corpus(spark, sf_dir, "documents"))
+    return page_languages(read_corpus(spark, sf_dir, "pages"), model)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was held out from training."""
+    docs = read_corpus(spark, sf_dir, "documents")
+    model = train_toxicity(docs, training_labels(spark, sf_dir, "toxic"))
+    return _evaluation(with_toxicity(docs, model), "toxicity", "is_toxic")
+
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of BPE tokens, and digests of their ids and of the text that they decode to."""
@@ -21,7 +47,59 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, at 80% similarity of four-word shingles."""
+    return near_duplicate_groups(read_corpus(spark, sf_dir, "documents"), Similarity(shingle_words=4))
+
+
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's length in greedy longest-match pieces of the byte-level vocabulary."""
     counter = PieceCounter.of_byte_vocabulary(read_vocabulary())
     return with_token_counts(read_corpus(spark, sf_dir, "documents"), counter).select("doc_id", "n_tokens")
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, whether it holds a passage of the benchmark, and of which item."""
+    checked = with_contamination(read_corpus(spark, sf_dir, "documents"), read_corpus(spark, sf_dir, "benchmark"))
+    return checked.select("doc_id", "contaminated", "item_id", "matched_words")
+
+
+def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's rule counts and verdict, with cutoffs calibrated for each language."""
+    return quality_verdicts(read_corpus(spark, sf_dir, "documents"), training_labels(spark, sf_dir, "quality"))
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of those that patterns find."""
+    docs = read_corpus(spark, sf_dir, "documents")
+    spans = F.col("secret_spans")
+
+    def counted(kind: str) -> Column:
+        return count_where(spans, lambda span: span["kind"] == kind).alias(f"n_{kind}")
+
+    def listed(chosen: Column) -> Column:
+        return F.concat_ws(",", F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    return with_secret_spans(docs, clearance_cutoffs(docs)).select(
+        "doc_id",
+        *map(counted, ("assign", "access", "hex")),
+        F.sha2(listed(F.filter(spans, lambda span: span["kind"] != "random")), 256).alias("base_sha256"),
+        listed(spans).alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality by its lines, and whether its label was held out from training."""
+    docs = read_corpus(spark, sf_dir, "documents")
+    model = train_line_quality(docs, training_labels(spark, sf_dir, "quality"))
+    return _evaluation(with_quality(docs, model), "quality", "is_good")
+
+
+def shard_placement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's slot in the lookup table, and its shard."""
+    return with_shard(read_corpus(spark, sf_dir, "documents"), numbered_shards(SHARDS)).select("doc_id", "slot", "shard")
+
+
+def _evaluation(scored: DataFrame, score: str, verdict: str) -> DataFrame:
+    predicted = F.col(verdict).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), F.col(score).alias("score"), predicted)
