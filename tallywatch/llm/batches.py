@@ -6,12 +6,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Bytes of text, or list items, that are worked on at once. A longer row is worked on alone, and whole.
 PIECE_SIZE = 4 * 1024 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -100,9 +102,16 @@ def batch_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Cal
     def in_pieces(rows: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(rows[piece]) for piece in pieces(rows)])
 
+    limit_batch_bytes(SparkSession.active())
     return F.arrow_udf(in_pieces, returns)
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark send about one piece at a time, unless the session says otherwise. Its default suits short rows."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, PIECE_SIZE * 7 // 8)
+
+
 def pieces(rows: pa.Array) -> Iterator[slice]:
     """Cut strings or lists into runs of whole rows of at most ``PIECE_SIZE``, or of a single longer row."""
     offsets, start = _offsets(rows), 0

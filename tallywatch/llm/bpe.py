@@ -202,6 +202,18 @@ def with_decoded_text(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
     return rows.withColumn("decoded_text", batch_function(codec.decode, "string")(ids))
 
 
+def with_round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """``with_token_ids`` and then ``with_decoded_text``, in one Python worker instead of two."""
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = codec.encode(texts)
+        return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "text"])
+
+    both = docs.withColumn("token_ids", batch_function(there_and_back, "ids array<int>, text string")(valid_text()))
+    ids, text = F.col("token_ids")["ids"], F.col("token_ids")["text"]
+    return both.withColumns({"token_ids": ids, "n_tokens": F.size(ids).cast("long"), "decoded_text": text})
+
+
 def _trie(ids: dict[bytes, int]) -> tuple[pd.Index, np.ndarray]:
     """Per node, the edge into it as ``parent << 8 | byte`` and the longest token on its path. Byte b is node b."""
     paths = sorted({token[:end] for token in ids for end in range(1, len(token) + 1)}, key=lambda path: (len(path), path))

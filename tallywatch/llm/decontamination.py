@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallywatch.llm.batches import Ragged, pieces, valid_text
+from tallywatch.llm.batches import Ragged, limit_batch_bytes, pieces, valid_text
 from tallywatch.llm.lookups import with_lookup
 from tallywatch.llm.words import folded_word_hashes
 from tallywatch.operators.skew import broadcast_if_small
@@ -95,6 +95,7 @@ def _seeds(texts: DataFrame, key: Column, padding: int, among: np.ndarray | None
             }
         )
 
+    limit_batch_bytes(texts.sparkSession)
     keyed = texts.select(key.alias("key"), valid_text().alias("text"))
     found = StructType.fromDDL("seed long, needed long, context array<long>")
     return keyed.mapInArrow(scan, StructType([keyed.schema["key"], *found]))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.functions.arrays import count_where
-from tallywatch.llm.bpe import BytePairCodec, with_decoded_text, with_token_ids
+from tallywatch.llm.bpe import BytePairCodec, with_round_trip
 from tallywatch.llm.decontamination import with_contamination
 from tallywatch.llm.language import page_languages, train_text_model
 from tallywatch.llm.line_quality import train_line_quality, with_quality
@@ -37,9 +37,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of BPE tokens, and digests of their ids and of the text that they decode to."""
-    codec = BytePairCodec(read_vocabulary())
-    decoded = with_decoded_text(with_token_ids(read_corpus(spark, sf_dir, "documents"), codec), codec)
-    return decoded.select(
+    return with_round_trip(read_corpus(spark, sf_dir, "documents"), BytePairCodec(read_vocabulary())).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
