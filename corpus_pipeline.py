@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.llm.bpe import BytePairCodec, with_decoded_text, with_token_ids
+from tallywatch.llm.bpe import BytePairCodec, with_round_trip
 from tallywatch.llm.decontamination import with_contamination
 from tallywatch.llm.near_duplicates import drop_near_duplicates
 from tallywatch.llm.secret_scan import clearance_cutoffs, redact_secrets
@@ -56,8 +56,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row ``token_ids``, ``n_tokens`` and whether they decode to its text. A null text is an empty one."""
-    codec = BytePairCodec(read_vocabulary())
-    decoded = with_decoded_text(with_token_ids(docs, codec), codec)
+    decoded = with_round_trip(docs, BytePairCodec(read_vocabulary()))
     round_trips = F.col("decoded_text") == F.coalesce("text", F.lit(""))
     return decoded.select(*DOCUMENT_COLUMNS, "token_ids", "n_tokens", round_trips.alias("round_trips"))
 
