@@ -19,13 +19,13 @@ from tallywatch.llm.training import Adam, SampleBound, Weights, labelled_sample,
 from tallywatch.llm.words import character_grams, folded_words, places_in, span_hashes
 
 WINDOW_WORDS, STRIDE = 24, 16
-GRAM_SIZES = (4, 6)
+GRAM_SIZES = (5, 8)
 TOXIC_FROM = 0.5
 SAMPLE = SampleBound(documents=6000, text_bytes=12_000)
 
 _EMBEDDING = 4
-_PSEUDO_COUNT = 3.0
-_STEPS, _TEXTS_PER_STEP, _RATE, _EMBEDDING_RATE = 300, 16, 0.03, 0.05
+_PSEUDO_COUNT = 4.0
+_STEPS, _TEXTS_PER_STEP, _RATE, _EMBEDDING_RATE = 300, 16, 0.03, 0.02
 # Windows per pass through the network, so that its working arrays stay in the processor's cache.
 _WINDOWS_AT_ONCE = 512
 
