@@ -45,9 +45,9 @@ def clearance_cutoffs(docs: DataFrame, false_discovery_rate: float = FALSE_DISCO
 
     stratum = Window.partitionBy("stratum")
     share_below = F.sum("count").over(stratum.orderBy(F.desc("step"))) / F.sum("count").over(stratum)
-    levels = histogram.withColumns({"level": 2 ** (-F.col("step") / _STEPS_PER_HALVING), "share_below": share_below})
-    cutoffs = levels.where(F.col("level") <= false_discovery_rate * F.col("share_below")).groupBy("stratum").max("level")
-    return dict(cutoffs.collect())
+    allowed = histogram.withColumn("cutoff", false_discovery_rate * share_below)
+    reached = allowed.where(2 ** (-F.col("step") / _STEPS_PER_HALVING) <= F.col("cutoff"))
+    return dict(reached.groupBy("stratum").max("cutoff").collect())
 
 
 def with_secret_spans(docs: DataFrame, cutoffs: Cutoffs) -> DataFrame:
