@@ -1,7 +1,7 @@
 """A bidirectional gated recurrent network with attention pooling, and its gradients.
 
 Arrays are laid out as (time, direction, feature, window), so that every step works on long, contiguous rows.
-Biases are the weights of an input feature that is 1 for a word and, like all features, 0 for padding.
+Biases are the weights of the last input feature, which is 1 for a word and, like all features, 0 for padding.
 """
 
 from dataclasses import dataclass
@@ -27,15 +27,25 @@ class Trace:
     pooled: np.ndarray
 
 
-def initial_weights(features: int, random: np.random.Generator) -> Weights:
+def initial_weights(alarm: np.ndarray, random: np.random.Generator) -> Weights:
+    """Small random weights, plus a head start: ``alarm`` weighs a word's features into a first guess at its harm.
+
+    One unit of each direction follows that guess with little memory, and draws the attention and the output.
+    From pure noise the network often settles for where in the training texts the harm happens to stand.
+    """
     shapes = {
-        "input": (2, 3 * HIDDEN, features),
+        "input": (2, 3 * HIDDEN, len(alarm)),
         "recurrent": (2, 3 * HIDDEN, HIDDEN),
         "attention": (2 * HIDDEN,),
         "output": (2 * HIDDEN,),
         "bias": (1,),
     }
-    return {name: random.uniform(-0.3, 0.3, shape).astype(np.float32) for name, shape in shapes.items()}
+    weights = {name: random.uniform(-0.1, 0.1, shape).astype(np.float32) for name, shape in shapes.items()}
+    weights["input"][:, _FRESH.start] += alarm
+    weights["input"][:, _UPDATE.start, -1] -= 3
+    weights["attention"][::HIDDEN] += 2
+    weights["output"][::HIDDEN] += 2
+    return weights
 
 
 def forward(weights: Weights, windows: np.ndarray, is_word: np.ndarray) -> Trace:

@@ -24,8 +24,8 @@ TOXIC_FROM = 0.5
 SAMPLE = SampleBound(documents=6000, text_bytes=12_000)
 
 _EMBEDDING = 4
-_PSEUDO_COUNT = 4.0
-_STEPS, _TEXTS_PER_STEP, _RATE, _EMBEDDING_RATE = 300, 16, 0.03, 0.02
+_PSEUDO_COUNT, _ALARMING_EVIDENCE = 4.0, 2.0
+_STEPS, _TEXTS_PER_STEP, _RATE, _EMBEDDING_RATE = 300, 16, 0.01, 0.02
 # Windows per pass through the network, so that its working arrays stay in the processor's cache.
 _WINDOWS_AT_ONCE = 512
 
@@ -114,8 +114,8 @@ class ToxicityModel:
             )
             for kind in zip(*keys, strict=True)
         ]
-        features = len(lexicons) * (_EMBEDDING + 1) + 1
-        model = cls(lexicons, recurrent.initial_weights(features, np.random.default_rng(0)))
+        alarm = np.array([*[0] * len(lexicons) * _EMBEDDING, *[1 / len(lexicons)] * len(lexicons), -_ALARMING_EVIDENCE])
+        model = cls(lexicons, recurrent.initial_weights(alarm, np.random.default_rng(0)))
         readings = [model._as_unseen(*batch) for batch in zip(words[:_STEPS], keys, counts, strict=False)]
         optimiser = Adam(model.weights)
         for step in range(_STEPS):
