@@ -10,35 +10,30 @@ from tallywatch.storage import checkpoint
 
 MEASURES = ("order_count", "total_spent", "categories_bought")
 
-# The side of a grid cell, in standard deviations. Customers in one cell train as one weighted point.
-_CELL = 0.02
-# A grid with fewer occupied cells than this is too coarse, and the distinct points train instead.
-_MIN_CELLS = 50
+# Training stops once no centre moves further than this many standard deviations.
+_TOLERANCE = 0.01
 
 
 def customer_segments(stats: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Add a ``segment`` to the rows of ``customer_stats`` that name a customer who spent a cent or more.
 
-    The measures are log-scaled and standardised. K-means iterates over a fine grid rather than over
-    all customers, who then each join the nearest centre. Segments are numbered by rising spend.
+    The measures are log-scaled and standardised. Customers with equal measures train as one weighted
+    point, and all then join the nearest centre. Segments are numbered by rising spend.
     """
     customers = checkpoint(stats.where(F.col("customer_id").isNotNull() & (to_the_cent("total_spent") >= 0.01)))
     features = _standardised(customers)
-    points = _weighted_points(customers, features, cell=[F.floor(feature / _CELL) for feature in features])
-    if points.count() < _MIN_CELLS:
-        points = _weighted_points(customers, features, cell=features)
+    points = _weighted_points(customers, features)
     centres = min(segments, points.count())
     if centres < 2:
         return customers.withColumn("segment", F.lit(0))
-    model = KMeans(k=centres, weightCol="weight", maxIter=30, tol=_CELL / 2, seed=seed).fit(points)
+    model = KMeans(k=centres, weightCol="weight", maxIter=30, tol=_TOLERANCE, seed=seed).fit(points)
     return customers.withColumn("segment", _nearest_centre(model, features))
 
 
-def _weighted_points(customers: DataFrame, features: list[Column], cell: list[Column]) -> DataFrame:
-    """Each cell's mean and size, sorted so that the seed alone decides the outcome."""
-    cells = customers.groupBy(F.array(*cell).alias("cell"))
-    points = cells.agg(F.array(*map(F.avg, features)).alias("mean"), F.count("*").alias("weight")).orderBy("cell")
-    return checkpoint(points.select(array_to_vector(F.col("mean")).alias("features"), "weight"))
+def _weighted_points(customers: DataFrame, features: list[Column]) -> DataFrame:
+    """Each distinct point and its number of customers, sorted so that the seed alone decides the outcome."""
+    points = customers.groupBy(F.array(*features).alias("point")).agg(F.count("*").alias("weight")).orderBy("point")
+    return checkpoint(points.select(array_to_vector(F.col("point")).alias("features"), "weight"))
 
 
 def _standardised(customers: DataFrame) -> list[Column]:
