@@ -18,8 +18,8 @@ TRAITS = (*RATES, *SHARES)
 
 # Polling pauses for long stretches, so speed is measured within periods of this many seconds.
 _PERIOD_SECONDS = 600
-# Fewer tasks than this say nothing about an executor.
-_MIN_TASKS = 5
+# An application's norm lies between these quantiles of its executors, as near to the fleet's median as it can.
+_MIDDLE = (0.4, 0.6)
 # Nine in ten values of a normal distribution lie within this many standard deviations of its centre.
 _NORMAL_COVERAGE, _NORMAL_WIDTH = 0.9, 1.645
 # However many tasks they run, healthy executors still differ by about this much.
@@ -27,7 +27,7 @@ _LASTING_SPREAD = 0.05
 
 
 def executor_profiles(docs: DataFrame) -> DataFrame:
-    """Each executor's ``TRAITS``; one is null where too little of it was seen.
+    """Each executor's ``TRAITS``; one is null where none of it was seen.
 
     A counter that a response omits reads as 0, so extremes are taken over the non-zero readings.
     """
@@ -52,49 +52,56 @@ def executor_profiles(docs: DataFrame) -> DataFrame:
     return periods.groupBy(*EXECUTOR).agg(
         F.sum("sightings").alias("sightings"),
         F.max("ended").alias("tasks"),
-        _per_task(F.sum("task_seconds"), F.sum("finished")).alias("seconds_per_task"),
-        _per_task(F.max("moved"), F.max("completed")).alias("bytes_per_task"),
-        F.when(F.max("ended") >= _MIN_TASKS, F.max("memory_share")).alias("memory_share"),
-        _per_task(failed, F.max("ended")).alias("failed_share"),
+        F.sum("finished").alias("timed_tasks"),
+        ratio(F.sum("task_seconds"), F.sum("finished")).alias("seconds_per_task"),
+        ratio(F.max("moved"), F.max("completed")).alias("bytes_per_task"),
+        F.max("memory_share").alias("memory_share"),
+        ratio(failed, F.max("ended")).alias("failed_share"),
     )
 
 
-def executor_anomalies(docs: DataFrame, threshold: float = 3.5, min_peers: int = 3) -> DataFrame:
-    """Every executor's profile, with how far and in what it strays most from its application's median.
+def executor_anomalies(docs: DataFrame, threshold: float = 3.5) -> DataFrame:
+    """Every executor's profile, with how far and in what it strays most from its application's norm.
 
-    How far executors normally stray in each trait is learned from the whole fleet, with a quantile
-    that the outliers cannot move, and allows for the noise of having run few tasks. ``score`` is the
-    largest deviation in those units, ``finding`` names it, and ``anomalous`` is set from ``threshold``
-    on. A trait is judged only where at least ``min_peers`` executors of the application show it;
-    without any, score and finding are null.
+    The norm is the application's median, drawn towards the fleet's. Of two executors that differ, the one
+    less like the fleet is therefore the odd one, and a lone executor is held to the fleet and its wider
+    spread. How far executors normally stray is learned with a quantile that outliers cannot move, and allows
+    for the noise of having run few tasks. ``score`` is the largest deviation in those units, ``finding``
+    names it, and ``anomalous`` is set from ``threshold`` on. All three are null if no trait was ever seen.
     """
     profiles = checkpoint(executor_profiles(docs))
-    scaled = {name: F.log(F.nullif(name, F.lit(0.0))) if name in RATES else F.col(name) for name in TRAITS}
-    norms = profiles.groupBy(*APPLICATION).agg(
-        F.count("*").alias("peers"),
-        *(
-            F.when(F.count(value) >= min_peers, F.percentile_approx(value, 0.5)).alias(f"usual_{name}")
-            for name, value in scaled.items()
-        ),
+    values = {name: F.log(F.nullif(name, F.lit(0.0))) if name in RATES else F.col(name) for name in TRAITS}
+    tail = (1 - _NORMAL_COVERAGE) / 2
+    quantiles = (F.percentile_approx(value, [tail, 0.5, 1 - tail]).alias(name) for name, value in values.items())
+    fleet = {name: found or [0.0] * 3 for name, found in profiles.agg(*quantiles).first().asDict().items()}
+    middles = (
+        F.when(F.count(value) > 1, F.percentile_approx(value, _MIDDLE)).alias(f"middle_{name}")
+        for name, value in values.items()
     )
+    norms = profiles.groupBy(*APPLICATION).agg(F.count("*").alias("peers"), *middles)
     compared = checkpoint(tiled_lookup(profiles, norms, APPLICATION, F.hash("executor_id") % 512))
-    offsets = {name: value - F.col(f"usual_{name}") for name, value in scaled.items()}
-    per_task = (F.abs(offset) * F.sqrt("tasks") for offset in offsets.values())
-    widths = compared.agg(*(F.percentile_approx(noise, _NORMAL_COVERAGE) for noise in per_task)).first()
-    deviations = [
-        _deviation(name, offset, noise_per_task=(width or 0) / _NORMAL_WIDTH)
-        for (name, offset), width in zip(offsets.items(), widths, strict=True)
-    ]
-    judged = compared.withColumn("worst", F.greatest(*deviations))
-    anomalous = F.coalesce(F.col("worst.score") >= threshold, F.lit(False))
-    return judged.select(*EXECUTOR, "sightings", "tasks", "peers", *TRAITS, "worst.*", anomalous.alias("anomalous"))
 
+    def has_peers(name: str) -> Column:
+        return F.col(f"middle_{name}").isNotNull()
+
+    def offset(name: str) -> Column:
+        middle = F.col(f"middle_{name}")
+        return values[name] - F.greatest(middle[0], F.least(middle[1], F.lit(fleet[name][1])))
 
-def _per_task(total: Column, tasks: Column) -> Column:
-    return F.when(tasks >= _MIN_TASKS, total / tasks)
+    def deviation(name: str, width: float | None) -> Column:
+        low, _, high = fleet[name]
+        between_applications = F.when(has_peers(name), 0.0).otherwise((high - low) / 2)
+        noise = F.hypot((width or 0.0) / F.sqrt(_tasks_behind(name)), between_applications) / _NORMAL_WIDTH
+        z_score = offset(name) / F.hypot(noise, _LASTING_SPREAD)
+        finding = F.when(z_score > 0, f"high {name}").when(z_score < 0, f"low {name}")
+        return F.when(z_score.isNotNull(), F.struct(F.abs(z_score).alias("score"), finding.alias("finding")))
+
+    per_task = (F.when(has_peers(name), F.abs(offset(name)) * F.sqrt(_tasks_behind(name))) for name in TRAITS)
+    widths = compared.agg(*(F.percentile_approx(noise, _NORMAL_COVERAGE) for noise in per_task)).first()
+    judged = compared.withColumn("worst", F.greatest(*map(deviation, TRAITS, widths)))
+    anomalous = (F.col("worst.score") >= threshold).alias("anomalous")
+    return judged.select(*EXECUTOR, "sightings", "tasks", "peers", *TRAITS, "worst.*", anomalous)
 
 
-def _deviation(trait: str, offset: Column, noise_per_task: float) -> Column:
-    z_score = offset / F.hypot(F.try_divide(F.lit(noise_per_task), F.sqrt("tasks")), _LASTING_SPREAD)
-    finding = F.when(z_score > 0, f"high {trait}").when(z_score < 0, f"low {trait}")
-    return F.when(z_score.isNotNull(), F.struct(F.abs(z_score).alias("score"), finding.alias("finding")))
+def _tasks_behind(trait: str) -> Column:
+    return F.greatest("timed_tasks" if trait == "seconds_per_task" else "tasks", F.lit(1))
