@@ -1,5 +1,8 @@
 """Strict parsers for untrusted text: what does not fit its type becomes null."""
 
+import math
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType
@@ -9,7 +12,7 @@ from tallywatch.functions.arrays import evaluated_once, let
 # How a value of each type is spelled. Spark's casts alone would also take " 7", "1.5d", "NaN" or "2024-1".
 _SPELLINGS = {
     IntegralType: r"\A[+-]?[0-9]+\z",
-    FractionalType: r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]{1,2})?\z",
+    FractionalType: r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z",
     DateType: r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
 }
 
@@ -19,12 +22,17 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "flawed",
 }
 
+# The keys before and after a text in its envelope. No text can know them, so none can forge an envelope.
+_SEALS = [uuid.uuid4().hex[:12] for _ in range(2)]
+
 
 def parse_as(text: Column, data_type: DataType) -> Column:
-    """``text`` as a whole number, decimal number or real ``yyyy-MM-dd`` date; strings pass untouched."""
+    """``text`` as a whole number, finite decimal number or real ``yyyy-MM-dd`` date; strings pass untouched."""
     for family, spelling in _SPELLINGS.items():
         if isinstance(data_type, family):
-            return F.when(text.rlike(spelling), text.try_cast(data_type))
+            value = text.try_cast(data_type)
+            is_finite = F.abs(value) < math.inf if family is FractionalType else F.lit(True)
+            return F.when(text.rlike(spelling) & is_finite, value)
     return text.try_cast(data_type)
 
 
@@ -37,19 +45,21 @@ def parse_json(text: Column | str, schema: str) -> Column:
     """``text`` as the struct or array ``schema``, or null unless it is well-formed JSON of that kind.
 
     ``from_json`` alone turns cut-off text into a struct of nulls, ignores trailing garbage and takes
-    an object for a list of one. Parsing the text inside an envelope whose last field must be reached
-    catches all three in the same pass. A field of the wrong type is null and spoils nothing else.
+    an object for a list of one. So the text is parsed as the first value of a two-entry map, which
+    must come out with exactly its own keys. A field of the wrong type is null and spoils nothing else.
 
     The result is ``evaluated_once``, so it must stand directly in a ``select`` or ``withColumn``.
     """
+    opening, closing = _SEALS
     envelope = F.from_json(
-        F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}')),
-        f"body {schema}, closed boolean, flawed string",
+        F.concat(F.lit(f'{{"sealed":{{"{opening}":'), text, F.lit(f',"{closing}":null}}}}')),
+        f"sealed map<string, {schema}>, flawed string",
         _STRICT_JSON,
     )
 
     def body(parsed: Column) -> Column:
+        intact = F.map_keys(parsed["sealed"]) == F.lit(_SEALS)
         valid_syntax = parsed["flawed"].isNull() | F.try_parse_json(text).isNotNull()
-        return F.when(parsed["closed"] & valid_syntax, parsed["body"])
+        return F.when(intact & valid_syntax, parsed["sealed"][opening])
 
     return evaluated_once(let(envelope, body))

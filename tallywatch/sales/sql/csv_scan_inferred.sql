@@ -9,7 +9,9 @@ WITH columns_by_file AS (
     SELECT file_name, column_name, count(cell) AS value_count, count(cells.file_name) - count(cell) AS null_count,
            bool_and(cell SIMILAR TO '[+-]?\d+' AND try_cast(cell AS BIGINT) IS NOT NULL)
                FILTER (cell IS NOT NULL) AS whole,
-           bool_and(cell SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d\d?)?') AS numbers,
+           bool_and(cell SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'
+                    AND isfinite(try_cast(cell AS DOUBLE)) IS TRUE)
+               FILTER (cell IS NOT NULL) AS numbers,
            bool_and(cell SIMILAR TO '\d{4}-\d\d-\d\d' AND try_cast(cell AS DATE) IS NOT NULL)
                FILTER (cell IS NOT NULL) AS dates
     FROM columns_by_file

@@ -20,6 +20,7 @@ def evaluate(spark, function, data_type: str, inputs) -> list:
     [
         (IntegerType(), {"7": 7, "-07": -7, "+2": 2}, ["", " 7", "7\n", "1.5", "1.0", "2147483648", "x"]),
         (DoubleType(), {"12.00": 12, "-.5": -0.5, "3": 3, "1.0E7": 1e7}, ["$3", "1,200", "NaN", "5d", ".", "1e999"]),
+        (DoubleType(), {"1e100": 1e100, "-1e-100": -1e-100, "1e0002": 100}, ["-1e309", "9" * 400, "1e"]),
         (DateType(), {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-1-5", "2024-01-05 10:00", "05/01/2024"]),
     ],
 )
@@ -36,6 +37,14 @@ def test_json_must_be_whole_and_of_the_right_kind(spark):
     assert [document is not None for document in parsed] == [True] * len(good) + [False] * len(bad)
 
 
+@pytest.mark.parametrize("schema", ["struct<items: array<int>>", "array<struct<id: string>>"])
+def test_text_cannot_extend_or_close_its_envelope(spark, schema):
+    # These forgeries are made up for the test.
+    forged = ['{"kind":"List"},"items":[]', '{},"closed":true} junk', '[{"id":"a"}],"x":1', '{},"x":{}', '[],"x":[]']
+    forged += ['{},"x":null}}', '[],"x":null}}', '{}},"sealed":{"x":{}', '[]},"other":{"x":[]', "{}}}", "[]}}"]
+    assert evaluate(spark, lambda text: parse_json(text, schema), "string", forged) == [None] * len(forged)
+
+
 def test_byte_sizes_round_halves_up_in_the_largest_unit(spark):
     expected = {
         None: None,
