@@ -5,29 +5,29 @@ it until it returns or a fetch is dated more than the grace period after that on
 assumes that polls come at a certain rate or that the collector's clock only moves forward.
 """
 
-from collections.abc import Iterator
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tallywatch.functions.arrays import pair_by_key
+from tallywatch.functions.arrays import index_of, pair_by_key
 from tallywatch.functions.quantities import format_bytes, ratio
 from tallywatch.operators.ranking import latest
 from tallywatch.operators.windows import with_neighbours, with_running
-from tallywatch.storage import checkpoint, scratch_table
+from tallywatch.storage import Workspace, scratch_table
 from tallywatch.telemetry.listings import EXECUTORS, PODS, STARTING
-from tallywatch.telemetry.polls import CLUSTER, POLL, changed_entries, pod_lists, poll_order, sightings, unnest
+from tallywatch.telemetry.polls import CLUSTER, POLL, changed_entries, pod_lists, poll_order, sightings
 
 GRACE = timedelta(seconds=5)
 REMOVING = "removing"
 POD_TABLE = PODS.only("status", "role", "ready", "created")
+LABELLED_PODS = PODS.only(*POD_TABLE.fields, "labels")
 
-# The pods that one fetch is the first to miss, and until when they are shown.
-_WAIT = ("cluster_id", "missed_poll_id", "vanished", "deadline")
-# How many polls after a disappearance are examined in the first pass. Longer waits are followed up.
+# How many fetches after a disappearance are examined on the spot. Longer waits are followed up.
 _LOOK_AHEAD = 8
+# Long ranges of fetch numbers are spelled out in arrays of this many.
+_STRETCH = 4096
 
 
 def pod_state(docs: DataFrame, grace: timedelta = GRACE) -> DataFrame:
@@ -119,63 +119,71 @@ def _is_live_executor() -> Column:
 
 def _pod_rows(lists: DataFrame, grace: timedelta) -> DataFrame:
     """A row per fetch and pod in the table, plus a row of nulls for a fetch that lists no pod."""
-    timeline = checkpoint(_timeline(lists))
-    periods = _grace_periods(timeline, grace)
-    listed = timeline.select("cluster_id", "poll_id", F.col("pods.name").alias("listed"))
-    back_again = F.array_intersect("vanished.name", "listed")
-    checked = periods.join(listed, ["cluster_id", "poll_id"]).withColumn("back_again", back_again)
-    absence = Window.partitionBy("cluster_id", "missed_poll_id", "name").orderBy("poll_id")
-    has_returned = F.bool_or(F.array_contains("back_again", F.col("name"))).over(absence)
-    lingering = unnest(checked, "vanished").withColumn("has_returned", has_returned)
-    present = timeline.select(*POLL, F.inline_outer("pods"))
-    removing = lingering.where(~F.col("has_returned")).withColumn("status", F.lit(REMOVING))
-    return present.unionByName(removing.select(present.columns))
+    timeline = scratch_table(_timeline(lists), "pod-timeline")
+    deadline = F.col("poll_ts") + grace
+
+    def ends_wait(fetch: Column) -> Column:
+        return (fetch["poll_ts"] > deadline) | F.array_contains(fetch["returned"], F.col("pod.name"))
+
+    ends_at = index_of(F.transform("onwards", ends_wait), F.lit(True))
+    waits = timeline.withColumn("pod", F.explode("vanished")).withColumn("ends_at", F.nullif(ends_at, F.lit(-1)))
+    shown_at = F.slice("onwards", 1, F.coalesce("ends_at", F.lit(_LOOK_AHEAD)))
+    lingering = waits.select("cluster_id", "pod", F.inline(shown_at)).drop("returned")
+    longer = waits.where(F.col("ends_at").isNull() & (F.size("onwards") > _LOOK_AHEAD))
+    if not longer.isEmpty():
+        followed = _follow_up(longer.select("cluster_id", "poll_id", "pod", deadline.alias("deadline")), timeline)
+        lingering = lingering.unionByName(followed)
+    removing = lingering.select(*POLL, "pod.*").withColumn("status", F.lit(REMOVING))
+    return timeline.select(*POLL, F.inline_outer("pods")).unionByName(removing)
 
 
 def _timeline(lists: DataFrame) -> DataFrame:
-    """Each fetch with the pods that it is the first to miss and, if any, the ids and times from it onwards."""
+    """Each fetch with the pods that it is the first to miss and, if any, the fetches from it ``onwards``."""
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
-        onwards = F.collect_list(F.struct("poll_id", "poll_ts")).over(window.rowsBetween(0, _LOOK_AHEAD))
-        return {"earlier_pods": F.lag("pods").over(window), "onwards": onwards}
+        fetch = F.struct("poll_id", "poll_ts", F.col("pods.name").alias("returned"))
+        onwards = F.array(fetch, *(F.lead(fetch, steps).over(window) for steps in range(1, _LOOK_AHEAD + 1)))
+        earlier = F.lag("pods").over(window)
+        pairs = F.when(earlier["name"] != F.col("pods.name"), pair_by_key(earlier, F.col("pods"), PODS.key))
+        return {"vanished": F.filter(pairs, lambda pair: pair["after"].isNull())["before"], "onwards": onwards}
+
+    def with_returned(fetch: Column) -> Column:
+        return fetch.withField("returned", F.array_intersect("vanished.name", fetch["returned"]))
 
-    pairs = pair_by_key(F.col("earlier_pods"), F.col("pods"), PODS.key)
-    vanished = F.filter(pairs, lambda pair: pair["after"].isNull())["before"]
-    names_differ = F.col("earlier_pods.name") != F.col("pods.name")
     stepped = with_neighbours(lists, poll_order(CLUSTER), neighbours, behind=1, ahead=_LOOK_AHEAD)
-    return stepped.select(
-        *POLL,
-        "pods",
-        F.get("onwards", 1)["poll_id"].alias("next_poll_id"),
-        F.when(names_differ, vanished).alias("vanished"),
-        F.when(names_differ, F.col("onwards")).alias("onwards"),
-    )
+    onwards = F.transform(F.array_compact("onwards"), with_returned)
+    return stepped.withColumn("onwards", F.when(F.array_size("vanished") > 0, onwards))
 
 
-def _grace_periods(timeline: DataFrame, grace: timedelta) -> DataFrame:
-    """Pair each ``_WAIT`` with the fetches from its own up to the first one that is past its deadline."""
-    waits = timeline.where(F.array_size("vanished") > 0).withColumns(
-        {"missed_poll_id": F.col("poll_id"), "deadline": F.col("poll_ts") + grace}
-    )
-    first_late = F.array_position(F.transform("onwards", lambda poll: poll["poll_ts"] > F.col("deadline")), True)
-    in_time = F.slice("onwards", 1, F.when(first_late > 0, first_late - 1).otherwise(_LOOK_AHEAD).cast("int"))
-    resume = F.get("onwards", _LOOK_AHEAD)["poll_id"]
-    unfinished = waits.where((first_late == 0) & resume.isNotNull()).select(*_WAIT, resume.alias("resume"))
-    later = _follow_up(unfinished, timeline.select(*POLL, "next_poll_id"))
-    return reduce(DataFrame.unionByName, later, waits.select(*_WAIT, F.inline(in_time)))
-
-
-def _follow_up(waits: DataFrame, polls: DataFrame) -> Iterator[DataFrame]:
-    """Continue waits from their ``resume`` poll, through ranges of ids that grow eightfold, until all have ended."""
-    bits = 6
-    while not waits.isEmpty():
-        candidates = waits.withColumn("range", F.shiftright("resume", bits)).join(
-            polls.withColumn("range", F.shiftright("poll_id", bits)), ["cluster_id", "range"]
-        )
-        clock = F.max("poll_ts").over(Window.partitionBy("cluster_id", "missed_poll_id").orderBy("poll_id"))
-        clocked = candidates.where(F.col("poll_id") >= F.col("resume")).withColumn("clock", clock)
-        reached = scratch_table(clocked.where(F.col("clock") <= F.col("deadline")), "grace-periods")
-        yield reached.select(*_WAIT, "poll_id", "poll_ts")
-        leaves_range = F.shiftright("next_poll_id", bits) != F.col("range")
-        waits = reached.where(leaves_range).select(*_WAIT, F.col("next_poll_id").alias("resume"))
-        bits = min(bits + 3, 63)
+def _follow_up(waits: DataFrame, timeline: DataFrame) -> DataFrame:
+    """The fetches beyond the look-ahead at which each waiting pod is still shown.
+
+    Each pass searches four times as far for the fetch that ends a wait by being late, by listing the pod or
+    by not existing. It stores a row per wait, and examines a fixed multiple of the rows that it yields.
+    """
+    pod = ["cluster_id", "name"]
+    with Workspace(waits.sparkSession, "grace-periods") as work:
+        numbered = with_running(timeline.select(*POLL), poll_order(CLUSTER), {"turn": (F.sum, F.lit(1))})
+        fetches = work.table("fetches", numbered)
+        waits = waits.withColumn("name", F.col("pod.name")).join(fetches.drop("poll_ts"), ["cluster_id", "poll_id"])
+        waits = work.table("waits", waits.withColumnRenamed("turn", "missed").drop("poll_id"))
+        listed = timeline.select("cluster_id", "poll_id", F.explode("pods.name").alias("name"))
+        returns = work.table("returns", listed.join(waits.select(pod).distinct(), pod).withColumn("back", F.lit(True)))
+
+        stops = F.col("poll_id").isNull() | (F.col("poll_ts") > F.col("deadline")) | F.col("back")
+        end = F.min(F.when(stops, F.col("turn"))).alias("end")
+        ended, searched = [], _LOOK_AHEAD
+        while not waits.isEmpty():
+            probes = _turns(waits, F.col("missed") + searched, F.col("missed") + 4 * searched)
+            seen = probes.join(fetches, ["cluster_id", "turn"], "left").join(returns, [*pod, "poll_id"], "left")
+            found = work.table(f"from {searched}", seen.groupBy(waits.columns).agg(end))
+            ended.append(found.where(F.col("end").isNotNull()))
+            waits, searched = found.where(F.col("end").isNull()).drop("end"), 4 * searched
+        shown = _turns(reduce(DataFrame.union, ended), F.col("missed") + _LOOK_AHEAD, F.col("end"))
+        return scratch_table(shown.join(fetches, ["cluster_id", "turn"]).select(*POLL, "pod"), "long-waits")
+
+
+def _turns(waits: DataFrame, first: Column, end: Column) -> DataFrame:
+    """Each wait once per ``turn`` from ``first`` up to but not including ``end``, which lies beyond it."""
+    stretches = waits.withColumn("turn", F.explode(F.sequence(first, end - 1, F.lit(_STRETCH))))
+    return stretches.withColumn("turn", F.explode(F.sequence("turn", F.least(F.col("turn") + _STRETCH, end) - 1)))
