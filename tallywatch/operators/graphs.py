@@ -6,6 +6,7 @@ shared storage. Both ways give the same, exact answer.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -13,12 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from tallywatch.functions.bitmaps import bitmap_bit, bitmap_word
-from tallywatch.operators.skew import split_by_size, tiled_lookup
-from tallywatch.operators.windows import Ordering, with_running
+from tallywatch.operators.skew import split_by_size
 from tallywatch.storage import Workspace, checkpoint, scratch_table
 
 SMALL_GRAPH_ROWS = 25_000
 
+# Each pass over the chains follows this many pointers, and so reaches four times as far up as the one before.
+_JUMPS_PER_PASS = 3
+
 
 def ancestry(edges: DataFrame, keys: Sequence[str], small_graph_rows: int = SMALL_GRAPH_ROWS) -> DataFrame:
     """Per node: the longest path to it (``depth``), its ``ancestors``, and the parentless ``sources`` among them.
@@ -32,7 +35,7 @@ def ancestry(edges: DataFrame, keys: Sequence[str], small_graph_rows: int = SMAL
     stored = checkpoint(edges.select(*keys, F.inline(declared)).distinct())
     small, large = split_by_size(stored, keys, small_graph_rows)
     solved = _solve_each(small, keys, _trace_ancestry, "node", "parent")
-    return solved if large is None else solved.unionByName(_ancestry_by_doubling(large, keys))
+    return solved if large is None else solved.unionByName(_ancestry_by_chains(large, keys))
 
 
 def components(links: DataFrame, keys: Sequence[str], small_graph_rows: int = SMALL_GRAPH_ROWS) -> DataFrame:
@@ -125,33 +128,71 @@ def _union_find(nodes: pd.Series, others: pd.Series) -> pd.Series:
     return pd.Series([label(one.tolist(), other.tolist()) for one, other in zip(nodes, others, strict=True)])
 
 
-def _ancestry_by_doubling(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Double the distance covered in each pass. Ancestors are kept as bitmaps, 64 ids to a row.
-
-    ``reach`` holds what lies within ``span`` edges of a node and ``frontier`` what lies exactly that far.
-    """
+def _ancestry_by_chains(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Contract every chain into its head, solve the graph of the chains, and count on from each head."""
     edges = rows.where(F.col("parent") != F.col("node"))
-    inner = edges.select(*keys, F.col("node").alias("parent"), F.lit(True).alias("has_parents")).distinct()
-    bit = bitmap_bit(F.col("parent"))
-    reach = tiled_lookup(edges, inner, [*keys, "parent"], F.shiftright("node", 16)).select(
-        *keys,
-        "node",
-        bitmap_word(F.col("parent")).alias("word"),
-        bit.alias("ancestors"),
-        F.when(F.col("has_parents"), 0).otherwise(bit).alias("sources"),
-        F.lit(1).alias("depth"),
+    with Workspace(rows.sparkSession, "ancestry") as work:
+        placed = _chains(rows, edges, keys, work)
+        heads = _closure_of_chains(placed, edges, keys, work)
+        offset = F.col("offset")
+        solved = placed.join(heads, [*keys, "head"], "left").select(
+            *keys,
+            "node",
+            *((F.coalesce(name, F.lit(0)) + offset).alias(name) for name in ("depth", "ancestors")),
+            F.coalesce("sources", F.least(offset, F.lit(1))).alias("sources"),
+        )
+        return scratch_table(solved, "ancestry")
+
+
+def _chains(rows: DataFrame, edges: DataFrame, keys: Sequence[str], work: Workspace) -> DataFrame:
+    """Each node's ``head`` and its ``offset`` from it. A chain goes on where an only child has an only parent."""
+    edge = F.struct(F.min("node").alias("node"), F.min("parent").alias("parent"))
+    only = F.when(F.count("*") == 1, edge).alias("edge")
+    of_child, of_parent = (edges.groupBy(*keys, end).agg(only).select(*keys, "edge.*") for end in ("node", "parent"))
+    linked = rows.select(*keys, "node").distinct().join(of_child.dropna().intersect(of_parent), [*keys, "node"], "left")
+    continues = F.col("parent").isNotNull()
+    start = {"head": F.coalesce("parent", "node"), "offset": continues.cast("long"), "open": continues}
+    placed = work.table("placed", linked.withColumns(start).drop("parent"))
+    while not placed.where("open").isEmpty():
+        above = placed.select(*keys, F.col("node").alias("head"), F.struct("head", "offset", "open").alias("above"))
+        onward = F.col("above")
+        jump = {"head": onward["head"], "offset": F.col("offset") + onward["offset"], "open": onward["open"]}
+        for _ in range(_JUMPS_PER_PASS):
+            placed = placed.join(above, [*keys, "head"]).withColumns(jump).drop("above")
+        placed = work.table("placed", placed)
+    return placed
+
+
+def _closure_of_chains(placed: DataFrame, edges: DataFrame, keys: Sequence[str], work: Workspace) -> DataFrame:
+    """The ``ancestry`` of each ``head`` with parents. Ancestors are kept as bitmaps, 64 ids to a row.
+
+    Each pass doubles a number of hops from chain to chain. ``reach`` holds what lies within that many, and
+    ``frontier`` the chains exactly that far away, with the ``length`` of the longest way there.
+    """
+    bit, offset = bitmap_bit(F.col("node")), F.col("offset")
+    entries = edges.join(placed.where(offset == 0), [*keys, "node"]).select(*keys, "head", "parent")
+    tails = placed.select(*keys, "node", "head", offset + 1).toDF(*keys, "parent", "far", "length")
+    frontier = work.table("frontier", entries.join(tails, [*keys, "parent"]).drop("parent"))
+    inner = frontier.select(*keys, F.col("head").alias("node"), F.lit(True).alias("has_parents")).distinct()
+    is_source = (offset == 0) & F.col("has_parents").isNull()
+    members = (
+        placed.join(inner, [*keys, "node"], "left")
+        .groupBy(*keys, F.col("head").alias("far"), bitmap_word(F.col("node")).alias("word"))
+        .agg(F.bit_or(bit).alias("ancestors"), F.bit_or(F.when(is_source, bit).otherwise(0)).alias("sources"))
     )
-    frontier, span = edges.withColumnRenamed("parent", "far"), 1
+
+    def merged(*parts: DataFrame) -> DataFrame:
+        words = reduce(DataFrame.unionByName, parts).groupBy(*keys, "head", "word")
+        bitmaps = (F.bit_or(name).alias(name) for name in ("ancestors", "sources"))
+        return work.table("reach", words.agg(*bitmaps, F.max("depth").alias("depth")))
+
+    reach = merged(frontier.join(members, [*keys, "far"]).withColumnRenamed("length", "depth"))
     while not frontier.isEmpty():
-        beyond = frontier.join(reach.withColumnRenamed("node", "far"), [*keys, "far"]).drop("far")
-        merged = reach.unionByName(beyond.withColumn("depth", F.col("depth") + span)).groupBy(*keys, "node", "word")
-        bitmaps = [F.bit_or(name).alias(name) for name in ("ancestors", "sources")]
-        reach = scratch_table(merged.agg(*bitmaps, F.max("depth").alias("depth")), "reach")
-        onward = frontier.select(*keys, F.col("node").alias("via"), "far")
-        hops = frontier.withColumnRenamed("far", "via").join(onward, [*keys, "via"]).drop("via")
-        frontier, span = scratch_table(hops.distinct(), "frontier"), span * 2
-
-    sizes = [F.sum(F.bit_count(name)).alias(name) for name in ("ancestors", "sources")]
-    counted = reach.groupBy(*keys, "node").agg(F.max("depth").cast("long").alias("depth"), *sizes)
-    nodes = rows.select(*keys, "node").distinct()
-    return nodes.join(counted, [*keys, "node"], "left").fillna(0, ["depth", "ancestors", "sources"])
+        beyond = frontier.join(reach.withColumnRenamed("head", "far"), [*keys, "far"])
+        reach = merged(reach, beyond.withColumn("depth", F.col("depth") + F.col("length")).drop("far", "length"))
+        onward = frontier.withColumnsRenamed({"head": "via", "length": "further"})
+        hops = frontier.withColumnRenamed("far", "via").join(onward, [*keys, "via"]).groupBy(*keys, "head", "far")
+        frontier = work.table("frontier", hops.agg(F.max(F.col("length") + F.col("further")).alias("length")))
+
+    sizes = (F.sum(F.bit_count(name)).alias(name) for name in ("ancestors", "sources"))
+    return work.table("heads", reach.groupBy(*keys, "head").agg(F.max("depth").alias("depth"), *sizes))
