@@ -42,6 +42,7 @@ def with_own_attempts(job_stages: DataFrame, attempts: DataFrame) -> DataFrame:
 
 def job_history(history: History) -> DataFrame:
     """Every started job: result, duration, the stages it ran itself, and their tasks and shuffle output."""
+    history = history.parsed_once(["jobs", "stages", "tasks"], ["succeeded", "stage_ids", "shuffle_write_bytes"])
     status = F.when(F.col("succeeded"), "SUCCEEDED").when(~F.col("succeeded"), "FAILED").otherwise("RUNNING")
     listed = history.jobs("succeeded", "stage_ids").select(
         "app_id",
@@ -155,7 +156,8 @@ def app_run_regressions(history: History, runs: int = 5, slowdown: float = 1.5)
 
     duration = (F.col("end_ms") - F.col("start_ms")).alias("duration_ms")
     finished = history.applications("app_name").select("app_id", "app_name", "start_ms", duration).dropna()
-    by_start = Ordering(["app_name"], ["start_ms", "app_id"], block_bits=[18])
+    # Blocks span about five hours and then two weeks, so that most runs have all their neighbours in one.
+    by_start = Ordering(["app_name"], ["start_ms", "app_id"], block_bits=[24, 30])
     count = F.size("earlier")
     middle = [F.get("earlier", F.shiftright(index, 1)) for index in (count - 1, count)]
     baseline = sum(middle) / 2

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallywatch.history.log_format import KINDS
 from tallywatch.history.records import ALL_DETAILS, decode_kinds, is_kind, is_task
 from tallywatch.operators.ranking import latest
+from tallywatch.storage import scratch_table
 
 ATTEMPT = ("app_id", "stage_id", "attempt_id")
 BYTE_COUNTS = ("input_bytes", "output_bytes", "shuffle_read_bytes", "shuffle_write_bytes")
@@ -23,6 +24,7 @@ class Table:
 
     key: tuple[str, ...]
     kinds: tuple[str, ...]
+    dated_by: str
     counts: Callable[[], Column] | None = None
 
     def columns(self, details: Collection[str]) -> dict[str, str]:
@@ -38,12 +40,12 @@ class Table:
 
 
 TABLES = {
-    "applications": Table(("app_id",), ("ApplicationStart", "ApplicationEnd", "EnvironmentUpdate")),
-    "jobs": Table(("app_id", "job_id"), ("JobStart", "JobEnd")),
-    "stage_submissions": Table(ATTEMPT, ("StageSubmitted",)),
-    "stages": Table(ATTEMPT, ("StageCompleted",)),
-    "tasks": Table(("app_id", "task_id"), ("TaskEnd",), counts=is_task),
-    "executors": Table(("app_id", "executor_id"), ("ExecutorAdded", "ExecutorRemoved")),
+    "applications": Table(("app_id",), ("ApplicationStart", "ApplicationEnd", "EnvironmentUpdate"), "start_ms"),
+    "jobs": Table(("app_id", "job_id"), ("JobStart", "JobEnd"), "submitted_ms"),
+    "stage_submissions": Table(ATTEMPT, ("StageSubmitted",), "submitted_ms"),
+    "stages": Table(ATTEMPT, ("StageCompleted",), "submitted_ms"),
+    "tasks": Table(("app_id", "task_id"), ("TaskEnd",), "launch_ms", counts=is_task),
+    "executors": Table(("app_id", "executor_id"), ("ExecutorAdded", "ExecutorRemoved"), "added_ms"),
 }
 
 
@@ -55,6 +57,7 @@ class History:
     """
 
     load: Callable[[str, Collection[str]], DataFrame]
+    raw_lines: DataFrame | None = None
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "History":
@@ -63,7 +66,12 @@ class History:
         def load(name: str, details: Collection[str]) -> DataFrame:
             return TABLES[name].build(decode_kinds(lines, TABLES[name].kinds, details), details)
 
-        return cls(load)
+        return cls(load, lines)
+
+    @classmethod
+    def from_records(cls, records: DataFrame) -> "History":
+        """From decoded lines, which should be stored, since each table reads them."""
+        return cls(lambda name, details: TABLES[name].build(records, details))
 
     @classmethod
     def stored(cls, spark: SparkSession, folder: str) -> "History":
@@ -74,6 +82,13 @@ class History:
 
         return cls(load)
 
+    def parsed_once(self, tables: Collection[str], details: Collection[str]) -> "History":
+        """This history for a report on several ``tables``: raw lines are scanned and parsed one time for them all."""
+        if self.raw_lines is None:
+            return self
+        kinds = [kind for name in tables for kind in TABLES[name].kinds]
+        return History.from_records(scratch_table(decode_kinds(self.raw_lines, kinds, details).drop("line"), "records"))
+
     def applications(self, *details: str) -> DataFrame:
         return self.load("applications", details)
 
@@ -90,6 +105,13 @@ class History:
     def ended_stages(self, *details: str) -> DataFrame:
         return self.load("stages", details)
 
+    def stage_attempts(self, *details: str) -> DataFrame:
+        """Every attempt that has either record, with the structs ``submission`` and ``completion``."""
+        record = F.struct("submitted_ms", *details)
+        submitted = self.submitted_stages(*details).select(*ATTEMPT, record.alias("submission"))
+        ended = self.ended_stages(*details).select(*ATTEMPT, record.alias("completion"))
+        return submitted.join(ended, list(ATTEMPT), "full")
+
     def tasks(self, *details: str) -> DataFrame:
         """The ended tasks, whatever their ``reason``."""
         return self.load("tasks", details)

@@ -3,22 +3,31 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallywatch.concurrency import run_together
 from tallywatch.history.application_list import application_list, log_tallies
 from tallywatch.history.records import decode_lines
 from tallywatch.history.tables import TABLES
-from tallywatch.sources.event_logs import read_event_logs
-from tallywatch.sources.tables import publish
-from tallywatch.storage import scratch_table
+from tallywatch.session import guarded
+from tallywatch.sources.event_logs import damaged_logs, read_event_logs
+from tallywatch.sources.tables import publish, publish_by_date
+from tallywatch.storage import Workspace
 
 
 def load_history(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Write every history table and then ``application_list``, which is returned as read back.
+    """Write every history table by ``date``, and then ``application_list``, which is returned as read back.
 
-    The logs are parsed once. ``History.stored(spark, target)`` opens the result for the reports.
+    The logs are parsed once. ``History.stored(spark, target)`` opens the result for the reports, and
+    ``damaged_logs`` names each file that could not be decoded to its end.
     """
-    records = scratch_table(decode_lines(read_event_logs(spark, source)).drop("line"), "records")
-    tables = {name: table.build(records) for name, table in TABLES.items()}
-    run_together(spark, [partial(publish, rows, f"{target}/{name}") for name, rows in tables.items()])
-    return publish(application_list(log_tallies(records)), f"{target}/application_list")
+
+    def store(name: str) -> None:
+        table = TABLES[name]
+        publish_by_date(table.build(records), f"{target}/{name}", F.timestamp_millis(table.dated_by))
+
+    with Workspace(spark, "history") as work:
+        records = work.table("records", decode_lines(read_event_logs(guarded(spark), source)).drop("line"))
+        report_damage = partial(publish, damaged_logs(records), f"{target}/damaged_logs")
+        run_together(spark, [report_damage, *(partial(store, name) for name in TABLES)])
+        return publish(application_list(log_tallies(records)), f"{target}/application_list")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.concurrency import run_together
 from tallywatch.functions.arrays import length_or_zero
-from tallywatch.sources.tables import publish
+from tallywatch.sources.tables import publish_by_date
 from tallywatch.telemetry.listings import DRIVER_LISTS, PODS
 from tallywatch.telemetry.polls import POLL, decode_polls
 from tallywatch.telemetry.snapshots import SNAPSHOTS, snapshots
@@ -18,10 +18,14 @@ def ingest_telemetry(docs: DataFrame, target: str) -> DataFrame:
 
     ``decoded_polls`` holds each poll once with its typed lists, and can stand in for the raw documents
     in the reports. ``polls`` tells a failed fetch from an empty one, as neither leaves snapshot rows.
+    All are partitioned by the UTC ``date`` of the poll.
     """
-    polls = publish(decode_polls(docs, PODS, *DRIVER_LISTS), f"{target}/decoded_polls")
-    tables = {name: snapshots(polls, name) for name in SNAPSHOTS}
-    run_together(docs.sparkSession, [partial(publish, rows, f"{target}/{name}") for name, rows in tables.items()])
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return publish_by_date(rows, f"{target}/{name}", "poll_ts", regroup=False)
+
+    polls = publish_by_date(decode_polls(docs, PODS, *DRIVER_LISTS), f"{target}/decoded_polls", "poll_ts")
+    run_together(docs.sparkSession, [partial(store, name, snapshots(polls, name)) for name in SNAPSHOTS])
     outcomes = decode_polls(polls, *(listing.only() for listing in SNAPSHOTS.values())).select(
         *POLL,
         F.col("pods").isNotNull().alias("pods_ok"),
@@ -30,4 +34,4 @@ def ingest_telemetry(docs: DataFrame, target: str) -> DataFrame:
         *(F.col(name).isNotNull().alias(f"{name}_ok") for name in ("jobs", "stages", "executors")),
         *(length_or_zero(f"{entity}s").alias(f"{entity}_rows") for entity in ("pod", "job", "stage", "executor")),
     )
-    return publish(outcomes, f"{target}/polls")
+    return store("polls", outcomes).drop("date")

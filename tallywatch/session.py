@@ -1,4 +1,4 @@
-"""The Spark session that the command line starts. Library functions accept any session."""
+"""The Spark session that the command line starts, and the guards that readers put on any other."""
 
 from collections.abc import Mapping
 
@@ -15,21 +15,26 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # JSON text shrinks fifty-fold in Parquet, so file sizes say little about the rows behind them:
-    # broadcast on measured sizes only, and let even small files be split over the cores.
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
-    "spark.sql.files.openCostInBytes": "128k",
-    # A folder of rolled logs has a subfolder per application. List many of them in each task.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
+# What keeps memory bounded. Each group applies only if the session sets none of its keys.
+_GUARDS = [
+    # JSON text shrinks fifty-fold in Parquet, so file sizes say little about the rows behind them.
+    {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m"},
     # Streams that accept any lateness keep their state for good, so it belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+    {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    },
+]
+
+_SQL_DEFAULTS = [
+    {"spark.sql.session.timeZone": "UTC"},
+    # Let even small files be split over the cores, since their text is compressed so well.
+    {"spark.sql.files.openCostInBytes": "128k"},
+    # A folder of rolled logs has a subfolder per application. List many of them in each task.
+    {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "128"},
+]
 
 
 def object_store_settings(endpoint: str) -> dict[str, str]:
@@ -48,8 +53,17 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    spark = builder.getOrCreate()
-    for key, value in _SQL_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    return guarded(_with_defaults(builder.getOrCreate(), _SQL_DEFAULTS))
+
+
+def guarded(spark: SparkSession) -> SparkSession:
+    """``spark``, set to broadcast on measured sizes only and to keep stream state on disk, unless it says otherwise."""
+    return _with_defaults(spark, _GUARDS)
+
+
+def _with_defaults(spark: SparkSession, groups: list[dict[str, str]]) -> SparkSession:
+    for group in groups:
+        if all(spark.conf.get(key, None) is None for key in group):
+            for key, value in group.items():
+                spark.conf.set(key, value)
     return spark

@@ -1,83 +1,114 @@
 """Spark event logs as lines: ``app_id``, ``position`` and ``line``.
 
-``position`` sorts an application's lines into the order in which they were written.
+``position`` sorts an application's lines into the order in which they were written. Lines read from files also
+have ``damage``. It is null except on the one broken line that stands for the undecodable rest of a file, where
+it gives that file's ``path`` and ``problem``.
 """
 
-import io
 from collections.abc import Iterator
-from contextlib import suppress
-from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.sources.archives import with_origin
+from tallywatch.sources.log_codecs import DamagedLog, read_lines
 
 # The names Spark gives its logs: <app>, <app>.inprogress and eventlog_v2_<app>/events_<n>_<app>.
 # A compressed file has the codec's name after the application's.
 _ROLLED_FOLDER, _ROLLED_FILE = "eventlog_v2_", "/events_"
-_PACKED_ENDINGS = (".zstd", ".zstd.inprogress")
-_SUFFIXES = r"\.(?:zstd\.inprogress|zstd|inprogress|gz)$"
+_SPARK_CODECS = ("lz4", "lzf", "snappy", "zstd")
+_SUFFIXES = rf"(?:\.({'|'.join(_SPARK_CODECS)}|gz))?(?:\.inprogress|\.compact)?$"
 
-_LINES_PER_BATCH = 2_000
-_BUFFER_BYTES = 1 << 16
-# Stands for what follows the damage in a compressed file, so that it counts as a broken line.
-_UNREADABLE_REST = "(unreadable)"
+_UNREADABLE_REST = b"(unreadable)"
+_BUFFER_BYTES = 1 << 20
 
 
 def read_event_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all plain, in-progress and rolled logs under ``folder``, be they text, zstd or gzip."""
+    """The lines of all finished, in-progress and rolled logs under ``folder``, plain or compressed.
+
+    Plain logs stay in the JVM and are split over tasks. Those in one of Spark's own codecs are streamed.
+    """
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    has_packed_files = any(path.endswith(_PACKED_ENDINGS) for path in text.inputFiles())
-    for ending in _PACKED_ENDINGS:
-        text = text.where(~F.col("_metadata.file_name").endswith(ending))
-    split = F.col("_metadata.file_block_start").alias("split")
-    lines = with_origin(text).select("file_name", "piece", split, F.col("value").alias("line"))
-    if has_packed_files:
-        lines = lines.unionByName(_read_packed(spark, folder), allowMissingColumns=True)
-
-    name, base_name = F.col("file_name"), F.substring_index("file_name", "/", -1)
-    is_rolled = name.startswith(_ROLLED_FOLDER) & name.contains(_ROLLED_FILE)
-    app_id = (
-        F.when(is_rolled, F.substr(F.substring_index(name, "/", 1), F.lit(len(_ROLLED_FOLDER) + 1)))
-        .when(base_name.contains("."), F.regexp_replace(base_name, _SUFFIXES, ""))
-        .otherwise(base_name)
-    )
-    file_no = F.when(is_rolled, F.split_part(base_name, F.lit("_"), F.lit(2)).try_cast("long")).otherwise(1)
-    position = F.struct(file_no.alias("file_no"), "piece", "split", F.monotonically_increasing_id().alias("row"))
-    return lines.select(app_id.alias("app_id"), position.alias("position"), "line")
+    plain = with_origin(text.where(~_codec(F.col("_metadata.file_name")).isin(*_SPARK_CODECS)))
+    lines = plain.select(_app_id(), _position(F.col("_metadata.file_block_start")), F.col("value").alias("line"))
+    packed = list_event_logs(spark, folder).where(F.col("codec").isin(*_SPARK_CODECS))
+    return lines.unionByName(stream_event_logs(packed), allowMissingColumns=True)
+
+
+def list_event_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """A row per non-empty log file, with its ``app_id``, ``path``, ``codec``, ``length`` and ``modified`` time."""
+    files = with_origin(spark.read.load(folder, "binaryFile", recursiveFileLookup=True, ignoreMissingFiles=True))
+    codec = F.nullif(_codec(F.col("_metadata.file_name")), F.lit("")).alias("codec")
+    modified = F.col("modificationTime").alias("modified")
+    return files.where("length > 0").select(_app_id(), "file_name", "piece", "path", codec, "length", modified)
+
+
+def stream_event_logs(files: DataFrame) -> DataFrame:
+    """The lines of some rows of ``list_event_logs``. Executors stream each file through PyArrow's file systems."""
+    endpoint = files.sparkSession._jsc.hadoopConfiguration().get("fs.s3a.endpoint")
+
+    def opened(path: str) -> pa.NativeFile:
+        scheme, _, location = path.partition(":")
+        if scheme == "file":
+            file_system = pyarrow.fs.LocalFileSystem()
+        elif scheme == "s3a":
+            file_system, location = pyarrow.fs.S3FileSystem(endpoint_override=endpoint), location.lstrip("/")
+        else:
+            file_system, location = pyarrow.fs.FileSystem.from_uri(path)
+        return file_system.open_input_stream(location, compression=None, buffer_size=_BUFFER_BYTES)
+
+    def labelled(file: pa.RecordBatch, lines: pa.Array, problem: str | None = None) -> pa.RecordBatch:
+        path = file["path"][0] if problem else pa.scalar(None, pa.string())
+        labels = [file["file_name"][0], file["piece"][0], path, pa.scalar(problem, pa.string())]
+        columns = [*(pa.repeat(label, len(lines)) for label in labels), lines]
+        return pa.record_batch(columns, ["file_name", "piece", "path", "problem", "line"])
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            try:
+                with opened(file["path"][0].as_py()) as stream:
+                    yield from (labelled(file, lines) for lines in read_lines(stream, file["codec"][0].as_py()))
+            except (DamagedLog, FileNotFoundError) as problem:
+                yield labelled(file, pa.array([_UNREADABLE_REST]), str(problem))
+
+    schema = "file_name string, piece long, path string, problem string, line binary"
+    lines = files.select("file_name", "piece", "path", "codec").mapInArrow(unpack, schema)
+    damage = F.when(F.col("problem").isNotNull(), F.struct("path", "problem")).alias("damage")
+    return lines.select(_app_id(), _position(F.lit(0).cast("long")), F.col("line").cast("string"), damage)
+
+
+def damaged_logs(lines: DataFrame) -> DataFrame:
+    """The ``app_id``, ``path`` and ``problem`` of each file that could not be decoded to its end."""
+    return lines.where(F.col("damage").isNotNull()).select("app_id", "damage.*")
 
 
 def archived_log_lines(archive: DataFrame) -> DataFrame:
-    """The same shape from a table or stream of ``app_id``, ``file_no``, ``line_no`` and ``line``."""
+    """Lines from a table or stream of ``app_id``, ``file_no``, ``line_no`` and ``line``."""
     return archive.select("app_id", F.struct("file_no", "line_no").alias("position"), "line")
 
 
-def _read_packed(spark: SparkSession, folder: str) -> DataFrame:
-    """Unpack zstd logs as streams. Spark's text source would try to split them, and fail."""
-
-    def lines_of(content: pa.Buffer) -> Iterator[str]:
-        delivered = 0
-        # A read that meets damage loses its whole buffer, so that stretch is read again byte by byte.
-        for buffer_bytes in (_BUFFER_BYTES, 1):
-            with suppress(OSError):
-                stream = pa.input_stream(content, compression="zstd")
-                for skipped in range(0, delivered, _BUFFER_BYTES):
-                    stream.read(min(_BUFFER_BYTES, delivered - skipped))
-                for line in io.BufferedReader(stream, buffer_bytes):
-                    delivered += len(line)
-                    yield line.decode(errors="replace").removesuffix("\n")
-                return
-        yield _UNREADABLE_REST
-
-    def unpack(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in files:
-            for name, content in zip(batch["file_name"], batch["content"], strict=True):
-                lines = lines_of(content.as_buffer())
-                while chunk := list(islice(lines, _LINES_PER_BATCH)):
-                    yield pa.record_batch({"file_name": pa.repeat(name, len(chunk)), "line": chunk})
-
-    pattern = "*{" + ",".join(_PACKED_ENDINGS) + "}"
-    packed = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return with_origin(packed).select("file_name", "content").mapInArrow(unpack, "file_name string, line string")
+def _codec(file_name: Column) -> Column:
+    return F.regexp_extract(file_name, _SUFFIXES, 1)
+
+
+def _is_rolled() -> Column:
+    return F.col("file_name").startswith(_ROLLED_FOLDER) & F.col("file_name").contains(_ROLLED_FILE)
+
+
+def _app_id() -> Column:
+    folder, base_name = F.substring_index("file_name", "/", 1), F.substring_index("file_name", "/", -1)
+    return (
+        F.when(_is_rolled(), F.substr(folder, F.lit(len(_ROLLED_FOLDER) + 1)))
+        .when(base_name.contains("."), F.regexp_replace(base_name, _SUFFIXES, ""))
+        .otherwise(base_name)
+        .alias("app_id")
+    )
+
+
+def _position(split: Column) -> Column:
+    number = F.split_part(F.substring_index("file_name", "/", -1), F.lit("_"), F.lit(2)).try_cast("long")
+    file_no = F.when(_is_rolled(), number).otherwise(1).alias("file_no")
+    row = F.monotonically_increasing_id().alias("row")
+    return F.struct(file_no, "piece", split.alias("split"), row).alias("position")

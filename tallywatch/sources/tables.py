@@ -1,8 +1,11 @@
 """Stored tables: the four raw inputs and what the jobs publish."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallywatch.functions.times import utc_date
+from tallywatch.session import guarded
+
 RAW_SCHEMAS = {
     "raw_orders": (
         "order_id bigint, customer_id string, product string, category string, "
@@ -22,7 +25,7 @@ JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone"
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The raw table stored as ``<folder>/<name>.parquet``."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return guarded(spark).read.schema(RAW_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -31,6 +34,19 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def publish_by_date(rows: DataFrame, path: str, instant: Column | str, regroup: bool = True) -> DataFrame:
+    """``publish`` in a folder per UTC ``date`` of ``instant``, so that readers of some days skip the others.
+
+    Rows are regrouped by date, large days over several tasks. Rows read from such a table need not be.
+    """
+    dated = rows.withColumn("date", utc_date(instant))
+    writer = (dated.hint("rebalance", "date") if regroup else dated).write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy="date")
+    stored = rows.sparkSession.read.schema(dated.schema).parquet(path)
+    # Without rows there are no folders, and so no file from which a reader could take the schema.
+    return publish(empty_table(rows.sparkSession, dated.schema), path) if stored.isEmpty() else stored
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)
