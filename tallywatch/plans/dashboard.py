@@ -1,43 +1,29 @@
 """One JSON document per cluster with everything that a dashboard shows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.arrays import length_or_zero, sum_of
 from tallywatch.sources.tables import JSON_OPTIONS
 from tallywatch.storage import checkpoint, scratch_table
 from tallywatch.telemetry import events
-from tallywatch.telemetry.driver_status import driver_status, last_known
+from tallywatch.telemetry.documents import assemble_documents
+from tallywatch.telemetry.driver_status import last_known
 from tallywatch.telemetry.listings import DRIVER_LISTS
-from tallywatch.telemetry.pod_table import POD_TABLE, final_pods, headline_figures
+from tallywatch.telemetry.pod_table import LABELLED_PODS, final_pods
 from tallywatch.telemetry.polls import decode_polls, narrowed
 
 
 def state_documents(docs: DataFrame) -> DataFrame:
-    """Per cluster, as of its last poll: ``pods`` and their headline figures, ``spark`` status, and ``events``.
-
-    A document is as large as a few polls and 50 events, however long the cluster has been watched.
-    """
-    polls = scratch_table(decode_polls(docs, POD_TABLE, *DRIVER_LISTS), "polls")
+    """Every cluster's document as of its last poll, from all its polls. ``StatePublisher`` keeps them current."""
+    polls = scratch_table(decode_polls(docs, LABELLED_PODS, *DRIVER_LISTS), "polls")
     steps = checkpoint(events.pod_steps(polls))
     feed = events.as_feed(
         pods=events.announced_changes(steps),
         stages=events.stage_events(narrowed(polls, events.STAGE_PROGRESS)),
         connections=events.connection_events(polls),
     )
-
-    status = driver_status(last_known(polls))
-    spark_status = status.select("cluster_id", F.struct(*status.columns[1:]).alias("spark"))
-    present = final_pods(steps).where(~F.col("expired")).groupBy("cluster_id")
-    pods = present.agg(_sorted_list("name", *POD_TABLE.fields).alias("pods"), *headline_figures())
-    event = ("position", "poll_ts", "clock", "type", "entity", "action", "message")
-    newest = events.recent_events(feed).groupBy("cluster_id").agg(_sorted_list(*event).alias("events"))
-    return (
-        spark_status.join(pods, "cluster_id", "left")
-        .join(newest, "cluster_id", "left")
-        .withColumns({name: F.coalesce(name, F.array()) for name in ("pods", "events")})
-        .fillna({"executor_pods": 0, "driver_present": False, "storage_running": False})
-    )
+    return assemble_documents(last_known(polls), final_pods(steps).where(~F.col("expired")), feed)
 
 
 def publish_dashboard(docs: DataFrame, target: str) -> DataFrame:
@@ -59,7 +45,3 @@ def publish_dashboard(docs: DataFrame, target: str) -> DataFrame:
         length_or_zero("events").alias("event_count"),
         F.get("events", 0)["message"].alias("last_message"),
     )
-
-
-def _sorted_list(*fields: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct(*fields)))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallywatch.sales.cleaning import REQUIRED
 from tallywatch.sales.summaries import MARKET
-from tallywatch.sources.order_files import ORDER_COLUMNS, fitting_types, split_order_lines, type_name, with_types
+from tallywatch.sources.csv_files import fitting_types, type_name
+from tallywatch.sources.order_files import ORDER_COLUMNS, split_order_lines, with_types
 from tallywatch.storage import checkpoint
 
 

@@ -7,18 +7,20 @@ Spark chooses the names of the files it writes, so a restored file is a folder,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.sources.order_files import ORDER_COLUMNS
-
 LINES_PER_PIECE = 100_000
 
 _PIECE_FOLDER = "piece="
 
 
 def restore_order_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Write archived CSV lines into a new ``folder``. Every piece starts with a header."""
-    pieces = _in_pieces(lines, lines_per_piece)
-    headers = pieces.select("piece").distinct().withColumn("line", F.lit(",".join(ORDER_COLUMNS)))
-    content = pieces.where(F.col("line_no") != 1).unionByName(headers, allowMissingColumns=True)
+    """Write archived CSV lines into a new ``folder``. Every piece starts with its file's header."""
+    is_header = F.col("line_no") == 1
+    first_lines = lines.where(is_header).select("file_name", "line").dropDuplicates(["file_name"])
+    pieces = lines.select("file_name", _piece(lines_per_piece)).distinct()
+    headers = pieces.join(first_lines, "file_name", "left").fillna("", "line").select("piece", "line")
+    content = _in_pieces(lines.where(~is_header), lines_per_piece).unionByName(headers, allowMissingColumns=True)
+    # A line that itself ends in a carriage return is ended by CRLF, so that it keeps its own.
+    content = content.withColumn("line", F.concat_ws("", "line", F.when(F.col("line").endswith("\r"), "\r")))
     _write(content, folder)
 
 
@@ -44,9 +46,13 @@ def with_origin(scan: DataFrame) -> DataFrame:
     return located.withColumns(origin)
 
 
-def _in_pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
+def _piece(lines_per_piece: int) -> Column:
     number = F.greatest(F.floor(F.col("line_no") / lines_per_piece), F.lit(0))
-    return lines.select(F.concat_ws("-", number, "file_name").alias("piece"), "line_no", "line")
+    return F.concat_ws("-", number, "file_name").alias("piece")
+
+
+def _in_pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
+    return lines.select(_piece(lines_per_piece), "line_no", "line")
 
 
 def _write(pieces: DataFrame, folder: str) -> None:

@@ -1,14 +1,11 @@
-"""Order CSV files: eight fields by position under a header, with ``\\"`` for a quote inside quotes.
+"""Order CSV files: eight fields by position under a header."""
 
-Fields are always split as text first. Types are applied afterwards and field by field, so a bad
-value costs only itself, and declared and inferred types follow the same spelling rules.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from tallywatch.functions.parsing import is_blank, parse_as
+from tallywatch.sources.csv_files import infer_types, read_fields, split_line, with_named_types
 
 # The fields of an order line, in file order.
 ORDER_TYPES = {
@@ -23,17 +20,6 @@ ORDER_TYPES = {
 }
 ORDER_COLUMNS = list(ORDER_TYPES)
 ORDER_SCHEMA = StructType([StructField(name, data_type) for name, data_type in ORDER_TYPES.items()])
-TEXT_SCHEMA = StructType([StructField(name, StringType()) for name in ORDER_COLUMNS])
-CSV_OPTIONS = {"header": "true", "recursiveFileLookup": "true"}
-
-# The types that inference tries, narrowest first. A column that fits none is a string.
-_INFERABLE = {"integer": LongType(), "double": DoubleType(), "date": DateType()}
-_TYPE_BITS = {name: 1 << i for i, name in enumerate(_INFERABLE)}
-
-
-def read_order_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all files under ``folder`` as untrimmed text; empty and missing fields are null."""
-    return spark.read.options(**CSV_OPTIONS).schema(TEXT_SCHEMA).csv(folder)
 
 
 def with_types(fields: DataFrame, schema: StructType = ORDER_SCHEMA) -> DataFrame:
@@ -43,38 +29,13 @@ def with_types(fields: DataFrame, schema: StructType = ORDER_SCHEMA) -> DataFram
 
 def read_orders(spark: SparkSession, folder: str, schema: StructType = ORDER_SCHEMA) -> DataFrame:
     """Read a folder of order files against a declared schema."""
-    return with_types(read_order_fields(spark, folder), schema)
+    return with_types(read_fields(spark.read, folder, ORDER_COLUMNS), schema)
 
 
 def read_orders_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of order files with the types that all their values fit. Costs one extra scan."""
-    fields = read_order_fields(spark, folder)
-    found = fields.agg(*(type_name(F.bit_and(fitting_types(F.col(name)))).alias(name) for name in fields.columns))
-    types = found.first().asDict()
-    schema = StructType([StructField(name, _INFERABLE.get(kind, StringType())) for name, kind in types.items()])
-    return with_types(fields, schema)
-
-
-def fitting_types(text: Column) -> Column:
-    """A bit for each inferable type that ``text`` fits, null for null. ``bit_and`` combines values."""
-
-    def fits(kind: str) -> Column:
-        return parse_as(text, _INFERABLE[kind]).isNotNull()
-
-    # Numbers and dates start with a digit, sign or point. Most other text is settled without a pattern match.
-    return (
-        F.when(text >= ":", 0)
-        .when(fits("integer"), _TYPE_BITS["integer"] | _TYPE_BITS["double"])
-        .when(fits("double"), _TYPE_BITS["double"])
-        .when(fits("date"), _TYPE_BITS["date"])
-        .when(text.isNotNull(), 0)
-    )
-
-
-def type_name(bits: Column) -> Column:
-    """The narrowest type among ``fitting_types`` bits; ``string`` if there is none, or no value."""
-    candidates = (F.when(bits.bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items())
-    return F.coalesce(*candidates, F.lit("string"))
+    fields = read_fields(spark.read, folder, ORDER_COLUMNS)
+    return with_named_types(fields, infer_types(fields))
 
 
 def split_order_lines(lines: DataFrame) -> DataFrame:
@@ -84,5 +45,5 @@ def split_order_lines(lines: DataFrame) -> DataFrame:
     also see the files without records.
     """
     is_record = (F.col("line_no") != 1) & ~is_blank("line")
-    fields = F.when(is_record, F.from_csv("line", TEXT_SCHEMA.simpleString()))
-    return lines.select("file_name", is_record.alias("is_record"), F.inline(F.array(fields)))
+    fields = split_line(F.when(is_record, F.col("line")), ORDER_COLUMNS)
+    return lines.select("file_name", is_record.alias("is_record"), fields)

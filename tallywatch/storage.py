@@ -1,7 +1,9 @@
 """Shared storage for intermediate results, so that losing an executor loses none of them."""
 
+import json
 import tempfile
 import uuid
+from contextlib import closing, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,21 +16,20 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def write_note(spark: SparkSession, path: str, value: object) -> None:
+    """Store a small value as JSON."""
     file_system, location = hadoop_path(spark, path)
-    return file_system.exists(location)
+    with closing(file_system.create(location)) as stream:
+        stream.write(json.dumps([value]).encode())
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def read_note(spark: SparkSession, path: str, default: object = None):
+    """What ``write_note`` stored, or ``default`` if it never did or was cut short."""
     file_system, location = hadoop_path(spark, path)
-    file_system.createNewFile(location)
-
-
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """Base names of the files that match a glob pattern."""
-    file_system, location = hadoop_path(spark, pattern)
-    return [status.getPath().getName() for status in file_system.globStatus(location) or []]
+    if file_system.exists(location):
+        with closing(file_system.open(location)) as stream, suppress(json.JSONDecodeError):
+            return json.loads(stream.readAllBytes())[0]
+    return default
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,7 +1,8 @@
 """Jobs whose input may arrive in any order and however late.
 
 They are streaming aggregations in Spark's state store, without a watermark since nothing may be
-dropped. Each batch upserts the groups that it changed. Use the RocksDB state store for long runs.
+dropped. That store is RocksDB unless the session names another. Each batch upserts the groups
+that it changed.
 """
 
 from abc import abstractmethod
@@ -29,6 +30,7 @@ class RunningAggregate(StreamJob):
     input_table: str
     output_table: str
     keys: tuple[str, ...]
+    summary_keys: tuple[str, ...] = ()
 
     @abstractmethod
     def aggregate(self, rows: DataFrame) -> DataFrame:
@@ -37,13 +39,13 @@ class RunningAggregate(StreamJob):
     @cached_property
     def table(self) -> KeyedTable:
         schema = self.aggregate(empty_table(self.spark, RAW_SCHEMAS[self.input_table])).schema
-        return KeyedTable(self.spark, f"{self.target}/{self.output_table}", self.keys, schema)
+        return KeyedTable(self.spark, f"{self.target}/{self.output_table}", self.keys, schema, self.summary_keys)
 
     def stream(self) -> DataFrame:
         return self.aggregate(self.arriving(self.input_table))
 
     def writes(self, batch: DataFrame, batch_id: int) -> list[Write]:
-        return [partial(self.table.upsert, batch)]
+        return [partial(self.table.upsert, self.stage("groups", batch))]
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -57,7 +59,6 @@ class RolledUpAggregate(RunningAggregate):
     """
 
     summary_table: str
-    summary_keys: tuple[str, ...]
 
     @abstractmethod
     def summarise(self, groups: DataFrame) -> DataFrame:
@@ -69,8 +70,10 @@ class RolledUpAggregate(RunningAggregate):
         return KeyedTable(self.spark, f"{self.target}/{self.summary_table}", self.summary_keys, schema)
 
     def writes(self, batch: DataFrame, batch_id: int) -> list[Write]:
-        touched = self.table.upsert(batch, batch_id).select(*self.summary_keys)
-        return [partial(self.summary.upsert, self.summarise(self.table.read(among=touched)))]
+        changed = self.stage("groups", batch)
+        merged = self.table.upsert(changed)
+        touched = merged.rows(self.spark).join(changed, list(self.summary_keys), "left_semi")
+        return [lambda: merged, partial(self.summary.section(changed).upsert, self.summarise(touched))]
 
     def result(self) -> DataFrame:
         return self.summary.read()

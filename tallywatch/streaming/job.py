@@ -2,29 +2,30 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallywatch.concurrency import run_together
+from tallywatch.session import guarded
 from tallywatch.sources.tables import RAW_SCHEMAS, publish
+from tallywatch.streaming.sinks import Journal
 
-# A pending write, which takes the id of its batch.
-Write = Callable[[int], object]
+# A pending write: it appends to a log, or stages and returns a replacement.
+Write = Callable[[], object]
 
 
 class StreamJob(ABC):
     """A job that turns files arriving under ``source`` into tables under ``target``.
 
-    After a failure Spark hands the unfinished batch to ``handle`` again under the same id. The sinks
-    key their writes by that id, which makes delivery exactly-once.
+    After a failure Spark hands the unfinished batch to ``handle`` again under the same id. Logs and
+    the journal go by that id, which makes delivery exactly-once.
     """
 
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, source: str, target: str, max_files_per_batch: int | None = None):
-        self.spark, self.source, self.target = spark, source, target
+        self.spark, self.source, self.target = guarded(spark), source, target
         self.max_files_per_batch = max_files_per_batch
 
     @abstractmethod
@@ -56,7 +57,12 @@ class StreamJob(ABC):
         self.start().awaitTermination()
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        run_together(self.spark, [partial(write, batch_id) for write in self.writes(batch, batch_id)])
+        journal = Journal(self.spark, f"{self.target}/_journal")
+        if journal.finish() < batch_id:
+            journal.commit(batch_id, run_together(self.spark, self.writes(batch, batch_id)))
+        else:
+            # The tables have this batch already, but Spark's own state advances only as the batch is read.
+            batch.write.save(format="noop", mode="append")
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows that a batch uses more than once. The next batch overwrites them, so nothing piles up."""

@@ -11,21 +11,27 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.operators.ranking import latest
 from tallywatch.operators.skew import tiled_lookup
 from tallywatch.streaming.job import Write
 from tallywatch.streaming.sinks import KeyedTable
-from tallywatch.telemetry.polls import Follow, poll_order, with_previous
+from tallywatch.telemetry.polls import APPLICATION, Follow, poll_order, with_previous
+
+# Rows that hold a poll's lists are large, so few of them make a bucket.
+POLLS_PER_BUCKET = 256
+
+# The ids and last poll of so many keys take a few megabytes.
+_BROADCAST_KEYS = 100_000
 
 
 class PollMemory:
-    """What the batches before ``batch_id`` left under ``path``. Keys never expire.
+    """What earlier batches left under ``path``. Keys never expire, but dormant ones cost a batch nothing.
 
-    Following a batch's rows adds to ``writes``, which store what the next batch must remember.
+    Following a batch's rows adds to ``writes``, which store what the next batch must remember: each key's last
+    row, and how many of its rows were ``ignored`` because they came at or behind it.
     """
 
-    def __init__(self, path: str, batch_id: int):
-        self.path, self.batch_id = path, batch_id
+    def __init__(self, path: str):
+        self.path = path
         self.writes: list[Write] = []
 
     def of(self, subject: str) -> Follow:
@@ -33,11 +39,20 @@ class PollMemory:
         return partial(self._follow, f"{self.path}/{subject}")
 
     def _follow(self, path: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        table = KeyedTable(rows.sparkSession, path, keys, rows.schema)
-        remembered = table.read(before=self.batch_id, among=rows)
-        self.writes.append(partial(table.upsert, latest(rows.unionByName(remembered), keys, "poll_id")))
-
-        marked = remembered.withColumn("handled", F.col("poll_id"))
+        schema = rows.withColumn("ignored", F.lit(0).cast("long")).schema
+        together = [key for key in keys if key in APPLICATION]
+        section = KeyedTable(rows.sparkSession, path, keys, schema, together, POLLS_PER_BUCKET).section(rows)
+        remembered = section.rows.withColumn("handled", F.col("poll_id"))
+        marks = remembered.select(*keys, "handled")
+        if section.size <= _BROADCAST_KEYS:
+            arrived = rows.join(F.broadcast(marks), list(keys), "left")
+        else:
+            arrived = tiled_lookup(rows, marks, keys, poll_order(keys).block)
         is_new = F.col("handled").isNull() | (F.col("poll_id") > F.col("handled"))
-        arrived = tiled_lookup(rows, marked.select(*keys, "handled"), keys, poll_order(keys).block).where(is_new)
-        return with_previous(arrived.unionByName(marked), keys).where(is_new).drop("handled")
+
+        everything = arrived.withColumn("ignored", (~is_new).cast("long")).unionByName(remembered).groupBy(*keys)
+        last_row = F.max_by(F.struct(*rows.columns), "poll_id").alias("row")
+        last = everything.agg(last_row, F.sum("ignored").alias("ignored"))
+        self.writes.append(partial(section.replace, last.select("row.*", "ignored")))
+        in_line = arrived.where(is_new).unionByName(remembered.drop("ignored"))
+        return with_previous(in_line, keys).where(is_new).drop("handled")

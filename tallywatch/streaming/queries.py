@@ -9,10 +9,13 @@ from tallywatch.streaming import aggregates, watchers
 from tallywatch.streaming.job import StreamJob
 from tallywatch.streaming.replay import replay
 from tallywatch.streaming.sales import SalesStream
+from tallywatch.telemetry.polls import POLL
 
 
-def _over_ordered_polls(job_type: type[StreamJob], spark: SparkSession, sf_dir: str) -> DataFrame:
-    return replay(job_type, read_raw(spark, sf_dir, "poll_docs"), F.col("poll_id")).result()
+def _over_ordered_polls(job_type: type[watchers.PollJob], spark: SparkSession, sf_dir: str) -> DataFrame:
+    texts = (listing.column for listing in job_type.listings)
+    docs = read_raw(spark, sf_dir, "poll_docs").select(*POLL, "apps", *texts)
+    return replay(job_type, docs, F.col("poll_id")).result()
 
 
 def _over_scrambled_lines(job_type: type[StreamJob], spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -30,6 +33,11 @@ def driver_status_watcher(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _over_ordered_polls(watchers.DriverStatusWatcher, spark, sf_dir)
 
 
+def cluster_state_publisher(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The entries of every cluster's state document, as republished while polls arrive."""
+    return _over_ordered_polls(watchers.StatePublisher, spark, sf_dir)
+
+
 def event_feed_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The JSON records that the live event feed delivers."""
     return _over_ordered_polls(watchers.EventFeed, spark, sf_dir)
@@ -62,7 +70,7 @@ def flow_throughput_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pod_failure_alerts_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Periods with several failed pods, from polls in the order in which they were received."""
-    docs = read_raw(spark, sf_dir, "poll_docs")
+    docs = read_raw(spark, sf_dir, "poll_docs").select(*POLL, "received_ts", "pods")
     return replay(aggregates.PodFailureAlerts, docs, F.unix_micros("received_ts")).result()
 
 

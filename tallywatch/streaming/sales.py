@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallywatch.sales.cleaning import clean_sales
 from tallywatch.sales.summaries import MARKET
-from tallywatch.sources.order_files import CSV_OPTIONS, TEXT_SCHEMA, with_types
+from tallywatch.sources.csv_files import read_fields
+from tallywatch.sources.order_files import ORDER_COLUMNS, with_types
 from tallywatch.sources.tables import RAW_SCHEMAS
 from tallywatch.streaming.job import StreamJob, Write
 from tallywatch.streaming.sinks import AppendLog, KeyedTable
@@ -16,8 +17,8 @@ from tallywatch.streaming.sinks import AppendLog, KeyedTable
 class SalesStream(StreamJob):
     """Keep the clean orders and both summaries current. A batch touches only its own groups and customers.
 
-    The stored figures are all additive. The mean is derived on reading, and a customer's number of
-    categories grows by the pairs of customer and category that have not been seen before.
+    Sums are added to the stored ones, and the mean is derived from them. A customer's number of categories
+    grows by the pairs of customer and category that have not been seen before.
     """
 
     @property
@@ -25,32 +26,39 @@ class SalesStream(StreamJob):
         return AppendLog(self.spark, f"{self.target}/clean_sales", f"{RAW_SCHEMAS['raw_orders']}, total_amount double")
 
     def region_category_stats(self) -> DataFrame:
-        mean = F.try_divide("total_revenue", "priced_lines").alias("avg_order_value")
-        return self._groups.read().select(*MARKET, "order_count", "total_revenue", mean, "total_quantity")
+        return self._groups.read()
 
     def result(self) -> DataFrame:
         """The stored ``customer_stats``."""
         return self._customers.read()
 
     def stream(self) -> DataFrame:
-        return clean_sales(with_types(self.reader().options(**CSV_OPTIONS).schema(TEXT_SCHEMA).csv(self.source)))
+        return clean_sales(with_types(read_fields(self.reader(), self.source, ORDER_COLUMNS)))
 
     def writes(self, batch: DataFrame, batch_id: int) -> list[Write]:
         clean = self.clean.append(batch, batch_id)
-        purchases = self.stage("purchases", _purchases(clean, self._seen.read(before=batch_id, among=clean)))
+        seen = self._seen.section(clean)
+        purchases = self.stage("purchases", _purchases(clean, seen.rows))
+        sums = self._group_sums.accumulate(_group_increments(clean))
+        groups = sums.rows(self.spark).withColumn("avg_order_value", F.try_divide("total_revenue", "priced_lines"))
         return [
-            partial(self._groups.accumulate, _group_increments(clean)),
-            partial(self._seen.upsert, purchases.where(F.col("categories_bought") == 1)),
-            partial(self._customers.accumulate, purchases.drop("category")),
+            lambda: sums,
+            partial(self._groups.upsert, groups),
+            partial(seen.replace, purchases),
+            partial(self._customers.accumulate, purchases.where("in_batch").drop("category", "in_batch")),
         ]
 
     @property
     def _groups(self) -> KeyedTable:
-        schema = (
-            "region string, category string, order_count bigint, "
-            "total_revenue double, priced_lines bigint, total_quantity bigint"
-        )
-        return KeyedTable(self.spark, f"{self.target}/region_category_stats", MARKET, schema)
+        return self._by_market("region_category_stats", "avg_order_value double")
+
+    @property
+    def _group_sums(self) -> KeyedTable:
+        return self._by_market("_memory/groups", "priced_lines bigint")
+
+    def _by_market(self, name: str, for_mean: str) -> KeyedTable:
+        figures = f"order_count bigint, total_revenue double, {for_mean}, total_quantity bigint"
+        return KeyedTable(self.spark, f"{self.target}/{name}", MARKET, f"region string, category string, {figures}")
 
     @property
     def _customers(self) -> KeyedTable:
@@ -79,4 +87,5 @@ def _purchases(clean: DataFrame, seen: DataFrame) -> DataFrame:
         F.count("order_id").alias("order_count"),
         F.sum("total_amount").alias("total_spent"),
         (1 - F.count("seen_before")).alias("categories_bought"),
+        F.bool_or(F.col("seen_before").isNull()).alias("in_batch"),
     )

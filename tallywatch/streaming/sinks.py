@@ -1,27 +1,32 @@
-"""Exactly-once append and upsert for ``foreachBatch``, on plain files."""
+"""Exactly-once append and upsert for ``foreachBatch``, on folders that any Parquet or JSON reader can open."""
 
+from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallywatch import storage
+from tallywatch.concurrency import run_together
 from tallywatch.operators.ranking import latest
-from tallywatch.operators.skew import broadcast_if_small
 from tallywatch.sources.tables import JSON_OPTIONS, empty_table, publish
+from tallywatch.storage import read_note, write_note
 
-_COMMITTED = "_committed_"
+_MOST_BUCKETS = 1 << 16
 
 
-def _committed_batches(spark: SparkSession, table_path: str) -> list[int]:
-    markers = storage.matching_names(spark, f"{table_path}/*/{_COMMITTED}*")
-    return sorted(int(marker.removeprefix(_COMMITTED)) for marker in markers)
+def _struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def _column_names(schema: StructType | str) -> list[str]:
-    return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
+def _options(file_format: str) -> dict[str, str]:
+    return JSON_OPTIONS if file_format == "json" else {}
+
+
+def _bucket(clustered_by: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*clustered_by), F.lit(buckets)).cast("int").alias("bucket")
 
 
 @dataclass(frozen=True)
@@ -36,87 +41,173 @@ class AppendLog:
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch and return it as stored. A delivered batch is never written again."""
         folder = f"{self.path}/batch={batch_id}"
-        marker = f"{folder}/{_COMMITTED}{batch_id}"
-        if not storage.exists(self.spark, marker):
-            shaped = rows.select(_column_names(self.schema))
-            shaped.write.save(folder, self.file_format, "overwrite", **self._options())
-            storage.touch(self.spark, marker)
+        if self._last_delivered() < batch_id:
+            shaped = rows.select(_struct(self.schema).names)
+            shaped.write.save(folder, self.file_format, "overwrite", **_options(self.file_format))
+            write_note(self.spark, f"{self.path}/_delivered", batch_id)
         return self._load(folder)
 
     def read(self) -> DataFrame:
         """All rows of the batches that were written to the end."""
-        committed = _committed_batches(self.spark, self.path)
-        if not committed:
+        last = self._last_delivered()
+        if last < 0:
             return empty_table(self.spark, self.schema)
-        return self._load(self.path).where(F.col("batch") <= committed[-1]).drop("batch")
+        return self._load(self.path).where(F.col("batch") <= last).drop("batch")
 
-    def _load(self, folder: str) -> DataFrame:
-        return self.spark.read.load(folder, self.file_format, self.schema, **self._options())
+    def _last_delivered(self) -> int:
+        return read_note(self.spark, f"{self.path}/_delivered", -1)
 
-    def _options(self) -> dict[str, str]:
-        return JSON_OPTIONS if self.file_format == "json" else {}
+    def _load(self, folder: str) -> DataFrame:
+        return self.spark.read.load(folder, self.file_format, self.schema, **_options(self.file_format))
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet table with one row per key, in which null is a key like any other.
+    """A table with one row per key, in which null is a key like any other, in ``bucket=<n>`` folders.
 
-    A batch writes only the rows that it changes, and reading takes each key's newest row. Every
-    ``compact_every``-th batch writes the whole table instead, so reads never go further back than
-    that. Batches take turns in twice as many folders, which bounds the space used and leaves the
-    previous generation intact for readers that are still on it.
+    A hash of ``clustered_by``, by default the whole key, picks the bucket, and a batch reads and rewrites only
+    the buckets that it touches. Their number doubles when they outgrow ``bucket_rows`` on average, so that a
+    batch costs about the same however large the table has become.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     schema: StructType | str
-    compact_every: int = 10
-
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table, optionally as it was ``before`` a batch and only for the keys found ``among`` some rows.
-
-        ``among`` may have just some of the key columns.
-        """
-        committed = _committed_batches(self.spark, self.path)
-        visible = [batch_id for batch_id in committed if before is None or batch_id < before]
-        empty = empty_table(self.spark, self.schema)
-        if not visible:
-            return empty
-
-        compacted = visible[-1] - visible[-1] % self.compact_every
-        folders = [self._folder(batch_id) for batch_id in visible if batch_id >= compacted]
-        versions = self.spark.read.schema(self._stamped(empty, 0).schema).parquet(*folders)
-        if among is not None:
-            versions = self._narrowed(versions, among)
-        current = versions if len(folders) == 1 else latest(versions, self.keys, "_batch")
-        return current.where(~F.col("_deleted")).select(empty.columns)
-
-    def upsert(self, rows: DataFrame, batch_id: int, delete_where: str | None = None) -> DataFrame:
-        """Insert or replace ``rows`` and return them as stored. The column ``delete_where`` marks deletions."""
-        changes = self._stamped(rows, batch_id, delete_where)
-        if batch_id > 0 and batch_id % self.compact_every == 0:
-            everything = changes.unionByName(self._stamped(self.read(before=batch_id), batch_id - 1))
-            changes = latest(everything, self.keys, "_batch").where(~F.col("_deleted"))
-        written = publish(changes, self._folder(batch_id))
-        storage.touch(self.spark, f"{self._folder(batch_id)}/{_COMMITTED}{batch_id}")
-        return written.where(F.col("_batch") == batch_id)
-
-    def accumulate(self, increments: DataFrame, batch_id: int) -> None:
-        """Add ``increments`` to the stored figures. A figure stays null until it meets a value."""
-        both = increments.unionByName(self.read(before=batch_id, among=increments))
-        sums = (F.sum(name).alias(name) for name in both.columns if name not in self.keys)
-        self.upsert(both.groupBy(*self.keys).agg(*sums), batch_id)
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/slot-{batch_id % (2 * self.compact_every)}"
-
-    def _stamped(self, rows: DataFrame, batch_id: int, delete_where: str | None = None) -> DataFrame:
+    clustered_by: Sequence[str] = ()
+    bucket_rows: int = 4096
+    file_format: str = "parquet"
+
+    def read(self) -> DataFrame:
+        sizes = self._sizes()
+        return Section(self, sizes, range(len(sizes))).rows
+
+    def section(self, touching: DataFrame) -> "Section":
+        """The buckets in which the given rows belong. Those rows may be read here, so they should be stored."""
+        sizes = self._sizes()
+        touched = touching.select(_bucket(self.clustered_by or self.keys, len(sizes))).distinct()
+        return Section(self, sizes, [bucket for (bucket,) in touched.collect()] if len(sizes) > 1 else [0])
+
+    def upsert(self, rows: DataFrame) -> "Replacement":
+        """Stage the insertion or replacement of ``rows``."""
+        return self.section(rows).upsert(rows)
+
+    def accumulate(self, increments: DataFrame) -> "Replacement":
+        """Stage the addition of ``increments`` to the stored figures. A figure stays null until it meets a value."""
+        section = self.section(increments)
+        sums = (F.sum(name).alias(name) for name in increments.columns if name not in self.keys)
+        return section.replace(increments.unionByName(section.rows).groupBy(*self.keys).agg(*sums))
+
+    def _sizes(self) -> list[int]:
+        return read_note(self.spark, f"{self.path}/_bucket_rows", [0])
+
+
+@dataclass(frozen=True)
+class Section:
+    """Some ``buckets`` of a table whose buckets hold ``sizes`` rows."""
+
+    table: KeyedTable
+    sizes: list[int]
+    buckets: Sequence[int]
+
+    @property
+    def size(self) -> int:
+        return sum(self.sizes[bucket] for bucket in self.buckets)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        table = self.table
+        folders = [f"{table.path}/bucket={bucket}" for bucket in self.buckets if self.sizes[bucket]]
+        if not folders:
+            return empty_table(table.spark, table.schema)
+        return table.spark.read.load(folders, table.file_format, table.schema, **_options(table.file_format))
+
+    def upsert(self, changes: DataFrame, delete_where: str | None = None) -> "Replacement":
+        """Stage ``changes`` that belong in these buckets. The column ``delete_where`` marks deletions."""
         deleted = F.col(delete_where) if delete_where else F.lit(False)
-        columns = _column_names(self.schema)
-        return rows.select(*columns, F.lit(batch_id).cast("long").alias("_batch"), deleted.alias("_deleted"))
+        marked = changes.select(*self.rows.columns, deleted.alias("_deleted"))
+        if self.size:
+            # Stored rows have no mark, so they sort behind any change.
+            marked = latest(marked.unionByName(self.rows, allowMissingColumns=True), self.table.keys, "_deleted")
+        return self.replace(marked.where(~F.col("_deleted").eqNullSafe(True)))
+
+    def replace(self, rows: DataFrame) -> "Replacement":
+        """Stage ``rows`` as the whole new content of these buckets. The table stays as it is for now."""
+        table, folder = self.table, f"{self.table.path}/_staged/rows"
+        clustered_by = list(table.clustered_by or table.keys)
+        staged = publish(rows.select(self.rows.columns), folder)
+
+        def counted(buckets: int) -> Counter:
+            stored = table.spark.read.schema(staged.schema).parquet(folder)
+            return Counter(dict(stored.groupBy(_bucket(clustered_by, buckets)).count().collect()))
+
+        buckets, replaced = len(self.sizes), set(self.buckets)
+        others = Section(table, self.sizes, [bucket for bucket in range(buckets) if bucket not in replaced])
+        sizes = counted(buckets) + Counter({bucket: self.sizes[bucket] for bucket in others.buckets})
+        while sizes.total() > buckets * table.bucket_rows and buckets < _MOST_BUCKETS:
+            buckets *= 2
+        if buckets > len(self.sizes):
+            others.rows.write.parquet(folder, mode="append")
+            sizes, replaced = counted(buckets), range(len(self.sizes))
+        return Replacement(
+            path=table.path,
+            file_format=table.file_format,
+            staged=folder,
+            schema=staged.schema.jsonValue(),
+            clustered_by=clustered_by,
+            sizes=[sizes[bucket] for bucket in range(buckets)],
+            emptied=[bucket for bucket in replaced if not sizes[bucket] and (self.sizes[bucket] or buckets == 1)],
+        )
+
+
+@dataclass(frozen=True)
+class Replacement:
+    """Staged buckets of a table, described in plain values so that a journal can hold them."""
+
+    path: str
+    file_format: str
+    staged: str
+    schema: dict
+    clustered_by: list[str]
+    sizes: list[int]
+    emptied: list[int]
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(StructType.fromJson(self.schema)).parquet(self.staged)
+
+    def apply(self, spark: SparkSession) -> None:
+        """Overwrite the table's buckets with the staged ones. Doing so again is harmless."""
+        rows, options = self.rows(spark), _options(self.file_format)
+        placed = rows.select("*", _bucket(self.clustered_by, len(self.sizes)))
+        writer = (placed.hint("rebalance", "bucket") if len(self.sizes) > 1 else placed).write
+        writer.save(self.path, self.file_format, "overwrite", "bucket", partitionOverwriteMode="dynamic", **options)
+        for bucket in self.emptied:
+            rows.limit(0).write.save(f"{self.path}/bucket={bucket}", self.file_format, "overwrite", **options)
+        write_note(spark, f"{self.path}/_bucket_rows", self.sizes)
+
+
+@dataclass(frozen=True)
+class Journal:
+    """Makes the replacements of one batch take effect all together, if need be after a restart.
+
+    No table changes until all of a batch's replacements are staged and noted here. A batch that fails before
+    that finds the tables as they were, and one that fails later is finished from the note.
+    """
+
+    spark: SparkSession
+    path: str
 
-    def _narrowed(self, versions: DataFrame, among: DataFrame) -> DataFrame:
-        shared = [key for key in self.keys if key in among.columns]
-        wanted = broadcast_if_small(among.select(*(F.col(key).alias(f"_{key}") for key in shared)).distinct())
-        return versions.join(wanted, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in shared], "left_semi")
+    def commit(self, batch_id: int, outcomes: Sequence[object]) -> None:
+        """Apply those ``outcomes`` that are replacements."""
+        replacements = [asdict(outcome) for outcome in outcomes if isinstance(outcome, Replacement)]
+        write_note(self.spark, f"{self.path}/prepared", [batch_id, replacements])
+        self.finish()
+
+    def finish(self) -> int:
+        """Apply what is noted but not yet applied, and return the id of the last committed batch, or -1."""
+        applied = read_note(self.spark, f"{self.path}/applied", -1)
+        prepared, replacements = read_note(self.spark, f"{self.path}/prepared", [applied, []])
+        if prepared != applied:
+            run_together(self.spark, [partial(Replacement(**noted).apply, self.spark) for noted in replacements])
+            write_note(self.spark, f"{self.path}/applied", prepared)
+        return prepared

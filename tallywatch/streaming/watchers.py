@@ -1,24 +1,27 @@
 """Jobs over arriving poll documents.
 
 Batches must follow each cluster's ``poll_id`` order; within a batch any order will do. A poll at or
-below the last one handled is ignored, so redelivery is harmless. The batch reports recover polls
-that arrived too late for that.
+below the last one handled is ignored and counted, so redelivery is harmless. The batch reports and
+``plans.feed_repair`` recover polls that arrived too late.
 """
 
 from abc import abstractmethod
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallywatch.concurrency import run_together
 from tallywatch.sources.tables import RAW_SCHEMAS, empty_table
 from tallywatch.streaming.job import StreamJob, Write
-from tallywatch.streaming.memory import PollMemory
-from tallywatch.streaming.sinks import AppendLog, KeyedTable
+from tallywatch.streaming.memory import POLLS_PER_BUCKET, PollMemory
+from tallywatch.streaming.sinks import AppendLog, KeyedTable, Replacement
 from tallywatch.telemetry import events
+from tallywatch.telemetry.documents import EVENT_FIELDS, assemble_documents, document_entries
 from tallywatch.telemetry.driver_status import driver_status, last_known, status_figures
 from tallywatch.telemetry.executors import BYTE_COUNTERS, flow_throughput, flows
 from tallywatch.telemetry.listings import DRIVER_LISTS, Listing
-from tallywatch.telemetry.pod_table import POD_TABLE, final_pods
+from tallywatch.telemetry.pod_table import LABELLED_PODS, final_pods
 from tallywatch.telemetry.polls import CLUSTER, decode_deliveries, narrowed
 
 
@@ -31,14 +34,22 @@ class PollJob(StreamJob):
         return decode_deliveries(self.arriving("poll_docs"), *self.listings)
 
     def writes(self, batch: DataFrame, batch_id: int) -> list[Write]:
-        memory = PollMemory(f"{self.target}/_memory", batch_id)
-        outputs = self.outputs(self.stage("polls", batch.distinct()), memory)
+        memory = PollMemory(f"{self.target}/_memory")
+        outputs = self.outputs(self.stage("polls", batch.distinct()), memory, batch_id)
         return outputs + memory.writes
 
     @abstractmethod
-    def outputs(self, polls: DataFrame, memory: PollMemory) -> list[Write]:
+    def outputs(self, polls: DataFrame, memory: PollMemory, batch_id: int) -> list[Write]:
         """What to write for one batch of decoded polls, which holds each of them once."""
 
+    def ignored(self, subject: str) -> DataFrame:
+        """Per cluster, how many rows came too late, or again, for the detector of ``subject``.
+
+        Those of ``pods``, ``stages`` and ``connections`` count polls, and that of ``counters`` executors' sightings.
+        """
+        remembered = self.spark.read.parquet(f"{self.target}/_memory/{subject}")
+        return remembered.groupBy("cluster_id").agg(F.sum("ignored").alias("ignored"))
+
 
 class PollLog(PollJob):
     """A job whose only output is a log, ``<target>/events``, of the rows that it derives."""
@@ -54,8 +65,8 @@ class PollLog(PollJob):
     def log(self) -> AppendLog:
         return AppendLog(self.spark, f"{self.target}/events", self.schema, self.file_format)
 
-    def outputs(self, polls: DataFrame, memory: PollMemory) -> list[Write]:
-        return [partial(self.log.append, self.derive(polls, memory))]
+    def outputs(self, polls: DataFrame, memory: PollMemory, batch_id: int) -> list[Write]:
+        return [partial(self.log.append, self.derive(polls, memory), batch_id)]
 
     def result(self) -> DataFrame:
         return self.log.read()
@@ -135,9 +146,10 @@ class FlowThroughput(PollJob):
             "cluster_id string, minute_start timestamp, "
             "read_bytes bigint, write_bytes bigint, shuffle_bytes bigint, flow_count bigint"
         )
-        return KeyedTable(self.spark, f"{self.target}/throughput", ["cluster_id", "minute_start"], schema)
+        keys = ["cluster_id", "minute_start"]
+        return KeyedTable(self.spark, f"{self.target}/throughput", keys, schema, clustered_by=["minute_start"])
 
-    def outputs(self, polls: DataFrame, memory: PollMemory) -> list[Write]:
+    def outputs(self, polls: DataFrame, memory: PollMemory, batch_id: int) -> list[Write]:
         minutes = self.stage("minutes", flow_throughput(flows(polls, memory.of("counters"))))
         return [partial(self.series.accumulate, minutes)]
 
@@ -148,30 +160,32 @@ class FlowThroughput(PollJob):
 class PodWatcher(PollJob):
     """Keep every cluster's pod table current, and log the pods' lifecycle events."""
 
-    listings = (POD_TABLE,)
+    listings = (LABELLED_PODS,)
 
     @property
     def pods(self) -> KeyedTable:
         schema = (
             "cluster_id string, name string, status string, role string, ready boolean, created string, "
-            "last_seen_poll_id bigint, missed_ts timestamp"
+            "labels string, last_seen_poll_id bigint, missed_ts timestamp"
         )
-        return KeyedTable(self.spark, f"{self.target}/pods", ["cluster_id", "name"], schema)
+        return KeyedTable(self.spark, f"{self.target}/pods", ["cluster_id", "name"], schema, clustered_by=CLUSTER)
 
     @property
     def log(self) -> AppendLog:
         return AppendLog(self.spark, f"{self.target}/events", PodEvents.schema)
 
-    def outputs(self, polls: DataFrame, memory: PollMemory) -> list[Write]:
+    def outputs(self, polls: DataFrame, memory: PollMemory, batch_id: int) -> list[Write]:
         steps = self.stage("steps", events.pod_steps(polls, memory.of("pods")))
-        stored = self.pods.read(before=memory.batch_id, among=polls)
-        return [
-            partial(self.pods.upsert, final_pods(steps, stored), delete_where="expired"),
-            partial(self.log.append, events.announced_changes(steps)),
-        ]
+        announced = events.announced_changes(steps)
+        return [partial(self.updated_pods, steps), partial(self.log.append, announced, batch_id)]
+
+    def updated_pods(self, steps: DataFrame, clusters: DataFrame | None = None) -> Replacement:
+        """The pods after ``steps``, with all those of the steps' clusters or of more ``clusters``."""
+        section = self.pods.section(steps if clusters is None else clusters)
+        return section.upsert(final_pods(steps, section.rows), delete_where="expired")
 
     def result(self) -> DataFrame:
-        return self.pods.read().drop("missed_ts")
+        return self.pods.read().drop("labels", "missed_ts")
 
 
 class DriverStatusWatcher(PollJob):
@@ -182,19 +196,23 @@ class DriverStatusWatcher(PollJob):
     @cached_property
     def known(self) -> KeyedTable:
         no_polls = decode_deliveries(empty_table(self.spark, RAW_SCHEMAS["poll_docs"]), *self.listings)
-        return KeyedTable(self.spark, f"{self.target}/status", CLUSTER, last_known(no_polls).schema)
+        schema = last_known(no_polls).schema
+        return KeyedTable(self.spark, f"{self.target}/status", CLUSTER, schema, bucket_rows=POLLS_PER_BUCKET)
 
     @property
     def log(self) -> AppendLog:
         return AppendLog(self.spark, f"{self.target}/events", events.FEED_SCHEMA)
 
-    def outputs(self, polls: DataFrame, memory: PollMemory) -> list[Write]:
-        known = last_known(polls, self.known.read(before=memory.batch_id, among=polls))
+    def outputs(self, polls: DataFrame, memory: PollMemory, batch_id: int) -> list[Write]:
         feed = events.as_feed(
             stages=events.stage_events(narrowed(polls, events.STAGE_PROGRESS), memory.of("stages")),
             connections=events.connection_events(polls, memory.of("connections")),
         )
-        return [partial(self.known.upsert, known), partial(self.log.append, feed)]
+        return [partial(self.updated_status, polls), partial(self.log.append, feed, batch_id)]
+
+    def updated_status(self, polls: DataFrame) -> Replacement:
+        section = self.known.section(polls)
+        return section.replace(last_known(polls, section.rows))
 
     def status(self) -> DataFrame:
         """Each cluster's connection and application with its job, stage and executor lists."""
@@ -202,3 +220,44 @@ class DriverStatusWatcher(PollJob):
 
     def result(self) -> DataFrame:
         return status_figures(self.status())
+
+
+class StatePublisher(PollJob):
+    """Keep every cluster's JSON document in ``<target>/cluster_state`` current, from the two watchers' tables.
+
+    A batch rebuilds only the documents of its own clusters. Each carries its newest events over to the next.
+    """
+
+    listings = (LABELLED_PODS, *DRIVER_LISTS)
+
+    @cached_property
+    def _watchers(self) -> tuple[PodWatcher, DriverStatusWatcher]:
+        return tuple(watcher(self.spark, self.source, self.target) for watcher in (PodWatcher, DriverStatusWatcher))
+
+    @cached_property
+    def documents(self) -> KeyedTable:
+        of_pods, of_drivers = self._watchers
+        parts = (of_drivers.known.schema, of_pods.pods.schema, events.FEED_SCHEMA)
+        schema = assemble_documents(*(empty_table(self.spark, part) for part in parts)).schema
+        path = f"{self.target}/cluster_state"
+        return KeyedTable(self.spark, path, CLUSTER, schema, bucket_rows=POLLS_PER_BUCKET, file_format="json")
+
+    def outputs(self, polls: DataFrame, memory: PollMemory, batch_id: int) -> list[Write]:
+        of_pods, of_drivers = self._watchers
+        steps = self.stage("steps", events.pod_steps(polls, memory.of("pods")))
+        updates = [partial(of_pods.updated_pods, steps, polls), partial(of_drivers.updated_status, polls)]
+        pods, known = run_together(self.spark, updates)
+        raised = events.as_feed(
+            pods=events.announced_changes(steps),
+            stages=events.stage_events(narrowed(polls, events.STAGE_PROGRESS), memory.of("stages")),
+            connections=events.connection_events(polls, memory.of("connections")),
+        )
+        published = self.documents.section(polls)
+        earlier = published.rows.select("cluster_id", F.inline("events")).drop("position")
+        feed = raised.select("cluster_id", *EVENT_FIELDS).unionByName(earlier)
+        polled = known.rows(self.spark).join(polls.select("cluster_id").distinct(), "cluster_id")
+        documents = assemble_documents(polled, pods.rows(self.spark), feed)
+        return [lambda: pods, lambda: known, partial(published.upsert, documents)]
+
+    def result(self) -> DataFrame:
+        return document_entries(self.documents.read())
