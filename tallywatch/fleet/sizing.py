@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.quantities import memory_setting_mib, ratio
-from tallywatch.history.tables import History
+from tallywatch.history.backlog import task_waits
+from tallywatch.history.tables import TABLES, History
 from tallywatch.operators.intervals import overlap_profile
 from tallywatch.storage import checkpoint
 from tallywatch.telemetry.executors import without_driver
@@ -23,6 +24,7 @@ class SizingPolicy:
     min_runs: int = 2
     runs_to_cover: float = 0.9
     target_core_use: float = 0.7
+    backlog_to_serve: float = 0.25
     target_memory_use: float = 0.7
     tolerated_starved_share: float = 0.1
     memory_step_mib: int = 256
@@ -30,19 +32,24 @@ class SizingPolicy:
 
 
 def run_profiles(docs: DataFrame, history: History) -> DataFrame:
-    """Per named run: what it asked for and got, how many tasks it kept going, and how its memory held up."""
+    """Per named run: what it asked for and got, how many tasks ran and waited, and how its memory held up."""
     signs = ["error_class", "disk_spill_bytes"]
+    settings = ["app_name", "executor_cores", "executor_memory"]
+    history = history.parsed_once(TABLES, [*signs, *settings, "task_attempt", "planned_tasks"])
     tasks = checkpoint(history.tasks(*signs).select("app_id", "launch_ms", "finish_ms", *signs))
     concurrency = overlap_profile(tasks, ["app_id"], "launch_ms", "finish_ms").select(
-        "app_id", (F.col("total") / F.col("covered")).alias("mean_tasks"), F.col("peak").alias("peak_tasks")
+        "app_id", "covered", (F.col("total") / F.col("covered")).alias("mean_tasks"), F.col("peak").alias("peak_tasks")
     )
+    waited = task_waits(history).groupBy("app_id").agg(F.sum(F.col("launch_ms") - F.col("queued_ms")).alias("wait_ms"))
+    planned = F.greatest("submission.planned_tasks", "completion.planned_tasks")
+    widths = history.stage_attempts("planned_tasks").groupBy("app_id").agg(F.max(planned).alias("widest_stage"))
     strain = tasks.groupBy("app_id").agg(
         F.bool_or(F.col("error_class").endswith("OutOfMemoryError")).alias("starved"),
         F.bool_or(F.col("disk_spill_bytes") > 0).alias("spilled"),
     )
     gauges = without_driver(entries(decode_deliveries(docs, EXECUTORS.only("memory_used", "max_memory")), EXECUTORS))
     memory = gauges.groupBy("app_id").agg(F.max(ratio(F.col("memory_used"), F.col("max_memory"))).alias("memory_share"))
-    asked = history.applications("app_name", "executor_cores", "executor_memory").select(
+    asked = history.applications(*settings).select(
         "app_id",
         "app_name",
         "start_ms",
@@ -55,17 +62,25 @@ def run_profiles(docs: DataFrame, history: History) -> DataFrame:
         .join(strain, "app_id")
         .join(_peak_executors(history), "app_id", "left")
         .join(memory, "app_id", "left")
+        .join(widths, "app_id", "left")
+        .join(waited, "app_id", "left")
+        .withColumn("mean_waiting", F.coalesce(F.col("wait_ms") / F.col("covered"), F.lit(0.0)))
+        .drop("wait_ms", "covered")
     )
 
 
 def executor_sizing_advice(docs: DataFrame, history: History, policy: SizingPolicy | None = None) -> DataFrame:
     """One row per recurring application name: its latest settings, the evidence, and what to ask for.
 
-    Executors: enough cores to run most runs' mean concurrency at the target use, but no more than their
-    peak. Memory: the polled peaks scaled to the target use; at least double what starved, if runs
-    keep running out; and never less than now without polled evidence, or if tasks spill or starve.
+    Executors: enough cores to run most runs' mean concurrency at the target use and to take on a share of the
+    tasks that queued, but no more than a run could keep busy. Memory: the polled peaks scaled to the target
+    use; at least double what starved, if runs keep running out; and never less than now without polled
+    evidence, or if tasks spill or starve.
     """
     policy = policy or SizingPolicy()
+    waiting = F.col("mean_waiting")
+    demand = F.col("mean_tasks") / policy.target_core_use + policy.backlog_to_serve * waiting
+    usable = F.greatest("peak_tasks", F.when(waiting > 0, F.col("widest_stage")))
 
     def most_runs(value: Column) -> Column:
         return F.percentile_approx(value, policy.runs_to_cover)
@@ -84,7 +99,8 @@ def executor_sizing_advice(docs: DataFrame, history: History, policy: SizingPoli
             newest("cores").alias("executor_cores"),
             newest("memory_mib").alias("current_memory_mib"),
             F.percentile_approx("peak_executors", 0.5).alias("current_executors"),
-            most_runs(F.least(F.col("mean_tasks") / policy.target_core_use, "peak_tasks")).alias("cores_needed"),
+            most_runs(waiting).alias("waiting_tasks"),
+            most_runs(F.least(demand, usable)).alias("cores_needed"),
             most_runs(F.col("memory_share") * F.col("memory_mib")).alias("used_mib"),
             F.max(F.when(F.col("starved"), F.col("memory_mib"))).alias("starved_mib"),
         )
@@ -96,6 +112,7 @@ def executor_sizing_advice(docs: DataFrame, history: History, policy: SizingPoli
         "polled_runs",
         "out_of_memory_runs",
         "spilling_runs",
+        "waiting_tasks",
         "executor_cores",
         "current_executors",
         executors.alias("advised_executors"),

@@ -1,6 +1,6 @@
-"""How well the fleet's capacity serves its applications: idle cores, waiting jobs and unreliable hosts."""
+"""How well the fleet's capacity serves its applications: idle cores, costly code, waiting jobs, bad hosts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.quantities import ratio
@@ -37,6 +37,38 @@ def allocation_efficiency(history: History) -> DataFrame:
     )
 
 
+def call_site_profile(history: History) -> DataFrame:
+    """Where each program's task time goes over all its runs, by the line of code that names the stage.
+
+    Time is wasted in tasks that did not succeed. In the others, what the executor did not spend running is overhead.
+    """
+    metrics = ["run_ms", "gc_ms", "cpu_ns"]
+    history = history.parsed_once(
+        ["applications", "stage_submissions", "stages", "tasks"], ["app_name", "stage_name", "duration_ms", *metrics]
+    )
+    succeeded = F.col("reason") == "Success"
+    amounts = {
+        "tasks": F.lit(1),
+        "task_ms": F.col("duration_ms"),
+        "wasted_ms": F.when(~succeeded, F.col("duration_ms")).otherwise(0),
+        **{name: F.when(succeeded, F.col(name)).otherwise(0) for name in ("run_ms", "gc_ms")},
+        "cpu_ms": F.when(succeeded, F.col("cpu_ns") / 1e6).otherwise(0.0),
+    }
+    tasks = history.tasks("duration_ms", *metrics).groupBy(*ATTEMPT)
+    attempts = tasks.agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    totals = [F.sum(name).alias(name) for name in amounts]
+    call_site = F.coalesce("completion.stage_name", "submission.stage_name").alias("call_site")
+    of_runs = attempts.join(history.stage_attempts("stage_name"), list(ATTEMPT), "left").groupBy("app_id", call_site)
+    named = salted_lookup(of_runs.agg(*totals), history.applications("app_name"), ["app_id"], "call_site")
+    sites = named.groupBy("app_name", "call_site").agg(F.count("*").alias("runs"), *totals)
+    return sites.withColumns(
+        {
+            "overhead_ms": F.col("task_ms") - F.col("wasted_ms") - F.col("run_ms"),
+            "time_share": F.try_divide("task_ms", F.sum("task_ms").over(Window.partitionBy("app_name"))),
+        }
+    )
+
+
 def job_start_delays(history: History) -> DataFrame:
     """How long each job that ran any task waited for its first one, say for executors to come up."""
     launches = history.tasks().groupBy(*ATTEMPT).agg(F.min("launch_ms").alias("first_launch_ms"))

@@ -93,6 +93,8 @@ KINDS = {
             "task_attempt": copied("Task Info/Attempt", "long"),
             "executor_id": copied("Task Info/Executor ID", "string"),
             "host": copied("Task Info/Host", "string"),
+            "run_ms": _metric("Executor Run Time"),
+            "cpu_ns": _metric("Executor CPU Time"),
             "gc_ms": _metric("JVM GC Time"),
             "disk_spill_bytes": _metric("Disk Bytes Spilled"),
             "input_bytes": _metric("Input Metrics/Bytes Read"),

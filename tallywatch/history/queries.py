@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.history import capacity, reviews, stage_graphs, task_analysis, task_models
+from tallywatch.history import backlog, capacity, reviews, stage_graphs, task_analysis, task_models
 from tallywatch.history.tables import History
 from tallywatch.sources.event_logs import archived_log_lines
 from tallywatch.sources.tables import read_raw
@@ -105,3 +105,13 @@ def job_start_delays(spark: SparkSession, sf_dir: str) -> DataFrame:
 def host_reliability(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hosts on which more tasks fail than their workload explains."""
     return capacity.host_reliability(_history(spark, sf_dir))
+
+
+def call_site_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The task time of each program's lines of code, split into computing, collection, overhead and waste."""
+    return capacity.call_site_profile(_history(spark, sf_dir))
+
+
+def task_backlog_spells(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stretches in which tasks queued for cores, and how soon more executors came."""
+    return backlog.task_backlog_spells(_history(spark, sf_dir))

@@ -4,6 +4,8 @@ SELECT app_id, ids[1]::BIGINT AS task_id, (body ->> '/Stage ID')::INT AS stage_i
        body ->> '/Task Info/Host' AS host,
        (body ->> '/Task Info/Launch Time')::BIGINT AS launch_ms, at_ms AS finish_ms, at_ms - launch_ms AS duration_ms,
        body ->> '/Task End Reason/Reason' AS reason, body ->> '/Task End Reason/Class Name' AS error_class,
+       coalesce((metrics ->> '/Executor Run Time')::BIGINT, 0) AS ran_ms,
+       coalesce((metrics ->> '/Executor CPU Time')::BIGINT, 0) AS cpu_ns,
        coalesce((metrics ->> '/JVM GC Time')::BIGINT, 0) AS gc_ms,
        coalesce((metrics ->> '/Disk Bytes Spilled')::BIGINT, 0) AS spilled,
        coalesce((metrics ->> '/Input Metrics/Bytes Read')::BIGINT, 0) AS input_read,
