@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.sales import category_repair, cleaning, estimates, quality, rankings, segments, summaries
+from tallywatch.sales import behaviour, category_repair, cleaning, estimates, quality, rankings, segments, summaries
 from tallywatch.sources.tables import read_raw
 
 
@@ -128,3 +128,13 @@ def category_repair_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Regions and categories that a stray spelling splits off, with their revenue."""
     return quality.spelling_variants(clean_sales(spark, sf_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Customers by the month of their first purchase, and how many of them buy in each later month."""
+    return behaviour.customer_cohort_retention(clean_sales(spark, sf_dir))
+
+
+def products_bought_together(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pairs of products that are repeatedly in one order, and how much more often than by chance."""
+    return behaviour.products_bought_together(clean_sales(spark, sf_dir))
