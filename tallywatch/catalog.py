@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywatch.fleet import queries as fleet_queries
 from tallywatch.history import queries as history_queries
 from tallywatch.plans import queries as plan_queries
+from tallywatch.plans.csv_ingest import ingest_csv
 from tallywatch.plans.dashboard import publish_dashboard
+from tallywatch.plans.feed_repair import repair_feed
 from tallywatch.plans.history_load import load_history
+from tallywatch.plans.history_watch import refresh_history
+from tallywatch.plans.run_audit import audit_runs
 from tallywatch.plans.sales_etl import run_sales_etl, run_sales_etl_inferred
 from tallywatch.plans.telemetry_ingest import ingest_telemetry
 from tallywatch.sales import queries as sales_queries
+from tallywatch.sources.event_logs import read_event_logs
 from tallywatch.sources.tables import RAW_SCHEMAS
 from tallywatch.streaming import aggregates, watchers
 from tallywatch.streaming import queries as streaming_queries
@@ -21,14 +26,24 @@ from tallywatch.streaming.sales import SalesStream
 from tallywatch.telemetry import queries as telemetry_queries
 
 Report = Callable[[SparkSession, str], DataFrame]
-BatchJob = Callable[[SparkSession, str, str], object]
+# Takes the session, one or two input folders, and the output folder.
+BatchJob = Callable[..., object]
+
+
+def _read_polls(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(RAW_SCHEMAS["poll_docs"]).parquet(folder, recursiveFileLookup=True)
 
 
 def _over_poll_folder(job: Callable[[DataFrame, str], DataFrame]) -> BatchJob:
-    def run(spark: SparkSession, source: str, target: str) -> DataFrame:
-        return job(spark.read.schema(RAW_SCHEMAS["poll_docs"]).parquet(source, recursiveFileLookup=True), target)
+    return lambda spark, polls, target: job(_read_polls(spark, polls), target)
+
+
+def _repair_feed(spark: SparkSession, polls: str, feed: str, target: str) -> DataFrame:
+    return repair_feed(_read_polls(spark, polls), watchers.EventFeed(spark, polls, feed).result(), target).late_polls
+
 
-    return run
+def _audit_runs(spark: SparkSession, polls: str, logs: str, target: str) -> DataFrame:
+    return audit_runs(_read_polls(spark, polls), read_event_logs(spark, logs), target)
 
 
 REPORTS: dict[str, Report] = {
@@ -44,12 +59,17 @@ BATCH_JOBS: dict[str, BatchJob] = {
     "telemetry": _over_poll_folder(ingest_telemetry),
     "dashboard": _over_poll_folder(publish_dashboard),
     "history": load_history,
+    "history-refresh": refresh_history,
+    "csv": ingest_csv,
+    "feed-repair": _repair_feed,
+    "run-audit": _audit_runs,
 }
 
 STREAM_JOBS: dict[str, type[StreamJob]] = {
     "sales": SalesStream,
     "pods": watchers.PodWatcher,
     "driver-status": watchers.DriverStatusWatcher,
+    "cluster-state": watchers.StatePublisher,
     "event-feed": watchers.EventFeed,
     "pod-events": watchers.PodEvents,
     "stage-events": watchers.StageEvents,

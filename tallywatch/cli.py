@@ -1,6 +1,8 @@
 """The command line: ``python -m tallywatch``, or ``spark-submit`` with this package's ``__main__.py``."""
 
 import argparse
+import inspect
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,15 @@ def _run_report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_batch(spark: SparkSession, options: argparse.Namespace) -> None:
-    _show(BATCH_JOBS[options.name](spark, options.source, options.target))
+    job = BATCH_JOBS[options.name]
+    _, *inputs, _ = inspect.signature(job).parameters
+    if len(options.source) != len(inputs):
+        raise SystemExit(f"Before its output folder, {options.name} takes: {', '.join(inputs)}.")
+    while True:
+        _show(job(spark, *options.source, options.target))
+        if options.pause is None:
+            return
+        time.sleep(options.pause)
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -60,9 +70,10 @@ def _parser() -> argparse.ArgumentParser:
     stream = commands.add_parser("stream", help="start or resume a streaming job")
     for command, jobs, run in ((batch, BATCH_JOBS, _run_batch), (stream, STREAM_JOBS, _run_stream)):
         command.add_argument("name", choices=jobs)
-        command.add_argument("source", help="input folder")
+        command.add_argument("source", nargs="+" if command is batch else None, help="input folder")
         command.add_argument("target", help="output folder")
         command.set_defaults(run=run)
+    batch.add_argument("--pause", type=float, help="run again and again, with this many seconds in between")
     stream.add_argument("--every", help='keep running at an interval such as "10 seconds", instead of catching up once')
     stream.add_argument("--max-files-per-batch", type=int, help="work off a backlog in batches of this many files")
     return parser

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.history import records
+from tallywatch.plans.csv_ingest import ingest_csv
 from tallywatch.plans.dashboard import publish_dashboard
 from tallywatch.plans.history_load import load_history
+from tallywatch.plans.run_audit import audit_runs
 from tallywatch.plans.sales_etl import run_sales_etl, run_sales_etl_inferred
 from tallywatch.plans.telemetry_ingest import ingest_telemetry
 from tallywatch.sales.cleaning import clean_sales
 from tallywatch.sources.archives import restore_event_logs, restore_order_files
-from tallywatch.sources.event_logs import read_event_logs
+from tallywatch.sources.event_logs import archived_log_lines, read_event_logs
 from tallywatch.sources.order_files import read_orders
 from tallywatch.sources.tables import publish, read_raw
 from tallywatch.storage import scratch_folder
@@ -65,3 +67,14 @@ def event_log_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 def history_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load all event log files into history tables; returns the application list."""
     return load_history(spark, _log_folder(spark, sf_dir), scratch_folder(spark, "history"))
+
+
+def csv_folder_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the CSV files without knowing their layout; returns a profile of the table's columns."""
+    return ingest_csv(spark, _order_folder(spark, sf_dir), scratch_folder(spark, "csv"))
+
+
+def submitted_run_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish how each submitted run ended, whether it overran and whether it left executors behind."""
+    lines = archived_log_lines(read_raw(spark, sf_dir, "event_log_lines"))
+    return audit_runs(read_raw(spark, sf_dir, "poll_docs"), lines, scratch_folder(spark, "runs"))
