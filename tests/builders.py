@@ -113,6 +113,11 @@ def job_end(job: int, time: int, result: str = "JobSucceeded") -> dict:
     return record("JobEnd", {"Job ID": job, "Completion Time": time, "Job Result": {"Result": result}})
 
 
+def stage_start(stage: int, time: int, tasks: int = 2, name: str | None = None) -> dict:
+    info = {"Stage ID": stage, "Stage Attempt ID": 0, "Stage Name": name, "Number of Tasks": tasks}
+    return record("StageSubmitted", {"Stage Info": info | {"Submission Time": time}})
+
+
 def stage_end(stage: int, start: int, end: int, attempt: int = 0, parents=(), failure: str | None = None) -> dict:
     info = {"Stage ID": stage, "Stage Attempt ID": attempt, "Stage Name": f"step {stage}", "Number of Tasks": 2}
     outcome = {"Parent IDs": list(parents), "Submission Time": start, "Completion Time": end, "Failure Reason": failure}
@@ -133,6 +138,8 @@ def task_end(
     """``stage`` is a stage and its attempt, ``partition`` a task index and its attempt."""
     info = {"Task ID": task, "Index": partition[0], "Attempt": partition[1], "Executor ID": executor}
     metrics = {
+        "Executor Run Time": (end - start) // 2,
+        "Executor CPU Time": (end - start) * 250_000,
         "JVM GC Time": moved % 7,
         "Disk Bytes Spilled": moved % 3,
         "Input Metrics": {"Bytes Read": moved},
@@ -161,6 +168,9 @@ def log(app: str, *entries: dict | str) -> list[dict]:
     ]
 
 
+def log_lines(spark: SparkSession, *logs: list[dict]) -> DataFrame:
+    return archived_log_lines(table(spark, "event_log_lines", [line for lines in logs for line in lines]))
+
+
 def history(spark: SparkSession, *logs: list[dict]) -> History:
-    lines = table(spark, "event_log_lines", [line for lines in logs for line in lines])
-    return History.from_lines(archived_log_lines(lines))
+    return History.from_lines(log_lines(spark, *logs))

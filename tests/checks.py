@@ -4,6 +4,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallywatch.definitions import definition
 from tallywatch.sources.tables import RAW_SCHEMAS
@@ -36,7 +37,7 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 
 def assert_same_rows(result: DataFrame, expected: pa.Table, label: str = "result") -> None:
-    assert result.columns == expected.column_names
+    assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     found, wanted = rows(result), rows(expected)
     for one, other in zip(found, wanted, strict=False):
         if one != other:

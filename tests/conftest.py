@@ -1,9 +1,11 @@
 import os
 from collections.abc import Callable, Iterator
 
+import pyarrow.dataset
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tallywatch import storage
 from tallywatch.session import build_session
 from tests.builders import write_tables
 from tests.hostile import hostile_tables
@@ -42,6 +44,20 @@ def settings(spark) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def scratch_tables(monkeypatch) -> list[tuple[DataFrame, int]]:
+    """Fills with the query behind every scratch table that the test writes, and that table's number of rows."""
+    written, store = [], storage._stored
+
+    def recording(rows: DataFrame, path: str) -> DataFrame:
+        stored = store(rows, path)
+        written.append((rows, pyarrow.dataset.dataset(path.removeprefix("file:")).count_rows()))
+        return stored
+
+    monkeypatch.setattr(storage, "_stored", recording)
+    return written
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -4,19 +4,46 @@ import json
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tallywatch.history.reviews import job_history
 from tallywatch.history.tables import History
+from tallywatch.plans.csv_ingest import ingest_csv
 from tallywatch.plans.dashboard import publish_dashboard
+from tallywatch.plans.feed_repair import repair_feed
 from tallywatch.plans.history_load import load_history
+from tallywatch.plans.history_watch import refresh_history
+from tallywatch.plans.run_audit import audit_runs
 from tallywatch.plans.sales_etl import run_sales_etl, run_sales_etl_inferred
 from tallywatch.plans.telemetry_ingest import ingest_telemetry
+from tallywatch.sales.quality import csv_file_quality
+from tallywatch.sources.archives import restore_order_files
+from tallywatch.sources.event_logs import damaged_logs, read_event_logs
+from tallywatch.sources.order_files import read_orders
 from tallywatch.sources.tables import read_raw
+from tallywatch.streaming.sinks import Replacement
 from tallywatch.telemetry.episodes import pod_lifecycles
 from tallywatch.telemetry.events import event_feed
 from tallywatch.telemetry.pod_table import executor_report
 from tallywatch.telemetry.snapshots import SNAPSHOTS, job_progress
-from tests.builders import CSV_HEADER, app_end, app_start, as_line, job_start, pod, poll, polls, task_end, write_lines
+from tests.builders import (
+    CSV_HEADER,
+    app_end,
+    app_start,
+    as_line,
+    at,
+    job_end,
+    job_start,
+    log,
+    log_lines,
+    pod,
+    poll,
+    polls,
+    stage_end,
+    table,
+    task_end,
+    write_lines,
+)
 from tests.checks import assert_same_rows, defined, rows
 
 ORDERS = [
@@ -64,7 +91,19 @@ def test_ingest_replaces_all_snapshot_tables(spark, tmp_path, odd_tables):
     ingest_telemetry(polls(spark, poll(1, cluster="gone", pods=[pod("old")])), str(tmp_path))
     ingest_telemetry(read_raw(spark, odd_tables, "poll_docs"), str(tmp_path))
     for name in SNAPSHOTS:
-        assert_same_rows(spark.read.parquet(str(tmp_path / name)), defined(name, odd_tables))
+        assert_same_rows(spark.read.parquet(str(tmp_path / name)).drop("date"), defined(name, odd_tables))
+
+
+def test_a_reader_of_one_day_skips_the_other_days_files(spark, tmp_path):
+    ingest_telemetry(polls(spark, poll(1, 0, pods=[pod("e")]), poll(2, 60, pods=[pod("e")])), str(tmp_path))
+    write_lines(tmp_path / "logs" / "app", *(as_line(task_end(day, day * 86_400_000, 10**9)) for day in (0, 1)))
+    load_history(spark, str(tmp_path / "logs"), str(tmp_path))
+    first_days = [("pod_snapshots", "2024-11-05", "poll_id", 1), ("tasks", "1970-01-01", "task_id", 0)]
+    for name, day, column, kept in first_days:
+        one_day = spark.read.parquet(str(tmp_path / name)).where(f"date = '{day}'")
+        (other_day,) = (part for part in (tmp_path / name).glob("*/*.parquet") if day not in str(part))
+        other_day.write_text("Reading this would fail.")
+        assert rows(one_day, column) == [(kept,)]
 
 
 def test_reports_read_just_their_fields_from_ingested_polls(spark, tmp_path, odd_tables, settings):
@@ -84,7 +123,8 @@ def test_a_state_document_keeps_the_last_application_after_a_disconnect(spark, t
     lines = [line for part in (tmp_path / "cluster_state").glob("*.json") for line in part.read_text().splitlines()]
     watched, dark = sorted(map(json.loads, lines), key=lambda document: document["cluster_id"])
 
-    assert watched["pods"] == [{"name": "e", "status": "removing", "role": "executor", "ready": False, "created": ""}]
+    described = {"name": "e", "status": "removing", "role": "executor", "ready": False, "created": ""}
+    assert watched["pods"] == [described | {"labels": "spark-role=executor"}]
     assert (watched["spark"]["connected"], watched["spark"]["app_id"]) == (False, "x")
     assert [job["job_id"] for job in watched["spark"]["jobs"]] == [7]
     assert [event["action"] for event in watched["events"]] == ["disconnected", "destroyed", "connected", "started"]
@@ -128,3 +168,138 @@ def test_the_last_record_wins_when_a_log_is_read_in_many_splits(spark, tmp_path,
     settings({"spark.sql.files.maxPartitionBytes": "1500"})
     write_lines(tmp_path / "logs" / "app", *(as_line(app_start(f"name {i}", 100 - i)) for i in range(100)))
     assert rows(load_history(spark, str(tmp_path / "logs"), str(tmp_path / "out")), "app_name") == [("name 99",)]
+
+
+def packed_by_spark(spark, codec: str, text: str) -> bytes:
+    jvm = spark._jvm
+    target = jvm.java.io.ByteArrayOutputStream()
+    packer = jvm.org.apache.spark.io.CompressionCodec.createCodec(jvm.org.apache.spark.SparkConf(), codec)
+    stream = packer.compressedOutputStream(target)
+    stream.write(text.encode())
+    stream.close()
+    return target.toByteArray()
+
+
+@pytest.mark.parametrize("codec", ["lz4", "lzf", "snappy", "zstd"])
+def test_logs_in_sparks_own_codecs_are_read_and_damaged_ones_named(spark, tmp_path, codec):
+    lines = [as_line(task_end(number, 0, number)) for number in range(1_500)] + ["é" * 300, "", "last"]
+    packed = packed_by_spark(spark, codec, "\n".join(lines))
+    (tmp_path / f"whole 100%.{codec}").write_bytes(packed)
+    (tmp_path / f"tiny.{codec}.inprogress").write_bytes(packed_by_spark(spark, codec, "x\n"))
+    # The damage is made up for the test.
+    (tmp_path / f"cut.{codec}").write_bytes(packed[:-40])
+    (tmp_path / f"other.{codec}").write_text("not in this format at all")
+
+    read = read_event_logs(spark, str(tmp_path))
+    found = read.orderBy("position").toPandas().groupby("app_id").line.agg(list)
+    assert (found["whole 100%"], found["tiny"], len(found["other"])) == (lines, ["x"], 1)
+    assert len(found["cut"]) > 1_000 and found["cut"][:-1] == lines[: len(found["cut"]) - 1]
+    assert rows(damaged_logs(read), "path") == [(f"file:{tmp_path}/{name}.{codec}",) for name in ("cut", "other")]
+
+
+def test_a_log_folder_is_followed_without_reloading_unchanged_logs(spark, tmp_path, monkeypatch, scratch_tables):
+    source, target = tmp_path / "logs", tmp_path / "out"
+
+    def refreshed() -> list[tuple]:
+        scratch_tables.clear()
+        overview = refresh_history(spark, str(source), str(target))
+        return rows(overview, "app_id", "completed", "broken_lines", "running_jobs", "failed_jobs", "stage_tasks")
+
+    job = [job_start(0, 1, {0: []}), task_end(0, 1, 2), stage_end(0, 1, 2), job_end(0, 3, "JobFailed")]
+    story = [app_start("grows", 0), *job]
+    text = "".join(f"{as_line(entry)}\n" for entry in [*story, app_end(4)])
+    write_lines(source / "old", *(as_line(task_end(number, 0, 1)) for number in range(100)))
+    (source / "new.inprogress").write_text(text[: text.index("Task Info")])
+    assert refreshed() == [("new", False, 1, 1, 0, 0), ("old", False, 0, 0, 0, 0)]
+
+    (source / "new.inprogress").rename(source / "new.lz4").write_bytes(packed_by_spark(spark, "lz4", text))
+    (source / "bad.snappy").write_text("Made-up damage.")
+    apply = Replacement.apply
+
+    def apply_all_but_jobs(replacement, session):
+        assert not replacement.path.endswith("jobs"), "staged crash"
+        apply(replacement, session)
+
+    with monkeypatch.context() as crashing, pytest.raises(AssertionError, match="staged crash"):
+        crashing.setattr(Replacement, "apply", apply_all_but_jobs)
+        refreshed()
+    assert max(count for _, count in scratch_tables) == 7
+
+    assert refreshed() == [("bad", False, 1, 0, 0, 0), ("new", True, 0, 0, 1, 1), ("old", False, 0, 0, 0, 0)]
+    assert rows(pq.read_table(target / "jobs"), "app_id", "status") == [("new", "FAILED")]
+    assert rows(pq.read_table(target / "damaged_logs"), "path") == [(f"file:{source}/bad.snappy",)]
+
+
+def test_files_and_archived_lines_agree_on_tabs_and_carriage_returns(spark, tmp_path):
+    with_returns = ["1,ann,mu\rg,Home,2,5,2024-01-15,North", "2,bob,mug,Home,2,5,2024-01-15,South\r"]
+    lines = [CSV_HEADER, "\t", "  ", *with_returns, CSV_HEADER]
+    numbered = [{"file_name": "a.csv", "line_no": number, "line": line} for number, line in enumerate(lines, start=1)]
+    archive = table(spark, "order_csv_lines", numbered)
+    restore_order_files(archive, str(tmp_path / "raw"), lines_per_piece=4)
+    assert rows(read_orders(spark, str(tmp_path / "raw")), "product", "region") == [
+        (None, None),
+        ("mu\rg", "North"),
+        ("mug", "South\r"),
+        ("product", "region"),
+    ]
+    report = run_sales_etl(spark, str(tmp_path / "raw"), str(tmp_path / "out"))
+    assert (report.raw_count, report.clean_count) == (4, 2)
+    assert rows(csv_file_quality(archive), "raw_count", "clean_count") == [(4, 2)]
+
+
+def test_only_a_files_first_line_is_its_header_however_it_is_split(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    (tmp_path / "long.csv").write_bytes(b"h\r\n" + b"".join(b"%d,,,,,,,North\r\n" % number for number in range(100)))
+    for number in range(100, 105):
+        write_lines(tmp_path / f"{number}.csv", "", f"{number},,,,,,,North")
+    assert rows(read_orders(spark, str(tmp_path)), "order_id", "region") == [(number, "North") for number in range(105)]
+
+
+def test_any_csv_layout_is_named_by_its_first_header_and_typed_by_its_values(spark, tmp_path):
+    header = 'id,"net, in `€`.",,Day,day,unused'
+    write_lines(tmp_path / "raw" / "a 1.csv", header, "1,0.0,x,2024-02-29,1", "01,-0.0,X,,x,,extra")
+    write_lines(tmp_path / "raw" / "b.csv", "other,names", "", "2,3")
+    assert rows(ingest_csv(spark, str(tmp_path / "raw"), str(tmp_path))) == [
+        (0, "id", "integer", 3, 0, 2),
+        (1, "net, in `€`.", "double", 3, 0, 2),
+        (2, "_c2", "string", 2, 1, 2),
+        (3, "Day3", "date", 1, 2, 1),
+        (4, "day4", "string", 2, 1, 2),
+        (5, "unused", "string", 0, 3, 0),
+    ]
+    assert [str(field.type) for field in pq.read_table(tmp_path / "records").schema][:2] == ["int64", "double"]
+
+
+def test_an_event_raised_a_poll_too_late_is_retracted_and_added(spark, tmp_path):
+    timely = [poll(1, pods=[]), poll(3, pods=[pod("e")]), poll(1, cluster="calm", app="x")]
+    late = poll(2, pods=[pod("e")]) | {"received_ts": at(9)}
+    docs = polls(spark, *timely, late, late)
+    repair = repair_feed(docs, event_feed(polls(spark, *timely)), str(tmp_path))
+    assert rows(repair.late_polls) == [("c", 1), ("calm", 0)]
+    assert rows(repair.corrections, "poll_id", "change", "action") == [(2, "add", "started"), (3, "retract", "started")]
+    assert rows(repair.feed) == rows(event_feed(docs))
+
+
+def test_each_run_gets_the_outcome_of_its_driver_and_its_log(spark, tmp_path):
+    def drivers(**phases: str) -> list[dict]:
+        return [pod(f"{app}-driver", phase, "driver", spark_app_selector=app) for app, phase in phases.items()]
+
+    executor = pod("e", spark_app_selector="done")
+    docs = polls(
+        spark,
+        poll(1, 0, pods=drivers(done="Running", crash="Running", gone="Running", slow="Running")),
+        poll(2, 600, pods=[*drivers(done="Succeeded", crash="Failed", error="Failed"), executor]),
+        poll(3, 601, pods=[*drivers(done="Failed", slow="Running"), executor]),
+        poll(4, 602),
+    )
+    failed_job = [job_start(0, 0, {}), job_end(0, 1, "JobFailed")]
+    lines = log_lines(spark, log("done", app_end(1)), log("crash", "{"), log("error", *failed_job, app_end(1)))
+    audited = audit_runs(docs, lines, str(tmp_path))
+    assert rows(audited, "app_id", "log_state", "failed_jobs", "outcome", "overdue", "leftover_executors") == [
+        ("crash", "incomplete", 0, "crashed", False, 0),
+        ("done", "complete", 0, "succeeded", False, 1),
+        ("error", "complete", 1, "failed", False, 0),
+        ("gone", "missing", 0, "vanished", False, 0),
+        ("slow", "missing", 0, "open", True, 0),
+    ]

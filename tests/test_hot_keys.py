@@ -1,9 +1,13 @@
 """Work on a single key is spread over the tasks, whether its ids are dense or sparse."""
 
+from collections.abc import Iterator
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.history.reviews import app_run_regressions
+from tallywatch.history.tables import History
 from tallywatch.operators.skew import salted_lookup, tiled_lookup
 from tallywatch.operators.windows import collapse_runs, with_lag, with_running
 from tallywatch.telemetry import episodes, events, executors
@@ -28,10 +32,22 @@ def one_cluster(spark, numbering: str = "id") -> DataFrame:
     return spark.range(POLLS).selectExpr("'hot' AS cluster_id", f"{numbering} AS poll_id", "id AS turn")
 
 
+def shuffles(node) -> Iterator[list[int]]:
+    """The bytes in each partition of every shuffle below a node of an executed plan."""
+    kind = node.getClass().getSimpleName()
+    if kind == "ShuffleQueryStageExec" and node.mapStats().isDefined():
+        yield list(node.mapStats().get().bytesByPartitionId())
+    children = [node.children().apply(place) for place in range(node.children().size())]
+    for child in [node.plan()] if kind.endswith("QueryStageExec") else children:
+        yield from shuffles(child)
+
+
 def largest_task_share(result: DataFrame) -> float:
-    tasks = result.select(F.spark_partition_id().alias("task"))
-    counts = [count for _, count in tasks.groupBy("task").count().collect()]
-    return max(counts) / sum(counts)
+    """The largest share that one task has of the result's rows, or in any stage of the largest shuffle's bytes."""
+    tasks = result.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    counts = [count for _, count in tasks.collect()]
+    sizes = list(shuffles(tasks._jdf.queryExecution().executedPlan().executedPlan()))
+    return max(max(counts) / sum(counts), max(map(max, sizes)) / max(map(sum, sizes)))
 
 
 @pytest.mark.parametrize("numbering", NUMBERINGS.values(), ids=NUMBERINGS)
@@ -61,3 +77,9 @@ def test_reports_on_one_cluster_application_pod_and_executor(spark, report):
         "executors": F.format_string('[{"id": "1", "totalInputBytes": %d}]', "turn"),
     }
     assert largest_task_share(report(one_cluster(spark).withColumns(documents))) < 0.25
+
+
+def test_runs_of_one_name(spark):
+    every_minute = "id * 60000 AS start_ms", "id * 60000 + id % 999 AS end_ms"
+    runs = spark.range(POLLS).selectExpr("string(id) AS app_id", "'hot' AS app_name", *every_minute)
+    assert largest_task_share(app_run_regressions(History(lambda name, details: runs)).where("earlier_runs = 5")) < 0.25

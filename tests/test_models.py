@@ -15,7 +15,19 @@ from tallywatch.sales.segments import MEASURES, customer_segments
 from tallywatch.sources.event_logs import archived_log_lines
 from tallywatch.sources.tables import read_raw
 from tallywatch.telemetry.anomalies import executor_anomalies
-from tests.builders import app_start, environment, executor_added, history, log, order, poll, polls, table, task_end
+from tests.builders import (
+    app_start,
+    environment,
+    executor_added,
+    history,
+    log,
+    order,
+    poll,
+    polls,
+    stage_start,
+    table,
+    task_end,
+)
 from tests.checks import defined, rows
 
 CUSTOMER_SCHEMA = "customer_id string, order_count long, total_spent double, categories_bought long"
@@ -124,7 +136,8 @@ def test_task_models_train_on_one_featureless_task_or_not_at_all(spark):
 
 def test_planted_executors_are_the_only_anomalies(spark):
     rng = Random(8)
-    quirks = {(1, 2): {"pace": 1}, (2, 3): {"size": 9_000}, (3, 1): {"memory": 950}, (4, 0): {"failures": 3}}
+    quirks = {(0, 1): {"pace": 1}}
+    quirks |= {(1, 2): {"pace": 1}, (2, 3): {"size": 9_000}, (3, 1): {"memory": 950}, (4, 0): {"failures": 3}}
 
     def counters(app: int, executor: int, tick: int) -> dict:
         traits = {"pace": 6, "size": 1_000, "memory": 400, "failures": 0} | quirks.get((app, executor), {})
@@ -144,14 +157,16 @@ def test_planted_executors_are_the_only_anomalies(spark):
         for app in range(12)
         for tick in range(1, 30)
     ]
-    found = executor_anomalies(polls(spark, *docs))
+    lone = [poll(tick, cluster="lone", app="lone", executors=[counters(5, 0, tick)]) for tick in (1, 2)]
+    found = executor_anomalies(polls(spark, *docs, *lone, poll(1, cluster="mute", app="mute", executors=[{"id": "1"}])))
     assert rows(found.where("anomalous"), "app_id", "executor_id", "finding") == [
+        ("a0", "1", "high seconds_per_task"),
         ("a1", "2", "high seconds_per_task"),
         ("a2", "3", "high bytes_per_task"),
         ("a3", "1", "high memory_share"),
         ("a4", "0", "high failed_share"),
     ]
-    assert rows(found.where("score IS NULL"), "app_id") == [("a0",), ("a0",)]
+    assert rows(found.where("score IS NULL OR anomalous IS NULL"), "app_id", "anomalous") == [("mute", None)]
 
 
 def test_sizing_advice_follows_the_evidence(spark):
@@ -160,8 +175,14 @@ def test_sizing_advice_follows_the_evidence(spark):
         tasks = [task_end(number, 0, 1_000, error=error) for number in range(parallel_tasks)]
         return [log(f"{name}-{run}", app_start(name, run), environment(memory, "2"), *added, *tasks) for run in (1, 2)]
 
+    def queued(run: int) -> list[dict]:
+        tasks = [task_end(number, number // 2 * 1_000, (number // 2 + 1) * 1_000) for number in range(40)]
+        setup = [app_start("queued", run), environment("4g", "2"), executor_added("1", 0), stage_start(0, 0, tasks=40)]
+        return log(f"queued-{run}", *setup, *tasks)
+
     logs = history(
         spark,
+        *map(queued, (1, 2)),
         *runs("lavish", "8g", executors=10, parallel_tasks=3),
         *runs("starved", "1g", executors=2, parallel_tasks=4, error="java.lang.OutOfMemoryError"),
         *runs("unpolled", "4g", executors=2, parallel_tasks=4),
@@ -171,6 +192,7 @@ def test_sizing_advice_follows_the_evidence(spark):
     advice = executor_sizing_advice(docs, logs)
     assert rows(advice, "app_name", "advised_executors", "executor_advice", "advised_memory_mib", "memory_advice") == [
         ("lavish", 2, "lower", 4096, "lower"),
+        ("queued", 4, "raise", 4096, "keep"),
         ("starved", 2, "keep", 2048, "raise"),
         ("unpolled", 2, "keep", 4096, "keep"),
     ]

@@ -161,3 +161,14 @@ def test_components_equal_a_flood_fill(spark, small_graph_rows):
     flat = [(name, *link) for name, links in graphs.items() for link in links]
     found = components(spark.createDataFrame(flat, "graph string, node long, other long"), ["graph"], small_graph_rows)
     assert rows(found) == sorted(expected)
+
+
+def test_a_long_chain_costs_a_few_scratch_rows_per_node(spark, scratch_tables):
+    nodes = 100_000
+    chain = spark.range(1, nodes).selectExpr("'chain' AS graph", "id AS node", "id - 1 AS parent")
+    side_input = spark.sql(f"SELECT 'chain', {nodes // 2}L, -1L")
+    found = rows(ancestry(chain.union(side_input), ["graph"]), "node", "depth", "ancestors", "sources")
+    joined = [int(node >= nodes // 2) for node in range(nodes)]
+    expected = [(node, node, node + extra, min(node, 1) + extra) for node, extra in enumerate(joined)]
+    assert found == [(-1, 0, 0, 0), *expected]
+    assert sum(count for _, count in scratch_tables) < 12 * nodes

@@ -23,12 +23,12 @@ def untruncated_plans(settings):
 
 
 @pytest.mark.parametrize("name", ANALYSES)
-def test_no_report_pairs_all_rows_or_runs_python_row_by_row(spark, odd_tables, monkeypatch, name):
+def test_no_report_pairs_all_rows_or_runs_python_row_by_row(spark, odd_tables, monkeypatch, scratch_tables, name):
     parts, frame_type = [], type(spark.range(0))
     checkpoint = frame_type.checkpoint
     monkeypatch.setattr(frame_type, "checkpoint", lambda part: parts.append(part) or checkpoint(part))
     parts.append(REPORTS[name](spark, odd_tables))
-    for part in parts:
+    for part in [*parts, *(query for query, _ in scratch_tables)]:
         plan = part._jdf.queryExecution().executedPlan().toString()
         assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
 
@@ -63,10 +63,19 @@ def test_only_the_needed_texts_are_read_and_each_is_parsed_once(spark, sample_ta
 
 
 @pytest.mark.parametrize(
-    ("name", "tables"), [("app_core_usage", 1), ("app_run_regressions", 1), ("stage_history", 2), ("job_history", 3)]
+    ("name", "parses"),
+    [
+        ("app_core_usage", 1),
+        ("app_run_regressions", 1),
+        ("stage_history", 2),
+        ("job_history", 1),
+        ("call_site_profile", 1),
+        ("task_backlog_spells", 1),
+    ],
 )
-def test_each_history_table_is_parsed_once(spark, sample_tables, name, tables):
-    assert final_plan(REPORTS[name](spark, sample_tables)).count("from_json(") == tables
+def test_log_lines_are_parsed_once(spark, sample_tables, scratch_tables, name, parses):
+    result = REPORTS[name](spark, sample_tables)
+    assert sum(final_plan(query).count("from_json(") for query, _ in [(result, 0), *scratch_tables]) == parses
 
 
 @pytest.mark.parametrize("name", ["recent_events", "top_products_per_region", "stage_history"])

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from tallywatch import storage
+from tallywatch.sources.tables import read_raw
 
 
 def unconfigured_session(master: str) -> SimpleNamespace:
@@ -21,3 +22,28 @@ def test_intermediate_results_go_to_the_configured_folder(spark, settings, tmp_p
 def test_a_cluster_without_a_shared_folder_is_refused():
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
         storage.shared_folder(unconfigured_session("k8s://https://cluster.invalid"))
+
+
+def test_a_workspace_removes_replaced_tables_and_then_itself(spark, settings, tmp_path):
+    settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", storage.CHECKPOINT_SETTING: str(tmp_path)})
+    with storage.Workspace(spark, "loop") as work:
+        numbers = work.table("numbers", spark.range(9))
+        assert work.table("numbers", numbers.where("id < 4")).count() == 4
+        assert len(list(tmp_path.glob("loop-*/*"))) == 1
+    assert not list(tmp_path.glob("loop-*"))
+
+
+def test_a_note_that_was_cut_short_counts_as_absent(spark, tmp_path):
+    storage.write_note(spark, str(tmp_path / "whole"), 120)
+    (tmp_path / "torn").write_text((tmp_path / "whole").read_text()[:-2])
+    assert [storage.read_note(spark, str(tmp_path / name), -1) for name in ("whole", "torn", "absent")] == [120, -1, -1]
+
+
+def test_readers_guard_a_callers_session_but_respect_its_choices(spark, empty_tables):
+    plain, tuned, threshold = spark.newSession(), spark.newSession(), "spark.sql.autoBroadcastJoinThreshold"
+    tuned.conf.set(threshold, "1k")
+    for session in (plain, tuned):
+        read_raw(session, empty_tables, "poll_docs")
+        assert "RocksDB" in session.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert (plain.conf.get(threshold), tuned.conf.get(threshold)) == ("-1", "1k")
+    assert tuned.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None

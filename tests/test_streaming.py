@@ -1,6 +1,7 @@
 """Streams under redelivery, crashes and restarts, and the sinks that make those harmless."""
 
 import os
+from contextlib import suppress
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,14 +10,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallywatch.plans.dashboard import state_documents
 from tallywatch.sources.archives import restore_order_files
 from tallywatch.sources.tables import read_raw
 from tallywatch.streaming import aggregates, watchers
 from tallywatch.streaming.job import StreamJob
 from tallywatch.streaming.replay import replay
 from tallywatch.streaming.sales import SalesStream
-from tallywatch.streaming.sinks import AppendLog, KeyedTable
-from tests.builders import CSV_HEADER, arrow_table, at, pod, poll, write_lines
+from tallywatch.streaming.sinks import AppendLog, KeyedTable, Replacement
+from tests.builders import CSV_HEADER, arrow_table, at, pod, poll, polls, write_lines
 from tests.checks import assert_same_rows, defined, rows
 
 
@@ -97,13 +99,80 @@ def test_log_jobs_survive_reversed_logs_redelivery_and_a_crash(spark, odd_tables
     assert_same_rows(job.result(), defined(name, odd_tables))
 
 
-def test_sales_stream_ends_with_the_tables_of_the_batch_job(spark, odd_tables):
+def test_sales_stream_ends_with_the_plain_tables_of_the_batch_job(spark, odd_tables):
     lines = read_raw(spark, odd_tables, "order_csv_lines")
     job = replay(crashing_once(SalesStream), lines, F.length("file_name"), waves=4, land=restore_order_files)
     assert job.crashed
-    assert_same_rows(job.clean.read(), defined("csv_clean_sales", odd_tables))
-    assert_same_rows(job.region_category_stats(), defined("sales_etl", odd_tables))
-    assert_same_rows(job.result(), defined("sales_etl_stream", odd_tables))
+    published = {
+        "clean_sales": "csv_clean_sales",
+        "region_category_stats": "sales_etl",
+        "customer_stats": "sales_etl_stream",
+    }
+    for folder, name in published.items():
+        stored = spark.read.parquet(f"{job.target}/{folder}").drop("batch", "bucket")
+        assert_same_rows(stored, defined(name, odd_tables))
+
+
+def test_a_crash_between_two_tables_counts_no_file_twice(spark, folders, monkeypatch):
+    job, apply = SalesStream(spark, *folders), Replacement.apply
+
+    def apply_all_but_groups(replacement, session):
+        assert not replacement.path.endswith("region_category_stats"), "staged crash"
+        apply(replacement, session)
+
+    write_lines(Path(job.source, "a.csv"), CSV_HEADER, "1,ann,mug,Home,2,5,2001-09-09,North")
+    with monkeypatch.context() as crashing, suppress(StreamingQueryException):
+        crashing.setattr(Replacement, "apply", apply_all_but_groups)
+        job.catch_up()
+    assert job.region_category_stats().isEmpty()
+    job.catch_up()
+    assert rows(job.result()) == [("ann", 1, 10.0, 1)]
+    assert rows(job.region_category_stats()) == [("North", "Home", 1, 10.0, 10.0, 2)]
+
+
+@pytest.mark.parametrize("applications", [200, 20_000])
+def test_one_poll_costs_the_same_after_a_hundred_times_the_history(spark, folders, monkeypatch, applications):
+    def reading(poll_id: int, app: int, total: int) -> dict:
+        return poll(poll_id, app=f"app-{app}", executors=[{"id": "1", "totalInputBytes": total}])
+
+    def counting(table: KeyedTable, touching):
+        found = section(table, touching)
+        rows_read.append(found.rows.count())
+        return found
+
+    job = watchers.ExecutorFlows(spark, *folders)
+    deliver(job, *(reading(app, app, 5) for app in range(applications)))
+    files, rows_read, section = set(Path(job.target).rglob("*.parquet")), [], KeyedTable.section
+    monkeypatch.setattr(KeyedTable, "section", counting)
+    deliver(job, reading(applications, 7, 8))
+
+    assert rows(job.result().where(f"poll_id = {applications}"), "delta_bytes") == [(3,)]
+    assert 100 < sum(rows_read) <= 256
+    written = set(Path(job.target).rglob("*.parquet")) - files
+    assert sum(pq.read_metadata(path).num_rows for path in written) <= 2 * 256
+
+
+def test_late_polls_are_counted(spark, folders):
+    job = watchers.ConnectionEvents(spark, *folders)
+    deliver(job, poll(5, app="x"), poll(5, cluster="calm"))
+    deliver(job, poll(3), poll(4), poll(4), poll(6, app="x"))
+    assert rows(job.result(), "poll_id") == [(5,)]
+    assert rows(job.ignored("connections")) == [("c", 2), ("calm", 0)]
+
+
+def test_published_documents_equal_the_batch_ones_after_every_batch(spark, folders):
+    crowd = [pod(f"e{number}", spark_exec_id=str(number)) for number in range(40)]
+    waves = [
+        [poll(1, app="x", pods=crowd, jobs=[{"jobId": 1}]), poll(1, cluster="quiet", pods=[pod("q")])],
+        [poll(2, app="x", stages=[{"stageId": 1, "status": "COMPLETE"}], executors=[{"id": "1"}])],
+        [poll(3, pods=[pod("e0", spark_exec_id="relabelled")]), poll(3, cluster="new")],
+    ]
+    job, so_far = crashing_once(watchers.StatePublisher)(spark, *folders), []
+    for wave in waves:
+        deliver(job, *wave)
+        so_far += wave
+        assert sorted(job.documents.read().collect()) == sorted(state_documents(polls(spark, *so_far)).collect())
+    assert job.crashed
 
 
 def test_a_file_with_an_old_date_still_counts(spark, folders):
@@ -133,20 +202,21 @@ def test_the_feed_is_uncapped_precise_and_silent_after_an_idle_restart(spark, fo
     assert rows(restarted.result(), "poll_ts") == [(at(0.123456),)] * 70
 
 
-def test_keyed_table_compacts_reuses_its_folders_and_can_repeat_a_batch(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], "key int, batch int", compact_every=2)
+def test_keyed_table_grows_shrinks_and_changes_only_when_told(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], "key int, turn int", bucket_rows=2)
     expected = {}
-    for batch_id in range(7):
-        changes = [(batch_id, batch_id, False), (None, batch_id, False), (batch_id - 3, batch_id, batch_id % 2 == 1)]
-        frame = spark.createDataFrame(changes, "key int, batch int, gone boolean")
-        table.upsert(frame.withColumn("batch", F.lit(-1)), batch_id)
-        assert dict(rows(table.read(before=batch_id))) == expected
-        table.upsert(frame, batch_id, delete_where="gone")
-        expected |= {key: value for key, value, _ in changes}
-        expected = {key: value for key, value in expected.items() if (key, value, True) not in changes}
+    turns = [([], []), ([None, 1], []), ([1, 2], []), ([3, 4], [2]), (range(9), []), ([], [None, *range(9)]), ([5], [])]
+    for turn, (kept, gone) in enumerate(turns):
+        listed = [(key, turn, key in gone) for key in [*kept, *gone]]
+        changes = spark.createDataFrame(listed, "key int, turn int, gone boolean")
+        replacement = table.section(changes).upsert(changes, delete_where="gone")
         assert dict(rows(table.read())) == expected
-    assert len(list(tmp_path.iterdir())) == 4
-    assert rows(table.read(among=spark.createDataFrame([(None,), (5,), (99,)], "key int"))) == [(None, 6), (5, 5)]
+        replacement.apply(spark)
+        replacement.apply(spark)
+        expected = {key: value for key, value in expected.items() if key not in gone} | dict.fromkeys(kept, turn)
+        stored = rows(pq.read_table(tmp_path), "key", "turn")
+        assert (dict(stored), len(stored)) == (expected, len(expected))
+    assert len(list(tmp_path.glob("bucket=*"))) > 4
 
 
 def test_append_log_never_rewrites_a_delivered_batch_and_hides_an_unfinished_one(spark, tmp_path):

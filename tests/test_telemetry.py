@@ -199,3 +199,17 @@ def test_a_poll_can_be_overtaken_from_the_next_day(spark):
     late = poll(1, app="x", jobs=[]) | {"received_ts": at(100.0019)}
     health = poll_health(polls(spark, late, late, poll(2, 70, pods=[])))
     assert [row[2:] for row in rows(health)] == [(1, 1, 1, 1, 2, 1, 99_001), (1, 0, 0, 0, 0, 0, 0)]
+
+
+def test_a_stuck_clock_costs_scratch_rows_in_proportion_to_the_output(spark, scratch_tables):
+    def listed(turn: int) -> list[dict]:
+        periods = {"flapping": 2, "slow": 50, "gone": 5_000}
+        return [pod(name) for name, period in periods.items() if turn % period == 0]
+
+    state = pod_table.pod_state(polls(spark, *(poll(turn, 0, pods=listed(turn)) for turn in range(2_000))))
+    assert rows(state.where("status = 'removing'").groupBy("name").count()) == [
+        ("flapping", 1_000),
+        ("gone", 1_999),
+        ("slow", 1_960),
+    ]
+    assert sum(count for _, count in scratch_tables) < 2 * state.count()
