@@ -216,7 +216,8 @@ def with_round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
 def _trie(ids: dict[bytes, int]) -> tuple[pd.Index, np.ndarray]:
     """Per node, the edge into it as ``parent << 8 | byte`` and the longest token on its path. Byte b is node b."""
-    paths = sorted({token[:end] for token in ids for end in range(1, len(token) + 1)}, key=lambda path: (len(path), path))
+    prefixes = {token[:end] for token in ids for end in range(1, len(token) + 1)}
+    paths = sorted(prefixes, key=lambda path: (len(path), path))
     nodes, longest = {b"": -1}, []
     for node, path in enumerate(paths):
         nodes[path] = node

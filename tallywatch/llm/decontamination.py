@@ -53,7 +53,8 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             .agg(F.min("key").alias("item_id"))
         )
         passages = work.table("passages", passages)
-        hits = _seeds(docs, document, padding=0, among=_bloom_filter(passages)).join(broadcast_if_small(passages), "seed")
+        likely = _seeds(docs, document, padding=0, among=_bloom_filter(passages))
+        hits = likely.join(broadcast_if_small(passages), "seed")
         matched = F.col("matched_words")
         overlaps = hits.withColumn("matched_words", _best_window(F.col("context"), F.col("item_context")))
         closest = overlaps.where(matched >= F.col("item_needed")).groupBy("key").agg(

@@ -51,7 +51,7 @@ _DOMAIN = r"(?<![^.])[^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+)$"
 _DECLARED = r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
 # Comments, code and page furniture, other tags, and character references. An unclosed element runs to the end.
 _NOT_CONTENT = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)|[^<>]*>)|&#?\w+;"
-_MOST_GRAMS = 200_000
+_MOST_GRAMS, _POOLED_SHARE = 200_000, 0.01
 
 
 @dataclass(frozen=True)
@@ -82,7 +82,8 @@ def train_text_model(docs: DataFrame, sample: SampleBound = SAMPLE) -> TextModel
     counts = counts.loc[counts.sum(axis=1).sort_index().nlargest(_MOST_GRAMS).index]
     seen = counts.to_numpy(np.float64).T
     # Smoothing towards all languages together keeps rare n-grams from favouring the one with the least text.
-    chances = 0.99 * seen / np.maximum(seen.sum(axis=1, keepdims=True), 1) + 0.01 * seen.sum(axis=0) / max(seen.sum(), 1)
+    own, pooled = seen / np.maximum(seen.sum(axis=1, keepdims=True), 1), seen.sum(axis=0) / max(seen.sum(), 1)
+    chances = (1 - _POOLED_SHARE) * own + _POOLED_SHARE * pooled
     return TextModel(languages, counts.index, np.pad(np.log(chances), [(0, 0), (0, 1)]))
 
 

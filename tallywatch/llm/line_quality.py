@@ -51,7 +51,8 @@ class LineModel:
         shapes = {"lines": (3, features.values.shape[1]), "bias": 1, "transitions": (2, 2)}
         weights = {name: np.zeros(shape) for name, shape in shapes.items()}
         model = cls(features.values.mean(axis=0), np.maximum(features.values.std(axis=0), 0.05), weights)
-        chains = model._with_neighbours(Ragged(features.values, np.append(features.offsets[:-1:2], len(features.values))))
+        in_twos = Ragged(features.values, np.append(features.offsets[:-1:2], len(features.values)))
+        chains = model._with_neighbours(in_twos)
         labels = is_good[features.owners].astype(np.int64)
         follows = np.flatnonzero(chains.places > 0)
         seen = np.bincount(2 * labels[follows - 1] + labels[follows], minlength=4).reshape(2, 2)
@@ -59,7 +60,8 @@ class LineModel:
         for step in range(_STEPS):
             chances, expected = forward_backward(model._scores(chains), weights["transitions"])
             errors = chances - labels
-            slopes = {"lines": np.tensordot(errors, chains.values, 1), "bias": errors.sum(), "transitions": expected - seen}
+            of_lines = np.tensordot(errors, chains.values, 1)
+            slopes = {"lines": of_lines, "bias": errors.sum(), "transitions": expected - seen}
             gradients = {name: slope / len(labels) + _WEIGHT_DECAY * weights[name] for name, slope in slopes.items()}
             optimiser.step(gradients, _RATE * (1 - step / _STEPS))
         return model
@@ -83,7 +85,8 @@ def train_line_quality(docs: DataFrame, labels: DataFrame, sample: SampleBound =
     parts = [line_features(texts[piece])[0] for piece in pieces(texts)]
     if not parts:
         return None
-    features = Ragged.of_lengths(np.vstack([part.values for part in parts]), np.hstack([part.lengths for part in parts]))
+    line_counts = np.hstack([part.lengths for part in parts])
+    features = Ragged.of_lengths(np.vstack([part.values for part in parts]), line_counts)
     is_good = marks == 1
     return LineModel.fitted(features, is_good) if len(set(is_good[features.lengths > 0])) == 2 else None
 

@@ -64,7 +64,9 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's rule counts and verdict, with cutoffs calibrated for each language."""
-    return quality_verdicts(read_corpus(spark, sf_dir, "documents"), training_labels(spark, sf_dir, "quality"))
+    verdicts = quality_verdicts(read_corpus(spark, sf_dir, "documents"), training_labels(spark, sf_dir, "quality"))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "stratum", "severity", "cutoff")
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,7 +97,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def shard_placement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's slot in the lookup table, and its shard."""
-    return with_shard(read_corpus(spark, sf_dir, "documents"), numbered_shards(SHARDS)).select("doc_id", "slot", "shard")
+    placed = with_shard(read_corpus(spark, sf_dir, "documents"), numbered_shards(SHARDS))
+    return placed.select("doc_id", "slot", "shard")
 
 
 def _evaluation(scored: DataFrame, score: str, verdict: str) -> DataFrame:

@@ -97,7 +97,8 @@ def redact_secrets(docs: DataFrame, cutoffs: Cutoffs, marker: str = REDACTED) ->
 
     reaches = _running(spans["end"], F.greatest)
     cleaned = let(F.split("text", ""), lambda characters: let(reaches, lambda reach: redacted(characters, reach)))
-    return with_secret_spans(docs, cutoffs).withColumn("text", F.when(F.size(spans) > 0, cleaned).otherwise(F.col("text")))
+    text = F.when(F.size(spans) > 0, cleaned).otherwise(F.col("text"))
+    return with_secret_spans(docs, cutoffs).withColumn("text", text)
 
 
 def _is_candidate(token: Column) -> Column:

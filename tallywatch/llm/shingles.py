@@ -33,7 +33,7 @@ class Similarity:
         if not 0 < self.percent <= 100 or self.shingle_words < 1:
             raise ValueError("percent must lie from 1 to 100, and a shingle needs a word.")
         if not self.least_agreement:
-            raise ValueError(f"Sketches of {self.sketch_size} values are too small for a similarity of {self.percent}%.")
+            raise ValueError(f"Sketches of {self.sketch_size} values are too small for {self.percent}% similarity.")
 
     @property
     def least_agreement(self) -> int:

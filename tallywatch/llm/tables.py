@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.llm.training import is_held_out
+from tallywatch.session import guarded
 
 CORPUS_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -15,7 +16,7 @@ CORPUS_SCHEMAS = {
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table stored as ``<folder>/<name>.parquet``."""
-    return spark.read.schema(CORPUS_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return guarded(spark).read.schema(CORPUS_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def training_labels(spark: SparkSession, folder: str, kind: str) -> DataFrame:

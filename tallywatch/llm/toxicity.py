@@ -49,6 +49,14 @@ class Lexicon:
         padded = np.vstack([totals[known], np.zeros((1, 2), np.float32)])
         return cls(pd.Index(distinct[known]), padded, float(share), np.zeros((len(padded), _EMBEDDING), np.float32))
 
+    def entries(self, keys: Ragged) -> Ragged:
+        return keys.holding(places_in(self.keys, keys.values).astype(np.int32))
+
+    def embedded(self, entries: Ragged) -> np.ndarray:
+        """The mean embedding of each word's entries."""
+        sums = entries.holding(self.embeddings.take(entries.values, axis=0)).reduce()
+        return sums / np.maximum(entries.lengths, 1)[:, None]
+
     def evidence(self, counts: np.ndarray) -> np.ndarray:
         """The log ratio of toxic to clean counts, shrunk towards 0 where they are few."""
         toxic, clean = counts[:, 1] / self.toxic_share, counts[:, 0] / (1 - self.toxic_share)
@@ -82,15 +90,11 @@ class ToxicityModel:
         return pa.array(windows.holding(chances).reduce(np.maximum))
 
     def _entries(self, keys: list[Ragged]) -> list[Ragged]:
-        pairs = zip(self.lexicons, keys, strict=True)
-        return [of_words.holding(places_in(lexicon.keys, of_words.values).astype(np.int32)) for lexicon, of_words in pairs]
+        return [lexicon.entries(of_words) for lexicon, of_words in zip(self.lexicons, keys, strict=True)]
 
     def _vectors(self, reading: _Reading) -> np.ndarray:
         """The network's input for each distinct word, and a last row of zeros for padding."""
-        embedded = [
-            found.holding(lexicon.embeddings.take(found.values, axis=0)).reduce() / np.maximum(found.lengths, 1)[:, None]
-            for lexicon, found in zip(self.lexicons, reading.entries, strict=True)
-        ]
+        embedded = [lexicon.embedded(found) for lexicon, found in zip(self.lexicons, reading.entries, strict=True)]
         columns = [*embedded, *reading.evidence, np.ones(len(embedded[0]))]
         return np.pad(np.column_stack(columns).astype(np.float32), [(0, 1), (0, 0)])
 
