@@ -7,6 +7,7 @@ from operator import add, sub
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallywatch.functions.arrays import let
 from tallywatch.functions.json_fields import Field, copied, derived
 
 EVENT_PREFIX = "SparkListener"
@@ -42,13 +43,22 @@ def _stage_graph(infos: Column) -> Column:
     def node(stage_id: Column, parent_ids: Column) -> Column:
         return F.struct(stage_id.alias("stage_id"), _id_set(parent_ids).alias("parent_ids"))
 
-    def merged(stage_id: Column) -> Column:
-        mentions = F.filter(infos, lambda info: (info["Stage ID"] == stage_id) & info["Parent IDs"].isNotNull())
-        return node(stage_id, F.flatten(mentions["Parent IDs"]))
+    def merged(listed: Column) -> Column:
+        """Mentions of one stage are neighbours once sorted, so each run of them becomes one node."""
 
-    stage_ids = _id_set(infos["Stage ID"])
-    as_listed = F.sort_array(F.transform(infos, lambda info: node(info["Stage ID"], info["Parent IDs"])))
-    return F.when(F.size(stage_ids) == F.array_size(infos), as_listed).otherwise(F.transform(stage_ids, merged))
+        def opens_run(mention: Column, place: Column) -> Column:
+            return F.when(~mention["stage_id"].eqNullSafe(F.get(listed, place - 1)["stage_id"]), place)
+
+        def nodes(starts: Column) -> Column:
+            def of_run(start: Column, run: Column) -> Column:
+                length = F.coalesce(F.get(starts, run + 1), F.size(listed)) - start
+                return node(listed[start]["stage_id"], F.flatten(F.slice(listed, start + 1, length)["parent_ids"]))
+
+            return F.transform(starts, of_run)
+
+        return let(F.array_compact(F.transform(listed, opens_run)), nodes)
+
+    return let(F.sort_array(F.transform(infos, lambda info: node(info["Stage ID"], info["Parent IDs"]))), merged)
 
 
 def _metric(path: str) -> Field:
