@@ -4,8 +4,10 @@ Spark's file sources cannot: they take ``.lz4`` and ``.snappy`` for Hadoop's dif
 ``.lzf``, and try to split ``.zstd``. Only a block at a time is held in memory.
 """
 
+import gzip
 import struct
 import sys
+import zlib
 from collections.abc import Iterator
 from functools import partial
 from typing import BinaryIO
@@ -56,7 +58,10 @@ def _plain(file: BinaryIO) -> Iterator[bytes]:
 
 
 def _gzip(file: BinaryIO) -> Iterator[bytes]:
-    return _plain(pa.input_stream(file, compression="gzip"))
+    try:
+        yield from iter(partial(gzip.GzipFile(fileobj=file).read1, _READ_BYTES), b"")
+    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
+        raise DamagedLog(error) from error
 
 
 def _zstd(file: BinaryIO) -> Iterator[bytes]:

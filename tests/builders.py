@@ -127,7 +127,7 @@ def stage_end(stage: int, start: int, end: int, attempt: int = 0, parents=(), fa
 def task_end(
     task: int,
     start: int,
-    end: int,
+    end: int | None,
     stage: tuple[int, int] = (0, 0),
     partition: tuple[int, int] = (0, 0),
     reason: str = "Success",
@@ -137,9 +137,10 @@ def task_end(
 ) -> dict:
     """``stage`` is a stage and its attempt, ``partition`` a task index and its attempt."""
     info = {"Task ID": task, "Index": partition[0], "Attempt": partition[1], "Executor ID": executor}
+    duration = 0 if end is None else end - start
     metrics = {
-        "Executor Run Time": (end - start) // 2,
-        "Executor CPU Time": (end - start) * 250_000,
+        "Executor Run Time": duration // 2,
+        "Executor CPU Time": duration * 250_000,
         "JVM GC Time": moved % 7,
         "Disk Bytes Spilled": moved % 3,
         "Input Metrics": {"Bytes Read": moved},

@@ -1,5 +1,6 @@
 """The end-to-end jobs on real folders."""
 
+import gzip
 import json
 
 import pyarrow as pa
@@ -208,7 +209,8 @@ def test_a_log_folder_is_followed_without_reloading_unchanged_logs(spark, tmp_pa
     job = [job_start(0, 1, {0: []}), task_end(0, 1, 2), stage_end(0, 1, 2), job_end(0, 3, "JobFailed")]
     story = [app_start("grows", 0), *job]
     text = "".join(f"{as_line(entry)}\n" for entry in [*story, app_end(4)])
-    write_lines(source / "old", *(as_line(task_end(number, 0, 1)) for number in range(100)))
+    source.mkdir()
+    (source / "old.gz").write_bytes(gzip.compress("\n".join(as_line(task_end(n, 0, 1)) for n in range(100)).encode()))
     (source / "new.inprogress").write_text(text[: text.index("Task Info")])
     assert refreshed() == [("new", False, 1, 1, 0, 0), ("old", False, 0, 0, 0, 0)]
 
