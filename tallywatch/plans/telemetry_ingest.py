@@ -14,7 +14,7 @@ from tallywatch.telemetry.snapshots import SNAPSHOTS, snapshots
 
 
 def ingest_telemetry(docs: DataFrame, target: str) -> DataFrame:
-    """Write ``decoded_polls``, the four snapshot tables and then ``polls``, which is returned as read back.
+    """Write ``decoded_polls``, the four snapshot tables and ``polls``, which is returned as read back.
 
     ``decoded_polls`` holds each poll once with its typed lists, and can stand in for the raw documents
     in the reports. ``polls`` tells a failed fetch from an empty one, as neither leaves snapshot rows.
@@ -25,7 +25,6 @@ def ingest_telemetry(docs: DataFrame, target: str) -> DataFrame:
         return publish_by_date(rows, f"{target}/{name}", "poll_ts", regroup=False)
 
     polls = publish_by_date(decode_polls(docs, PODS, *DRIVER_LISTS), f"{target}/decoded_polls", "poll_ts")
-    run_together(docs.sparkSession, [partial(store, name, snapshots(polls, name)) for name in SNAPSHOTS])
     outcomes = decode_polls(polls, *(listing.only() for listing in SNAPSHOTS.values())).select(
         *POLL,
         F.col("pods").isNotNull().alias("pods_ok"),
@@ -34,4 +33,5 @@ def ingest_telemetry(docs: DataFrame, target: str) -> DataFrame:
         *(F.col(name).isNotNull().alias(f"{name}_ok") for name in ("jobs", "stages", "executors")),
         *(length_or_zero(f"{entity}s").alias(f"{entity}_rows") for entity in ("pod", "job", "stage", "executor")),
     )
-    return store("polls", outcomes).drop("date")
+    tables = {"polls": outcomes} | {name: snapshots(polls, name) for name in SNAPSHOTS}
+    return run_together(docs.sparkSession, [partial(store, *table) for table in tables.items()])[0].drop("date")

@@ -15,9 +15,9 @@ _PIECE_FOLDER = "piece="
 def restore_order_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Write archived CSV lines into a new ``folder``. Every piece starts with its file's header."""
     is_header = F.col("line_no") == 1
-    first_lines = lines.where(is_header).select("file_name", "line").dropDuplicates(["file_name"])
-    pieces = lines.select("file_name", _piece(lines_per_piece)).distinct()
-    headers = pieces.join(first_lines, "file_name", "left").fillna("", "line").select("piece", "line")
+    header = F.coalesce(F.max(F.when(is_header, F.col("line"))), F.lit("")).alias("line")
+    files = lines.groupBy("file_name").agg(F.collect_set(_piece(lines_per_piece)).alias("pieces"), header)
+    headers = files.select(F.explode("pieces").alias("piece"), "line")
     content = _in_pieces(lines.where(~is_header), lines_per_piece).unionByName(headers, allowMissingColumns=True)
     # A line that itself ends in a carriage return is ended by CRLF, so that it keeps its own.
     content = content.withColumn("line", F.concat_ws("", "line", F.when(F.col("line").endswith("\r"), "\r")))

@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from tallywatch.functions.times import utc_date
 from tallywatch.session import guarded
+from tallywatch.storage import any_match
 
 RAW_SCHEMAS = {
     "raw_orders": (
@@ -42,9 +43,11 @@ def publish_by_date(rows: DataFrame, path: str, instant: Column | str, regroup:
     dated = rows.withColumn("date", utc_date(instant))
     writer = (dated.hint("rebalance", "date") if regroup else dated).write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy="date")
-    stored = rows.sparkSession.read.schema(dated.schema).parquet(path)
+    spark = rows.sparkSession
+    if any_match(spark, f"{path}/date=*"):
+        return spark.read.schema(dated.schema).parquet(path)
     # Without rows there are no folders, and so no file from which a reader could take the schema.
-    return publish(empty_table(rows.sparkSession, dated.schema), path) if stored.isEmpty() else stored
+    return publish(empty_table(spark, dated.schema), path)
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -16,6 +16,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether some file or folder matches a glob pattern."""
+    file_system, location = hadoop_path(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def write_note(spark: SparkSession, path: str, value: object) -> None:
     """Store a small value as JSON."""
     file_system, location = hadoop_path(spark, path)
@@ -99,6 +105,7 @@ class Workspace:
     def _remove(self, own_path: str) -> None:
         file_system, location = hadoop_path(self._spark, own_path)
         file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:

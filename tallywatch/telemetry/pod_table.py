@@ -139,20 +139,21 @@ def _pod_rows(lists: DataFrame, grace: timedelta) -> DataFrame:
 
 def _timeline(lists: DataFrame) -> DataFrame:
     """Each fetch with the pods that it is the first to miss and, if any, the fetches from it ``onwards``."""
+    fetch = F.struct("poll_id", "poll_ts", F.col("pods.name").alias("returned"))
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
-        fetch = F.struct("poll_id", "poll_ts", F.col("pods.name").alias("returned"))
         onwards = F.array(fetch, *(F.lead(fetch, steps).over(window) for steps in range(1, _LOOK_AHEAD + 1)))
-        earlier = F.lag("pods").over(window)
-        pairs = F.when(earlier["name"] != F.col("pods.name"), pair_by_key(earlier, F.col("pods"), PODS.key))
-        return {"vanished": F.filter(pairs, lambda pair: pair["after"].isNull())["before"], "onwards": onwards}
+        return {"earlier_pods": F.lag("pods").over(window), "onwards": onwards}
 
-    def with_returned(fetch: Column) -> Column:
-        return fetch.withField("returned", F.array_intersect("vanished.name", fetch["returned"]))
+    def with_returned(later: Column) -> Column:
+        return later.withField("returned", F.array_intersect("vanished.name", later["returned"]))
 
+    pairs = pair_by_key(F.col("earlier_pods"), F.col("pods"), PODS.key)
+    vanished = F.filter(pairs, lambda pair: pair["after"].isNull())["before"]
     stepped = with_neighbours(lists, poll_order(CLUSTER), neighbours, behind=1, ahead=_LOOK_AHEAD)
-    onwards = F.transform(F.array_compact("onwards"), with_returned)
-    return stepped.withColumn("onwards", F.when(F.array_size("vanished") > 0, onwards))
+    compared = stepped.withColumn("vanished", F.when(F.col("earlier_pods.name") != F.col("pods.name"), vanished))
+    onwards = F.when(F.array_size("vanished") > 0, F.transform(F.array_compact("onwards"), with_returned))
+    return compared.select(*POLL, "pods", "vanished", onwards.alias("onwards"))
 
 
 def _follow_up(waits: DataFrame, timeline: DataFrame) -> DataFrame:
