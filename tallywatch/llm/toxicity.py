@@ -6,6 +6,7 @@ texts. A text is as toxic as its worst window, so labels for whole texts are eno
 """
 
 from dataclasses import dataclass
+from itertools import cycle, islice
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,8 @@ SAMPLE = SampleBound(documents=6000, text_bytes=12_000)
 
 _EMBEDDING = 4
 _PSEUDO_COUNT, _ALARMING_EVIDENCE = 4.0, 2.0
-_STEPS, _TEXTS_PER_STEP, _RATE, _EMBEDDING_RATE = 300, 16, 0.01, 0.02
+_STEPS, _RATE, _EMBEDDING_RATE = 300, 0.01, 0.02
+_TEXTS_PER_STEP, _TEXTS_PER_COUNT = 16, 256
 # Windows per pass through the network, so that its working arrays stay in the processor's cache.
 _WINDOWS_AT_ONCE = 512
 
@@ -40,14 +42,12 @@ class Lexicon:
     embeddings: np.ndarray
 
     @classmethod
-    def counted(cls, keys: list[np.ndarray], counts: list[np.ndarray]) -> "Lexicon":
-        """From keys that may repeat, each with its counts in (clean, toxic) texts. Keys seen once are left out."""
-        places, distinct = pd.factorize(np.concatenate(keys))
-        totals = _sums_by(places, np.concatenate(counts))
+    def counted(cls, keys: np.ndarray, totals: np.ndarray) -> "Lexicon":
+        """From distinct keys and their counts in (clean, toxic) texts. Keys seen once are left out."""
         share = (totals[:, 1].sum() + 1) / (totals.sum() + 2)
         known = totals.sum(axis=1) > 1
         padded = np.vstack([totals[known], np.zeros((1, 2), np.float32)])
-        return cls(pd.Index(distinct[known]), padded, float(share), np.zeros((len(padded), _EMBEDDING), np.float32))
+        return cls(pd.Index(keys[known]), padded, float(share), np.zeros((len(padded), _EMBEDDING), np.float32))
 
     def entries(self, keys: Ragged) -> Ragged:
         return keys.holding(places_in(self.keys, keys.values).astype(np.int32))
@@ -107,29 +107,20 @@ class ToxicityModel:
 
     @classmethod
     def fitted(cls, texts: pa.Array, is_toxic: np.ndarray) -> "ToxicityModel":
-        starts = range(0, len(texts), _TEXTS_PER_STEP)
-        labels = [is_toxic[start : start + _TEXTS_PER_STEP] for start in starts]
-        words, keys = zip(*(_keys_of(texts.slice(start, _TEXTS_PER_STEP)) for start in starts), strict=True)
-        counts = [_text_counts(*batch) for batch in zip(words, labels, strict=True)]
-        lexicons = [
-            Lexicon.counted(
-                [of_words.values for of_words in kind],
-                [own.repeat(of_words.lengths, axis=0) for own, of_words in zip(counts, kind, strict=True)],
-            )
-            for kind in zip(*keys, strict=True)
-        ]
+        lexicons = _lexicons(texts, is_toxic)
         alarm = np.array([*[0] * len(lexicons) * _EMBEDDING, *[1 / len(lexicons)] * len(lexicons), -_ALARMING_EVIDENCE])
         model = cls(lexicons, recurrent.initial_weights(alarm, np.random.default_rng(0)))
-        readings = [model._as_unseen(*batch) for batch in zip(words[:_STEPS], keys, counts, strict=False)]
         optimiser = Adam(model.weights)
-        for step in range(_STEPS):
-            batch = step % len(readings)
-            model._learn(readings[batch], labels[batch], optimiser, pace=min(1, 2 * (1 - step / _STEPS)))
+        for step, start in enumerate(islice(cycle(range(0, len(texts), _TEXTS_PER_STEP)), _STEPS)):
+            batch = slice(start, start + _TEXTS_PER_STEP)
+            reading = model._as_unseen(texts[batch], is_toxic[batch])
+            model._learn(reading, is_toxic[batch], optimiser, pace=min(1, 2 * (1 - step / _STEPS)))
         return model
 
-    def _as_unseen(self, words: Ragged, keys: list[Ragged], counts: np.ndarray) -> _Reading:
+    def _as_unseen(self, texts: pa.Array, is_toxic: np.ndarray) -> _Reading:
         """A training batch with its own counts taken out of the evidence, or it would give its labels away."""
-        entries, evidence = self._entries(keys), []
+        words, keys = _keys_of(texts)
+        counts, entries, evidence = _text_counts(words, is_toxic), self._entries(keys), []
         for lexicon, found in zip(self.lexicons, entries, strict=True):
             places, distinct = pd.factorize(found.values)
             others = lexicon.counts[distinct] - _sums_by(places, counts.repeat(found.lengths, axis=0))
@@ -183,10 +174,23 @@ def _keys_of(texts: pa.Array) -> tuple[Ragged, list[Ragged]]:
     return words.texts, [Ragged(hashes, np.arange(len(hashes) + 1)), character_grams(words.distinct, GRAM_SIZES)]
 
 
+def _lexicons(texts: pa.Array, is_toxic: np.ndarray) -> list[Lexicon]:
+    """Count a few hundred texts at a time, so that only the distinct keys of the whole sample are ever held."""
+    tallies = [(np.empty(0, np.uint64), np.empty((0, 2), np.float32))] * 2
+    for start in range(0, len(texts), _TEXTS_PER_COUNT):
+        words, keys = _keys_of(texts.slice(start, _TEXTS_PER_COUNT))
+        counts = _text_counts(words, is_toxic[start:])
+        for kind, of_words in enumerate(keys):
+            known, totals = tallies[kind]
+            distinct, places = np.unique(np.append(known, of_words.values), return_inverse=True)
+            tallies[kind] = distinct, _sums_by(places, np.vstack([totals, counts.repeat(of_words.lengths, axis=0)]))
+    return [Lexicon.counted(*tally) for tally in tallies]
+
+
 def _text_counts(texts: Ragged, is_toxic: np.ndarray) -> np.ndarray:
     """For each distinct word, the number of (clean, toxic) texts that hold it."""
     word, text = np.divmod(pd.unique(texts.values.astype(np.int64) * len(texts) + texts.owners), len(texts))
-    return _sums_by(word, np.column_stack([~is_toxic[text], is_toxic[text]])).astype(np.uint8)
+    return _sums_by(word, np.column_stack([~is_toxic[text], is_toxic[text]]))
 
 
 def _sums_by(places: np.ndarray, rows: np.ndarray) -> np.ndarray:
