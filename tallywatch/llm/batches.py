@@ -10,7 +10,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Bytes of text, or list items, that are worked on at once. A longer row is worked on alone, and whole.
-PIECE_SIZE = 4 * 1024 * 1024
+PIECE_SIZE = 2 * 1024 * 1024
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
