@@ -142,7 +142,7 @@ def _timeline(lists: DataFrame) -> DataFrame:
     fetch = F.struct("poll_id", "poll_ts", F.col("pods.name").alias("returned"))
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
-        onwards = F.array(fetch, *(F.lead(fetch, steps).over(window) for steps in range(1, _LOOK_AHEAD + 1)))
+        onwards = F.collect_list(fetch).over(window.rowsBetween(0, _LOOK_AHEAD))
         return {"earlier_pods": F.lag("pods").over(window), "onwards": onwards}
 
     def with_returned(later: Column) -> Column:
@@ -152,7 +152,7 @@ def _timeline(lists: DataFrame) -> DataFrame:
     vanished = F.filter(pairs, lambda pair: pair["after"].isNull())["before"]
     stepped = with_neighbours(lists, poll_order(CLUSTER), neighbours, behind=1, ahead=_LOOK_AHEAD)
     compared = stepped.withColumn("vanished", F.when(F.col("earlier_pods.name") != F.col("pods.name"), vanished))
-    onwards = F.when(F.array_size("vanished") > 0, F.transform(F.array_compact("onwards"), with_returned))
+    onwards = F.when(F.array_size("vanished") > 0, F.transform("onwards", with_returned))
     return compared.select(*POLL, "pods", "vanished", onwards.alias("onwards"))
 
 
