@@ -2,11 +2,12 @@ import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from tallywatch.catalog import REPORTS
 from tallywatch.cli import main
 from tallywatch.session import object_store_settings
-from tests.builders import CSV_HEADER, arrow_table, poll, write_lines
+from tests.builders import CSV_HEADER, app_end, arrow_table, as_line, pod, poll, write_lines
 from tests.checks import defined, rows
 
 
@@ -48,3 +49,17 @@ def test_tls_is_off_only_for_a_plain_http_store():
     key = "spark.hadoop.fs.s3a.connection.ssl.enabled"
     addresses = ("http://store.invalid:9000", "https://store.invalid", "store.invalid")
     assert [object_store_settings(address)[key] for address in addresses] == ["false", "true", "true"]
+
+
+def test_jobs_with_two_inputs_take_both_folders(spark, tmp_path, capsys):
+    polls, logs, feed = (str(tmp_path / name) for name in ("polls", "logs", "feed"))
+    driver = pod("d", "Succeeded", "driver", spark_app_selector="some-app")
+    pq.write_to_dataset(arrow_table("poll_docs", [poll(1, pods=[driver])]), polls)
+    write_lines(Path(logs, "some-app"), as_line(app_end(1)))
+    main(["batch", "run-audit", polls, logs, str(tmp_path / "audit")])
+    assert re.search(r"some-app.*complete.*succeeded", capsys.readouterr().out)
+    main(["stream", "event-feed", polls, feed])
+    main(["batch", "feed-repair", polls, feed, str(tmp_path / "repair")])
+    assert rows(pq.read_table(tmp_path / "repair" / "feed"), "entity", "action") == [("d", "completed")]
+    with pytest.raises(SystemExit, match="polls, logs"):
+        main(["batch", "run-audit", polls, str(tmp_path / "audit")])
