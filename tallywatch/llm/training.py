@@ -35,6 +35,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> t
     """Distinct, non-empty texts and their labels in a fixed pseudo-random order, with even classes if possible.
 
     ``labels`` has ``doc_id`` and ``label``. Rows that lack either, or whose document is absent, are ignored.
+    An id with several texts gives only the first in sort order, so the bound holds however often ids repeat.
     """
     labelled = labels.select("doc_id", "label").dropna()
     class_sizes = broadcast_if_small(labelled.groupBy("label").count())
@@ -43,7 +44,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> t
     contenders = labelled.join(class_sizes, "label").where(rank <= 2 * bound.documents)
     chosen = contenders.distinct().orderBy(rank, "doc_id", "label").limit(bound.documents).select("doc_id", "label")
     texts = docs.select("doc_id", "text").where(F.octet_length("text").between(1, bound.text_bytes))
-    examples = texts.join(F.broadcast(chosen), "doc_id").select(valid_text().alias("text"), "label").distinct()
+    one_each = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    examples = one_each.select(valid_text().alias("text"), "label").distinct()
     table = examples.withColumn("turn", F.xxhash64("text", "label")).toArrow().sort_by("turn")
     return table["text"].combine_chunks(), table["label"].to_numpy()
 
