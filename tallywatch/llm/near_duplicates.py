@@ -9,7 +9,6 @@ values are read a second time, and lists too long to pair up go to ``crowds``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.arrays import evaluated_once
 from tallywatch.llm.crowds import crowd_members, links_beside_hubs
 from tallywatch.llm.shingles import Similarity, shingle_set
 from tallywatch.operators.graphs import components_by_contraction
@@ -27,15 +26,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = FIVE_WORDS)
     one document with the links of all its texts. A row without an id has no component and is kept.
     """
     with Workspace(docs.sparkSession, "near-duplicates") as work:
-        sketched = docs.select("doc_id", shingle_set(similarity.shingle_words, similarity.sketch_size).alias("set"))
-        numbered = sketched.select(F.monotonically_increasing_id().alias("set_id"), "doc_id", "set.*")
-        sketches = work.table("sketches", numbered)
+        sketches = work.table("sketches", _sketches(docs, similarity))
         comparable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         copies = work.table("copies", _exact_copies(comparable, work))
         distinct = comparable.join(broadcast_if_small(copies.select("set_id")), "set_id", "left_anti")
 
         suspects = work.table("suspects", _suspects(distinct, similarity, work))
-        wanted = comparable.join(suspects, "set_id").select("set_id", "doc_id", "fingerprint", "in_crowd")
+        wanted = comparable.join(suspects, "set_id").select("set_id", "doc_id", "text_hash", "in_crowd")
         sets = work.table("sets", _full_sets(docs, work.table("wanted", wanted), similarity))
         members = work.table("members", crowd_members(sets, suspects, similarity, work))
         spokes = members.select(F.col("set_id").alias("one"), F.col("hub").alias("other")).where("one != other")
@@ -65,6 +62,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = FIVE_WORDS) -
     return docs.limit(0).unionByName(unique).unionByName(once.select("row.*"))
 
 
+def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's sketch under a new ``set_id``, and the ``text_hash`` by which its text is found again."""
+    sketch = shingle_set(similarity.shingle_words, similarity.sketch_size)
+    sketched = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sketch.alias("set"))
+    return sketched.select(F.monotonically_increasing_id().alias("set_id"), "doc_id", "text_hash", "set.*")
+
+
 def _exact_copies(sketches: DataFrame, work: Workspace) -> DataFrame:
     """All but one of the rows with equal sets, each with the ``original`` document that stands for it."""
     classes = sketches.groupBy("fingerprint").agg(
@@ -114,11 +118,13 @@ def _overlapping(suspects: DataFrame) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
+    """One row for each ``wanted`` set, however many texts of its id spell that set."""
     ids = broadcast_if_small(wanted.select("doc_id"))
     texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").distinct()
-    sets = texts.select("doc_id", evaluated_once(shingle_set(similarity.shingle_words)).alias("set"))
-    named = sets.select("doc_id", "set.*").join(broadcast_if_small(wanted), ["doc_id", "fingerprint"])
-    return named.withColumn("sketch", F.slice("hashes", 1, similarity.sketch_size)).drop("fingerprint")
+    named = texts.withColumn("text_hash", F.xxhash64("text")).join(broadcast_if_small(wanted), ["doc_id", "text_hash"])
+    sets = named.select("set_id", "doc_id", "in_crowd", shingle_set(similarity.shingle_words).alias("set"))
+    sketch = F.slice("set.hashes", 1, similarity.sketch_size)
+    return sets.select("set_id", "doc_id", "in_crowd", "set.n_shingles", "set.hashes", sketch.alias("sketch"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

@@ -110,6 +110,14 @@ def test_a_crowd_of_near_copies_costs_a_few_comparisons_each(spark, monkeypatch)
     assert stored_rows["grids"] == 0
 
 
+def test_one_id_with_many_spellings_of_a_set_is_compared_once(spark, scratch_tables):
+    texts = [numbered(0, length) + " " * spaces for length in (100, 101) for spaces in range(12)]
+    found = near_duplicate_groups(documents(spark, texts, [1] * 12 + [2] * 12))
+    assert rows(found, "component_id") == [(1,)] * len(texts)
+    assert max(count for _, count in scratch_tables) <= Similarity().sketch_size
+    assert [count for query, count in scratch_tables if "sketch" in query.columns] == [2]
+
+
 def test_the_agreement_bound_is_the_binomial_tail():
     def chance_of_fewer(agreeing: int) -> float:
         return sum(math.comb(64, n) * 4**n for n in range(agreeing)) / 5**64
