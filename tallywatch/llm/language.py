@@ -8,6 +8,7 @@ suffix, and that towards the suffix's country and the whole corpus. A page never
 """
 
 from dataclasses import dataclass
+from html import unescape
 
 import numpy as np
 import pandas as pd
@@ -48,9 +49,14 @@ COUNTRY_SUFFIXES = {
 _LEVELS = ("suffix", "domain", "host")
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*[^/?#:\s.])"
 _DOMAIN = r"(?<![^.])[^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+)$"
-_DECLARED = r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
-# Comments, code and page furniture, other tags, and character references. An unclosed element runs to the end.
-_NOT_CONTENT = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)|[^<>]*>)|&#?\w+;"
+_LANGUAGE_VALUE = r"""\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
+# Where a page declares its language, in order of authority: its root element, and its meta tags.
+_DECLARATIONS = (
+    r"(?i)<html\b[^<>]*?[\s:]lang" + _LANGUAGE_VALUE,
+    r"(?i)<meta\b(?=[^<>]*(?:content-language|og:locale)(?![\w:]))[^<>]*?\scontent" + _LANGUAGE_VALUE,
+)
+# Comments, code and page furniture, other tags, and numbers beyond any character. An unclosed element runs to the end.
+_NOT_CONTENT = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)|[^<>]*>)|&#\w{9,}"
 _MOST_GRAMS, _POOLED_SHARE = 200_000, 0.01
 
 
@@ -95,18 +101,21 @@ def page_languages(pages: DataFrame, model: TextModel | None) -> DataFrame:
     read, however long. Repeated rows each count and get the same answer, and ties go to the first language in
     alphabetical order. With no model, the language is null.
     """
-    host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
+    declarations = (_captured(F.col("html"), pattern) for pattern in _DECLARATIONS)
     described = pages.select(
         "page_id",
-        host.alias("host"),
-        F.nullif(F.lower(F.regexp_extract("html", _DECLARED, 1)), F.lit("")).alias("declared_lang"),
+        _captured(F.lower("url"), _HOST).alias("host"),
+        F.lower(F.coalesce(*declarations)).alias("declared_lang"),
         F.regexp_replace("html", _NOT_CONTENT, " ").alias("text"),
     )
     if model is None:
         unknown = {"text_lang": "string", "lang": "string", "confidence": "double"}
         return described.drop("text").withColumns({name: F.lit(None).cast(kind) for name, kind in unknown.items()})
 
-    read = described.withColumn("of_text", batch_function(model.log_likelihoods, "array<double>")(valid_text()))
+    def log_likelihoods(escaped: pa.Array) -> pa.Array:
+        return model.log_likelihoods(pa.array(map(unescape, escaped.to_pylist()), escaped.type))
+
+    read = described.withColumn("of_text", batch_function(log_likelihoods, "array<double>")(valid_text()))
     has_text = F.array_min("of_text") < 0
     added = {
         "vote": F.when(has_text, _normalised(F.col("of_text"))),
@@ -137,6 +146,11 @@ def page_languages(pages: DataFrame, model: TextModel | None) -> DataFrame:
     )
 
 
+def _captured(text: Column, pattern: str) -> Column:
+    """The first group of the first match, or null."""
+    return let(F.regexp_extract(text, pattern, 1), lambda found: F.when(found != "", found))
+
+
 def _gram_counts(texts: pa.Array) -> pd.Series:
     def of_piece(piece: slice) -> pd.Series:
         words = folded_words(texts[piece])

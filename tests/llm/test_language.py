@@ -52,6 +52,26 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark,
     assert [lang for lang, _ in identified(spark, model, list(expected), crawl)] == list(expected.values())
 
 
+def test_meta_tags_declare_the_language_where_the_root_element_does_not(spark, model):
+    expected = {
+        page('<meta http-equiv="Content-Language" content="de-AT, en">'): "de",
+        page("<META content='fr_FR' property='og:locale'/>"): "fr",
+        page('<meta property="og:locale:alternate" content="de_DE"><meta name="author" content="en">'): None,
+        page('<meta http-equiv="content-language" content="de">', "en"): "en",
+        "<meta " * 50_000 + "content-language " * 50_000: None,
+    }
+    pages = table(spark, PAGES, [(number, None, html) for number, html in enumerate(expected)])
+    assert rows(page_languages(pages, model), "page_id", "declared_lang") == list(enumerate(expected.values()))
+
+
+def test_character_references_are_read_as_the_letters_that_they_stand_for(spark, model):
+    text = said("fr", 3)
+    numeric, endless = "".join(f"&#{ord(letter)};" for letter in text), f"&#{'9' * 10_000};"
+    spellings = [text, text.replace("é", "&eacute;"), numeric, f"{text} &nbsp;&amp;&#xD800;&#x110000;{endless}"]
+    found = identified(spark, model, [(None, page(spelling)) for spelling in spellings])
+    assert found == [("fr", pytest.approx(found[0][1]))] * len(spellings)
+
+
 def test_a_page_does_not_vote_for_itself(spark, model):
     faint = page("ü")
     pages = [("http://one.example.com", faint), (None, faint)]
