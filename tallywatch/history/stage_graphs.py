@@ -1,12 +1,12 @@
 """The graphs that stages form within a job and across an application's jobs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.arrays import index_of, let, sum_of
+from tallywatch.functions.arrays import sum_of
 from tallywatch.history.reviews import with_own_attempts
 from tallywatch.history.tables import History
-from tallywatch.operators.graphs import ancestry, components
+from tallywatch.operators.graphs import ancestry, components, heaviest_path
 from tallywatch.operators.windows import Ordering, with_running
 from tallywatch.storage import checkpoint
 
@@ -37,7 +37,7 @@ def job_critical_path(history: History) -> DataFrame:
     in_id_order = F.sort_array(F.collect_list(F.struct("stage_id", "parent_ids", "weight")))
     graphs = weighted.groupBy(*job).agg(in_id_order.alias("stages"))
     stages = F.col("stages")
-    return graphs.select(*job, sum_of(stages, "weight").alias("stage_ms"), _heaviest_path(stages).alias("critical_ms"))
+    return graphs.select(*job, sum_of(stages, "weight").alias("stage_ms"), heaviest_path(stages).alias("critical_ms"))
 
 
 def stage_lineage(history: History) -> DataFrame:
@@ -81,16 +81,3 @@ def shuffle_reuse_groups(history: History) -> DataFrame:
         "group_jobs",
         "group_stages",
     )
-
-
-def _heaviest_path(stages: Column) -> Column:
-    """Visit stages in id order, noting the heaviest path into each. Unvisited parents read as null."""
-
-    def walk(ids: Column) -> Column:
-        def visit(heaviest: Column, stage: Column) -> Column:
-            into = F.transform(stage["parent_ids"], lambda parent: F.get(heaviest, index_of(ids, parent)))
-            return F.array_append(heaviest, stage["weight"] + F.coalesce(F.array_max(into), F.lit(0)))
-
-        return F.aggregate(stages, F.array().cast("array<bigint>"), visit, F.array_max)
-
-    return let(stages["stage_id"], walk)

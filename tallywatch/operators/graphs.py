@@ -1,4 +1,4 @@
-"""Ancestry and connected components for many independent graphs with integer nodes.
+"""Ancestry, connected components and heaviest paths for many independent graphs with integer nodes.
 
 Graphs are told apart by ``keys``. Those with a checked, small number of rows are solved inside a
 task. The rest go through joins that need a logarithmic number of passes, each pass written to
@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
@@ -82,6 +83,22 @@ def components_by_contraction(links: DataFrame, keys: Sequence[str] = ()) -> Dat
     return labels.join(lowest, [*keys, "component"]).select(*keys, node, F.col("lowest").alias("component"))
 
 
+@F.arrow_udf(LongType())
+def heaviest_path(graphs: pa.Array) -> pa.Array:
+    """The greatest total weight of a path, in linear time, for graphs that each fit in a row; 0 for an empty one.
+
+    A graph lists (node, parents, weight) in node order. Only listed parents below their node count.
+    """
+
+    def walk(nodes: list[dict]) -> int:
+        ending_at: dict[int, int] = {}
+        for node, parents, weight in map(dict.values, nodes):
+            ending_at[node] = weight + max((ending_at.get(parent, 0) for parent in parents or ()), default=0)
+        return max(ending_at.values(), default=0)
+
+    return pa.array([walk(graph.as_py()) for graph in graphs], pa.int64())
+
+
 def _rows_of(*names: str) -> ArrayType:
     return ArrayType(StructType([StructField(name, LongType()) for name in names]))
 

@@ -50,6 +50,14 @@ def test_a_reused_stage_adds_nothing_to_the_later_job(spark):
     assert rows(stage_graphs.job_critical_path(logs)) == [("x", 0, 10, 10, 10), ("x", 1, 10, 14, 9)]
 
 
+def test_the_critical_path_runs_through_a_hundred_thousand_stages(spark):
+    ladder = {stage: [stage - 1, stage - 2, stage, stage + 1] for stage in range(2, 100_000)} | {100_001: []}
+    run = [stage_end(2, 0, 3), stage_end(50_000, 3, 7), stage_end(99_999, 7, 12), stage_end(100_001, 0, 11)]
+    jobs = [job_start(0, 0, ladder), *run, job_end(0, 12), job_start(1, 20, {}), job_end(1, 21)]
+    found = stage_graphs.job_critical_path(history(spark, log("x", *jobs)))
+    assert rows(found) == [("x", 0, 12, 23, 12), ("x", 1, 1, 0, 0)]
+
+
 def test_an_executor_that_is_never_removed_ends_with_its_application(spark):
     entries = [executor_added("1", 0), executor_added("2", 50), executor_removed("2", 50), task_end(1, 0, 50)]
     found = reviews.executor_history(history(spark, log("x", *entries, app_end(100)), log("y", entries[0])))
