@@ -50,6 +50,7 @@ def failed_pod_impact(docs: DataFrame, history: History) -> DataFrame:
         .select("cluster_id", "name", "first.*")
     )
     executor = ["app_id", "executor_id"]
+    history = history.parsed_once(["executors", "tasks"], ["executor_id", "removed_reason"])
     lost = history.tasks("executor_id").where(F.col("reason") == "ExecutorLostFailure").groupBy(*executor).count()
     return (
         failed.join(_removals(history), executor, "left")

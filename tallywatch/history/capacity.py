@@ -17,11 +17,12 @@ def allocation_efficiency(history: History) -> DataFrame:
 
     An executor holds its cores from being added until it is removed or its application ends.
     """
-    executor = ["app_id", "executor_id"]
-    tasks = history.tasks("executor_id", "duration_ms")
+    executor, group = ["app_id", "executor_id"], ["app_user", "app_name", "dynamic_allocation"]
+    of_tasks = ["executor_id", "duration_ms"]
+    history = history.parsed_once(["applications", "executors", "tasks"], [*group, "cores", *of_tasks])
+    tasks = history.tasks(*of_tasks)
     work = tasks.groupBy(*executor).agg(F.sum(F.greatest("duration_ms", F.lit(0))).alias("used_ms"))
     added = history.added_executors("cores").join(work, executor, "left")
-    group = ["app_user", "app_name", "dynamic_allocation"]
     dynamic = F.lower("dynamic_allocation").eqNullSafe("true")
     runs = history.applications(*group).withColumn("dynamic_allocation", dynamic)
     finished = salted_lookup(added, runs, ["app_id"], "executor_id").where(F.col("end_ms").isNotNull())
@@ -71,6 +72,7 @@ def call_site_profile(history: History) -> DataFrame:
 
 def job_start_delays(history: History) -> DataFrame:
     """How long each job that ran any task waited for its first one, say for executors to come up."""
+    history = history.parsed_once(["jobs", "stage_submissions", "tasks"], ["stage_ids"])
     launches = history.tasks().groupBy(*ATTEMPT).agg(F.min("launch_ms").alias("first_launch_ms"))
     attempts = history.submitted_stages().join(launches, list(ATTEMPT))
     listed = history.jobs("stage_ids").withColumn("stage_id", F.explode("stage_ids"))

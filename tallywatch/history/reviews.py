@@ -15,7 +15,9 @@ from tallywatch.storage import checkpoint
 
 def stage_history(history: History) -> DataFrame:
     """Every ended stage attempt: outcome, duration, and the count and bytes of all its tasks."""
-    return _with_task_totals(history.ended_stages("stage_name", "planned_tasks", "failure_reason"), history).select(
+    details = ["stage_name", "planned_tasks", "failure_reason"]
+    history = history.parsed_once(["stages", "tasks"], [*details, *BYTE_COUNTS])
+    return _with_task_totals(history.ended_stages(*details), history).select(
         *ATTEMPT,
         "stage_name",
         F.when(F.col("failure_reason").isNull(), "COMPLETE").otherwise("FAILED").alias("status"),
@@ -93,9 +95,10 @@ def executor_history(history: History) -> DataFrame:
         "gc_ms": F.sum("gc_ms"),
     }
     executor = ["app_id", "executor_id"]
-    tasks = history.tasks("executor_id", "duration_ms", "gc_ms")
-    totals = tasks.groupBy(*executor).agg(*(total.alias(name) for name, total in work.items()))
-    worked = history.added_executors("cores", "removed_reason").join(totals, executor, "left").fillna(0, list(work))
+    of_tasks, of_executors = ["executor_id", "duration_ms", "gc_ms"], ["cores", "removed_reason"]
+    history = history.parsed_once(["applications", "executors", "tasks"], [*of_tasks, *of_executors])
+    totals = history.tasks(*of_tasks).groupBy(*executor).agg(*(total.alias(name) for name, total in work.items()))
+    worked = history.added_executors(*of_executors).join(totals, executor, "left").fillna(0, list(work))
     ended_ms = F.coalesce("removed_ms", "end_ms")
     return salted_lookup(worked, history.applications(), ["app_id"], "executor_id").select(
         *executor,
@@ -111,6 +114,7 @@ def executor_history(history: History) -> DataFrame:
 def stage_shuffle_exchange(history: History) -> DataFrame:
     """For each stage with parents: what they wrote, what it read, and how much crossed the network."""
     counters = {"written": "shuffle_write_bytes", "remote": "remote_read_bytes", "local": "local_read_bytes"}
+    history = history.parsed_once(["stages", "tasks"], ["parent_ids", *counters.values()])
     by_stage = history.successful_tasks(*counters.values()).groupBy("app_id", F.col("stage_id").alias("source_id"))
     moved = by_stage.agg(*(F.sum(counter).alias(name) for name, counter in counters.items()))
     # A stage is listed ahead of its parents, so that one join fetches the totals of all of them.

@@ -26,6 +26,7 @@ def job_critical_path(history: History) -> DataFrame:
     A job's graph comes from a single log line, so gathering it into one row again is safe.
     """
     job = ["app_id", "job_id", "job_ms"]
+    history = history.parsed_once(["jobs", "stages"], ["stage_graph"])
     finished = history.finished_jobs("stage_graph").withColumn("job_ms", F.col("completed_ms") - F.col("submitted_ms"))
     listed = finished.select(*job, "submitted_ms", "completed_ms", F.inline_outer("stage_graph"))
     elapsed = F.greatest(F.col("attempt.completed_ms") - F.col("attempt.submitted_ms"), F.lit(0))

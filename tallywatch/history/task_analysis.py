@@ -61,7 +61,9 @@ def straggler_tasks(history: History, factor: float = 1.5) -> DataFrame:
 def task_failure_summary(history: History) -> DataFrame:
     """Unsuccessful tasks by application name, reason and error: their cost, and how many a retry made good."""
     succeeded = F.col("reason") == "Success"
-    tasks = history.tasks("task_index", "task_attempt", "error_class", "duration_ms")
+    details = ["task_index", "task_attempt", "error_class", "duration_ms"]
+    history = history.parsed_once(["applications", "tasks"], ["app_name", *details])
+    tasks = history.tasks(*details)
     # Tries are numbered from 0, so most successes are first tries and can have recovered nothing.
     involved = tasks.where(~succeeded | (F.col("task_attempt") > 0))
     tries = involved.groupBy(*ATTEMPT, "task_index", "task_attempt", "reason", "error_class").agg(
@@ -88,6 +90,7 @@ def task_failure_summary(history: History) -> DataFrame:
 def task_duration_quantiles_approx(history: History) -> DataFrame:
     """Estimated percentiles of successful tasks' durations, by application name and UTC day."""
     quantiles = estimated_quantiles("duration_ms", {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99})
+    history = history.parsed_once(["applications", "tasks"], ["app_name", "duration_ms"])
     tasks = history.successful_tasks("duration_ms")
     named = salted_lookup(tasks, history.applications("app_name"), ["app_id"], "task_id")
     days = named.groupBy("app_name", utc_date(F.timestamp_millis("finish_ms")).alias("finish_date"))

@@ -53,9 +53,12 @@ def task_failure_model(history: History, hashed_features: int = 1 << 15) -> Data
         "stage_size": F.floor(F.log2("planned_tasks")).cast("string"),
         "stage_parents": F.array_size("parent_ids").cast("string"),
     }
-    at_launch = ["task_type", "task_attempt", "host"]
+    at_launch, of_stages = ["task_type", "task_attempt", "host"], ["stage_name", "planned_tasks", "parent_ids"]
+    history = history.parsed_once(
+        ["applications", "stage_submissions", "tasks"], ["app_name", *SETTINGS, *of_stages, *at_launch]
+    )
     tasks = checkpoint(history.tasks(*at_launch).select(*ATTEMPT, "task_id", *at_launch, task_failed().alias("failed")))
-    stages = history.submitted_stages("stage_name", "planned_tasks", "parent_ids")
+    stages = history.submitted_stages(*of_stages)
     in_stage = tiled_lookup(tasks, stages, ATTEMPT, F.shiftright("task_id", 16))
     described = salted_lookup(in_stage, history.applications("app_name", *SETTINGS), ["app_id"], "task_id").select(
         "app_id", "task_id", "stage_id", "failed", *(value.alias(name) for name, value in features.items())

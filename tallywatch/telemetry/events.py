@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.functions.arrays import evaluated_once
 from tallywatch.functions.times import utc_clock
 from tallywatch.operators.ranking import top_per_group
 from tallywatch.telemetry.listings import PODS, STAGES
@@ -169,11 +170,14 @@ def connection_changes(docs: DataFrame) -> DataFrame:
 
 
 def event_feed(docs: DataFrame) -> DataFrame:
-    """All pod, shuffle, stage and connection events. Each detector scans only the texts it needs."""
+    """All pod, shuffle, stage and connection events. Each text is scanned and parsed once."""
+    status = decode_polls(docs, STAGE_PROGRESS)
+    # This holds the filter on good fetches above the shuffle, so that two detectors can share that shuffle.
+    fenced = status.withColumn(STAGES.column, evaluated_once(F.col(STAGES.column)))
     return as_feed(
         pods=pod_events(decode_polls(docs, POD_PHASES)),
-        stages=stage_events(decode_polls(docs, STAGE_PROGRESS)),
-        connections=connection_changes(docs),
+        stages=stage_events(fenced),
+        connections=connection_events(status),
     )
 
 

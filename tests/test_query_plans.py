@@ -23,14 +23,18 @@ def untruncated_plans(settings):
 
 
 @pytest.mark.parametrize("name", ANALYSES)
-def test_no_report_pairs_all_rows_or_runs_python_row_by_row(spark, odd_tables, monkeypatch, scratch_tables, name):
+def test_no_report_pairs_all_rows_runs_python_row_by_row_or_scans_the_logs_twice(
+    spark, odd_tables, monkeypatch, scratch_tables, name
+):
     parts, frame_type = [], type(spark.range(0))
     checkpoint = frame_type.checkpoint
     monkeypatch.setattr(frame_type, "checkpoint", lambda part: parts.append(part) or checkpoint(part))
     parts.append(REPORTS[name](spark, odd_tables))
-    for part in [*parts, *(query for query, _ in scratch_tables)]:
-        plan = part._jdf.queryExecution().executedPlan().toString()
-        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    parts += [query for query, _ in scratch_tables]
+    plans = "\n".join(part._jdf.queryExecution().executedPlan().toString() for part in parts)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plans)
+    # Branches that scan alike share one shuffle, so only scans with different filters count.
+    assert len(set(re.findall(r"SparkListener.*Format: Parquet", re.sub(r"#\d+", "", plans)))) <= 1
 
 
 def test_cleaning_and_column_choice_reach_the_scan(spark, sample_tables):
@@ -62,20 +66,28 @@ def test_only_the_needed_texts_are_read_and_each_is_parsed_once(spark, sample_ta
     assert not re.search(r"Filter .*sort_array", plan)
 
 
+def test_the_feed_derives_stage_and_connection_events_from_one_parse(spark, sample_tables):
+    plan = final_plan(REPORTS["event_feed"](spark, sample_tables))
+    assert plan.count("ReadSchema") == 2
+    assert plan.count("from_json(") == len(["pods", "apps", "stages"])
+
+
 @pytest.mark.parametrize(
-    ("name", "parses"),
+    "name",
     [
-        ("app_core_usage", 1),
-        ("app_run_regressions", 1),
-        ("stage_history", 2),
-        ("job_history", 1),
-        ("call_site_profile", 1),
-        ("task_backlog_spells", 1),
+        "app_core_usage",
+        "app_run_regressions",
+        "stage_history",
+        "job_history",
+        "executor_history",
+        "job_start_delays",
+        "call_site_profile",
+        "task_backlog_spells",
     ],
 )
-def test_log_lines_are_parsed_once(spark, sample_tables, scratch_tables, name, parses):
+def test_log_lines_are_parsed_once(spark, sample_tables, scratch_tables, name):
     result = REPORTS[name](spark, sample_tables)
-    assert sum(final_plan(query).count("from_json(") for query, _ in [(result, 0), *scratch_tables]) == parses
+    assert sum(final_plan(query).count("from_json(") for query, _ in [(result, 0), *scratch_tables]) == 1
 
 
 @pytest.mark.parametrize("name", ["recent_events", "top_products_per_region", "stage_history"])
