@@ -1,6 +1,6 @@
 """Column functions that work on whole batches of texts or lists as flat NumPy arrays."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -32,6 +32,12 @@ class Ragged:
         offsets, data = _offsets(texts), texts.buffers()[2] or b""
         return cls(np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    @classmethod
+    def stacked(cls, parts: Sequence["Ragged"]) -> "Ragged":
+        """The rows of one or more ``parts``, in order."""
+        values, lengths = [part.values for part in parts], [part.lengths for part in parts]
+        return cls.of_lengths(np.concatenate(values), np.concatenate(lengths))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

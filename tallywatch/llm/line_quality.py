@@ -85,9 +85,7 @@ def train_line_quality(docs: DataFrame, labels: DataFrame, sample: SampleBound =
     parts = [line_features(texts[piece])[0] for piece in pieces(texts)]
     if not parts:
         return None
-    line_counts = np.hstack([part.lengths for part in parts])
-    features = Ragged.of_lengths(np.vstack([part.values for part in parts]), line_counts)
-    is_good = marks == 1
+    features, is_good = Ragged.stacked(parts), marks == 1
     return LineModel.fitted(features, is_good) if len(set(is_good[features.lengths > 0])) == 2 else None
 
 

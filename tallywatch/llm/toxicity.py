@@ -2,10 +2,11 @@
 
 A word enters the network in two ways: as itself, and as its character n-grams, which carry over to spellings
 never seen in training. Each way gives a learned embedding and the log ratio of its counts in toxic and clean
-texts. A text is as toxic as its worst window, so labels for whole texts are enough to train on.
+texts. The network learns from each text's worst window, so labels for whole texts are enough to train on. A text's
+score then weighs that window and the share of suspect ones, as ``pooling`` describes.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import cycle, islice
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.llm import recurrent
 from tallywatch.llm.batches import Ragged, batch_function, valid_text
+from tallywatch.llm.pooling import WindowPooling
 from tallywatch.llm.training import Adam, SampleBound, Weights, labelled_sample, sigmoid
 from tallywatch.llm.words import character_grams, folded_words, places_in, span_hashes
 
@@ -76,6 +78,7 @@ class _Reading:
 class ToxicityModel:
     lexicons: list[Lexicon]
     weights: Weights
+    pooling: WindowPooling
 
     def scores(self, texts: pa.Array) -> pa.Array:
         words, keys = _keys_of(texts)
@@ -84,10 +87,11 @@ class ToxicityModel:
             found.holding(lexicon.evidence(lexicon.counts)[found.values]).reduce(np.maximum)
             for lexicon, found in zip(self.lexicons, entries, strict=True)
         ]
-        vectors = self._vectors(_Reading(words, entries, evidence))
-        windows = _windows(words)
-        chances = sigmoid(self._logits(vectors, windows.values).astype(np.float64))
-        return pa.array(windows.holding(chances).reduce(np.maximum))
+        return pa.array(self.pooling.chances(self._window_logits(_Reading(words, entries, evidence))))
+
+    def _window_logits(self, reading: _Reading) -> Ragged:
+        windows = _windows(reading.texts)
+        return windows.holding(self._logits(self._vectors(reading), windows.values))
 
     def _entries(self, keys: list[Ragged]) -> list[Ragged]:
         return [lexicon.entries(of_words) for lexicon, of_words in zip(self.lexicons, keys, strict=True)]
@@ -109,13 +113,14 @@ class ToxicityModel:
     def fitted(cls, texts: pa.Array, is_toxic: np.ndarray) -> "ToxicityModel":
         lexicons = _lexicons(texts, is_toxic)
         alarm = np.array([*[0] * len(lexicons) * _EMBEDDING, *[1 / len(lexicons)] * len(lexicons), -_ALARMING_EVIDENCE])
-        model = cls(lexicons, recurrent.initial_weights(alarm, np.random.default_rng(0)))
+        model = cls(lexicons, recurrent.initial_weights(alarm, np.random.default_rng(0)), WindowPooling.untrained())
         optimiser = Adam(model.weights)
-        for step, start in enumerate(islice(cycle(range(0, len(texts), _TEXTS_PER_STEP)), _STEPS)):
-            batch = slice(start, start + _TEXTS_PER_STEP)
+        batches = [slice(start, start + _TEXTS_PER_STEP) for start in range(0, len(texts), _TEXTS_PER_STEP)]
+        for step, batch in enumerate(islice(cycle(batches), _STEPS)):
             reading = model._as_unseen(texts[batch], is_toxic[batch])
             model._learn(reading, is_toxic[batch], optimiser, pace=min(1, 2 * (1 - step / _STEPS)))
-        return model
+        parts = [model._window_logits(model._as_unseen(texts[batch], is_toxic[batch])) for batch in batches]
+        return replace(model, pooling=WindowPooling.fitted(Ragged.stacked(parts), is_toxic))
 
     def _as_unseen(self, texts: pa.Array, is_toxic: np.ndarray) -> _Reading:
         """A training batch with its own counts taken out of the evidence, or it would give its labels away."""
