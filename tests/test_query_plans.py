@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from tallywatch.catalog import REPORTS
 
-ANALYSIS_PACKAGES = ("sales", "telemetry", "history", "fleet")
+LOG_PACKAGES = ("history", "fleet")
+ANALYSIS_PACKAGES = ("sales", "telemetry", *LOG_PACKAGES)
 ANALYSES = [name for name, report in REPORTS.items() if report.__module__.split(".")[1] in ANALYSIS_PACKAGES]
 
 
@@ -34,7 +35,8 @@ def test_no_report_pairs_all_rows_runs_python_row_by_row_or_scans_the_logs_twice
     plans = "\n".join(part._jdf.queryExecution().executedPlan().toString() for part in parts)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plans)
     # Branches that scan alike share one shuffle, so only scans with different filters count.
-    assert len(set(re.findall(r"SparkListener.*Format: Parquet", re.sub(r"#\d+", "", plans)))) <= 1
+    log_scans = set(re.findall(r"SparkListener.*Format: Parquet", re.sub(r"#\d+", "", plans)))
+    assert len(log_scans) == (1 if REPORTS[name].__module__.split(".")[1] in LOG_PACKAGES else 0)
 
 
 def test_cleaning_and_column_choice_reach_the_scan(spark, sample_tables):
