@@ -80,7 +80,7 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     def listed(chosen: Column) -> Column:
         return F.concat_ws(",", F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
-    return with_secret_spans(docs, clearance_cutoffs(docs)).select(
+    return with_secret_spans(docs, clearance_cutoffs(docs), whole_assignments=True).select(
         "doc_id",
         *map(counted, ("assign", "access", "hex")),
         F.sha2(listed(F.filter(spans, lambda span: span["kind"] != "random")), 256).alias("base_sha256"),

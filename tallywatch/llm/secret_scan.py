@@ -50,25 +50,26 @@ def clearance_cutoffs(docs: DataFrame, false_discovery_rate: float = FALSE_DISCO
     return dict(reached.groupBy("stratum").max("cutoff").collect())
 
 
-def with_secret_spans(docs: DataFrame, cutoffs: Cutoffs) -> DataFrame:
+def with_secret_spans(docs: DataFrame, cutoffs: Cutoffs, whole_assignments: bool = False) -> DataFrame:
     """Add ``secret_spans``: ``start``, ``end`` and ``kind``, in code points from 0 with the end excluded.
 
-    The span of an assignment is its value. Spans of different kinds may overlap, and those that tie on their
-    start follow ``KINDS``. A null or empty text has none, and repeated rows have the same. The whole text is
-    scanned with no shuffle, in time that grows about linearly however many spans it has.
+    The span of an assignment is its value, or with ``whole_assignments`` the whole match from the keyword on.
+    Spans of different kinds may overlap, and those that tie on their start follow ``KINDS``. A null or empty
+    text has none, and repeated rows have the same. The whole text is scanned with no shuffle, in time that
+    grows about linearly however many spans it has.
     """
     text = F.coalesce("text", F.lit(""))
     limits = F.map_from_arrays(F.lit(list(cutoffs)).cast("array<string>"), F.lit(list(cutoffs.values())))
 
-    def assigned_value(match: Column) -> Column:
+    def assignment(match: Column) -> Column:
         value = F.regexp_extract(match, ASSIGNMENT, 2)
-        return F.when(F.length(value) >= SHORTEST_ASSIGNED, value)
+        return F.when(F.length(value) >= SHORTEST_ASSIGNED, match if whole_assignments else value)
 
     def unless_cleared(token: Column) -> Column:
         stands = let(_tested(token), lambda test: test["p_value"] > F.coalesce(limits[test["stratum"]], F.lit(-1.0)))
         return F.when(_is_candidate(token) & stands, token)
 
-    scans = [(ASSIGNMENT, assigned_value), (ACCESS_KEY, None), (HEX_RUN, None), (LONG_TOKEN, unless_cleared)]
+    scans = [(ASSIGNMENT, assignment), (ACCESS_KEY, None), (HEX_RUN, None), (LONG_TOKEN, unless_cleared)]
     ordered = F.sort_array(F.concat(*(_spans(text, rank, *scan) for rank, scan in enumerate(scans))))
 
     def named(span: Column) -> Column:

@@ -27,7 +27,7 @@ def random_token(rng: Random, encoding: str, length: int) -> str:
 
 def scanned_plainly(text: str) -> tuple:
     spans = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, shortest) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -52,7 +52,17 @@ def test_pattern_spans_equal_a_plain_scan(spark, tmp_path, sample_tables):
     folder = write_corpus(tmp_path, documents=[(number, text, None, None, None) for number, text in enumerate(texts)])
     found = rows(queries.secret_spans(spark, folder))
     assert [row[:-1] for row in found] == [(number, *scanned_plainly(text or "")) for number, text in enumerate(texts)]
-    assert [row[-1] for row in found[:4]] == ["", "", "", "assign:11:27,hex:11:27"]
+    assert [row[-1] for row in found[:4]] == ["", "", "", "assign:0:27,hex:11:27"]
+
+
+def test_an_assignment_is_reported_whole_but_judged_and_masked_by_its_value(spark, tmp_path):
+    texts = ['😀 "API_KEY": "correct.horse"', "password      = short.horse"]
+    folder = write_corpus(tmp_path, documents=[(number, text, None, None, None) for number, text in enumerate(texts)])
+    assert rows(queries.secret_spans(spark, folder)) == [
+        (0, 1, 0, 0, hashlib.sha256(b"assign:3:27").hexdigest(), "assign:3:27"),
+        (1, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
+    ]
+    assert in_id_order(redact_secrets(documents(spark, texts), {}), "text") == ['😀 "API_KEY": "[SECRET]"', texts[1]]
 
 
 def test_normal_tails(spark):
