@@ -1,6 +1,6 @@
 """The list of all logged applications, built in two steps so that a stream can keep it current too."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.bitmaps import bitmap_bit, bitmap_word
@@ -18,6 +18,7 @@ def log_tallies(records: DataFrame) -> DataFrame:
     """Condense all decoded lines, as a table or a stream, to one row per ``TALLY`` key.
 
     Job, stage and task ids become bits in masks, so counts are exact however often a line or id repeats.
+    A table is read twice, so it should be stored.
     """
     counted_id = (
         F.when(is_task(), F.col("task_id"))
@@ -30,11 +31,18 @@ def log_tallies(records: DataFrame) -> DataFrame:
         F.when(is_kind("StageCompleted"), F.col("attempt_id")).alias("attempt_id"),
         F.when(is_kind(BROKEN), F.col("position")).alias("line"),
     )
-    return records.groupBy("app_id", "kind", id_range.alias("id_range")).agg(
-        F.bit_or(bitmap_bit(counted_id)).alias("ids"),
-        *(F.max_by(name, "position").alias(name) for name in _IDENTITY),
-        F.max("position").alias("position"),
-    )
+    last = [*(F.max_by(name, "position").alias(name) for name in _IDENTITY), F.max("position").alias("position")]
+
+    def tallied(rows: DataFrame, *details: Column) -> DataFrame:
+        ids = F.bit_or(bitmap_bit(counted_id)).alias("ids")
+        return rows.groupBy("app_id", "kind", id_range.alias("id_range")).agg(ids, *details)
+
+    if records.isStreaming:
+        return tallied(records, *last)
+    # Keeping a group's last record makes Spark sort its input, so only the few records that need it are asked.
+    identifies = is_kind(*_IDENTITY.values())
+    counts = tallied(records.where(~identifies))
+    return tallied(records.where(identifies), *last).unionByName(counts, allowMissingColumns=True)
 
 
 def application_list(tallies: DataFrame) -> DataFrame:

@@ -38,13 +38,13 @@ def refresh_history(spark: SparkSession, source: str, target: str) -> DataFrame:
         return section.replace(section.rows.join(changed_ids, "app_id", "left_anti").unionByName(rows))
 
     with Workspace(spark, "history-refresh") as work:
-        files = work.table("files", list_event_logs(spark, source))
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        files = work.table("files", list_event_logs(spark, source).coalesce(tasks))
         signatures = files.groupBy("app_id").agg(F.bit_xor(F.xxhash64("path", "length", "modified")).alias("signature"))
         changed = work.table("changed", signatures.join(loaded.read(), signatures.columns, "left_anti"))
         if not refreshes or not changed.isEmpty():
             changed_ids = broadcast_if_small(changed.select("app_id"))
             # The work goes by files and not by the size of their list, so the tasks must not be merged.
-            tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
             lines = stream_event_logs(files.join(changed_ids, "app_id", "left_semi").repartition(tasks, "path"))
             records = work.table("records", decode_lines(lines).drop("line"))
             history = History.from_records(records)

@@ -28,14 +28,15 @@ _GUARDS = [
     },
 ]
 
-_SQL_DEFAULTS = [
-    {"spark.sql.session.timeZone": "UTC"},
-    # Let even small files be split over the cores, since their text is compressed so well.
+_SMALL_FILES = [
+    # Let bytes decide the number of tasks: small files share one, and well compressed ones are split over the cores.
     {"spark.sql.files.openCostInBytes": "128k"},
     # A folder of rolled logs has a subfolder per application. List many of them in each task.
     {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "128"},
 ]
 
+_SQL_DEFAULTS = [{"spark.sql.session.timeZone": "UTC"}, *_SMALL_FILES]
+
 
 def object_store_settings(endpoint: str) -> dict[str, str]:
     """Settings for ``s3a://`` paths on a self-hosted store. Credentials come from Hadoop's usual sources."""
@@ -61,6 +62,11 @@ def guarded(spark: SparkSession) -> SparkSession:
     return _with_defaults(spark, _GUARDS)
 
 
+def for_small_files(spark: SparkSession) -> SparkSession:
+    """``spark``, set to list and read many small files in each task, unless it says otherwise."""
+    return _with_defaults(spark, _SMALL_FILES)
+
+
 def _with_defaults(spark: SparkSession, groups: list[dict[str, str]]) -> SparkSession:
     for group in groups:
         if all(spark.conf.get(key, None) is None for key in group):

@@ -4,12 +4,24 @@ Spark chooses the names of the files it writes, so a restored file is a folder,
 ``piece=<n>-<name>/``. Long files are cut into pieces, which are written in parallel.
 """
 
+import os
+import re
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.storage import hadoop_path
+
 LINES_PER_PIECE = 100_000
 
 _PIECE_FOLDER = "piece="
+# The characters that Spark escapes in the name of a partition's folder.
+_ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 
 def restore_order_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
@@ -59,7 +71,38 @@ def _write(pieces: DataFrame, folder: str) -> None:
     # The work goes by files as much as by bytes, so the tasks must not be merged by size.
     tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = pieces.repartition(tasks, "piece").sortWithinPartitions("piece", F.asc_nulls_first("line_no"))
-    ordered.select("piece", "line").write.partitionBy("piece").text(folder)
+    file_system, location = hadoop_path(pieces.sparkSession, folder)
+    address = file_system.makeQualified(location).toUri()
+    if address.getScheme() == "file":
+        _write_mounted(ordered, address.getPath())
+    else:
+        ordered.select("piece", "line").write.partitionBy("piece").text(folder)
+
+
+def _write_mounted(ordered: DataFrame, folder: str) -> None:
+    """Let each task write its pieces straight to a disk that all executors mount, laid out as Spark would.
+
+    There, Hadoop without its native library starts three processes per piece to set permissions, and the commit
+    moves the pieces one at a time. A piece gets its name only once it is whole, so a task may run twice.
+    """
+    os.makedirs(folder)
+
+    def lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+        for batch in batches:
+            yield from zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece, lines in groupby(lines_of(batches), itemgetter(0)):
+            place = f"{folder}/{_PIECE_FOLDER}" + _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", piece)
+            unfinished = f"{place}/_{uuid.uuid4().hex}"
+            os.makedirs(place, exist_ok=True)
+            with open(unfinished, "xb") as file:
+                file.writelines(map(itemgetter(1), lines))
+            os.replace(unfinished, f"{place}/part-00000.txt")
+        yield from ()
+
+    ended = F.concat_ws("", "line", F.lit("\n")).cast("binary").alias("line")
+    ordered.select("piece", ended).mapInArrow(write, "piece string").write.save(format="noop", mode="append")
 
 
 def _unescape(text: Column) -> Column:

@@ -12,6 +12,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywatch.session import for_small_files
 from tallywatch.sources.archives import with_origin
 from tallywatch.sources.log_codecs import DamagedLog, read_lines
 
@@ -32,14 +33,16 @@ def read_event_logs(spark: SparkSession, folder: str) -> DataFrame:
     """
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     plain = with_origin(text.where(~_codec(F.col("_metadata.file_name")).isin(*_SPARK_CODECS)))
-    lines = plain.select(_app_id(), _position(F.col("_metadata.file_block_start")), F.col("value").alias("line"))
+    position = _position(_file_no(), F.col("_metadata.file_block_start"))
+    lines = plain.select(_app_id(), position, F.col("value").alias("line"))
     packed = list_event_logs(spark, folder).where(F.col("codec").isin(*_SPARK_CODECS))
     return lines.unionByName(stream_event_logs(packed), allowMissingColumns=True)
 
 
 def list_event_logs(spark: SparkSession, folder: str) -> DataFrame:
     """A row per non-empty log file, with its ``app_id``, ``path``, ``codec``, ``length`` and ``modified`` time."""
-    files = with_origin(spark.read.load(folder, "binaryFile", recursiveFileLookup=True, ignoreMissingFiles=True))
+    reader = for_small_files(spark).read
+    files = with_origin(reader.load(folder, "binaryFile", recursiveFileLookup=True, ignoreMissingFiles=True))
     codec = F.nullif(_codec(F.col("_metadata.file_name")), F.lit("")).alias("codec")
     modified = F.col("modificationTime").alias("modified")
     return files.where("length > 0").select(_app_id(), "file_name", "piece", "path", codec, "length", modified)
@@ -61,9 +64,9 @@ def stream_event_logs(files: DataFrame) -> DataFrame:
 
     def labelled(file: pa.RecordBatch, lines: pa.Array, problem: str | None = None) -> pa.RecordBatch:
         path = file["path"][0] if problem else pa.scalar(None, pa.string())
-        labels = [file["file_name"][0], file["piece"][0], path, pa.scalar(problem, pa.string())]
+        labels = [file["app_id"][0], file["file_no"][0], file["piece"][0], path, pa.scalar(problem, pa.string())]
         columns = [*(pa.repeat(label, len(lines)) for label in labels), lines]
-        return pa.record_batch(columns, ["file_name", "piece", "path", "problem", "line"])
+        return pa.record_batch(columns, ["app_id", "file_no", "piece", "path", "problem", "line"])
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
@@ -73,10 +76,11 @@ def stream_event_logs(files: DataFrame) -> DataFrame:
             except (DamagedLog, FileNotFoundError) as problem:
                 yield labelled(file, pa.array([_UNREADABLE_REST]), str(problem))
 
-    schema = "file_name string, piece long, path string, problem string, line binary"
-    lines = files.select("file_name", "piece", "path", "codec").mapInArrow(unpack, schema)
+    schema = "app_id string, file_no long, piece long, path string, problem string, line binary"
+    lines = files.select("app_id", _file_no(), "piece", "path", "codec").mapInArrow(unpack, schema)
     damage = F.when(F.col("problem").isNotNull(), F.struct("path", "problem")).alias("damage")
-    return lines.select(_app_id(), _position(F.lit(0).cast("long")), F.col("line").cast("string"), damage)
+    position = _position(F.col("file_no"), F.lit(0).cast("long"))
+    return lines.select("app_id", position, F.col("line").cast("string"), damage)
 
 
 def damaged_logs(lines: DataFrame) -> DataFrame:
@@ -107,8 +111,11 @@ def _app_id() -> Column:
     )
 
 
-def _position(split: Column) -> Column:
+def _file_no() -> Column:
     number = F.split_part(F.substring_index("file_name", "/", -1), F.lit("_"), F.lit(2)).try_cast("long")
-    file_no = F.when(_is_rolled(), number).otherwise(1).alias("file_no")
+    return F.when(_is_rolled(), number).otherwise(1).alias("file_no")
+
+
+def _position(file_no: Column, split: Column) -> Column:
     row = F.monotonically_increasing_id().alias("row")
     return F.struct(file_no, "piece", split.alias("split"), row).alias("position")
