@@ -31,7 +31,7 @@ def read_event_logs(spark: SparkSession, folder: str) -> DataFrame:
 
     Plain logs stay in the JVM and are split over tasks. Those in one of Spark's own codecs are streamed.
     """
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    text = for_small_files(spark).read.text(folder, lineSep="\n", recursiveFileLookup=True)
     plain = with_origin(text.where(~_codec(F.col("_metadata.file_name")).isin(*_SPARK_CODECS)))
     position = _position(_file_no(), F.col("_metadata.file_block_start"))
     lines = plain.select(_app_id(), position, F.col("value").alias("line"))

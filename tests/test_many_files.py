@@ -7,6 +7,7 @@ import pytest
 
 from tallywatch.history.application_list import application_list, log_tallies
 from tallywatch.history.records import decode_lines
+from tallywatch.plans.history_load import load_history
 from tallywatch.plans.history_watch import refresh_history
 from tallywatch.sources.archives import restore_event_logs
 from tallywatch.sources.event_logs import read_event_logs
@@ -51,6 +52,10 @@ def test_a_refresh_handles_many_logs_in_each_task(untuned, tmp_path):
     assert most_tasks(untuned, tmp_path, refresh_history) < LOGS / 2
 
 
+def test_a_load_handles_many_logs_in_each_task(untuned, tmp_path):
+    assert most_tasks(untuned, tmp_path, load_history) < LOGS / 2
+
+
 def test_logs_restored_to_a_mounted_disk_equal_those_in_any_other_store(spark, tmp_path, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     names = ["app", "eventlog_v2_b/events_1_b", "../_é 100%:[a+b]=*"]
