Hold less in each task of revenue_rollup

Symptom: revenue_rollup builds hash tables many times the size of a task's input, so large splits spill.
Evidence: Two distinct counts over a rollup made nine rows of every line. On 3.0 million lines the scan stage held 8.0 million keys, 235 MB in its largest task.
Fix: Reduce orders and customers separately to one row per id and market, mark where each id counts for its region and for the total, and roll up only the sums per market.
Effect: at 1 GB of input CPU 947 -> 588 s, shuffle 0.68 -> 1.76 GB, spill 0.99 -> 0.00 GB, read 0.33 -> 0.51 GB, longest task 77 -> 13 s, peak JVM execution memory of a task 671 -> 235 MB; at 6 GB of input CPU 4422 -> 1421 s, shuffle 4.06 -> 10.78 GB, spill 6.20 -> 0.00 GB, read 1.95 -> 3.06 GB, longest task 135 -> 15 s, peak JVM execution memory of a task 1040 -> 436 MB; with hot keys, at 1 GB of input CPU 813 -> 357 s, shuffle 0.65 -> 1.66 GB, spill 0.95 -> 0.00 GB, read 0.32 -> 0.51 GB, longest task 47 -> 9 s, peak JVM execution memory of a task 671 -> 202 MB.

@@ -12,6 +12,8 @@ from tallywatch.storage import checkpoint
 
 MARKET = ("region", "category")
 
+_LEVELS = ("category", "region", "total")
+
 
 def region_category_stats(clean: DataFrame) -> DataFrame:
     """Orders, revenue, mean line value and units for each region and category."""
@@ -35,15 +37,29 @@ def customer_stats(clean: DataFrame) -> DataFrame:
 
 
 def revenue_rollup(clean: DataFrame) -> DataFrame:
-    """Revenue and exact distinct orders and customers by category, by region and in total."""
-    level = F.get(F.lit(["category", "region", "total"]), F.bit_count(F.grouping_id()))
+    """Revenue and exact distinct orders and customers by category, by region and in total.
+
+    Only sums per market are rolled up. Two distinct counts over a rollup would make nine rows of every line.
+    """
+
+    def at_level(*values: Column) -> Column:
+        return F.get(F.array(*values), F.bit_count(F.grouping_id()))
+
+    def distinct(column: str) -> Column:
+        return at_level(*(F.sum(f"{column}_in_{level}") for level in _LEVELS))
+
+    sums = [F.sum(name).alias(name) for name in ("order_count", "total_revenue")]
+    orders = clean.select(*MARKET, "order_id").distinct()
+    customers = clean.groupBy(*MARKET, "customer_id").agg(_order_count(), _revenue().alias("total_revenue"))
+    markets = _additive_counts(orders, "order_id").unionByName(
+        _additive_counts(customers, "customer_id", *sums), allowMissingColumns=True
+    )
     levels = checkpoint(
-        clean.rollup(*MARKET).agg(
-            level.alias("level"),
-            _order_count(),
-            F.count_distinct("order_id").alias("distinct_orders"),
-            F.count_distinct("customer_id").alias("customers"),
-            _revenue().alias("total_revenue"),
+        markets.rollup(*MARKET).agg(
+            at_level(*map(F.lit, _LEVELS)).alias("level"),
+            distinct("order_id").alias("distinct_orders"),
+            distinct("customer_id").alias("customers"),
+            *sums,
         )
     )
     grand_total = levels.where(F.col("level") == "total").select("total_revenue").scalar()
@@ -94,6 +110,24 @@ def revenue_trend(clean: DataFrame, min_days: int = 30, horizon_days: int = 30)
     return lines.where(F.col("days") >= min_days)
 
 
+def _additive_counts(ids: DataFrame, column: str, *sums: Column) -> DataFrame:
+    """Each market's ``sums``, and its part of the number of distinct non-null ids on each level.
+
+    An id counts for a region in just one of its markets there, and for the total in just one of all its markets.
+    ``ids`` has one row per market and id, so even the busiest id's window has no more rows than there are markets.
+    """
+    by_region = Window.partitionBy(column).orderBy("region")
+    placed = ids.withColumns({"place": F.row_number().over(by_region), "before": F.lag("region").over(by_region)})
+    is_known, is_first = F.col(column).isNotNull(), F.col("place") == 1
+    opens_region = is_first | ~F.col("before").eqNullSafe(F.col("region"))
+    return placed.groupBy(*MARKET).agg(
+        F.count_if(is_known).alias(f"{column}_in_category"),
+        F.count_if(is_known & opens_region).alias(f"{column}_in_region"),
+        F.count_if(is_known & is_first).alias(f"{column}_in_total"),
+        *sums,
+    )
+
+
 def _order_count() -> Column:
     return F.count("order_id").alias("order_count")
 

@@ -3,7 +3,7 @@ from datetime import date, timedelta
 import pytest
 
 from tallywatch.sales import rankings, summaries
-from tallywatch.sales.cleaning import clean_sales, cleaning_audit
+from tallywatch.sales.cleaning import clean_sales, cleaning_audit, with_total_amount
 from tallywatch.sales.quality import csv_column_types, csv_file_quality, repeated_order_audit, spelling_variants
 from tests.builders import CSV_HEADER, order, table
 from tests.checks import rows
@@ -52,6 +52,46 @@ def test_revenue_that_cancels_out_has_no_shares(spark):
     assert set(rows(rankings.customer_spend_ranking(clean), "cumulative_share")) == {(None,)}
 
 
+def test_the_rollup_counts_an_id_once_on_each_level_and_never_a_missing_one(spark):
+    markets = [("North", "Home"), ("North", "Home"), ("North", "Toys"), ("South", "Home")]
+    clean = cleaned(
+        spark,
+        *(order(order_id=1, customer_id="a", region=region, category=category) for region, category in markets),
+        order(order_id=2, customer_id=None, region="South", category="Home"),
+        order(order_id=None, customer_id="", region="North", category="Toys"),
+        order(order_id=None, customer_id=None, region="West", category="Home", unit_price=None),
+    )
+    assert rows(summaries.revenue_rollup(clean).drop("revenue_share")) == [
+        ("category", "North", "Home", 2, 1, 1, 20.0),
+        ("category", "North", "Toys", 1, 1, 2, 20.0),
+        ("category", "South", "Home", 2, 2, 1, 20.0),
+        ("category", "West", "Home", 0, 0, 0, None),
+        ("region", "North", None, 3, 1, 2, 40.0),
+        ("region", "South", None, 2, 2, 1, 20.0),
+        ("region", "West", None, 0, 0, 0, None),
+        ("total", None, None, 5, 2, 2, 60.0),
+    ]
+    assert rows(summaries.revenue_rollup(cleaned(spark, order(quantity=0)))) == []
+
+
+def test_a_missing_region_is_rolled_up_apart_from_the_total(spark):
+    lines = [order(region=None), order(region=None, category=None), order()]
+    rolled = summaries.revenue_rollup(with_total_amount(table(spark, "raw_orders", lines)))
+    assert rows(rolled.where("level != 'category'"), "level", "region", "order_count", "distinct_orders") == [
+        ("region", None, 2, 1),
+        ("region", "North", 1, 1),
+        ("total", None, 3, 1),
+    ]
+
+
+def test_the_rollup_multiplies_only_the_sums_per_market(spark, monkeypatch):
+    monkeypatch.setattr(summaries, "checkpoint", lambda levels: levels)
+    plan = summaries.revenue_rollup(cleaned(spark, order()))._jdf.queryExecution().optimizedPlan().toString()
+    expansions = [line for line in plan.splitlines() if "Expand [" in line]
+    assert expansions
+    assert not any(column in line for line in expansions for column in ("order_id#", "customer_id#"))
+
+
 def test_months_look_back_by_the_calendar_and_years_start_afresh(spark):
     days = [date(2023, 12, 31), date(2024, 1, 1), date(2024, 1, 31), date(2024, 3, 1), None]
     months = summaries.monthly_revenue(cleaned(spark, *(order(order_date=day) for day in days)))
